@@ -36,7 +36,7 @@ class ModelConfig:
     Attributes:
         start: First date of the index window.
         end: Day after the last date of the index window.
-        clip_prices: Apply the index window to stock prices as well.
+        clip_inputs: Apply the index window to stock prices and bill rates as well.
         max_missing_dates: A stock that lacks more dates of its sector's calendar is not modelled.
         cap_weighted: Portfolios hold all outstanding shares of each member, not one share.
         rate_column: The bill term that serves as the risk-free rate.
@@ -50,7 +50,7 @@ class ModelConfig:
 
     start: date = date(2021, 1, 7)
     end: date = date(2022, 1, 7)
-    clip_prices: bool = False
+    clip_inputs: bool = False
     max_missing_dates: int = MAX_MISSING_DATES
     cap_weighted: bool = False
     rate_column: str = "rate_52wk"

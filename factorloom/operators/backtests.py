@@ -9,7 +9,7 @@ from factorloom.config import SelectionConfig
 from factorloom.functions.numeric import NOISE
 from factorloom.operators.calendar import Calendar
 from factorloom.operators.diagnostics import fitted_rows
-from factorloom.operators.joins import broadcast_if_small
+from factorloom.operators.joins import Lookup
 from factorloom.operators.ranking import exact_rank, top_k
 from factorloom.operators.regression import THREE_FACTORS, LinearModel
 from factorloom.operators.scoring import best_first, score
@@ -90,10 +90,10 @@ def walk_forward(
     candidates = materialize(fits.select("month_start", "symbol", "alpha", "rsquared"))
 
     scored = score(candidates, config, by=["month_start"])
-    picks = materialize(top_k(scored, config.n_picks, best_first("symbol"), by=["month_start"]))
+    picks = Lookup.of(top_k(scored, config.n_picks, best_first("symbol"), by=["month_start"]))
     bought_at = latest_value(before=F.col("month_start"))
     sold_at = latest_value(before=F.add_months("month_start", 1))
-    held = histories.join(broadcast_if_small(picks), "symbol").select(
+    held = histories.join(picks.join_side(), "symbol").select(
         "month_start", "pick_no", "symbol", "alpha", (sold_at / bought_at - 1).alias("held_return")
     )
     return held.selectExpr("*", "avg(held_return) OVER (PARTITION BY month_start) AS month_return")

@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 
 from factorloom.functions.numeric import is_price
 from factorloom.operators.ranking import keep_greatest
-from factorloom.operators.timeseries import latest_value, pack, unpack, with_returns
+from factorloom.operators.timeseries import (
+    latest_value,
+    pack,
+    unpack,
+    unpacking_tasks,
+    with_returns,
+)
 
 CLOSE_KEY = ("symbol", "trade_date")
 
@@ -65,7 +71,8 @@ def close_to_close_returns(closes: DataFrame) -> DataFrame:
 
 def history_returns(histories: DataFrame) -> DataFrame:
     """`close_to_close_returns` of histories, which cross the network before they are unpacked."""
-    return close_to_close_returns(unpack(histories.repartition("symbol"), ["symbol"]))
+    by_symbol = histories.repartition(unpacking_tasks(histories), "symbol")
+    return close_to_close_returns(unpack(by_symbol, ["symbol"]))
 
 
 def current_prices(histories: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.operators.joins import lookup_join
+from factorloom.operators.joins import Lookup
 from factorloom.session import spool
 
 
@@ -26,9 +26,9 @@ def connected_components(links: DataFrame) -> DataFrame:
             "explode(array(symbol_a, symbol_b)) AS node",
             f"least({_by_hash('symbol_a', pass_no)}, {_by_hash('symbol_b', pass_no)}) AS leader",
         )
-        merges = spool(ends.groupBy("node").agg(F.expr("min(leader).node AS target")))
+        merges = Lookup.of(ends.groupBy("node").agg(F.expr("min(leader).node AS target")))
         if labels is None:
-            labels = merges.toDF("symbol", "component")
+            labels = merges.rows.toDF("symbol", "component")
         else:
             labels = spool(_follow(labels, merges, "component", spread_by="symbol"))
         links = links.withColumn("link_id", F.xxhash64("symbol_a", "symbol_b"))
@@ -44,7 +44,7 @@ def _by_hash(node: str, pass_no: int) -> str:
     return f"struct(xxhash64({node}, {pass_no}) AS priority, {node} AS node)"
 
 
-def _follow(rows: DataFrame, merges: DataFrame, column: str, spread_by: str) -> DataFrame:
+def _follow(rows: DataFrame, merges: Lookup, column: str, spread_by: str) -> DataFrame:
     """Replace the nodes in a column by the nodes that they merged into."""
-    joined = lookup_join(rows, merges.toDF(column, "target"), [column], spread_by, "left")
+    joined = merges.renamed(column, "target").attach_to(rows, [column], spread_by, "left")
     return joined.withColumn(column, F.coalesce("target", column)).select(*rows.columns)

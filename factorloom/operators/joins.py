@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
@@ -15,32 +16,50 @@ DEFAULT_BROADCAST_BYTES = 32 * 2**20
 BLOCK_ROWS = 2048
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Measure a frame, which should be cheap to read, against the session's broadcast limit."""
-    limit = int(frame.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    row_bytes = " + ".join(_bytes_sql(f"`{item.name}`", item.dataType) for item in frame.schema)
-    return frame.selectExpr(f"coalesce(sum({row_bytes}), 0)").collect()[0][0] <= limit
+@dataclass(frozen=True)
+class Lookup:
+    """A materialized table without hot keys, and its measured size, which decides how it joins."""
 
+    rows: DataFrame
+    n_bytes: int
 
-def broadcast_if_small(frame: DataFrame) -> DataFrame:
-    """Mark a frame for broadcast if it measures small; otherwise joins with it shuffle."""
-    return F.broadcast(frame) if fits_broadcast(frame) else frame
+    @classmethod
+    def of(cls, frame: DataFrame) -> Lookup:
+        """Compute a frame once, measuring it on the way."""
+        sizes = [_bytes_sql(f"`{item.name}`", item.dataType) for item in frame.schema]
+        size = Observation()
+        rows = materialize(frame.observe(size, F.expr(f"sum({' + '.join(sizes)}) AS n_bytes")))
+        return cls(rows, size.get["n_bytes"] or 0)
 
+    def is_empty(self) -> bool:
+        return self.n_bytes == 0
 
-def lookup_join(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
-) -> DataFrame:
-    """Inner or left join of `facts`, where a key may be hot, with a `lookup` where none is.
+    def is_small(self) -> bool:
+        """Whether the rows are within the session's broadcast limit."""
+        limit = self.rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
+        return self.n_bytes <= int(limit)
 
-    A small lookup is broadcast. Otherwise facts are salted by the column `spread_by`, and each
-    lookup row is copied only to the salts that occur with its key. The lookup is read twice.
-    """
-    if fits_broadcast(lookup):
-        return facts.join(F.broadcast(lookup), list(keys), how)
-    n_salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = facts.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(n_salts)))
-    copies = salted.select(*keys, "_salt").distinct().join(lookup, list(keys))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    def renamed(self, *names: str) -> Lookup:
+        return Lookup(self.rows.toDF(*names), self.n_bytes)
+
+    def join_side(self) -> DataFrame:
+        """The rows for a join in which no key is hot: broadcast if small, otherwise shuffled."""
+        return F.broadcast(self.rows) if self.is_small() else self.rows
+
+    def attach_to(
+        self, facts: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+    ) -> DataFrame:
+        """Inner or left join of `facts`, in which a key may be hot, with these rows.
+
+        Small rows are broadcast. Otherwise facts are salted by the column `spread_by`, and each
+        row is copied only to the salts that occur with its key.
+        """
+        if self.is_small():
+            return facts.join(F.broadcast(self.rows), list(keys), how)
+        n_salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salted = facts.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(n_salts)))
+        copies = salted.select(*keys, "_salt").distinct().join(self.rows, list(keys))
+        return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def block_join(
@@ -58,7 +77,7 @@ def block_join(
     sides = left.select(*keys, F.lit(True).alias("_is_left")).unionByName(
         right.select(*keys, F.lit(False).alias("_is_left"))
     )
-    hot_keys = materialize(
+    hot_keys = Lookup.of(
         sides.groupBy(*keys)
         .agg(
             F.expr(f"ceil(count_if(_is_left) / {block_rows}) AS _left_blocks"),
@@ -66,11 +85,11 @@ def block_join(
         )
         .where("_left_blocks * _right_blocks > 1")
     )
-    if hot_keys.isEmpty():
+    if hot_keys.is_empty():
         return left.join(right.hint("merge"), list(keys))
 
     def in_blocks(side: DataFrame, column: str, own: str, other: str) -> DataFrame:
-        return lookup_join(side, hot_keys, keys, column, "left").select(
+        return hot_keys.attach_to(side, keys, column, "left").select(
             *side.columns,
             F.expr(f"pmod(xxhash64({column}), coalesce(_{own}_blocks, 1)) AS _{own}"),
             F.expr(f"explode(sequence(0, coalesce(_{other}_blocks, 1) - 1)) AS _{other}"),
@@ -90,7 +109,7 @@ def with_group_summary(
     """
     summary = rows.groupBy(*by).agg(*[value.alias(name) for name, value in aggregates.items()])
     if by:
-        return lookup_join(rows, materialize(summary), by, spread_by)
+        return Lookup.of(summary).attach_to(rows, by, spread_by)
     (totals,) = summary.collect()
     return rows.withColumns({name: F.lit(totals[name]).cast(kind) for name, kind in summary.dtypes})
 

@@ -7,14 +7,16 @@ from dataclasses import dataclass
 from datetime import date
 from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.functions.dates import date_literal
 from factorloom.functions.numeric import annualized
 from factorloom.operators.calendar import Calendar
-from factorloom.operators.portfolios import PORTFOLIOS, basket_prices
-from factorloom.operators.timeseries import pack, unpack, with_returns
+from factorloom.operators.portfolios import PORTFOLIOS, portfolio_histories
+from factorloom.operators.timeseries import unpack, with_returns
+from factorloom.session import collect_small
 
 # A series is named by both columns, so a ticker such as BG never collides with a portfolio.
 # The symbol comes first because sorts compare the first key fastest.
@@ -33,43 +35,31 @@ class Panel:
     Attributes:
         stocks: Histories of the stocks to model, by ``symbol`` and with their ``sector``.
         members: ``symbol``, ``portfolio`` and ``shares_outstanding`` of the portfolios' members.
-        benchmarks: Histories of the indices and of the market, by ``kind`` and ``symbol``.
+        indices: Histories of the indices and of the market, by ``kind`` and ``symbol``.
         calendar: Every date on which any series may have a close.
+        n_tasks: Over how many tasks the stocks are spread once they are unpacked.
         cap_weighted: Portfolios hold all outstanding shares of a member, not one.
     """
 
     stocks: DataFrame
     members: DataFrame
-    benchmarks: DataFrame
+    indices: DataFrame
     calendar: Calendar
+    n_tasks: int
     cap_weighted: bool = False
 
-    @cached_property
-    def _census(self) -> list[Row]:
-        """One row per portfolio, and one for the stocks outside of them all."""
-        starts = self.stocks.selectExpr("symbol", "dates[0] AS first_close")
-        return (
-            starts.join(self.members, "symbol", "left")
-            .groupBy("portfolio")
-            .agg(F.expr("count(*) AS n_stocks"), F.expr("max(first_close) AS latest_start"))
-            .collect()
-        )
-
     def n_stocks(self) -> int:
-        return sum(row.n_stocks for row in self._census)
-
-    def member_counts(self) -> dict[str, int]:
-        """The number of priced members of each portfolio that has any."""
-        return {row.portfolio: row.n_stocks for row in self._census if row.portfolio}
+        return sum(self._portfolios["n_stocks"].to_pylist())
 
     def first_common_return(self) -> date | None:
         """The date from which every stock has a return; None if there is no such date."""
-        starts = (row.latest_start for row in self._census)
+        starts = self._portfolios["latest_start"].to_pylist()
         return self.calendar.after(max(starts, default=self.calendar.first()))
 
     def require_all_portfolios(self) -> None:
         """Raise `EmptyPortfolioError`, naming each portfolio without a priced member."""
-        empty = [name for name in PORTFOLIOS if name not in self.member_counts()]
+        priced = self._portfolios["portfolio"].to_pylist()
+        empty = [name for name in PORTFOLIOS if name not in priced]
         if empty:
             raise EmptyPortfolioError(f"portfolios without a priced member: {', '.join(empty)}")
 
@@ -77,23 +67,17 @@ class Panel:
         """The histories of the stocks that are in a portfolio, with their membership."""
         return self.stocks.join(self.members, "symbol")
 
-    def portfolio_prices(self) -> DataFrame:
-        """The price of each portfolio on the dates on which any of its members closed."""
-        closes = unpack(self.priced_members(), ["portfolio", "shares_outstanding"])
-        shares_held = F.col("shares_outstanding") if self.cap_weighted else 1.0
-        return basket_prices(closes, self.member_counts(), shares_held)
-
     def histories(self, kinds: Collection[str] = ALL_KINDS) -> DataFrame:
         """One history per series of the given kinds."""
         parts = []
         if "stock" in kinds:
             parts.append(self.stocks.selectExpr("'stock' AS kind", "symbol", "dates", "values"))
         if "index" in kinds or "market" in kinds:
-            parts.append(self.benchmarks.where(F.col("kind").isin(*kinds)))
+            parts.append(self.indices.where(F.col("kind").isin(*kinds)))
         if "portfolio" in kinds:
-            packed = pack(self.portfolio_prices(), ["portfolio"], "portfolio_price")
+            baskets = self.calendar.spark.createDataFrame(self._portfolios.drop_null())
             parts.append(
-                packed.selectExpr("'portfolio' AS kind", "portfolio AS symbol", "dates", "values")
+                baskets.selectExpr("'portfolio' AS kind", "portfolio AS symbol", "dates", "values")
             )
         return reduce(DataFrame.unionByName, parts)
 
@@ -103,7 +87,8 @@ class Panel:
 
     def prices_by_symbol(self, kinds: Collection[str]) -> DataFrame:
         """`prices`, partitioned so that windows and aggregates per series need no more shuffles."""
-        histories = self.histories(kinds).repartition("symbol")
+        n_tasks = self.n_tasks if "stock" in kinds else len(kinds)
+        histories = self.histories(kinds).repartition(n_tasks, "symbol")
         return unpack(histories, ["kind", "symbol"], self.calendar.as_array())
 
     def returns(self, kinds: Collection[str] = ALL_KINDS) -> DataFrame:
@@ -111,6 +96,13 @@ class Panel:
         returns = with_returns(self.prices_by_symbol(kinds), SERIES).drop("close_price")
         return returns.where(F.col("trade_date") > date_literal(self.calendar.first()))
 
+    @cached_property
+    def _portfolios(self) -> pa.Table:
+        """At most seven rows: one per portfolio, and one for the stocks outside of them all."""
+        shares_held = "shares_outstanding" if self.cap_weighted else "1"
+        labelled = self.stocks.join(self.members, "symbol", "left")
+        return collect_small(portfolio_histories(labelled, shares_held))
+
 
 def volatility_screen(returns: DataFrame, max_volatility: float) -> DataFrame:
     """Each series' annual volatility. A stock ``passes`` below the limit; other kinds always do."""

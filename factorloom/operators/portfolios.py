@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from factorloom.functions.dates import date_literal
@@ -69,21 +69,45 @@ def estimated_breakpoints(eligible: DataFrame) -> DataFrame:
     )
 
 
-def basket_prices(
-    member_closes: DataFrame, n_members: Mapping[str, int], shares_held: Column | float = 1.0
-) -> DataFrame:
-    """Each portfolio's price per date: null unless all of its members closed that day."""
-    sizes = F.create_map(*[F.lit(x) for name in PORTFOLIOS for x in (name, n_members.get(name, 0))])
-    sums = member_closes.groupBy("portfolio", "trade_date").agg(
-        F.count("close_price").alias("n_quoted"),
-        F.sum(F.col("close_price") * shares_held).alias("total"),
-    )
-    return sums.withColumn("n_members", sizes[F.col("portfolio")].cast("long")).selectExpr(
+def portfolio_histories(stocks: DataFrame, shares_held: str = "1") -> DataFrame:
+    """Each ``portfolio``'s price history, its ``n_stocks`` and the ``latest_start`` among them.
+
+    A price is the sum of the members' closes times `shares_held`, and null on a date that any
+    member lacks. Stocks with a null portfolio are counted in a row of their own, but not priced.
+    """
+    needed = "if(portfolio IS NULL, 1, size(dates))"
+    closes = stocks.selectExpr(
         "portfolio",
-        "trade_date",
-        "n_members",
-        "n_quoted",
-        "if(n_quoted = n_members, total, NULL) AS portfolio_price",
+        f"{shares_held} AS held",
+        "dates[0] AS first_close",
+        f"""inline(arrays_zip(slice(dates, 1, {needed}), slice(values, 1, {needed})))
+            AS (trade_date, close_price)""",
+    )
+    days = closes.groupBy("portfolio", "trade_date").agg(
+        F.expr("count(*) AS n_quoted"),
+        F.expr("count_if(trade_date = first_close) AS n_starting"),
+        F.expr("sum(close_price * held) AS total"),
+    )
+    baskets = days.groupBy("portfolio").agg(
+        F.expr("sum(n_starting) AS n_stocks"),
+        F.expr("max(if(n_starting > 0, trade_date, NULL)) AS latest_start"),
+        F.expr("sort_array(collect_list(struct(trade_date, n_quoted, total))) AS days"),
+    )
+    return baskets.selectExpr(
+        "* EXCEPT (days)",
+        "days.trade_date AS dates",
+        "transform(days, day -> if(day.n_quoted = n_stocks, day.total, NULL)) AS values",
+    )
+
+
+def basket_prices(member_closes: DataFrame, n_members: Mapping[str, int]) -> DataFrame:
+    """Each one-share portfolio's price on any span of dates, given how many members it has."""
+    sizes = ", ".join(f"'{name}', {n_members.get(name, 0)}L" for name in PORTFOLIOS)
+    size = f"map({sizes})[portfolio]"
+    return member_closes.groupBy("portfolio", "trade_date").agg(
+        F.expr(f"{size} AS n_members"),
+        F.expr("count(*) AS n_quoted"),
+        F.expr(f"if(count(*) = {size}, sum(close_price), NULL) AS portfolio_price"),
     )
 
 

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from factorloom.config import EXCHANGE_TIME_ZONE, MAX_MISSING_DATES
 from factorloom.functions.dates import date_to_epoch
 from factorloom.operators.closes import symbol_profiles, usable_records
-from factorloom.operators.joins import lookup_join
+from factorloom.operators.joins import Lookup
 from factorloom.operators.timeseries import unpack
-from factorloom.session import materialize
 
 # 2^14 sketch buckets give distinct counts a standard error of about 0.8 percent.
 SKETCH_BITS = 14
@@ -33,21 +32,24 @@ def require_unique(rows: DataFrame, key: str) -> int:
     return check.n_keys
 
 
+def sector_calendars(histories: DataFrame, by: Sequence[str] = ("sector",)) -> Lookup:
+    """Each sector's ``calendar``: the dates on which any of its histories has a close."""
+    dates = histories.select(*by, F.explode("dates").alias("trade_date")).distinct()
+    calendar = F.expr("sort_array(collect_list(trade_date)) AS calendar")
+    return Lookup.of(dates.groupBy(*by).agg(calendar))
+
+
 def screen_histories(
-    histories: DataFrame, max_missing: int = MAX_MISSING_DATES, by: Sequence[str] = ("sector",)
+    histories: DataFrame, max_missing: int = MAX_MISSING_DATES, calendars: Lookup | None = None
 ) -> DataFrame:
-    """Hold each history against its sector's ``calendar``, the dates on which any member closed.
+    """Hold each history against its calendar, by default that of `sector_calendars`.
 
     Adds ``calendar``, ``calendar_dates``, ``missing_dates`` and ``kept``. Symbols that fail still
     contribute their dates. The histories are read twice.
     """
-    calendars = (
-        histories.select(*by, F.explode("dates").alias("trade_date"))
-        .distinct()
-        .groupBy(*by)
-        .agg(F.expr("sort_array(collect_list(trade_date)) AS calendar"))
-    )
-    return lookup_join(histories, materialize(calendars), by, spread_by="symbol").selectExpr(
+    calendars = calendars or sector_calendars(histories)
+    keys = [name for name in calendars.rows.columns if name != "calendar"]
+    return calendars.attach_to(histories, keys, spread_by="symbol").selectExpr(
         "*",
         "bigint(size(calendar)) AS calendar_dates",
         "bigint(size(calendar) - size(dates)) AS missing_dates",

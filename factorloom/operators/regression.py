@@ -7,7 +7,8 @@ equations are then solved by Cramer's rule, which suits the handful of predictor
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
@@ -18,6 +19,31 @@ from pyspark.sql import functions as F
 MIN_DETERMINANT = 1e-12
 
 
+@dataclass(frozen=True)
+class _Moment:
+    """A column of moments: the aggregate that computes it, and the one that pools it."""
+
+    name: str
+    sql: str
+    pooled_by: str = "sum"
+
+    def of_rows(self) -> Column:
+        return F.expr(f"{self.sql} AS {self.name}")
+
+    def of_window(self, window: str) -> str:
+        return f"{self.sql} OVER ({window}) AS {self.name}"
+
+    def of_groups(self) -> Column:
+        return F.expr(f"{self.pooled_by}({self.name}) AS {self.name}")
+
+    def of_earlier_rows(self, window: str, offsets: Iterable[int]) -> str:
+        """Pool this row's moment with those of the rows that lie `offsets` before it."""
+        parts = [self.name, *(f"lag({self.name}, {offset}) OVER ({window})" for offset in offsets)]
+        if self.pooled_by == "sum":
+            return f"{' + '.join(parts)} AS {self.name}"
+        return f"array_{self.pooled_by}(array({', '.join(parts)})) AS {self.name}"
+
+
 @dataclass(frozen=True)
 class LinearModel:
     """A regression of one column on an intercept and some predictors.
@@ -52,15 +78,15 @@ class LinearModel:
     def fit(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """One row per group: its coefficients, ``rsquared`` and ``n_obs``."""
         solved = self.solve(self.moments(rows, keys))
-        return solved.select(*keys, *self.coefficients, "rsquared", "n_obs")
+        return solved.selectExpr(*keys, *self.coefficients, "rsquared", "n_obs")
 
     def fit_alongside(self, rows: DataFrame, keys: Sequence[str], train: str = "true") -> DataFrame:
         """Put each group's fit, made on its rows where `train` holds, on all of its rows.
 
         This is a window, meant for groups of bounded size such as one series.
         """
-        group = f"(PARTITION BY {', '.join(keys)})"
-        moments = [f"{sql} OVER {group} AS {name}" for name, sql in self._moment_sql().items()]
+        group = f"PARTITION BY {', '.join(keys)}"
+        moments = [moment.of_window(group) for moment in self._moments()]
         return self.solve(self._observed(rows, train).selectExpr(*rows.columns, *moments))
 
     def fit_rolling(
@@ -69,136 +95,156 @@ class LinearModel:
         """Fit each series anew on the `length` positions that end at each ``position``.
 
         The series must have no holes, and all use the predictors of `shared`, a calendar-sized
-        table with one row per position. The predictors' own moments are therefore computed only
-        once. Every window is summed afresh, so an outlier leaves no rounding trace after it.
+        table with one row per position. The predictors' matrix is therefore inverted only once per
+        window. A window's other moments are pooled from a few short pieces. That is several times
+        faster than sliding over its full length, and unlike a difference of running sums it keeps
+        the rounding error of an outlier out of later windows.
         """
-        predictor_sql = _moment_sql(self.predictors)
-        by_window = (
-            self._observed(shared.withColumn(self.response, F.lit(0.0)))
-            .withColumn("position", F.expr(f"explode(sequence(position, position + {length - 1}))"))
+        ends = F.expr(f"explode(sequence(position, position + {length - 1}))")
+        one_row_per_window = self._invert(
+            _mask(shared, self.predictors)
+            .withColumn("position", ends)
             .groupBy("position")
-            .agg(*[F.expr(f"{sql} AS {name}") for name, sql in predictor_sql.items()])
+            .agg(*[moment.of_rows() for moment in self._predictor_moments()])
+            .where(f"n_obs = {length}")
         )
-        frame = f"(PARTITION BY {', '.join(keys)} ORDER BY position ROWS {length - 1} PRECEDING)"
-        own_moments = [
-            f"{sql} OVER {frame} AS {name}"
-            for name, sql in self._moment_sql().items()
-            if name not in predictor_sql
-        ]
-        full = self._observed(rows).selectExpr(*rows.columns, *own_moments).where(f"n_obs = {length}")
-        return self.solve(full.join(F.broadcast(by_window), "position"))
+        piece = next(n for n in range(math.isqrt(length), length + 1) if length % n == 0)
+        series = f"PARTITION BY {', '.join(keys)} ORDER BY position"
+        own = self._response_moments()
+        pieces = self._observed(rows).selectExpr(
+            *rows.columns, *[m.of_window(f"{series} ROWS {piece - 1} PRECEDING") for m in own]
+        )
+        windows = pieces.selectExpr(
+            *rows.columns, *[m.of_earlier_rows(series, range(piece, length, piece)) for m in own]
+        )
+        return self._apply_inverse(windows.join(F.broadcast(one_row_per_window), "position"))
 
     def moments(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """One row of moments per group."""
-        moments = [F.expr(f"{sql} AS {name}") for name, sql in self._moment_sql().items()]
-        return self._observed(rows).groupBy(*keys).agg(*moments)
+        return self._observed(rows).groupBy(*keys).agg(*[m.of_rows() for m in self._moments()])
 
     def pool(self, moments: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Combine rows of moments into the moments of all their observations together."""
-
-        def pooled(name: str) -> Column:
-            combine = name[:3] if name.startswith(("min_", "max_")) else "sum"
-            return F.expr(f"{combine}({name}) AS {name}")
-
-        return moments.groupBy(*keys).agg(*map(pooled, self._moment_sql()))
+        return moments.groupBy(*keys).agg(*[moment.of_groups() for moment in self._moments()])
 
     def solve(self, moments: DataFrame) -> DataFrame:
         """Add the coefficients, ``rsquared`` and ``solvable`` to rows of moments.
 
         The moments may be those of a model with further predictors.
         """
-        y, xs = self.response, self.predictors
-        centered = [
-            f"{_pair('sum', a, b)} - sum_{a} * sum_{b} / n_obs AS {_pair('centered', a, b)}"
-            for a, b in combinations_with_replacement([*xs, y], 2)
-        ]
+        return self._apply_inverse(self._invert(moments))
+
+    def error_scales(self) -> dict[str, Column]:
+        """On solved rows, each coefficient's variance per unit of residual variance.
+
+        These are the diagonal of the inverse of X'X, where X holds ones and the predictors.
+        """
+        xs = self.predictors
+        at_means = " + ".join(f"sum_{a} * {_cofactor(a, b)} * sum_{b}" for a in xs for b in xs)
+        scales = {self.intercept: f"(1 + ({at_means}) / determinant / n_obs) / n_obs"}
+        for x, slope in self.slopes.items():
+            scales[slope] = f"{_cofactor(x, x)} / determinant"
+        return {name: F.expr(f"if(solvable, {sql}, NULL)") for name, sql in scales.items()}
+
+    def _invert(self, moments: DataFrame) -> DataFrame:
+        """Add the cofactors and ``determinant`` of the predictors' centered cross products."""
+        xs = self.predictors
+        pairs = list(combinations_with_replacement(xs, 2))
         cofactors = [
-            f"{_cofactor_sql(xs, xs, xs.index(a), xs.index(b))} AS {_pair('cofactor', a, b)}"
-            for a, b in combinations_with_replacement(xs, 2)
+            f"{_signed_minor(xs, xs, xs.index(a), xs.index(b))} AS {_cofactor(a, b)}"
+            for a, b in pairs
+        ]
+        determinant = " + ".join(f"{_centered(xs[0], x)} * {_cofactor(xs[0], x)}" for x in xs)
+        conditions = [
+            f"n_obs > {len(xs)}",
+            *(f"min_{x} < max_{x} AND {_centered(x, x)} > 0" for x in xs),
+            f"determinant > {MIN_DETERMINANT} * {' * '.join(_centered(x, x) for x in xs)}",
         ]
-        determinant = _dot(xs, ("centered", xs[0]), ("cofactor", xs[0]))
-        variations = [_pair("centered", x, x) for x in xs]
-        solvable = " AND ".join(
-            [
-                f"n_obs > {len(xs)}",
-                *(f"min_{x} < max_{x} AND {_pair('centered', x, x)} > 0" for x in xs),
-                f"{determinant} > {MIN_DETERMINANT} * {' * '.join(variations)}",
-            ]
+        return (
+            moments.selectExpr("*", *[_centering(a, b) for a, b in pairs])
+            .selectExpr("*", *cofactors)
+            .selectExpr("*", f"{determinant} AS determinant")
+            .selectExpr("*", f"{' AND '.join(conditions)} AS solvable")
         )
 
-        def coefficient(name: str, if_flat: str, otherwise: str) -> str:
+    def _apply_inverse(self, inverted: DataFrame) -> DataFrame:
+        y, xs = self.response, self.predictors
+
+        def estimate(name: str, if_constant: str, otherwise: str) -> str:
             return (
-                f"CASE WHEN NOT solvable THEN NULL WHEN min_{y} = max_{y} THEN {if_flat} "
+                f"CASE WHEN NOT solvable THEN NULL WHEN min_{y} = max_{y} THEN {if_constant} "
                 f"ELSE {otherwise} END AS {name}"
             )
 
-        slopes = [
-            coefficient(slope, "0D", f"{_dot(xs, ('cofactor', x), ('centered', y))} / determinant")
-            for x, slope in self.slopes.items()
-        ]
+        def slope_on(a: str) -> str:
+            numerator = " + ".join(f"{_cofactor(a, b)} * {_centered(b, y)}" for b in xs)
+            return estimate(self.slopes[a], "0D", f"({numerator}) / determinant")
+
         level = " + ".join(f"{slope} * sum_{x}" for x, slope in self.slopes.items())
-        explained = " + ".join(f"{b} * {_pair('centered', x, y)}" for x, b in self.slopes.items())
-        share = f"try_divide({explained}, {_pair('centered', y, y)})"
+        explained = " + ".join(f"{slope} * {_centered(x, y)}" for x, slope in self.slopes.items())
+        share = f"try_divide({explained}, {_centered(y, y)})"
         return (
-            moments.selectExpr("*", *centered)
-            .selectExpr("*", *cofactors)
-            .selectExpr("*", f"nullif({determinant}, 0) AS determinant", f"{solvable} AS solvable")
-            .selectExpr("*", *slopes)
+            inverted.selectExpr("*", *[_centering(x, y) for x in (*xs, y)])
+            .selectExpr("*", *map(slope_on, xs))
             .selectExpr(
                 "*",
-                coefficient(self.intercept, f"min_{y}", f"(sum_{y} - ({level})) / n_obs"),
-                coefficient("rsquared", "NULL", f"least(greatest({share}, 0D), 1D)"),
+                estimate(self.intercept, f"min_{y}", f"(sum_{y} - ({level})) / n_obs"),
+                estimate("rsquared", "NULL", f"least(greatest({share}, 0D), 1D)"),
             )
         )
 
-    def error_scales(self) -> dict[str, Column]:
-        """On solved rows, each coefficient's variance per unit of residual variance.
+    def _observed(self, rows: DataFrame, condition: str = "true") -> DataFrame:
+        return _mask(rows, [*self.predictors, self.response], condition)
 
-        These are the diagonal of the inverse of X'X, where X holds ones and the predictors.
-        """
-        xs = self.predictors
-        at_means = " + ".join(f"sum_{a} * {_pair('cofactor', a, b)} * sum_{b}" for a in xs for b in xs)
-        scales = {self.intercept: f"(1 + ({at_means}) / determinant / n_obs) / n_obs"}
-        for x, slope in self.slopes.items():
-            scales[slope] = f"{_pair('cofactor', x, x)} / determinant"
-        return {name: F.expr(f"if(solvable, {sql}, NULL)") for name, sql in scales.items()}
+    def _moments(self) -> list[_Moment]:
+        return [*self._predictor_moments(), *self._response_moments()]
 
-    def _observed(self, rows: DataFrame, condition: str = "true") -> DataFrame:
-        """Add a copy of each model column that is null wherever the row does not count."""
-        columns = [*self.predictors, self.response]
-        counts = " AND ".join([f"({condition})", *(f"{name} IS NOT NULL" for name in columns)])
-        return rows.selectExpr("*", *[f"if({counts}, {name}, NULL) AS _{name}" for name in columns])
+    def _predictor_moments(self) -> list[_Moment]:
+        xs = self.predictors
+        own = [moment for i, x in enumerate(xs) for moment in _column_moments(x, xs[i:])]
+        return [_Moment("n_obs", f"count(_{xs[0]})"), *own]
 
-    def _moment_sql(self) -> dict[str, str]:
-        return {"n_obs": f"count(_{self.response})", **_moment_sql([*self.predictors, self.response])}
+    def _response_moments(self) -> list[_Moment]:
+        return _column_moments(self.response, [*self.predictors, self.response])
 
 
 THREE_FACTORS = LinearModel("ret", {"mkt_rf": "beta_market", "smb": "beta_smb", "hml": "beta_hml"})
 BETAS = tuple(THREE_FACTORS.slopes.values())
 
 
-def _moment_sql(columns: Sequence[str]) -> dict[str, str]:
-    moments = {f"{how}_{a}": f"{how}(_{a})" for a in columns for how in ("sum", "min", "max")}
-    for a, b in combinations_with_replacement(columns, 2):
-        moments[_pair("sum", a, b)] = f"sum(_{a} * _{b})"
-    return moments
+def _mask(rows: DataFrame, columns: Sequence[str], condition: str = "true") -> DataFrame:
+    """Add a copy ``_<name>`` of each column that is null wherever the row does not count."""
+    counts = " AND ".join([f"({condition})", *(f"{name} IS NOT NULL" for name in columns)])
+    return rows.selectExpr("*", *[f"if({counts}, {name}, NULL) AS _{name}" for name in columns])
 
 
-def _pair(matrix: str, a: str, b: str) -> str:
+def _column_moments(column: str, partners: Sequence[str]) -> list[_Moment]:
+    alone = [_Moment(f"{how}_{column}", f"{how}(_{column})", how) for how in ("sum", "min", "max")]
+    return alone + [_Moment(_entry("sum", column, b), f"sum(_{column} * _{b})") for b in partners]
+
+
+def _entry(matrix: str, a: str, b: str) -> str:
     """The column that holds an entry of a symmetric matrix."""
     return f"{matrix}_{'_by_'.join(sorted((a, b)))}"
 
 
-def _dot(over: Sequence[str], left: tuple[str, str], right: tuple[str, str]) -> str:
-    """SQL for the inner product of two matrix rows, each given as (matrix, row)."""
-    return f"({' + '.join(f'{_pair(*left, x)} * {_pair(*right, x)}' for x in over)})"
+def _centered(a: str, b: str) -> str:
+    return _entry("centered", a, b)
+
+
+def _cofactor(a: str, b: str) -> str:
+    return _entry("cofactor", a, b)
+
+
+def _centering(a: str, b: str) -> str:
+    return f"{_entry('sum', a, b)} - sum_{a} * sum_{b} / n_obs AS {_centered(a, b)}"
 
 
-def _cofactor_sql(rows: list[str], columns: list[str], i: int, j: int) -> str:
-    """SQL for a signed minor of the centered cross products, by expansion along a row."""
+def _signed_minor(rows: list[str], columns: list[str], i: int, j: int) -> str:
+    """SQL for a cofactor of the centered cross products, by expansion along a row."""
     rows, columns = rows[:i] + rows[i + 1 :], columns[:j] + columns[j + 1 :]
     terms = [
-        f"{_pair('centered', rows[0], column)} * {_cofactor_sql(rows, columns, 0, k)}"
+        f"{_centered(rows[0], column)} * {_signed_minor(rows, columns, 0, k)}"
         for k, column in enumerate(columns)
     ]
     return f"{'-' if (i + j) % 2 else ''}({' + '.join(terms) or '1D'})"

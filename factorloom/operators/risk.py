@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.functions.numeric import double_sql, linear_sql
-from factorloom.operators.joins import lookup_join
+from factorloom.operators.joins import Lookup
 from factorloom.operators.portfolios import QUANTILE_ACCURACY
 from factorloom.operators.regression import BETAS, THREE_FACTORS
+from factorloom.session import materialize
 
 # Stocks with less specific volatility than this have stale prices and would take all the weight.
 MIN_SPECIFIC_VOLATILITY = 0.01
@@ -42,7 +43,7 @@ def account_risk(positions: DataFrame, stocks: DataFrame, covariance: np.ndarray
         stocks: Coefficients, ``specific_volatility`` and ``current_price`` by ``symbol``.
         covariance: The factors' annual covariance matrix.
     """
-    priced = lookup_join(positions, stocks, ["symbol"], "account_id")
+    priced = Lookup.of(stocks).attach_to(positions, ["symbol"], "account_id")
     exposures = (
         priced.selectExpr("*", "shares * current_price AS worth")
         .groupBy("account_id")
@@ -75,7 +76,7 @@ def minimum_variance_weights(stocks: DataFrame, covariance: np.ndarray) -> DataF
 
     so Newton's method runs in three dimensions, and each step is one aggregate over `stocks`.
     """
-    stocks = stocks.where(F.col("specific_volatility") >= MIN_SPECIFIC_VOLATILITY)
+    stocks = materialize(stocks).where(F.col("specific_volatility") >= MIN_SPECIFIC_VOLATILITY)
     variances, axes = np.linalg.eigh(covariance)
     root = axes * np.sqrt(variances.clip(min=0))
 

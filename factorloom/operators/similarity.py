@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from factorloom.functions import kernels
 from factorloom.operators.components import connected_components
 from factorloom.operators.estimators import map_vectors, return_vectors, varying
-from factorloom.operators.joins import block_join, lookup_join, with_group_summary
+from factorloom.operators.joins import Lookup, block_join, with_group_summary
 from factorloom.session import materialize
 
 SKETCH_WORDS = 8
@@ -111,12 +111,13 @@ def comoving_components(
     """
     signed = search.sign(returns)
     entries = _bucket_entries(signed, "symbol")
-    links = partial(_confirmed_links, signed.select("symbol", "unit"), search)
+    links = partial(_confirmed_links, signed, search)
 
-    crowds = materialize(entries.groupBy("bucket").count().where(F.col("count") > crowded))
-    if crowds.isEmpty():
+    sizes = entries.groupBy("bucket").count()
+    crowds = Lookup.of(sizes.where(F.col("count") > crowded).select("bucket"))
+    if crowds.is_empty():
         return connected_components(links(_bucket_pairs(entries, entries, "symbol")))
-    in_crowds = lookup_join(entries, crowds.select("bucket"), ["bucket"], "symbol")
+    in_crowds = crowds.attach_to(entries, ["bucket"], "symbol")
     spokes = materialize(links(_pairs_with_hub(in_crowds)))
     outsiders = _outside_largest_group(entries, in_crowds, connected_components(spokes))
     others = links(_bucket_pairs(outsiders, entries, "symbol"))
@@ -139,18 +140,21 @@ def describe_groups(stocks: DataFrame, components: DataFrame) -> DataFrame:
     return groups.selectExpr("symbol", "group_symbol", "group_size", "symbol <=> best AS preferred")
 
 
-def _confirmed_links(units: DataFrame, search: CorrelationSearch, pairs: DataFrame) -> DataFrame:
+def _confirmed_links(signed: DataFrame, search: CorrelationSearch, pairs: DataFrame) -> DataFrame:
     alike = pairs.where(F.expr("symbol_a != symbol_b") & search.look_alike())
     candidates = materialize(alike.selectExpr(*_IN_ORDER).distinct())
-    halves = lookup_join(candidates, _side(units, "a"), ["symbol_a"], "symbol_b")
-    return search.confirm(lookup_join(halves, _side(units, "b"), ["symbol_b"], "symbol_a"))
+    involved = candidates.selectExpr("explode(array(symbol_a, symbol_b)) AS symbol").distinct()
+    units = Lookup.of(signed.select("symbol", "unit").join(involved, "symbol", "left_semi"))
+    halves = units.renamed("symbol_a", "unit_a").attach_to(candidates, ["symbol_a"], "symbol_b")
+    wholes = units.renamed("symbol_b", "unit_b").attach_to(halves, ["symbol_b"], "symbol_a")
+    return search.confirm(wholes)
 
 
 def _pairs_with_hub(entries: DataFrame) -> DataFrame:
     """Each entry beside one member of its bucket, a different one from bucket to bucket."""
     hub = F.min_by(F.struct("symbol", *_SKETCH), F.xxhash64("symbol", "bucket"))
-    hubs = materialize(entries.groupBy("bucket").agg(hub.alias("hub")).select("bucket", "hub.*"))
-    return lookup_join(_side(entries, "a"), _side(hubs, "b"), ["bucket"], "symbol_a")
+    hubs = entries.groupBy("bucket").agg(hub.alias("hub")).select("bucket", "hub.*")
+    return Lookup.of(_side(hubs, "b")).attach_to(_side(entries, "a"), ["bucket"], "symbol_a")
 
 
 def _outside_largest_group(
@@ -160,7 +164,7 @@ def _outside_largest_group(
     sizes = in_crowds.join(components, "symbol").groupBy("bucket", "component").count()
     largest = sizes.groupBy("bucket").agg(F.expr("max(struct(count, component)).component AS main"))
     grouped = entries.join(components, "symbol", "left")
-    marked = lookup_join(grouped, materialize(largest), ["bucket"], "symbol", "left")
+    marked = Lookup.of(largest).attach_to(grouped, ["bucket"], "symbol", "left")
     return marked.where("(component = main) IS NOT TRUE").select(*entries.columns)
 
 

@@ -7,9 +7,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.operators.joins import broadcast_if_small
+from factorloom.operators.joins import Lookup
 from factorloom.operators.timeseries import unpack
-from factorloom.session import materialize
 
 # New shares per old share in customary splits. Their reciprocals are the reverse splits.
 SPLIT_RATIOS = (1.25, 1.5, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 25, 30, 40, 50, 100)
@@ -77,7 +76,7 @@ def adjust_for_splits(histories: DataFrame, splits: DataFrame) -> DataFrame:
     by_symbol = splits.groupBy("symbol").agg(
         F.expr("sort_array(collect_list(struct(trade_date, split_ratio, evidence))) AS splits")
     )
-    marked = histories.join(broadcast_if_small(materialize(by_symbol)), "symbol", "left")
+    marked = histories.join(Lookup.of(by_symbol).join_side(), "symbol", "left")
     today = "get(filter(splits, s -> s.trade_date = trade_date), 0)"
     later = "aggregate(splits, 1D, (r, s) -> if(s.trade_date > trade_date, r * s.split_ratio, r))"
     return unpack(marked, ["symbol", "splits"]).selectExpr(

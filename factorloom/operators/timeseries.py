@@ -36,6 +36,14 @@ def unpack(histories: DataFrame, keys: Sequence[str], calendar: Column | None =
     return histories.select(*keys, entries)
 
 
+def unpacking_tasks(stored: DataFrame) -> int:
+    """How many partitions a shuffle of stored histories needs if they are unpacked after it.
+
+    Left to itself Spark would size the tasks by the packed bytes, and so make far too few.
+    """
+    return max(stored.rdd.getNumPartitions(), stored.sparkSession.sparkContext.defaultParallelism)
+
+
 def latest_value(before: Column | None = None) -> Column:
     """A history's last non-null value, or the last one dated strictly before a date."""
     values = F.col("values")

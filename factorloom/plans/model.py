@@ -25,13 +25,13 @@ from factorloom.operators.bars import bar_start
 from factorloom.operators.calendar import Calendar
 from factorloom.operators.closes import current_prices, history_returns, price_histories
 from factorloom.operators.diagnostics import fitted_rows, residual_checks
-from factorloom.operators.joins import broadcast_if_small
+from factorloom.operators.joins import Lookup
 from factorloom.operators.panel import SERIES, Panel
 from factorloom.operators.portfolios import assign_portfolios
-from factorloom.operators.quality import screen_histories
+from factorloom.operators.quality import screen_histories, sector_calendars
 from factorloom.operators.ranking import keep_greatest
 from factorloom.operators.regression import THREE_FACTORS
-from factorloom.operators.timeseries import interpolate, pack, with_returns
+from factorloom.operators.timeseries import interpolate, pack, unpacking_tasks, with_returns
 from factorloom.session import collect_small, in_parallel, materialize
 from factorloom.sources.landing import Landing
 from factorloom.sources.store import Store
@@ -71,12 +71,10 @@ class FactorModel:
 
         def load_prices() -> _Prices:
             histories = materialize(price_histories(_clip(landing.table("stock_prices"), config)))
-            screened, calendar = in_parallel(
-                landing.spark,
-                lambda: screen_histories(histories, config.max_missing_dates),
-                lambda: Calendar.of(histories, F.explode("dates")),
-            )
-            return _Prices(histories, screened.where("kept").select(*histories.columns), calendar)
+            calendars = sector_calendars(histories)
+            kept = screen_histories(histories, config.max_missing_dates, calendars).where("kept")
+            calendar = Calendar.of(calendars.rows, F.explode("calendar"))
+            return _Prices(histories, kept.select(*histories.columns), calendar)
 
         def load_figures() -> DataFrame:
             archive = landing.table("stored_fundamentals")
@@ -115,9 +113,9 @@ class FactorModel:
         load_figures: Callable[[], DataFrame],
     ) -> FactorModel:
         def rank_stocks() -> tuple[DataFrame, DataFrame]:
-            ranked = materialize(assign_portfolios(load_figures()))
+            ranked = assign_portfolios(load_figures())
             members = ranked.select("symbol", "portfolio", "shares_outstanding").dropna()
-            return ranked, broadcast_if_small(members)
+            return ranked, Lookup.of(members).join_side()
 
         def load_market() -> tuple[pa.Table, pa.Table]:
             levels = landing.table("index_prices")
@@ -131,8 +129,14 @@ class FactorModel:
         calendar = Calendar(spark, [*prices.calendar.dates, *indices["dates"][0].as_py()])
         if config.rate_rows is None:
             rates = _within(rates, calendar.dates[1:])
-        benchmarks = spark.createDataFrame(indices)
-        panel = Panel(prices.stocks, members, benchmarks, calendar, config.cap_weighted)
+        panel = Panel(
+            stocks=prices.stocks,
+            members=members,
+            indices=spark.createDataFrame(indices),
+            calendar=calendar,
+            n_tasks=unpacking_tasks(prices.histories),
+            cap_weighted=config.cap_weighted,
+        )
         return cls(config, panel, prices.histories, ranked, rates)
 
     def daily_factors(self) -> DataFrame:
@@ -215,10 +219,10 @@ class FactorModel:
         return stocks.join(current_prices(self.histories), "symbol")
 
     def stock_risks(self) -> DataFrame:
-        """Each fitted stock's coefficients, specific volatility and current price, materialized."""
+        """Each fitted stock's coefficients, ``specific_volatility`` and ``current_price``."""
         checks = residual_checks(fitted_rows(self.candidate_sample(stocks_only=True)))
         columns = ["symbol", *THREE_FACTORS.coefficients, "specific_volatility", "current_price"]
-        return materialize(self.with_stock_details(checks).select(*columns))
+        return self.with_stock_details(checks).select(*columns)
 
     @cached_property
     def _calendar(self) -> Calendar:
@@ -254,14 +258,14 @@ def fit_on_own_dates(returns: DataFrame, observed_factors: DataFrame) -> DataFra
     return THREE_FACTORS.fit(returns.join(observed_factors, "trade_date", "left"), ["symbol"])
 
 
-def _clip(prices: DataFrame, config: ModelConfig) -> DataFrame:
-    if not config.clip_prices:
-        return prices
-    return prices.where((F.col("trade_date") >= config.start) & (F.col("trade_date") < config.end))
+def _clip(rows: DataFrame, config: ModelConfig, date_column: str = "trade_date") -> DataFrame:
+    if not config.clip_inputs:
+        return rows
+    return rows.where((F.col(date_column) >= config.start) & (F.col(date_column) < config.end))
 
 
 def _load_rates(landing: Landing, config: ModelConfig) -> pa.Table:
-    quotes = landing.table("bill_rates")
+    quotes = _clip(landing.table("bill_rates"), config, "rate_date")
     if config.rate_rows is not None:
         quotes = market.latest_rates(quotes, config.rate_rows)
     fraction = "annual_rate / 100" if config.rates_in_percent else "annual_rate"

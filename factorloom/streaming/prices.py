@@ -12,11 +12,11 @@ from factorloom.operators.closes import (
     unusable_records,
     usable_records,
 )
-from factorloom.operators.joins import broadcast_if_small, lookup_join
+from factorloom.operators.joins import Lookup
 from factorloom.operators.portfolios import basket_prices
 from factorloom.operators.ranking import keep_greatest, top_k
 from factorloom.plans.model import fit_on_own_dates
-from factorloom.session import in_parallel, materialize
+from factorloom.session import in_parallel
 from factorloom.sources.store import Store
 from factorloom.sources.table import BY_MONTH, BY_SYMBOL_BUCKET
 from factorloom.streaming.runner import catch_up, set_aside
@@ -93,15 +93,15 @@ def follow_portfolio_prices(records: DataFrame, members: DataFrame, store: Store
     """
     closes = store.table("member_closes", BY_MONTH)
     prices = store.table("portfolio_prices", BY_MONTH, _PORTFOLIO_PRICES)
-    members = materialize(members.select("symbol", "portfolio"))
-    n_members = dict(members.groupBy("portfolio").count().collect())
+    membership = Lookup.of(members.select("symbol", "portfolio"))
+    n_members = dict(membership.rows.groupBy("portfolio").count().collect())
 
     def latest(log: DataFrame) -> DataFrame:
         return keep_greatest(log, CLOSE_KEY, ["recorded_at", "close_price"])
 
     def apply_batch(batch: DataFrame, _: int) -> None:
         usable = usable_records(batch).drop("sector")
-        months = closes.accumulate(lookup_join(usable, members, ["symbol"], "recorded_at"), latest)
+        months = closes.accumulate(membership.attach_to(usable, ["symbol"], "recorded_at"), latest)
         if months:
             prices.replace_partitions(basket_prices(closes.read(months), n_members))
 
@@ -122,7 +122,7 @@ def follow_factor_fits(records: DataFrame, observed_factors: DataFrame, store: S
         symbols = usable_records(batch).select("symbol").distinct()
         touched, _ = in_parallel(
             store.spark,
-            lambda: broadcast_if_small(materialize(symbols)),
+            lambda: Lookup.of(symbols).join_side(),
             lambda: closes.accumulate(batch, latest_closes),
         )
         returns = close_to_close_returns(closes.read().join(touched, "symbol", "left_semi"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from factorloom.config import RefreshConfig
 from factorloom.operators import responses
-from factorloom.operators.joins import lookup_join
+from factorloom.operators.joins import Lookup
 from factorloom.operators.quality import require_unique
 from factorloom.operators.universe import listed_stocks
 from factorloom.plans import refresh
@@ -80,7 +80,7 @@ class _Backlog:
     usable: DataFrame
     listed: DataFrame
     tally: DataFrame
-    stale_sectors: DataFrame
+    stale_sectors: Lookup
     ledger: Table
 
     @classmethod
@@ -93,7 +93,7 @@ class _Backlog:
             )
         )
         entries = tally.unionByName(ledger.read()).groupBy(*tally.columns).count()
-        stale_sectors = materialize(entries.where("count = 1").select("sector").distinct())
+        stale_sectors = Lookup.of(entries.where("count = 1").select("sector").distinct())
         return cls(usable, listed, tally, stale_sectors, ledger)
 
     def newest_run(self) -> int | None:
@@ -105,7 +105,7 @@ class _Backlog:
 
 
 def _update_fundamentals(backlog: _Backlog, store: Store) -> None:
-    if backlog.stale_sectors.isEmpty():
+    if backlog.stale_sectors.is_empty():
         return
     of_newest_run = backlog.usable.where(F.col("snapshot_id") == backlog.newest_run())
     figures = responses.newest_per_symbol(of_newest_run)
@@ -122,20 +122,20 @@ def _update_prices(backlog: _Backlog, store: Store, config: RefreshConfig) -> No
     sector may also go back to an older run, or lose its rows.
     """
     stale = backlog.stale_sectors
-    if stale.isEmpty():
+    if stale.is_empty():
         return
 
-    def passing(sectors: DataFrame, runs: Column) -> DataFrame:
-        members = lookup_join(backlog.listed, sectors, ["sector"], "symbol")
+    def passing(sectors: Lookup, runs: Column) -> DataFrame:
+        members = sectors.attach_to(backlog.listed, ["sector"], "symbol")
         return refresh.screened_responses(backlog.usable.where(runs), members, config).where("kept")
 
     newest_run = backlog.newest_run()
     chosen = passing(stale, F.col("snapshot_id") == newest_run)
-    unserved = materialize(stale.join(chosen.select("sector").distinct(), "sector", "left_anti"))
-    if not unserved.isEmpty():
+    unserved = Lookup.of(stale.rows.join(chosen.select("sector").distinct(), "sector", "left_anti"))
+    if not unserved.is_empty():
         older = passing(unserved, F.col("snapshot_id") < newest_run)
-        best = materialize(older.groupBy("sector").agg(F.max("snapshot_id").alias("snapshot_id")))
-        chosen = chosen.unionByName(lookup_join(older, best, ["sector", "snapshot_id"], "symbol"))
-    emptied = store.prices.partitions_of(unserved)
+        best = Lookup.of(older.groupBy("sector").agg(F.max("snapshot_id").alias("snapshot_id")))
+        chosen = chosen.unionByName(best.attach_to(older, ["sector", "snapshot_id"], "symbol"))
+    emptied = store.prices.partitions_of(unserved.rows)
     store.prices.replace_partitions(refresh.price_rows(chosen), clear=emptied)
     backlog.settle()
