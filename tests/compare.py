@@ -17,9 +17,9 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         connection.execute("SET TimeZone = 'UTC'")
         for name in LANDED_TABLES:
             path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+            files = sorted(map(str, path.glob("*.parquet"))) if path.is_dir() else [str(path)]
+            if files:
+                connection.execute(f"CREATE VIEW {name} AS FROM read_parquet({files})")
         return pa.table(connection.sql(sql))
 
 
