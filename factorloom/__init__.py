@@ -1,4 +1,4 @@
-"""Equity factor analytics on Spark: from landed market data to a three-factor model and buy lists."""
+"""Equity factor analytics on Spark: from landed market data to three-factor fits and buy lists."""
 
 from factorloom.config import ModelConfig, RefreshConfig, SelectionConfig
 from factorloom.plans.model import FactorModel

@@ -38,6 +38,7 @@ class ModelConfig:
         end: Day after the last date of the index window.
         clip_inputs: Apply the index window to stock prices and bill rates as well.
         max_missing_dates: A stock that lacks more dates of its sector's calendar is not modelled.
+        repair_splits: Rescale the closes before unadjusted stock splits first.
         cap_weighted: Portfolios hold all outstanding shares of each member, not one share.
         rate_column: The bill term that serves as the risk-free rate.
         rate_rows: Use this many of the latest rates; None uses the span of the return panel.
@@ -52,6 +53,7 @@ class ModelConfig:
     end: date = date(2022, 1, 7)
     clip_inputs: bool = False
     max_missing_dates: int = MAX_MISSING_DATES
+    repair_splits: bool = False
     cap_weighted: bool = False
     rate_column: str = "rate_52wk"
     rate_rows: int | None = 250

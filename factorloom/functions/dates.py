@@ -21,9 +21,14 @@ def date_literal(day: date | None) -> Column:
     return F.lit(day and day.isoformat()).cast("date")
 
 
+def is_instant(epoch_ms: Column) -> Column:
+    """Whether epoch milliseconds fall within the years 1 to 9999."""
+    return epoch_ms.between(EARLIEST_EPOCH_MS, LATEST_EPOCH_MS)
+
+
 def epoch_to_date(epoch_ms: Column, time_zone: str = EXCHANGE_TIME_ZONE) -> Column:
     """The calendar date of an instant in a time zone; null outside the years 1 to 9999."""
-    in_range = F.when(epoch_ms.between(EARLIEST_EPOCH_MS, LATEST_EPOCH_MS), epoch_ms)
+    in_range = F.when(is_instant(epoch_ms), epoch_ms)
     wall_clock = F.unix_millis(F.from_utc_timestamp(F.timestamp_millis(in_range), time_zone))
     return F.date_from_unix_date(F.floor(wall_clock / MILLIS_PER_DAY).cast("int"))
 

@@ -67,14 +67,16 @@ def drawdowns(closes: DataFrame) -> DataFrame:
     )
     # The least (negated price, date) is the highest price at its earliest date.
     peak = f"min(struct(-close_price AS negated, trade_date)) OVER {so_far}"
+    is_worst = f"worst > 0 AND worst - drawdown <= {NOISE}"
+    growth = "max_by(close_price, trade_date) / min_by(close_price, trade_date)"
     falls = (
         closes.selectExpr("symbol", "trade_date", "close_price", f"{peak} AS peak")
         .selectExpr("*", "1 + close_price / peak.negated AS drawdown")
         .selectExpr("*", f"max(drawdown) OVER {whole} AS worst")
-        .selectExpr("*", f"if(worst > 0 AND worst - drawdown <= {NOISE}, trade_date, NULL) AS trough")
+        .selectExpr("*", f"if({is_worst}, trade_date, NULL) AS trough")
     )
     return falls.groupBy("symbol").agg(
-        F.expr("max_by(close_price, trade_date) / min_by(close_price, trade_date) - 1 AS total_return"),
+        F.expr(f"{growth} - 1 AS total_return"),
         F.expr("max(drawdown) AS max_drawdown"),
         F.expr("min_by(peak.trade_date, trough) AS peak_date"),
         F.expr("min(trough) AS trough_date"),

@@ -73,8 +73,8 @@ def rebalanced_factors(returns: DataFrame, assigned: DataFrame, in_force: DataFr
         F.expr("sum(ret * member.market_cap) / sum(member.market_cap) AS ret"),
         F.expr("count(member) AS n_stocks"),
     )
-    spreads = portfolio_spreads(legs, F.expr("max(as_of) AS as_of"), F.expr("sum(n_stocks) AS n_stocks"))
-    return spreads.select("trade_date", "as_of", "n_stocks", "smb", "hml")
+    totals = [F.expr("max(as_of) AS as_of"), F.expr("sum(n_stocks) AS n_stocks")]
+    return portfolio_spreads(legs, *totals).select("trade_date", "as_of", "n_stocks", "smb", "hml")
 
 
 def factor_statistics(factors: DataFrame) -> DataFrame:
@@ -98,5 +98,5 @@ def factor_statistics(factors: DataFrame) -> DataFrame:
 
 
 def _columns_of(value: str, symbols: tuple[str, ...]) -> list[Column]:
-    """A pivot on ``symbol`` as plain aggregates, which takes one shuffle where `pivot` takes two."""
+    """A pivot on ``symbol`` as plain aggregates: one shuffle, where `pivot` takes two."""
     return [F.expr(f"max(if(symbol = '{name}', {value}, NULL)) AS {name}") for name in symbols]

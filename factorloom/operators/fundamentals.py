@@ -80,5 +80,6 @@ def change_history(archive: DataFrame) -> DataFrame:
         .groupBy("symbol", "version", *tracked)
         .agg(F.min("as_of").alias("valid_from"), F.count("*").alias("n_snapshots"))
     )
-    valid_to = F.lead("valid_from").over(Window.partitionBy("symbol").orderBy("version"))
-    return versions.select("symbol", "valid_from", valid_to.alias("valid_to"), *tracked, "n_snapshots")
+    in_sequence = Window.partitionBy("symbol").orderBy("version")
+    valid_to = F.lead("valid_from").over(in_sequence).alias("valid_to")
+    return versions.select("symbol", "valid_from", valid_to, *tracked, "n_snapshots")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
@@ -25,11 +25,10 @@ class Lookup:
 
     @classmethod
     def of(cls, frame: DataFrame) -> Lookup:
-        """Compute a frame once, measuring it on the way."""
-        sizes = [_bytes_sql(f"`{item.name}`", item.dataType) for item in frame.schema]
-        size = Observation()
-        rows = materialize(frame.observe(size, F.expr(f"sum({' + '.join(sizes)}) AS n_bytes")))
-        return cls(rows, size.get["n_bytes"] or 0)
+        """Compute a frame once and measure it."""
+        rows = materialize(frame)
+        sizes = [_bytes_sql(f"`{item.name}`", item.dataType) for item in rows.schema]
+        return cls(rows, rows.selectExpr(f"sum({' + '.join(sizes)})").collect()[0][0] or 0)
 
     def is_empty(self) -> bool:
         return self.n_bytes == 0
@@ -101,13 +100,13 @@ def block_join(
 
 
 def with_group_summary(
-    rows: DataFrame, by: Sequence[str], spread_by: str, **aggregates: Column
+    rows: DataFrame, by: Sequence[str], spread_by: str, **aggregates: str
 ) -> DataFrame:
-    """Put aggregates of each group, or of all rows, on every row without gathering a group.
+    """Put SQL aggregates of each group, or of all rows, on every row without gathering a group.
 
     This is the scalable form of an aggregate over a whole window partition. `rows` is read twice.
     """
-    summary = rows.groupBy(*by).agg(*[value.alias(name) for name, value in aggregates.items()])
+    summary = rows.groupBy(*by).agg(*[F.expr(sql).alias(name) for name, sql in aggregates.items()])
     if by:
         return Lookup.of(summary).attach_to(rows, by, spread_by)
     (totals,) = summary.collect()

@@ -50,7 +50,7 @@ def latest_rates(bill_rates: DataFrame, n_dates: int) -> DataFrame:
 
 
 def risk_free_rates(bill_rates: DataFrame, rate_column: str) -> DataFrame:
-    """Daily risk-free returns: ``rf`` takes the quote as a fraction, ``rf_from_percent`` as percent."""
+    """Daily returns: ``rf`` takes the quote as a fraction, ``rf_from_percent`` as a percentage."""
     quote, annual_rate = F.col(rate_column), F.col("annual_rate")
     quotes = bill_rates.select("rate_date", F.when(quote > -1, finite(quote)).alias("annual_rate"))
     return quotes.withColumns(

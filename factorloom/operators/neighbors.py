@@ -62,8 +62,8 @@ def _with_search_radius(points: DataFrame, k: int) -> DataFrame:
     length = max(CURVE_STRETCH, k + 1)
     # The last stretch takes the remainder, so that none is too short to hold k other points.
     stretch = f"least((rank - 1) DIV {length}, greatest(group_size DIV {length} - 1, 0))"
-    nearby = f"""collect_list(struct(x, y, z)) OVER (
-        PARTITION BY {stretch} ORDER BY rank ROWS BETWEEN {2 * k} PRECEDING AND {2 * k} FOLLOWING)"""
+    around = f"ROWS BETWEEN {2 * k} PRECEDING AND {2 * k} FOLLOWING"
+    nearby = f"collect_list(struct(x, y, z)) OVER (PARTITION BY {stretch} ORDER BY rank {around})"
     distances = f"sort_array(transform(nearby, other -> {_distance_to('other.')}))"
     level = f"least(ceil(log2(greatest(radius / {RESOLUTION}, 1))), {_GRID_BITS})"
     words = {f"curve_{i}": F.expr(word) for i, word in enumerate(_curve_position())}

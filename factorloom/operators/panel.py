@@ -104,6 +104,15 @@ class Panel:
         return collect_small(portfolio_histories(labelled, shares_held))
 
 
+def late_starters(returns: DataFrame) -> DataFrame:
+    """The series that lack their first returns, and how many dates each costs a common sample."""
+    starts = returns.groupBy("kind", "symbol").agg(
+        F.expr("min(trade_date) FILTER (WHERE ret IS NOT NULL) AS first_return"),
+        F.expr("count_if(ret IS NULL) AS n_dates_lost"),
+    )
+    return starts.where("n_dates_lost > 0")
+
+
 def volatility_screen(returns: DataFrame, max_volatility: float) -> DataFrame:
     """Each series' annual volatility. A stock ``passes`` below the limit; other kinds always do."""
     measured = returns.groupBy("kind", "symbol").agg(

@@ -52,6 +52,21 @@ def assign_portfolios(eligible: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return buckets.selectExpr("*", f"if(size_bucket = 'middle', NULL, {initials}) AS portfolio")
 
 
+def exact_breakpoints(assigned: DataFrame) -> DataFrame:
+    """Per ``as_of`` the size of each outer bucket, and the figure at its inner edge."""
+    return assigned.groupBy("as_of").agg(
+        F.expr("count(*) AS n_eligible"),
+        F.expr("count_if(size_bucket = 'small') AS n_small"),
+        F.expr("count_if(size_bucket = 'big') AS n_big"),
+        F.expr("count_if(value_bucket = 'growth') AS n_growth"),
+        F.expr("count_if(value_bucket = 'value') AS n_value"),
+        F.expr("max(market_cap) FILTER (WHERE size_bucket = 'small') AS small_up_to"),
+        F.expr("min(market_cap) FILTER (WHERE size_bucket = 'big') AS big_from"),
+        F.expr("max(book_to_market) FILTER (WHERE value_bucket = 'growth') AS growth_up_to"),
+        F.expr("min(book_to_market) FILTER (WHERE value_bucket = 'value') AS value_from"),
+    )
+
+
 def estimated_breakpoints(eligible: DataFrame) -> DataFrame:
     """The size and value cut points of each ``as_of``, from mergeable sketches and with no sort."""
     sketched = eligible.groupBy("as_of").agg(

@@ -76,8 +76,9 @@ def gap_runs(screened: DataFrame) -> DataFrame:
         F.when(F.col("closes_before") == 0, "leading")
         .when(F.col("closes_before") == F.col("n_closes"), "trailing")
         .otherwise("interior")
+        .alias("place")
     )
-    return gaps.select("symbol", "first_date", "last_date", "sector", "n_dates", place.alias("place"))
+    return gaps.select("symbol", "first_date", "last_date", "sector", "n_dates", place)
 
 
 def sector_freshness(log: DataFrame, time_zone: str = EXCHANGE_TIME_ZONE) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from factorloom.config import EXCHANGE_TIME_ZONE
 from factorloom.functions import payloads
-from factorloom.functions.dates import epoch_to_date
+from factorloom.functions.dates import epoch_to_date, is_instant
 from factorloom.functions.numeric import finite, is_price
 from factorloom.functions.symbols import clean_symbol
 from factorloom.operators.ranking import keep_greatest, running_extreme
@@ -87,10 +87,11 @@ def candle_closes(
     without a time or a positive close are ignored.
     """
     carried = [name for name in responses.columns if name not in ("instants", "closes")]
+    entries = "inline(arrays_zip(instants, closes)) AS (instant, close_price)"
     candles = (
-        responses.selectExpr(*carried, "inline(arrays_zip(instants, closes)) AS (instant, close_price)")
+        responses.selectExpr(*carried, entries)
+        .where(is_price(F.col("close_price")) & is_instant(F.col("instant")))
         .withColumn("trade_date", epoch_to_date(F.col("instant"), time_zone))
-        .where(is_price(F.col("close_price")) & F.col("trade_date").isNotNull())
     )
     precedence = [name for name in ("snapshot_id", "request_id") if name not in keys]
     closes = keep_greatest(candles, [*keys, "trade_date"], [*precedence, "instant", "close_price"])
@@ -157,7 +158,8 @@ def match_responses(arrivals: DataFrame, max_wait_hours: float) -> DataFrame:
         "offer", F.when(is_price_response, F.struct("fetched_at", "request_id"))
     )
     newest_first = [F.desc("fetched_at"), is_price_response.desc(), F.desc("request_id")]
-    walked = running_extreme(offers, ["snapshot_id", "symbol"], newest_first, "offer", greatest=False)
+    run_and_symbol = ["snapshot_id", "symbol"]
+    walked = running_extreme(offers, run_and_symbol, newest_first, "offer", greatest=False)
     wait_micros = F.unix_micros("extreme.fetched_at") - F.unix_micros("fetched_at")
     match = F.when(wait_micros <= round(max_wait_hours * 3_600_000_000), F.col("extreme"))
     return walked.where(~is_price_response).select(
@@ -170,11 +172,11 @@ def match_responses(arrivals: DataFrame, max_wait_hours: float) -> DataFrame:
 
 
 def _judged_prices(responses: DataFrame, candle: str, contents: Sequence[Column]) -> DataFrame:
-    payload = F.col("payload")
+    salvaged = payloads.salvaged_candles(F.col("payload"), candle)
     parsed = (
         _on_all_cores(responses)
-        .withColumn("body", payloads.price_body(payload, candle))
-        .withColumn("candles", F.coalesce("body.candles", payloads.salvaged_candles(payload, candle)))
+        .withColumn("body", payloads.price_body(F.col("payload"), candle))
+        .withColumn("candles", F.coalesce("body.candles", salvaged))
     )
     status = (
         _unreadable()

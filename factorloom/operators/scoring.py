@@ -20,7 +20,11 @@ BASIS_POINTS = 10_000
 SWEPT_FIT_WEIGHTS_BP = (0, 2, 8, 32, 128, 1000, 10_000)
 
 # Merging partial variances leaves rounding noise, so equal alphas are recognized by their range.
-_ALPHA_DEVIATION = "if(min(alpha) < max(alpha), stddev_samp(alpha), NULL)"
+_SPREAD = {
+    "mean_alpha": "avg(alpha)",
+    "std_alpha": "stddev_samp(alpha) * int(min(alpha) < max(alpha))",
+}
+_MAXIMA = {"max_fit": "max(rsquared)", "max_alpha": "max(alpha)"}
 
 
 def best_first(*tie_breaks: str) -> list[Column]:
@@ -28,23 +32,27 @@ def best_first(*tie_breaks: str) -> list[Column]:
     return [F.asc_nulls_last("objective"), *map(F.asc, tie_breaks)]
 
 
+def summary_statistics(fits: DataFrame) -> DataFrame:
+    """One row with the figures that scores rest on: alpha's spread, the best fit and best alpha."""
+    figures = [f"{sql} AS {name}" for name, sql in (_SPREAD | _MAXIMA).items()]
+    return fits.selectExpr("count(*) AS n_series", *figures)
+
+
 def score(fits: DataFrame, config: SelectionConfig, by: Sequence[str] = ()) -> DataFrame:
     """Drop alpha outliers in one pass and add ``std_from_mean`` and ``objective``.
 
     The objective is the weighted squared distance to the best R-squared (``max_fit``) and the best
     alpha (``max_alpha``); lower is better. `fits` is read more than once.
     """
-    spread = {"mean_alpha": F.avg("alpha"), "std_alpha": F.expr(_ALPHA_DEVIATION)}
-    maxima = {"max_fit": F.max("rsquared"), "max_alpha": F.max("alpha")}
-    before_drop = spread if config.maxima_after_outliers else {**spread, **maxima}
+    before_drop = _SPREAD if config.maxima_after_outliers else _SPREAD | _MAXIMA
     kept = (
         with_group_summary(fits, by, "symbol", **before_drop)
         .withColumn("std_from_mean", _std_from_mean(F.col("mean_alpha"), F.col("std_alpha")))
         .where(F.coalesce(F.col("std_from_mean") < config.outlier_limit, F.lit(True)))
     )
     if config.maxima_after_outliers:
-        kept = with_group_summary(kept, by, "symbol", **maxima)
-    return kept.withColumn("objective", _objective(F.lit(config.fit_weight))).drop(*spread)
+        kept = with_group_summary(kept, by, "symbol", **_MAXIMA)
+    return kept.withColumn("objective", _objective(F.lit(config.fit_weight))).drop(*_SPREAD)
 
 
 def weight_sweep(
@@ -87,7 +95,7 @@ def clip_until_stable(fits: DataFrame, outlier_limit: float) -> DataFrame:
     )
     remains = F.col("removed_in").isNull()
     for pass_no in count(1):
-        (spread,) = state.where(remains).selectExpr("avg(alpha)", _ALPHA_DEVIATION).collect()
+        (spread,) = state.where(remains).selectExpr(*_SPREAD.values()).collect()
         distance = _std_from_mean(*[F.lit(figure).cast("double") for figure in spread])
         verdicts = {
             "std_from_mean": F.when(remains, distance).otherwise(F.col("std_from_mean")),
@@ -109,8 +117,8 @@ def shrink_towards_sector(estimates: DataFrame) -> DataFrame:
         estimates.where(F.col("std_error") >= NOISE),
         ["sector"],
         "symbol",
-        sector_alpha=F.avg("alpha"),
-        true_variance=F.expr("greatest(var_samp(alpha) - avg(std_error * std_error), 0D)"),
+        sector_alpha="avg(alpha)",
+        true_variance="greatest(var_samp(alpha) - avg(std_error * std_error), 0D)",
     )
     reliability = "true_variance / (true_variance + std_error * std_error)"
     return with_prior.selectExpr(

@@ -133,9 +133,9 @@ def describe_groups(stocks: DataFrame, components: DataFrame) -> DataFrame:
         materialize(members),
         ["component"],
         "symbol",
-        group_symbol=F.min("symbol"),
-        group_size=F.count("*"),
-        best=F.expr("min(if(objective IS NULL, NULL, struct(objective, symbol))).symbol"),
+        group_symbol="min(symbol)",
+        group_size="count(*)",
+        best="min(if(objective IS NULL, NULL, struct(objective, symbol))).symbol",
     )
     return groups.selectExpr("symbol", "group_symbol", "group_size", "symbol <=> best AS preferred")
 

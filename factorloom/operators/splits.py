@@ -68,27 +68,41 @@ def find_splits(histories: DataFrame, figures: DataFrame) -> DataFrame:
     return judged.dropna()
 
 
-def adjust_for_splits(histories: DataFrame, splits: DataFrame) -> DataFrame:
-    """Every close with its ``adjusted_close``, which is on the basis of the symbol's latest shares.
+def adjusted_histories(histories: DataFrame, splits: DataFrame) -> DataFrame:
+    """The histories with every close on the basis of the symbol's latest shares."""
+    values = f"zip_with(dates, values, (day, price) -> {_adjusted('price', 'day')})"
+    adjusted = F.expr(f"if(splits IS NULL, values, {values})")
+    return _with_splits(histories, splits).withColumn("values", adjusted).drop("splits")
+
+
+def adjusted_closes(histories: DataFrame, splits: DataFrame) -> DataFrame:
+    """Every ``close_price`` beside its ``adjusted_close``, so that the repair can be checked.
 
     ``split_ratio`` and ``evidence`` are set on the first date after a split and null elsewhere.
     """
-    by_symbol = splits.groupBy("symbol").agg(
-        F.expr("sort_array(collect_list(struct(trade_date, split_ratio, evidence))) AS splits")
-    )
-    marked = histories.join(Lookup.of(by_symbol).join_side(), "symbol", "left")
     today = "get(filter(splits, s -> s.trade_date = trade_date), 0)"
-    later = "aggregate(splits, 1D, (r, s) -> if(s.trade_date > trade_date, r * s.split_ratio, r))"
-    return unpack(marked, ["symbol", "splits"]).selectExpr(
+    return unpack(_with_splits(histories, splits), ["symbol", "splits"]).selectExpr(
         "symbol",
         "trade_date",
         "close_price",
-        f"close_price / coalesce({later}, 1) AS adjusted_close",
+        f"{_adjusted('close_price', 'trade_date')} AS adjusted_close",
         f"{today}.split_ratio AS split_ratio",
         f"{today}.evidence AS evidence",
     )
 
 
+def _with_splits(histories: DataFrame, splits: DataFrame) -> DataFrame:
+    by_symbol = splits.groupBy("symbol").agg(
+        F.expr("sort_array(collect_list(struct(trade_date, split_ratio, evidence))) AS splits")
+    )
+    return histories.join(Lookup.of(by_symbol).join_side(), "symbol", "left")
+
+
+def _adjusted(price: str, day: str) -> str:
+    later = f"aggregate(splits, 1D, (r, s) -> if(s.trade_date > {day}, r * s.split_ratio, r))"
+    return f"{price} / coalesce({later}, 1)"
+
+
 def _level(closes: str) -> str:
     median = f"sort_array({closes})[int(size({closes}) / 2)]"
     return f"if(size({closes}) < {MIN_LEVEL_CLOSES}, NULL, {median})"

@@ -40,6 +40,7 @@ def unpacking_tasks(stored: DataFrame) -> int:
     """How many partitions a shuffle of stored histories needs if they are unpacked after it.
 
     Left to itself Spark would size the tasks by the packed bytes, and so make far too few.
+    `stored` must be a plain scan, since asking for its partitions would run any shuffle in it.
     """
     return max(stored.rdd.getNumPartitions(), stored.sparkSession.sparkContext.defaultParallelism)
 

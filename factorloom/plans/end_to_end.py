@@ -34,7 +34,7 @@ class _Stages:
     def run(
         self, name: str, settings: object, tables: Sequence[Table], work: Callable[[], object]
     ) -> None:
-        """Do `work`, unless it was done with these settings and its `tables` are as it left them."""
+        """Do `work`, unless it was done with these settings and `tables` are as it left them."""
         if self._marker(name, settings, tables).exists():
             log.info("stage %s of %s is already done", name, self.label)
             return

@@ -108,7 +108,7 @@ def export_wide_sheets(
 def import_wide_dumps(landing: Landing, store: Store) -> DataFrame:
     """Store the wide dumps as the long table ``imported_prices``, by sector, and read it back."""
     lines = landing.table("wide_price_lines")
-    closes = wide.dumps_to_closes(lines).hint("rebalance", "sector")
+    closes = wide.dumps_to_closes(lines).repartitionByRange("sector", "symbol", "trade_date")
     stored, _ = in_parallel(
         landing.spark,
         lambda: store.write_table("imported_prices", closes, BY_SECTOR),

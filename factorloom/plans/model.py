@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from factorloom.config import TRADING_DAYS_PER_YEAR, ModelConfig
 from factorloom.functions.dates import date_literal
 from factorloom.functions.numeric import period_return
-from factorloom.operators import factors, fundamentals, market
+from factorloom.operators import factors, fundamentals, market, splits
 from factorloom.operators.bars import bar_start
 from factorloom.operators.calendar import Calendar
 from factorloom.operators.closes import current_prices, history_returns, price_histories
@@ -70,7 +70,8 @@ class FactorModel:
         """Model the price log and the latest archived fundamentals."""
 
         def load_prices() -> _Prices:
-            histories = materialize(price_histories(_clip(landing.table("stock_prices"), config)))
+            log = _clip(landing.table("stock_prices"), config)
+            histories = _keep_histories(price_histories(log), landing, config)
             calendars = sector_calendars(histories)
             kept = screen_histories(histories, config.max_missing_dates, calendars).where("kept")
             calendar = Calendar.of(calendars.rows, F.explode("calendar"))
@@ -94,7 +95,9 @@ class FactorModel:
             # A stock that moved may linger in a sector that kept its old prices.
             newest = keep_greatest(stays, ["symbol"], ["snapshot_id", "sector"]).drop("snapshot_id")
             histories, calendar = in_parallel(
-                store.spark, lambda: materialize(newest), lambda: Calendar.of(prices)
+                store.spark,
+                lambda: _keep_histories(newest, landing, config),
+                lambda: Calendar.of(prices),
             )
             return _Prices(histories, histories, calendar)
 
@@ -258,6 +261,14 @@ def fit_on_own_dates(returns: DataFrame, observed_factors: DataFrame) -> DataFra
     return THREE_FACTORS.fit(returns.join(observed_factors, "trade_date", "left"), ["symbol"])
 
 
+def _keep_histories(histories: DataFrame, landing: Landing, config: ModelConfig) -> DataFrame:
+    histories = materialize(histories)
+    if not config.repair_splits:
+        return histories
+    figures = fundamentals.snapshot_figures(landing.table("stored_fundamentals"))
+    return materialize(splits.adjusted_histories(histories, splits.find_splits(histories, figures)))
+
+
 def _clip(rows: DataFrame, config: ModelConfig, date_column: str = "trade_date") -> DataFrame:
     if not config.clip_inputs:
         return rows

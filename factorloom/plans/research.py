@@ -13,7 +13,7 @@ from factorloom.operators.closes import history_returns
 from factorloom.operators.fundamentals import eligible_snapshots
 from factorloom.operators.portfolios import assign_portfolios
 from factorloom.plans.model import FactorModel
-from factorloom.plans.selection import scored_candidates
+from factorloom.plans.selection import choose, scored_candidates
 from factorloom.session import collect_small, in_parallel, materialize
 from factorloom.sources.landing import Landing
 
@@ -73,15 +73,30 @@ def correlated_pairs(model: FactorModel, threshold: float = 0.9) -> DataFrame:
 
 def comoving_groups(model: FactorModel, threshold: float = 0.9) -> DataFrame:
     """Groups of stocks chained by such correlations, each with its best-scored stock marked."""
+    groups, _ = _groups_and_scores(model, SelectionConfig(), threshold)
+    return groups
+
+
+def diversified_buy_list(
+    model: FactorModel, config: SelectionConfig = SelectionConfig(), threshold: float = 0.9
+) -> DataFrame:
+    """A buy list of stocks that takes only the best-scored one from each comoving group."""
+    groups, scored = _groups_and_scores(model, config, threshold)
+    preferred = scored.join(groups.where("preferred"), "symbol", "left_semi")
+    return choose(preferred, model.current_prices(), config).drop("kind")
+
+
+def _groups_and_scores(
+    model: FactorModel, config: SelectionConfig, threshold: float
+) -> tuple[DataFrame, DataFrame]:
     returns, search = _correlation_search(model, threshold)
     components, scored = in_parallel(
         returns.sparkSession,
         lambda: similarity.comoving_components(returns, search),
-        lambda: scored_candidates(model),
+        lambda: scored_candidates(model, config).where("kind = 'stock'"),
     )
-    objectives = scored.where("kind = 'stock'").select("symbol", "objective")
-    stocks = model.panel.stocks.select("symbol").join(objectives, "symbol", "left")
-    return similarity.describe_groups(stocks, components)
+    stocks = model.panel.stocks.select("symbol").join(scored, "symbol", "left")
+    return similarity.describe_groups(stocks, components), scored
 
 
 def _correlation_search(

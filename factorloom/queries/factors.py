@@ -40,6 +40,11 @@ def portfolio_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolios.migrations(assigned, Calendar.of(assigned, "as_of"))
 
 
+def rank_breakpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where exactly each snapshot's size and value cuts fall, in stocks and in figures."""
+    return portfolios.exact_breakpoints(point_in_time_portfolios(spark, data_dir))
+
+
 def approx_breakpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated size and value cut points of every snapshot."""
     eligible = fundamentals.eligible_snapshots(_archive(spark, data_dir))
@@ -70,6 +75,11 @@ def panel_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return _model(spark, data_dir).panel.returns()
 
 
+def late_starting_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The series whose late first close shortens the regression sample for all others."""
+    return panel.late_starters(panel_returns(spark, data_dir))
+
+
 def volatility_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' annual volatility, and which stocks stay below 20 percent."""
     return panel.volatility_screen(panel_returns(spark, data_dir), LOW_VOLATILITY)

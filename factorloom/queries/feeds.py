@@ -11,6 +11,11 @@ from factorloom.sources.landing import Landing
 from factorloom.sources.store import Store
 
 
+def sector_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The normalized sectors of the ticker list, and how many symbols each has to refresh."""
+    return universe.listed_sectors(universe.listed_stocks(Landing(spark, data_dir).universe()))
+
+
 def payload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each landed response can be used, and if not, why; the unusable are quarantined."""
     return history.validate_responses(Landing(spark, data_dir), Store.scratch(spark))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from factorloom.config import TEXTBOOK_MODEL
+from factorloom.config import TEXTBOOK_MODEL, ModelConfig
 from factorloom.operators import backtests, closes, diagnostics, estimators, fundamentals, scoring
 from factorloom.operators.factors import FACTORS
 from factorloom.operators.regression import THREE_FACTORS
@@ -33,6 +33,12 @@ def fit_excess_return_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return FactorModel.from_archive(Landing(spark, data_dir), TEXTBOOK_MODEL).fits().drop("kind")
 
 
+def fit_split_adjusted_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fit after unadjusted splits are taken out of the stocks and so out of the factors."""
+    config = ModelConfig(repair_splits=True)
+    return FactorModel.from_archive(Landing(spark, data_dir), config).fits()
+
+
 def fit_per_stock_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's fit on its own dates, so that new listings and broken histories get one."""
     return _model(spark, data_dir).own_date_fits()

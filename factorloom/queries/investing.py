@@ -16,6 +16,11 @@ from factorloom.sources.store import Store
 _DEFAULTS = SelectionConfig()
 
 
+def model_summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean and spread of alpha that define an outlier, and the targets that scores aim at."""
+    return scoring.summary_statistics(_model(spark, data_dir).fits())
+
+
 def score_model_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fitted series but the alpha outliers, scored on alpha and fit, as exported."""
     return selection.export_scores(_scored(spark, data_dir), Store.scratch(spark))
@@ -39,6 +44,11 @@ def low_volatility_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.choose(scored, model.current_prices(), CAUTIOUS_SELECTION).drop("kind")
 
 
+def diversified_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A buy list that holds no bet twice: at most one stock of each group that moves alike."""
+    return research.diversified_buy_list(_model(spark, data_dir))
+
+
 def sector_shortlists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best-scored stocks of every sector."""
     model = _model(spark, data_dir)
@@ -58,7 +68,7 @@ def alpha_fit_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def iterated_alpha_clipping(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The outlier filter repeated until it rests, to catch outliers that larger ones were hiding."""
+    """The outlier filter repeated until it rests, to catch outliers that larger ones hid."""
     fits = materialize(_model(spark, data_dir).fits())
     return scoring.clip_until_stable(fits, _DEFAULTS.outlier_limit)
 

@@ -2,7 +2,8 @@
 WITH numbered AS (
     SELECT *,
            row_number() OVER (PARTITION BY symbol ORDER BY trade_date)
-           - row_number() OVER (PARTITION BY symbol, close_price IS NULL ORDER BY trade_date) AS run,
+           - row_number() OVER (
+               PARTITION BY symbol, close_price IS NULL ORDER BY trade_date) AS run,
            min(trade_date) FILTER (close_price IS NOT NULL) OVER (PARTITION BY symbol) AS listed,
            max(trade_date) FILTER (close_price IS NOT NULL) OVER (PARTITION BY symbol) AS delisted
     FROM sector_grid

@@ -32,7 +32,7 @@ _checkpoint_lock = threading.Lock()
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session with settings that suit the jobs. Any other session gives the same results."""
+    """Start a session with settings that suit the jobs. Any other gives the same results."""
     builder = SparkSession.builder.appName("factorloom")
     if master:
         builder = builder.master(master)

@@ -14,7 +14,7 @@ from factorloom.operators.closes import (
 )
 from factorloom.operators.joins import Lookup
 from factorloom.operators.portfolios import basket_prices
-from factorloom.operators.ranking import keep_greatest, top_k
+from factorloom.operators.ranking import top_k
 from factorloom.plans.model import fit_on_own_dates
 from factorloom.session import in_parallel
 from factorloom.sources.store import Store
@@ -96,14 +96,13 @@ def follow_portfolio_prices(records: DataFrame, members: DataFrame, store: Store
     membership = Lookup.of(members.select("symbol", "portfolio"))
     n_members = dict(membership.rows.groupBy("portfolio").count().collect())
 
-    def latest(log: DataFrame) -> DataFrame:
-        return keep_greatest(log, CLOSE_KEY, ["recorded_at", "close_price"])
-
     def apply_batch(batch: DataFrame, _: int) -> None:
-        usable = usable_records(batch).drop("sector")
-        months = closes.accumulate(membership.attach_to(usable, ["symbol"], "recorded_at"), latest)
+        # Spark moves a broadcast semi-join below the reduction, and leaves a shuffled one above it.
+        arrived = latest_closes(batch).join(membership.join_side(), "symbol", "left_semi")
+        months = closes.merge(arrived, lambda old, new: latest_closes(old.unionByName(new)))
         if months:
-            prices.replace_partitions(basket_prices(closes.read(months), n_members))
+            member_closes = closes.read(months).join(membership.join_side(), "symbol")
+            prices.replace_partitions(basket_prices(member_closes, n_members))
 
     catch_up(records, store, "portfolio_prices", apply_batch)
     return prices.read()

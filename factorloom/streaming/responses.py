@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from factorloom.operators import responses
 from factorloom.operators.fundamentals import FIGURES, with_book_to_market
-from factorloom.operators.ranking import keep_greatest
 from factorloom.session import in_parallel, materialize
 from factorloom.sources.store import Store
 from factorloom.sources.table import BY_SYMBOL_BUCKET
 from factorloom.streaming.runner import catch_up, set_aside
 
-_HEALTH = "feed string, window_start timestamp, n_responses bigint, n_failed bigint"
+SLOTS_PER_PARTITION = 144
+
+_SLOTS = "feed string, slot timestamp, n_responses bigint, n_failed bigint"
 _MATCHES = (
     "fundamentals_request_id bigint, snapshot_id bigint, symbol string, "
     "price_request_id bigint, price_fetched_at timestamp"
@@ -22,39 +23,45 @@ _LATEST_FIGURES = (
     "request_id bigint, snapshot_id bigint, symbol string, market_cap double, "
     "book_value_per_share double, shares_outstanding double, equity double, book_to_market double"
 )
-_BY_WEEK_OF_WINDOW = "unix_seconds(window_start) DIV (7 * 24 * 3600)"
 
 
 def follow_feed_health(
     fundamentals: DataFrame,
     prices: DataFrame,
     store: Store,
-    window: str = "30 minutes",
-    slide: str = "10 minutes",
+    slide_minutes: int = 10,
+    slides_per_window: int = 3,
 ) -> DataFrame:
-    """Keep the table ``feed_health``: responses and failures per feed and sliding window.
+    """Keep the table ``feed_health`` of counts per time slot; return them per sliding window.
 
-    Spark's state store remembers the request ids and the counts; only changed windows are written.
+    A copy of a response may come at any later time. Streaming deduplication would hold every id in
+    executor state forever, and send all copies of one to a single task. So the ids are a table,
+    partitioned by time, and only the periods that a batch touches are counted anew.
     """
-    table = store.table("feed_health", _BY_WEEK_OF_WINDOW, _HEALTH)
-    counts = (
-        responses.response_statuses(fundamentals, prices)
-        .select("feed", "request_id", "fetched_at", "status")
-        .dropDuplicates(["feed", "request_id"])
-        .groupBy("feed", F.window("fetched_at", window, slide))
-        .agg(F.expr("count(*) AS n_responses"), F.expr("count_if(status != 'ok') AS n_failed"))
+    slide, length = f"{slide_minutes} minutes", f"{slides_per_window * slide_minutes} minutes"
+    period_seconds = SLOTS_PER_PARTITION * slide_minutes * 60
+    requests = store.table("judged_requests", f"floor(double(fetched_at) / {period_seconds})")
+    slots = store.table("feed_health", f"floor(double(slot) / {period_seconds})", _SLOTS)
+    slot = F.window("fetched_at", slide)["start"].alias("slot")
+    statuses = responses.response_statuses(fundamentals, prices)
+
+    def apply_batch(batch: DataFrame, _: int) -> None:
+        periods = requests.accumulate(batch, DataFrame.distinct)
+        if periods:
+            by_slot = requests.read(periods).select("feed", slot, "status").groupBy("feed", "slot")
+            n_failed = F.expr("count_if(status != 'ok') AS n_failed")
+            slots.replace_partitions(by_slot.agg(F.expr("count(*) AS n_responses"), n_failed))
+
+    judged = statuses.select("feed", "request_id", "fetched_at", "status")
+    catch_up(judged, store, "feed_health", apply_batch)
+    return (
+        slots.read()
+        .groupBy("feed", F.window("slot", length, slide))
+        .agg(F.expr("sum(n_responses) AS n_responses"), F.expr("sum(n_failed) AS n_failed"))
         .selectExpr("feed", "window.start AS window_start", "n_responses", "n_failed")
+        .selectExpr("*", "n_failed / n_responses AS failure_rate")
     )
 
-    def fullest(windows: DataFrame) -> DataFrame:
-        return keep_greatest(windows, ["feed", "window_start"], ["n_responses"])
-
-    def apply_batch(changed: DataFrame, _: int) -> None:
-        table.accumulate(changed, fullest)
-
-    catch_up(counts, store, "feed_health", apply_batch, output_mode="update")
-    return table.read().selectExpr("*", "n_failed / n_responses AS failure_rate")
-
 
 def follow_matched_responses(
     fundamentals: DataFrame, prices: DataFrame, store: Store, max_wait_hours: float = 6

@@ -1,11 +1,12 @@
 from __future__ import annotations
 
 import os
+from functools import cache
 from pathlib import Path
 
 import pytest
 
-from factorloom import Store, build_session
+from factorloom import FactorModel, Store, build_session
 from factorloom.operators.joins import BROADCAST_SETTING
 from tests.helpers import LandingFolder, setting
 
@@ -33,6 +34,14 @@ def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
+@pytest.fixture(scope="module")
+def one_model_per_market():
+    """Most queries start from the same model, and building it once saves minutes."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(FactorModel, "from_archive", cache(FactorModel.from_archive))
+        yield
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))

@@ -14,8 +14,10 @@ TRADING_DAYS = [n for n in WEEKDAYS if n not in (RATE_ONLY, INDEX_ONLY)]
 SYMBOLS = [f"S{i:02d}" for i in range(30)]
 SYMBOLS[10:17] = ["BG", "NDX", "MARKET", "QQQ", "ALL", "FLAT", "LATE"]
 
+Closes = dict[str, dict[int, float]]
 
-def closes() -> dict[str, dict[int, float]]:
+
+def closes() -> Closes:
     """Each stock's closes by day number, with gaps at the start, in the middle and at the end."""
     random = np.random.default_rng(11)
     histories = {}
@@ -24,7 +26,8 @@ def closes() -> dict[str, dict[int, float]]:
         prices = (20 + i) * np.cumprod(1 + random.uniform(0.5, 1.5) * _market_moves() + noise)
         histories[symbol] = {n: float(p) for n, p in zip(WEEKDAYS, prices) if n in TRADING_DAYS}
     histories["FLAT"] = dict.fromkeys(TRADING_DAYS, 7.0)
-    for symbol, missing in {"LATE": range(6), "S00": [20, 21], "S20": [-1], "S21": range(11)}.items():
+    gaps = {"LATE": range(6), "S00": [20, 21], "S20": [-1], "S21": range(11)}
+    for symbol, missing in gaps.items():
         for position in missing:
             del histories[symbol][TRADING_DAYS[position]]
     return histories
@@ -48,11 +51,11 @@ def land_indices_and_rates(folder: LandingFolder) -> None:
     folder.land("bill_rates", [rate for rate in rates if rate[0] != day(NO_RATE)])
 
 
-def land_archive(folder: LandingFolder) -> None:
+def land_archive(folder: LandingFolder, histories: Closes | None = None) -> None:
     """The market as a price log, with a superseded and an unusable record beside every close."""
     records = [
         (symbol, _sector(symbol), day(n), price, minute(n + delay))
-        for symbol, history in closes().items()
+        for symbol, history in (histories or closes()).items()
         for n, close in history.items()
         for price, delay in ((2 * close, 0), (close, 0.1), (NAN, 0.2))
     ]

@@ -36,7 +36,8 @@ def test_neighbors_agree_with_comparing_all_pairs(spark, many_partitions, monkey
 
 
 def spread(points, labels):
-    return sum(len(own) * own.var(axis=0).sum() for own in (points[labels == c] for c in set(labels)))
+    clusters = [points[labels == label] for label in set(labels)]
+    return sum(len(cluster) * cluster.var(axis=0).sum() for cluster in clusters)
 
 
 def test_styles_are_settled_and_beat_the_split_at_the_medians(spark):

@@ -47,7 +47,8 @@ def test_impossible_instants_have_no_date(spark):
 
 
 def test_only_real_dates_in_full_iso_form_are_parsed(spark):
-    bad = ["2021-02-29", "2020-1-05", " 2020-01-05", "2020-01-05\n", "2020-01-05T", "0000-01-01", ""]
+    bad = ["2021-02-29", "2020-1-05", " 2020-01-05", "2020-01-05\n", "2020-01-05T"]
+    bad += ["0000-01-01", ""]
     found = apply(spark, dates.parse_iso_date, "string", ["2020-02-29", *bad])
     assert found == [date(2020, 2, 29), *[None] * len(bad)]
 

@@ -43,7 +43,8 @@ def test_a_lookup_is_measured_by_its_contents(spark):
 
 def test_a_block_join_finds_every_match_once_and_spreads_them(spark, many_partitions):
     right_rows = [(key, i) for key, i in FACTS if i < 60]
-    left, right = frame(spark, "key string, a int", FACTS), frame(spark, "key string, b int", right_rows)
+    left = frame(spark, "key string, a int", FACTS)
+    right = frame(spark, "key string, b int", right_rows)
     joined = block_join(left, right, ["key"], ("a", "b"), block_rows=25)
     expected = [(key, a, b) for key, a in FACTS for other, b in right_rows if key and key == other]
     assert tuples(joined, "key", "a", "b") == sorted(expected)
@@ -52,7 +53,7 @@ def test_a_block_join_finds_every_match_once_and_spreads_them(spark, many_partit
 
 def test_summaries_reach_every_row(spark):
     rows = frame(spark, "key string, id int", [("a", 1), ("a", 3), ("b", 8)])
-    by_key = with_group_summary(rows, ["key"], "id", mean=F.avg("id"))
-    overall = with_group_summary(rows, [], "id", mean=F.avg("id"))
+    by_key = with_group_summary(rows, ["key"], "id", mean="avg(id)")
+    overall = with_group_summary(rows, [], "id", mean="avg(id)")
     assert tuples(by_key, "id", "mean") == [(1, 2), (3, 2), (8, 8)]
     assert tuples(overall, "id", "mean") == [(1, 4), (3, 4), (8, 4)]

@@ -6,7 +6,9 @@ import pytest
 from factorloom import FactorModel, ModelConfig
 from factorloom.operators.panel import EmptyPortfolioError
 from factorloom.operators.regression import THREE_FACTORS
-from factorloom.plans import refresh
+from factorloom.plans import refresh, selection
+from factorloom.queries.fits import fit_split_adjusted_model
+from factorloom.queries.investing import diversified_portfolio
 from factorloom.queries.sql import statement
 from tests import market
 from tests.compare import assert_same_table, run_sql
@@ -33,7 +35,8 @@ def fits(model):
 
 
 def test_the_odd_market_gives_what_the_sql_does(landing, model, fits):
-    assert_same_table(model.panel.prices().toArrow(), run_sql(statement("price_panel"), landing.folder))
+    prices = model.panel.prices().toArrow()
+    assert_same_table(prices, run_sql(statement("price_panel"), landing.folder))
     assert_same_table(fits, run_sql(statement("fit_factor_model"), landing.folder))
 
 
@@ -90,6 +93,31 @@ def test_a_refreshed_store_gives_the_same_fits_as_the_archive(landing, store, fi
     assert_same_table(FactorModel.from_store(store, landing).fits().toArrow(), fits)
 
 
+def test_repairing_splits_gives_the_fits_of_the_true_prices(spark, folder, fits):
+    quoted = market.closes()
+    for symbol, ratio in {"S01": 4, "S09": 0.1}.items():
+        quoted[symbol] = {n: x * (ratio if n < 50 else 1) for n, x in quoted[symbol].items()}
+    market.land_archive(folder, quoted)
+    market.land_indices_and_rates(folder)
+    assert_same_table(fit_split_adjusted_model(spark, folder.landing.folder).toArrow(), fits)
+
+
+def test_a_diversified_list_passes_over_the_twin_of_a_pick(spark, folder, model):
+    def ranking(fitted):
+        scored = selection.scored_candidates(fitted).where("kind = 'stock'").dropna()
+        return [symbol for _, symbol in tuples(scored, "objective", "symbol")]
+
+    best = ranking(model)[0]
+    quoted = market.closes()
+    quoted["FLAT"] = {n: close * (1 - n / 1e6) for n, close in quoted[best].items()}
+    market.land_archive(folder, quoted)
+    market.land_indices_and_rates(folder)
+    with_twin = ranking(FactorModel.from_archive(folder.landing))
+    assert set(with_twin[:2]) == {best, "FLAT"}
+    picks = tuples(diversified_portfolio(spark, folder.landing.folder), "pick_no", "symbol")
+    assert [symbol for _, symbol in picks] == [with_twin[0], *with_twin[2:11]]
+
+
 def test_an_empty_portfolio_is_named(landing):
     model = FactorModel.from_archive(landing, ModelConfig(max_missing_dates=1))
     with pytest.raises(EmptyPortfolioError, match="member: sg$"):

@@ -63,8 +63,10 @@ def test_a_portfolio_has_no_price_on_a_date_that_a_member_lacks(spark):
         ("sg", 3, [day(1)], [20]),
         (None, None, [day(2), day(3)], [1, 1]),
     ]
-    stocks = frame(spark, "portfolio string, n double, dates array<date>, values array<double>", rows)
-    found = tuples(portfolios.portfolio_histories(stocks), "portfolio", "n_stocks", "latest_start", "values")
+    schema = "portfolio string, n double, dates array<date>, values array<double>"
+    stocks = frame(spark, schema, rows)
+    histories = portfolios.portfolio_histories(stocks)
+    found = tuples(histories, "portfolio", "n_stocks", "latest_start", "values")
     assert [row[:3] for row in found] == [(None, 1, day(2)), ("sg", 2, day(1))]
     assert found[1][3] == [None, 31, None]
     weighted = portfolios.portfolio_histories(stocks, "n").dropna()

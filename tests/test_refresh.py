@@ -64,7 +64,11 @@ def test_the_ticker_list_is_read_by_header_name_as_text(landing, store, tmp_path
     csv = tmp_path / "universe.csv"
     csv.write_text("\r\n".join(lines), newline="")
     listed = refresh.scan_universe(replace(landing, universe_csv=str(csv)), store)
-    assert tuples(listed) == [("007", "Pulp,_Paper", 1), ("BRK.B", "Oil_Gas", 2), ("NA", "Banks", 1)]
+    assert tuples(listed) == [
+        ("007", "Pulp,_Paper", 1),
+        ("BRK.B", "Oil_Gas", 2),
+        ("NA", "Banks", 1),
+    ]
     reported = tuples(store.report("incomplete_listings").read(), "symbol", "reason")
     assert reported == [(None, "no_symbol"), ("BLANK", "no_sector"), ("NONE", "no_sector")]
 

@@ -122,12 +122,13 @@ def test_rejected_responses_keep_their_text_and_come_once(spark):
 def test_bad_candles_do_not_spoil_the_good_ones(spark):
     midnight, hour = 1634616000000, 3_600_000
     bad = [5, None, {"close": 9}, {"datetime": midnight}, {"close": 9, "datetime": 10**30}]
-    bad += [{"close": close, "datetime": midnight + 9 * hour} for close in (0, -1, "9", "NaN", True)]
+    bad += [{"close": x, "datetime": midnight + 9 * hour} for x in (0, -1, "9", "NaN", True)]
     bad += [{"close": 9, "datetime": at} for at in (str(midnight), midnight + 0.5, 2**62)]
     good = [(3, midnight + 2 * hour), (7, midnight + hour), (4, midnight + 2 * hour)]
     good.append((1, midnight - 1))
     candles = [*bad, *({"close": close, "datetime": at} for close, at in good)]
-    closes = closes_of(spark, [response(1, "x/b", json.dumps({"candles": candles, "empty": False}))])
+    body = json.dumps({"candles": candles, "empty": False})
+    closes = closes_of(spark, [response(1, "x/b", body)])
     assert tuples(closes, "symbol", "trade_date", "close_price") == [
         ("X.B", date(2021, 10, 18), 1),
         ("X.B", date(2021, 10, 19), 4),
@@ -161,12 +162,13 @@ def test_matches_equal_a_search_over_all_pairs(spark, many_partitions):
         for feed, n in (("fundamentals", 400), ("prices", 60))
         for i, at in enumerate(draw.choices(range(0, 12_000, 120), k=n))
     ]
-    schema = "feed string, request_id bigint, snapshot_id bigint, symbol string, fetched_at timestamp"
+    arrivals = frame(spark, f"feed string, {RESPONSES.removesuffix(', payload string')}", rows)
+    fundamentals, prices = rows[:400], rows[400:]
 
     def first_match(run, symbol, start):
         end = start + timedelta(hours=6)
-        offers = [(r[4], r[1]) for r in rows[400:] if r[2:4] == (run, symbol) and start <= r[4] <= end]
-        return min(offers, default=(None, None))[::-1]
+        offers = [(at, i) for _, i, *key, at in prices if key == [run, symbol]]
+        return min((o for o in offers if start <= o[0] <= end), default=(None, None))[::-1]
 
-    expected = [(i, run, symbol, *first_match(run, symbol, at)) for _, i, run, symbol, at in rows[:400]]
-    assert tuples(responses.match_responses(frame(spark, schema, rows), 6)) == expected
+    expected = [(*row[1:4], *first_match(*row[2:])) for row in fundamentals]
+    assert tuples(responses.match_responses(arrivals, 6)) == expected

@@ -102,9 +102,9 @@ def test_account_lists_agree_with_choosing_one_by_one(spark, many_partitions, no
         for account, amount, n, wish in accounts
         for i, (symbol, *_, price) in enumerate([s for s in ordered if wish in (None, s[1])][:n])
     ]
+    schema = "symbol string, sector string, objective double, current_price double"
     lists = allocation.account_buy_lists(
-        frame(spark, LANDED_TABLES["investor_accounts"], accounts),
-        frame(spark, "symbol string, sector string, objective double, current_price double", stocks),
+        frame(spark, LANDED_TABLES["investor_accounts"], accounts), frame(spark, schema, stocks)
     )
     assert tuples(lists, "account_id", "pick_no", "symbol", "shares") == expected
 

@@ -22,7 +22,7 @@ def repair(spark, quoted, share_counts=()):
     closes = frame(spark, "symbol string, trade_date date, close_price double", rows)
     figures = frame(spark, "symbol string, as_of date, shares_outstanding double", share_counts)
     histories = pack(closes, ["symbol"])
-    return splits.adjust_for_splits(histories, splits.find_splits(histories, figures))
+    return splits.adjusted_closes(histories, splits.find_splits(histories, figures))
 
 
 def test_planted_splits_are_taken_out_again(spark):

@@ -57,9 +57,10 @@ def replay(folder, store, small_dir, monkeypatch):
         land_half(inputs, 0)
         start()
         land_half(inputs, 1)
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        with monkeypatch.context() as patch:
             patch.setattr(Table, "_commit", commit_and_stop)
-            start()
+            with pytest.raises(StreamingQueryException, match="stopped"):
+                start()
         start()
         commits = set(Path(store.folder).rglob("_commits/*"))
         assert_same_table(start().toArrow(), run_sql(statement(name), small_dir))
@@ -106,7 +107,8 @@ def test_the_recurring_refresh_follows_finished_runs_in_any_order(folder, store)
 
     def land(run, symbol, closes):
         folder.land("price_payloads", [response(run, symbol, candles_body(closes))])
-        folder.land("fundamentals_payloads", [response(run, symbol, figures_body(symbol, 20 / run))])
+        figures = figures_body(symbol, cap=20 / run)
+        folder.land("fundamentals_payloads", [response(run, symbol, figures)])
 
     def refreshed():
         summary = recurring_refresh(landing, store)

@@ -61,7 +61,8 @@ def test_a_table_that_was_never_written(store):
 def test_an_export_has_a_header_keeps_every_value_and_replaces_the_one_before(spark, store):
     rows = [("", 0.1 + 0.2), (" NA ", None), ('a,"b"\nc\\', -1e-300), ("#é", INF)]
     store.write_export("e", frame(spark, "symbol string, x double", [("OLD", 1)]))
-    assert tuples(store.write_export("e", frame(spark, "symbol string, x double", rows))) == sorted(rows)
+    exported = store.write_export("e", frame(spark, "symbol string, x double", rows))
+    assert tuples(exported) == sorted(rows)
     files = list(Path(*store.export("e").folders()).glob("*.csv"))
     assert {file.read_text().splitlines()[0] for file in files} == {"symbol,x"}
 
