@@ -109,7 +109,7 @@ def _model_config(options: argparse.Namespace) -> ModelConfig:
     config = TEXTBOOK_MODEL if options.textbook else ModelConfig()
     if options.window:
         config = replace(config, start=options.window[0], end=options.window[1], clip_inputs=True)
-    return replace(config, cap_weighted=options.cap_weighted)
+    return replace(config, cap_weighted=options.cap_weighted, repair_splits=options.repair_splits)
 
 
 def _selection_config(options: argparse.Namespace) -> SelectionConfig:
@@ -160,6 +160,7 @@ def _with_model_options(parser: argparse.ArgumentParser) -> argparse.ArgumentPar
         help="use only the dates from START until just before END",
     )
     add("--textbook", action="store_true", help="fit stocks' excess returns; rates are percent")
+    add("--repair-splits", action="store_true", help="rescale closes before unadjusted splits")
     add("--cap-weighted", action="store_true", help="weight portfolios by capitalization")
     add("--cautious", action="store_true", help="buy only calm stocks, and never overspend")
     return parser

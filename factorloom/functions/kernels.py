@@ -59,6 +59,11 @@ def unit_vectors(returns: np.ndarray) -> np.ndarray:
     return centered / np.linalg.norm(centered, axis=1, keepdims=True)
 
 
+def pair_correlations(pairs: np.ndarray) -> dict[str, np.ndarray]:
+    """The correlation of the two unit vectors that lie end to end in each row."""
+    return {"correlation": np.einsum("ij,ij->i", *np.hsplit(pairs, 2)).clip(-1, 1)}
+
+
 def hyperplane_signatures(
     n_bands: int, band_bits: int, sketch_words: int, seed: int, returns: np.ndarray
 ) -> dict[str, np.ndarray]:
@@ -128,17 +133,19 @@ def _huber_steps(basis: np.ndarray, errors: np.ndarray) -> np.ndarray:
     Full weight for the outliers is reweighted least squares, which always helps but can crawl.
     Almost none is Newton's step, which lands on the minimum once the outliers are the right ones.
     """
-    size = np.abs(errors)
-    descent = (errors.clip(-1, 1) @ basis)[:, :, None]
+    size, pull = np.abs(errors), errors.clip(-1, 1)
+    descent = (pull @ basis)[:, :, None]
     outer, n_terms = _outer_products(basis), basis.shape[1]
-    steps = [np.zeros((len(errors), n_terms))]
-    for outlier_weight in (1e-9, 1e-2, 1.0):
+    steps = np.zeros((4, len(errors), n_terms))
+    for choice, outlier_weight in enumerate((1e-9, 1e-2, 1.0), start=1):
         weights = np.where(size <= 1, 1, outlier_weight / size.clip(min=1))
         curvature = (weights @ outer).reshape(-1, n_terms, n_terms) + 1e-14 * np.eye(n_terms)
-        steps.append(np.linalg.solve(curvature, descent)[:, :, 0])
-    left = np.abs(errors - np.array(steps) @ basis.T)
-    losses = np.where(left <= 1, left**2 / 2, left - 0.5).sum(axis=2)
-    return np.array(steps)[losses.argmin(axis=0), np.arange(len(errors))]
+        steps[choice] = np.linalg.solve(curvature, descent)[:, :, 0]
+    # The change in loss is summed date by date; one huge outlier would drown it in the totals.
+    shift = steps @ basis.T
+    new_pull = (errors - shift).clip(-1, 1)
+    change = (new_pull - pull) * (errors - (new_pull + pull) / 2) - new_pull * shift
+    return steps[change.sum(axis=2).argmin(axis=0), np.arange(len(errors))]
 
 
 def _outer_products(rows: np.ndarray) -> np.ndarray:

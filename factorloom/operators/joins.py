@@ -13,7 +13,7 @@ from factorloom.session import materialize
 
 BROADCAST_SETTING = "spark.factorloom.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 2**20
-BLOCK_ROWS = 2048
+BLOCK_ROWS = 128
 
 
 @dataclass(frozen=True)

@@ -6,7 +6,7 @@ or cut into ranges, of which only one summary row each takes part in a window.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +15,8 @@ from factorloom.session import materialize
 
 Order = Sequence[str | Column]
 
+_SLICE = ["_group", "_slice"]
+
 
 def keep_greatest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key: the greatest by the `order` columns. Repeats vanish before the shuffle."""
@@ -24,42 +26,37 @@ def keep_greatest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
 
 def exact_rank(rows: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
-    """Add ``rank``, counted from 1 in a total `order` within each group, and ``group_size``.
-
-    The `by` columns must not be null.
-    """
+    """Add ``rank``, counted from 1 in a total `order` within each group, and ``group_size``."""
     sliced = _sorted_slices(rows, by, order)
-    group = Window.partitionBy(*by)
     offsets = (
-        sliced.groupBy(*by, "_slice")
-        .agg(F.expr("count(*) AS _rows"), F.expr("min(_serial) AS _first"))
-        .select(
-            *by,
-            "_slice",
-            (F.sum("_rows").over(group.orderBy("_slice")) - F.expr("_rows + _first")).alias("_gap"),
-            F.sum("_rows").over(group).alias("group_size"),
+        sliced.groupBy(_SLICE)
+        .agg(F.expr("count(*) AS n"), F.expr("min(_serial) AS first"))
+        .selectExpr(
+            *_SLICE,
+            "sum(n) OVER (PARTITION BY _group ORDER BY _slice) - n - first + 1 AS _offset",
+            "sum(n) OVER (PARTITION BY _group) AS group_size",
         )
     )
-    ranked = sliced.join(offsets, [*by, "_slice"])
-    return ranked.selectExpr(*rows.columns, "_serial + _gap + 1 AS rank", "group_size")
+    ranked = sliced.join(offsets, _SLICE)
+    return ranked.selectExpr(*rows.columns, "_serial + _offset AS rank", "group_size")
 
 
 def running_extreme(
     rows: DataFrame, by: Sequence[str], order: Order, value: str, *, greatest: bool
 ) -> DataFrame:
     """Add ``extreme``: the group's greatest or least non-null `value` up to each row in `order`."""
-    extreme: Callable[[str], Column] = F.max if greatest else F.min
-    better = F.greatest if greatest else F.least
+    extreme, better = (F.max, F.greatest) if greatest else (F.min, F.least)
     sliced = _sorted_slices(rows, by, order)
-    earlier = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = Window.partitionBy("_group").orderBy("_slice")
+    earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        sliced.groupBy(*by, "_slice")
+        sliced.groupBy(_SLICE)
         .agg(extreme(value).alias("_own"))
-        .select(*by, "_slice", extreme("_own").over(earlier).alias("_carried"))
+        .select(*_SLICE, extreme("_own").over(earlier).alias("_carried"))
         .dropna(subset="_carried")
     )
-    so_far = Window.partitionBy(*by, "_slice").orderBy("_serial")
-    return sliced.join(carried, [*by, "_slice"], "left").select(
+    so_far = Window.partitionBy(_SLICE).orderBy("_serial")
+    return sliced.join(carried, _SLICE, "left").select(
         *rows.columns, better("_carried", extreme(value).over(so_far)).alias("extreme")
     )
 
@@ -88,6 +85,9 @@ def _sorted_slices(rows: DataFrame, by: Sequence[str], order: Order) -> DataFram
     in_order = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
     return materialize(
         in_order.selectExpr(
-            "*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _serial"
+            "*",
+            f"struct({', '.join(by) or 'true'}) AS _group",
+            "spark_partition_id() AS _slice",
+            "monotonically_increasing_id() AS _serial",
         )
     )

@@ -75,10 +75,9 @@ class CorrelationSearch:
 
     def confirm(self, candidates: DataFrame) -> DataFrame:
         """The candidates whose exact correlation reaches the threshold, lesser symbol first."""
-        inner = "aggregate(zip_with(unit_a, unit_b, (a, b) -> a * b), 0D, (a, b) -> a + b)"
-        correlation = f"least(nanvl({inner}, 0D), 1D) AS correlation"
-        measured = candidates.selectExpr(*_IN_ORDER, correlation)
-        return measured.where(F.col("correlation") >= self.threshold)
+        joined = candidates.selectExpr(*_IN_ORDER, "concat(unit_a, unit_b) AS values")
+        measured = map_vectors(joined, kernels.pair_correlations, "correlation double")
+        return measured.where(F.col("correlation").between(self.threshold, 1))
 
 
 def correlated_pairs(returns: DataFrame, search: CorrelationSearch) -> DataFrame:

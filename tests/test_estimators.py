@@ -57,6 +57,7 @@ def test_the_huber_loss_has_no_slope_at_the_fits_of_wild_series(n_dates):
     random = np.random.default_rng(n_dates)
     design = with_ones(random.standard_t(1.5, (n_dates, 3)) / 100)
     returns = random.standard_cauchy((2000, n_dates)) * (random.random((2000, n_dates)) < 0.4) / 100
+    returns[:100, 2] = 1500
     fits = kernels.huber_fits(design, 1e-12, returns)
     robust = fits["threshold"] >= 1e-12
     errors = (returns - fits["coefficients"] @ design.T)[robust] / fits["threshold"][robust, None]

@@ -61,6 +61,11 @@ def test_short_and_long_top_lists(spark, rows, many_partitions, k, by):
     assert tuples(picks) == sorted((i + 1, *row) for g in groups for i, row in enumerate(g[:k]))
 
 
+def test_a_list_longer_than_the_rows_is_numbered_without_holes(spark, rows, many_partitions):
+    picks = ranking.top_k(frame(spark, SCHEMA, rows[:9]), 10, ["name"])
+    assert tuples(picks, "pick_no", "name") == [(i + 1, i) for i in range(9)]
+
+
 def test_the_greatest_row_wins_whole(spark):
     rows = [("a", 1, 9), ("a", 2, None), ("a", 2, None), ("b", None, 4), ("b", 0, 3)]
     winners = ranking.keep_greatest(frame(spark, SCHEMA, rows), ["team"], ["score"])

@@ -75,7 +75,7 @@ def test_each_pick_gets_a_tenth_even_if_there_are_only_four(spark, round_down, s
     config = SelectionConfig(round_down=round_down)
     picks = allocation.buy_list(both.drop("current_price"), both.drop("objective"), config)
     expected = list(zip([1, 2, 3, 4], "BCDA", shares, [total] * 4))
-    assert tuples(picks, "pick_no", "symbol", "shares", "total_cost") == expected
+    assert picks.select("pick_no", "symbol", "shares", "total_cost").collect() == expected
 
 
 def test_missing_wishes_get_defaults_and_impossible_ones_a_defect(spark):
