@@ -13,18 +13,30 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from factorloom.config import CAUTIOUS_SELECTION, TEXTBOOK_MODEL, ModelConfig, SelectionConfig
-from factorloom.plans import end_to_end, publish, refresh, selection
+from factorloom.plans import end_to_end, history, publish, refresh, selection
 from factorloom.plans.model import FactorModel
 from factorloom.queries import factors, feeds, fits, investing, prices, streams
 from factorloom.session import build_session
 from factorloom.sources.database import DatabaseTable
 from factorloom.sources.landing import Landing
 from factorloom.sources.store import Store
+from factorloom.streaming import jobs
 from factorloom.streaming.refresh import recurring_refresh
 
 # Credentials come from these variables, so that they never show up in a process list.
 CREDENTIAL_VARIABLES = {"user": "FACTORLOOM_DB_USER", "password": "FACTORLOOM_DB_PASSWORD"}
 
+STREAMING_JOBS = {
+    "refresh": recurring_refresh,
+    "daily-closes": jobs.daily_closes,
+    "current-prices": jobs.current_prices,
+    "portfolio-prices": jobs.portfolio_prices,
+    "factor-fits": jobs.factor_fits,
+    "feed-health": jobs.feed_health,
+    "matched-responses": jobs.matched_responses,
+    "latest-fundamentals": jobs.latest_fundamentals,
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command and show the first rows of its result."""
@@ -56,9 +68,29 @@ def _refresh(landing: Landing, store: Store, _: argparse.Namespace) -> DataFrame
     return refresh.refresh_market_data(landing, store)
 
 
-def _follow(landing: Landing, store: Store, _: argparse.Namespace) -> DataFrame:
-    """Bring the store up to date with the responses that landed since the last call."""
-    return recurring_refresh(landing, store)
+def _owed_requests(landing: Landing, store: Store, _: argparse.Namespace) -> DataFrame:
+    """Write the requests that stopped runs have yet to make, for the fetcher."""
+    return refresh.list_owed_requests(landing, store)
+
+
+def _merge_history(landing: Landing, store: Store, _: argparse.Namespace) -> DataFrame:
+    """Merge the closes of all landed responses into the price history that only grows."""
+    return history.PriceHistory(store).merge(history.ingest_prices(landing, store))
+
+
+def _import_wide(landing: Landing, store: Store, _: argparse.Namespace) -> DataFrame:
+    """Bring old dumps with a column per ticker into a long table."""
+    return history.import_wide_dumps(landing, store)
+
+
+def _export_wide(landing: Landing, store: Store, _: argparse.Namespace) -> DataFrame:
+    """Export the screened closes of the price log as sheets with a column per ticker."""
+    return history.export_wide_sheets(landing, store)
+
+
+def _follow(landing: Landing, store: Store, options: argparse.Namespace) -> DataFrame:
+    """Run a streaming job over what has landed since its last call."""
+    return STREAMING_JOBS[options.job](landing, store)
 
 
 def _run(landing: Landing, store: Store, options: argparse.Namespace) -> DataFrame:
@@ -126,13 +158,17 @@ def _parser() -> argparse.ArgumentParser:
         own.set_defaults(command=command)
         own.add_argument("--landing", required=command is not _publish, help="folder of the inputs")
         own.add_argument("--store", required=True, help="folder of tables, reports and exports")
-        own.add_argument("--universe-csv", help="the ticker list, if it is kept as CSV")
+        own.add_argument("--universe-csv", help="the ticker list, if it is a CSV file elsewhere")
         own.add_argument("--show", type=int, default=30, help="rows of the result to print")
         return own
 
     add_command("load-archive", _load_archive)
     add_command("refresh", _refresh)
-    add_command("follow", _follow)
+    add_command("owed-requests", _owed_requests)
+    add_command("merge-history", _merge_history)
+    add_command("import-wide", _import_wide)
+    add_command("export-wide", _export_wide)
+    add_command("follow", _follow).add_argument("job", choices=STREAMING_JOBS)
     run = _with_model_options(add_command("run", _run))
     run.add_argument("--label", help="stages finished under this label are skipped")
     for name, command in (("buy-list", _buy_list), ("orders", _orders)):

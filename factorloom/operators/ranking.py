@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from factorloom.operators.joins import Lookup
 from factorloom.session import materialize
 
 Order = Sequence[str | Column]
@@ -37,7 +38,7 @@ def exact_rank(rows: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
             "sum(n) OVER (PARTITION BY _group) AS group_size",
         )
     )
-    ranked = sliced.join(offsets, _SLICE)
+    ranked = sliced.join(Lookup.of(offsets).join_side(), _SLICE)
     return ranked.selectExpr(*rows.columns, "_serial + _offset AS rank", "group_size")
 
 

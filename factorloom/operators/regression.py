@@ -2,7 +2,7 @@
 
 A fit needs only the count, sums, cross products and ranges of its columns. These *moments*
 combine inside each task before a shuffle, pool across periods and slide over windows. The normal
-equations are then solved by Cramer's rule, which suits the handful of predictors of a factor model.
+equations are then solved with the sweep operator (Goodnight, 1979), one projection per predictor.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame
@@ -83,11 +84,14 @@ class LinearModel:
     def fit_alongside(self, rows: DataFrame, keys: Sequence[str], train: str = "true") -> DataFrame:
         """Put each group's fit, made on its rows where `train` holds, on all of its rows.
 
-        This is a window, meant for groups of bounded size such as one series.
+        The rows are gathered beside their moments, so that the input is computed once and each
+        group solved once. Groups must therefore be bounded, as one series is by the calendar.
         """
-        group = f"PARTITION BY {', '.join(keys)}"
-        moments = [moment.of_window(group) for moment in self._moments()]
-        return self.solve(self._observed(rows, train).selectExpr(*rows.columns, *moments))
+        others = ", ".join(name for name in rows.columns if name not in keys)
+        gathered = F.expr(f"collect_list(struct({others})) AS _rows")
+        moments = [moment.of_rows() for moment in self._moments()]
+        groups = self._observed(rows, train).groupBy(*keys).agg(gathered, *moments)
+        return self.solve(groups).selectExpr("* EXCEPT (_rows)", "inline(_rows)")
 
     def fit_rolling(
         self, rows: DataFrame, keys: Sequence[str], shared: DataFrame, length: int
@@ -140,32 +144,28 @@ class LinearModel:
         These are the diagonal of the inverse of X'X, where X holds ones and the predictors.
         """
         xs = self.predictors
-        at_means = " + ".join(f"sum_{a} * {_cofactor(a, b)} * sum_{b}" for a in xs for b in xs)
-        scales = {self.intercept: f"(1 + ({at_means}) / determinant / n_obs) / n_obs"}
-        for x, slope in self.slopes.items():
-            scales[slope] = f"{_cofactor(x, x)} / determinant"
+        at_means = " + ".join(f"sum_{a} * {_inverse(a, b)} * sum_{b}" for a in xs for b in xs)
+        scales = {self.intercept: f"(1 + ({at_means}) / n_obs) / n_obs"}
+        scales |= {slope: _inverse(x, x) for x, slope in self.slopes.items()}
         return {name: F.expr(f"if(solvable, {sql}, NULL)") for name, sql in scales.items()}
 
     def _invert(self, moments: DataFrame) -> DataFrame:
-        """Add the cofactors and ``determinant`` of the predictors' centered cross products."""
+        """Add the inverse of the predictors' centered cross products, and whether there is one."""
         xs = self.predictors
         pairs = list(combinations_with_replacement(xs, 2))
-        cofactors = [
-            f"{_signed_minor(xs, xs, xs.index(a), xs.index(b))} AS {_cofactor(a, b)}"
-            for a, b in pairs
-        ]
-        determinant = " + ".join(f"{_centered(xs[0], x)} * {_cofactor(xs[0], x)}" for x in xs)
+        swept = moments.selectExpr("*", *[_centering(a, b) for a, b in pairs])
+        for n_done, pivot in enumerate(xs):
+            swept = swept.selectExpr("*", *[_sweeping(n_done, pivot, a, b) for a, b in pairs])
+        determinant = " * ".join(_swept(n_done, x, x) for n_done, x in enumerate(xs))
         conditions = [
             f"n_obs > {len(xs)}",
             *(f"min_{x} < max_{x} AND {_centered(x, x)} > 0" for x in xs),
-            f"determinant > {MIN_DETERMINANT} * {' * '.join(_centered(x, x) for x in xs)}",
+            f"{determinant} > {MIN_DETERMINANT} * {' * '.join(_centered(x, x) for x in xs)}",
         ]
-        return (
-            moments.selectExpr("*", *[_centering(a, b) for a, b in pairs])
-            .selectExpr("*", *cofactors)
-            .selectExpr("*", f"{determinant} AS determinant")
-            .selectExpr("*", f"{' AND '.join(conditions)} AS solvable")
-        )
+        results = [f"-{_swept(len(xs), a, b)} AS {_inverse(a, b)}" for a, b in pairs]
+        results.append(f"({' AND '.join(conditions)}) IS TRUE AS solvable")
+        # A generator stops a later filter on a coefficient from inlining every sweep into itself.
+        return swept.selectExpr(*moments.columns, f"inline(array(struct({', '.join(results)})))")
 
     def _apply_inverse(self, inverted: DataFrame) -> DataFrame:
         y, xs = self.response, self.predictors
@@ -177,8 +177,8 @@ class LinearModel:
             )
 
         def slope_on(a: str) -> str:
-            numerator = " + ".join(f"{_cofactor(a, b)} * {_centered(b, y)}" for b in xs)
-            return estimate(self.slopes[a], "0D", f"({numerator}) / determinant")
+            slope = " + ".join(f"{_inverse(a, b)} * {_centered(b, y)}" for b in xs)
+            return estimate(self.slopes[a], "0D", slope)
 
         level = " + ".join(f"{slope} * sum_{x}" for x, slope in self.slopes.items())
         explained = " + ".join(f"{slope} * {_centered(x, y)}" for x, slope in self.slopes.items())
@@ -228,23 +228,30 @@ def _entry(matrix: str, a: str, b: str) -> str:
     return f"{matrix}_{'_by_'.join(sorted((a, b)))}"
 
 
+def _swept(n_done: int, a: str, b: str) -> str:
+    """The column that holds a centered cross product after some sweeps."""
+    return _entry(f"swept{n_done}", a, b)
+
+
 def _centered(a: str, b: str) -> str:
-    return _entry("centered", a, b)
+    return _swept(0, a, b)
 
 
-def _cofactor(a: str, b: str) -> str:
-    return _entry("cofactor", a, b)
+def _inverse(a: str, b: str) -> str:
+    return _entry("inverse", a, b)
 
 
 def _centering(a: str, b: str) -> str:
     return f"{_entry('sum', a, b)} - sum_{a} * sum_{b} / n_obs AS {_centered(a, b)}"
 
 
-def _signed_minor(rows: list[str], columns: list[str], i: int, j: int) -> str:
-    """SQL for a cofactor of the centered cross products, by expansion along a row."""
-    rows, columns = rows[:i] + rows[i + 1 :], columns[:j] + columns[j + 1 :]
-    terms = [
-        f"{_centered(rows[0], column)} * {_signed_minor(rows, columns, 0, k)}"
-        for k, column in enumerate(columns)
-    ]
-    return f"{'-' if (i + j) % 2 else ''}({' + '.join(terms) or '1D'})"
+def _sweeping(n_done: int, pivot: str, a: str, b: str) -> str:
+    """SQL for an entry of the matrix after one more sweep."""
+    old = partial(_swept, n_done)
+    if a == b == pivot:
+        new = f"try_divide(-1D, {old(pivot, pivot)})"
+    elif pivot in (a, b):
+        new = f"try_divide({old(a, b)}, {old(pivot, pivot)})"
+    else:
+        new = f"{old(a, b)} - try_divide({old(a, pivot)} * {old(pivot, b)}, {old(pivot, pivot)})"
+    return f"{new} AS {_swept(n_done + 1, a, b)}"

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from factorloom.plans.model import FactorModel
 from factorloom.sources.landing import Landing
 from factorloom.sources.store import Store
-from factorloom.streaming import prices, refresh, responses
+from factorloom.streaming import jobs, refresh
 
 
 def recurring_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,46 +16,34 @@ def recurring_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily closes and price ranges, kept current through late corrections."""
-    return prices.follow_daily_closes(_records(spark, data_dir), Store.scratch(spark))
+    return jobs.daily_closes(Landing(spark, data_dir), Store.scratch(spark))
 
 
 def stream_current_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's current price and latest move, for sizing orders."""
-    return prices.follow_current_prices(_records(spark, data_dir), Store.scratch(spark))
+    return jobs.current_prices(Landing(spark, data_dir), Store.scratch(spark))
 
 
 def stream_portfolio_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six portfolios' daily prices, kept current as their members' closes arrive."""
-    members = FactorModel.from_archive(Landing(spark, data_dir)).panel.priced_members()
-    return prices.follow_portfolio_prices(_records(spark, data_dir), members, Store.scratch(spark))
+    return jobs.portfolio_prices(Landing(spark, data_dir), Store.scratch(spark))
 
 
 def stream_factor_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stock's alpha and betas, kept current as new and corrected closes arrive."""
-    factors = FactorModel.from_archive(Landing(spark, data_dir)).observed_factors()
-    return prices.follow_factor_fits(_records(spark, data_dir), factors, Store.scratch(spark))
+    return jobs.factor_fits(Landing(spark, data_dir), Store.scratch(spark))
 
 
 def stream_payload_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failure rate of both feeds in half-hour windows that start every ten minutes."""
-    return responses.follow_feed_health(*_feeds(spark, data_dir), Store.scratch(spark))
+    return jobs.feed_health(Landing(spark, data_dir), Store.scratch(spark))
 
 
 def stream_matched_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fundamentals response with the price response that followed within six hours, if any."""
-    return responses.follow_matched_responses(*_feeds(spark, data_dir), Store.scratch(spark))
+    return jobs.matched_responses(Landing(spark, data_dir), Store.scratch(spark))
 
 
 def stream_fundamentals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's latest known figures, which a failed request does not take away."""
-    landed = Landing(spark, data_dir).stream("fundamentals_payloads")
-    return responses.follow_fundamentals(landed, Store.scratch(spark))
-
-
-def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Landing(spark, data_dir).stream("stock_prices")
-
-
-def _feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    landing = Landing(spark, data_dir)
-    return landing.stream("fundamentals_payloads"), landing.stream("price_payloads")
+    return jobs.latest_fundamentals(Landing(spark, data_dir), Store.scratch(spark))

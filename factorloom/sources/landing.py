@@ -5,6 +5,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from factorloom.sources.files import Location
 from factorloom.sources.schemas import LANDED_TABLES
@@ -14,8 +16,11 @@ from factorloom.sources.schemas import LANDED_TABLES
 class Landing:
     """Reads each input from ``<folder>/<name>.parquet``, which is a file or a folder of files.
 
+    Batch jobs also take ``<name>.csv`` with a header, the usual form of downloaded index levels
+    and rates.
+
     Attributes:
-        universe_csv: The hand-kept ticker list, if it is kept as CSV and not as a landed table.
+        universe_csv: The hand-kept ticker list, if it is a CSV file outside of the folder.
         max_batch_bytes: Most input that a stream takes into one micro-batch.
     """
 
@@ -26,7 +31,10 @@ class Landing:
 
     def table(self, name: str) -> DataFrame:
         """One landed table, read with its declared schema."""
-        return self.spark.read.schema(LANDED_TABLES[name]).parquet(f"{self.folder}/{name}.parquet")
+        parquet, csv = f"{self.folder}/{name}.parquet", f"{self.folder}/{name}.csv"
+        if not Location(self.spark, parquet).exists() and Location(self.spark, csv).exists():
+            return read_csv(self.spark, csv, LANDED_TABLES[name])
+        return self.spark.read.schema(LANDED_TABLES[name]).parquet(parquet)
 
     def stream(self, name: str) -> DataFrame:
         """One landed table as a stream of its files, read with its declared schema."""
@@ -41,10 +49,14 @@ class Landing:
         """The ticker list as it was typed: ``symbol`` and ``sector``."""
         if self.universe_csv is None:
             return self.table("asset_universe")
-        return read_universe_csv(self.spark, self.universe_csv)
+        return read_csv(self.spark, self.universe_csv, LANDED_TABLES["asset_universe"])
+
 
+def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a schema's columns by header name. A value that is not of its column's type is null.
 
-def read_universe_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read ``symbol`` and ``sector`` by header name, as text, so that a ticker ``NA`` stays one."""
-    listings = spark.read.csv(path, header=True, multiLine=True, escape='"', enforceSchema=False)
-    return listings.select("symbol", "sector").toDF("symbol", "sector")
+    No type is guessed from the data, so tickers such as ``NA`` and ``007`` stay what they are.
+    """
+    texts = spark.read.csv(path, header=True, multiLine=True, escape='"', enforceSchema=False)
+    fields = StructType.fromDDL(schema)
+    return texts.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in fields])

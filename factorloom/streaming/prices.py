@@ -16,7 +16,7 @@ from factorloom.operators.joins import Lookup
 from factorloom.operators.portfolios import basket_prices
 from factorloom.operators.ranking import top_k
 from factorloom.plans.model import fit_on_own_dates
-from factorloom.session import in_parallel
+from factorloom.session import collect_small, in_parallel
 from factorloom.sources.store import Store
 from factorloom.sources.table import BY_MONTH, BY_SYMBOL_BUCKET
 from factorloom.streaming.runner import catch_up, set_aside
@@ -108,7 +108,7 @@ def follow_portfolio_prices(records: DataFrame, members: DataFrame, store: Store
     return prices.read()
 
 
-def follow_factor_fits(records: DataFrame, observed_factors: DataFrame, store: Store) -> DataFrame:
+def follow_factor_fits(records: DataFrame, daily_factors: DataFrame, store: Store) -> DataFrame:
     """Keep the table ``live_fits``: every symbol's fit on its own returns and on fixed factors.
 
     A late close changes two returns, so the symbols of a batch are fitted anew from their stored
@@ -116,6 +116,7 @@ def follow_factor_fits(records: DataFrame, observed_factors: DataFrame, store: S
     """
     closes = store.table("live_fit_closes", BY_MONTH)
     fits = store.table("live_fits", BY_SYMBOL_BUCKET, _FITS)
+    observed_factors = F.broadcast(store.spark.createDataFrame(collect_small(daily_factors)))
 
     def apply_batch(batch: DataFrame, _: int) -> None:
         symbols = usable_records(batch).select("symbol").distinct()

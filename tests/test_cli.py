@@ -1,6 +1,6 @@
 from factorloom.cli import main
 from tests import market
-from tests.helpers import tuples
+from tests.helpers import day, minute, tuples
 
 
 def test_from_the_archive_to_an_exported_buy_list(folder, store, capsys):
@@ -19,3 +19,15 @@ def test_a_named_query_is_kept_as_a_table(folder, store):
     market.land_indices_and_rates(folder)
     main(["query", "risk_free_rates", "--landing", folder.landing.folder, "--store", store.folder])
     assert store.table("risk_free_rates").read().count() == len(market.WEEKDAYS) + 1
+
+
+def test_a_followed_table_moves_on_with_the_log_but_keeps_its_members(folder, store):
+    market.land_archive(folder)
+    market.land_indices_and_rates(folder)
+    places = ["--landing", folder.landing.folder, "--store", store.folder]
+    main(["follow", "portfolio-prices", *places])
+    folder.land("stored_fundamentals", [(99, "S05", day(199), 1, 1, 1)])
+    folder.land("stock_prices", [(s, "Cafés", day(200), 5, minute(200)) for s in ("S00", "S05")])
+    main(["follow", "portfolio-prices", *places])
+    latest = [row for row in tuples(store.table("portfolio_prices").read()) if row[1] == day(200)]
+    assert latest == [("sg", day(200), 1, 1, 5)]

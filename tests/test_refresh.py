@@ -4,7 +4,7 @@ from dataclasses import replace
 
 import pytest
 
-from factorloom import FactorModel, SelectionConfig
+from factorloom import FactorModel, Landing, SelectionConfig
 from factorloom.operators.quality import InvalidRowsError
 from factorloom.plans import end_to_end, history, refresh, selection
 from tests import market
@@ -73,6 +73,13 @@ def test_the_ticker_list_is_read_by_header_name_as_text(landing, store, tmp_path
     assert reported == [(None, "no_symbol"), ("BLANK", "no_sector"), ("NONE", "no_sector")]
 
 
+def test_a_downloaded_table_can_land_as_csv(spark, tmp_path):
+    lines = ["Trade_Date,Open,Close_Price,Symbol", "2021-03-01,1,2.5,^NDX", "2021-03-02,1,n/a,^NDX"]
+    (tmp_path / "index_prices.csv").write_text("\n".join(lines))
+    levels = Landing(spark, str(tmp_path)).table("index_prices")
+    assert tuples(levels) == [("^NDX", day(0), 2.5), ("^NDX", day(1), None)]
+
+
 def test_a_refresh_replaces_what_the_run_gives_keeps_the_rest_and_reports(landing, store):
     refresh.load_archive(landing, store)
     described = tuples(refresh.refresh_market_data(landing, store))

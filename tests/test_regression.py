@@ -35,6 +35,12 @@ def test_other_numbers_of_predictors(spark, n_predictors):
     assert tuples(model.fit(rows, []))[0][:-1] == expected_fit(data[:, 0], data[:, 1:])
 
 
+def test_three_nearly_equal_factors_keep_most_digits(spark):
+    x = FACTORS[:, :1] + 0.002 * FACTORS
+    found = fit_one(spark, RETURNS[0], x)[:4]
+    assert found == pytest.approx(least_squares(RETURNS[0], x), rel=1e-8)
+
+
 def test_rows_with_a_null_do_not_count(spark):
     y, x = RETURNS[0].astype(object), FACTORS.astype(object)
     y[0], x[1, 2] = None, None
