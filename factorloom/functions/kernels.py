@@ -72,8 +72,8 @@ def hyperplane_signatures(
     random = np.random.default_rng(seed)
 
     def words(n_words: int, n_bits: int) -> np.ndarray:
-        sides = units @ random.standard_normal((units.shape[1], n_words * n_bits)) > 0
-        return sides.reshape(len(units), n_words, n_bits) @ (1 << np.arange(n_bits))
+        planes = (random.standard_normal((units.shape[1], n_bits)) for _ in range(n_words))
+        return np.column_stack([(units @ own > 0) @ (1 << np.arange(n_bits)) for own in planes])
 
     return {"unit": units, "bands": words(n_bands, band_bits), "sketch": words(sketch_words, 64)}
 

@@ -32,10 +32,8 @@ def fundamental_figures(payload: Column, symbol: Column) -> Column:
     A figure that is not a JSON number is null.
     """
     member = F.try_element_at(F.from_json(payload, "map<string, string>", STRICT_JSON), symbol)
-    # As text, an object looks like a string that quotes one; only its variant type differs.
     typed = F.try_element_at(F.try_parse_json(payload).try_cast("map<string, variant>"), symbol)
-    is_quoted = F.schema_of_variant(typed).eqNullSafe("STRING")
-    return F.when(~is_quoted, F.from_json(member, INSTRUMENT, STRICT_JSON)["fundamental"])
+    return _read_object(member, typed, INSTRUMENT)["fundamental"]
 
 
 def price_body(payload: Column, candle: str = CANDLE) -> Column:
@@ -46,4 +44,11 @@ def price_body(payload: Column, candle: str = CANDLE) -> Column:
 def salvaged_candles(payload: Column, candle: str = CANDLE) -> Column:
     """The candles read one by one: slower, but an element that is no object spoils no other."""
     texts = price_body(payload, "string")["candles"]
-    return F.transform(texts, lambda text: F.from_json(text, candle, STRICT_JSON))
+    typed = F.try_variant_get(F.try_parse_json(payload), "$.candles", "array<variant>")
+    return F.zip_with(texts, F.coalesce(typed, F.array()), lambda a, b: _read_object(a, b, candle))
+
+
+def _read_object(text: Column, typed: Column, schema: str) -> Column:
+    """Parse a nested value's text. Only its variant tells an object from a string quoting one."""
+    is_quoted = F.schema_of_variant(typed).eqNullSafe("STRING")
+    return F.when(~is_quoted, F.from_json(text, schema, STRICT_JSON))

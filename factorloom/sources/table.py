@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 
@@ -61,8 +62,18 @@ class Table:
     file_format: str = "parquet"
 
     def version(self) -> int:
-        """How many changes have been committed; 0 for a table that was never written."""
-        return self._latest().version
+        """How many changes have been committed; 0 for a table that was never written.
+
+        Commits are numbered without holes, so a search finds the last one without listing them all.
+        """
+
+        def is_unused(version: int) -> bool:
+            return not self._commit_file(version).exists()
+
+        beyond = 1
+        while not is_unused(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_unused) - 1
 
     def folders(self) -> list[str]:
         """The folders that hold the table's rows now."""
@@ -126,20 +137,20 @@ class Table:
         return distinct_values(rows.selectExpr(self.partition_by))
 
     def _latest(self) -> _Commit:
-        commits = Location(self.spark, f"{self.path}/_commits")
-        names = [name for name in commits.children() if name.endswith(".json")]
-        if not names:
+        version = self.version()
+        if version == 0:
             return _Commit()
-        text = Location(self.spark, f"{commits.path}/{names[-1]}").read_text()
-        return _Commit(**json.loads(text))
+        return _Commit(**json.loads(self._commit_file(version).read_text()))
+
+    def _commit_file(self, version: int) -> Location:
+        return Location(self.spark, f"{self.path}/_commits/{version:010d}.json")
 
     def _commit(self, rows: DataFrame, latest: _Commit, kept: dict[str, str]) -> list[int]:
         version = latest.version + 1
         written = self._write(rows, f"v{version:010d}-{uuid.uuid4().hex[:8]}")
         schema = ", ".join(f"`{name}` {data_type}" for name, data_type in rows.dtypes)
         commit = _Commit(version, schema, {**kept, **written})
-        commit_file = Location(self.spark, f"{self.path}/_commits/{version:010d}.json")
-        commit_file.create(json.dumps(vars(commit), indent=1))
+        self._commit_file(version).create(json.dumps(vars(commit), indent=1))
         return [int(key) for key in written if key != _UNPARTITIONED]
 
     def _write(self, rows: DataFrame, folder: str) -> dict[str, str]:

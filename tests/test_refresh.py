@@ -7,7 +7,9 @@ import pytest
 from factorloom import FactorModel, Landing, SelectionConfig
 from factorloom.operators.quality import InvalidRowsError
 from factorloom.plans import end_to_end, history, refresh, selection
+from factorloom.queries.sql import statement
 from tests import market
+from tests.compare import assert_same_table, run_sql
 from tests.helpers import candles_body, day, figures_body, frame, minute, response, tuples
 
 CLOSES = "symbol string, trade_date date, close_price double"
@@ -105,6 +107,13 @@ def test_a_refresh_replaces_what_the_run_gives_keeps_the_rest_and_reports(landin
     assert tuples(refresh.refresh_market_data(landing, store)) == described
 
 
+def test_a_refresh_of_the_sample_market_gives_what_the_sql_does(spark, sample_dir, store):
+    refresh.refresh_market_data(Landing(spark, sample_dir), store)
+    for name, table in {"fundamentals": store.fundamentals, "prices": store.prices}.items():
+        expected = run_sql(statement(f"newest_run_{name}"), sample_dir)
+        assert_same_table(table.read().drop("snapshot_id").toArrow(), expected)
+
+
 def test_nothing_is_replaced_unless_both_tables_are_valid(landing, store, monkeypatch):
     monkeypatch.setattr(refresh.Refresh, "prepare_prices", fail)
     with pytest.raises(InvalidRowsError):

@@ -116,6 +116,8 @@ def test_the_recurring_refresh_follows_finished_runs_in_any_order(folder, store)
 
     folder.land("asset_universe", [("A", "One"), ("A2", "One"), ("B", "Two"), ("B2", "Two")])
     folder.set_runs(finished=[1, 2], stopped=[3])
+    assert refreshed() == []
+
     land(2, "A", {2: 1})
     land(3, "A", dict.fromkeys(range(11), 1))
     land(1, "B", dict.fromkeys(range(11), 1))

@@ -52,6 +52,14 @@ def test_a_reader_keeps_its_rows_and_old_folders_are_only_listed(spark, store):
     assert table.superseded() == old_folders
 
 
+def test_every_change_is_the_next_version(spark, store):
+    table = store.table("t")
+    for n in range(1, 10):
+        table.replace(frame(spark, SCHEMA, [("A", n)]))
+        assert table.version() == n
+    assert tuples(table.read()) == [("A", 9)]
+
+
 def test_a_table_that_was_never_written(store):
     assert store.table("t", schema=SCHEMA).read().dtypes == [("sector", "string"), ("n", "int")]
     with pytest.raises(FileNotFoundError):
