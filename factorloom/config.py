@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from datetime import date
 
 EXCHANGE_TIME_ZONE = "America/New_York"
+DAYS_PER_WEEK = 7
 TRADING_DAYS_PER_YEAR = 252
 MONEY_MARKET_DAYS_PER_YEAR = 360
 MAX_MISSING_DATES = 10

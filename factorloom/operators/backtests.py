@@ -99,13 +99,32 @@ def walk_forward(
     return held.selectExpr("*", "avg(held_return) OVER (PARTITION BY month_start) AS month_return")
 
 
-def monthly_forecasts(closes: DataFrame, eligible: DataFrame) -> DataFrame:
+def monthly_returns(closes: DataFrame) -> DataFrame:
+    """Per symbol and month that follows a monthly return: that ``last_return`` and its own."""
+    month_ends = closes.groupBy("symbol", F.trunc("trade_date", "month").alias("closed_in")).agg(
+        F.max_by("close_price", "trade_date").alias("price")
+    )
+    in_time = "OVER (PARTITION BY symbol ORDER BY closed_in)"
+
+    def price_of(neighbor: str, months_away: int) -> str:
+        is_adjacent = f"{neighbor}(closed_in) {in_time} = add_months(closed_in, {months_away})"
+        return f"if({is_adjacent}, {neighbor}(price) {in_time}, NULL)"
+
+    returns = month_ends.selectExpr(
+        "symbol",
+        "add_months(closed_in, 1) AS month_start",
+        f"price / {price_of('lag', -1)} - 1 AS last_return",
+        f"{price_of('lead', 1)} / price - 1 AS actual_return",
+    )
+    return returns.where("last_return IS NOT NULL")
+
+
+def monthly_forecasts(returns: DataFrame, eligible: DataFrame) -> DataFrame:
     """Forecast each stock's monthly return from its last one, its size and its book-to-market.
 
     Every month has a fit of its own, pooled over all stocks and all earlier months.
-    `eligible` holds the figures by ``as_of`` and is read twice.
+    `returns` are `monthly_returns` and `eligible` the figures by ``as_of``; both are read twice.
     """
-    returns = materialize(_monthly_returns(closes))
     months = Calendar.of(returns, "month_start")
     in_force = months.snapshots_in_force(Calendar.of(eligible, "as_of"), "month_start")
     limit = BOOK_TO_MARKET_LIMIT
@@ -126,23 +145,3 @@ def monthly_forecasts(closes: DataFrame, eligible: DataFrame) -> DataFrame:
     return cases.join(one_row_per_month, "month_start").select(
         "month_start", "symbol", _FORECAST.prediction().alias("predicted_return"), "actual_return"
     )
-
-
-def _monthly_returns(closes: DataFrame) -> DataFrame:
-    """Per symbol and month that follows a monthly return: that ``last_return`` and its own."""
-    month_ends = closes.groupBy("symbol", F.trunc("trade_date", "month").alias("closed_in")).agg(
-        F.max_by("close_price", "trade_date").alias("price")
-    )
-    in_time = "OVER (PARTITION BY symbol ORDER BY closed_in)"
-
-    def price_of(neighbor: str, months_away: int) -> str:
-        is_adjacent = f"{neighbor}(closed_in) {in_time} = add_months(closed_in, {months_away})"
-        return f"if({is_adjacent}, {neighbor}(price) {in_time}, NULL)"
-
-    returns = month_ends.selectExpr(
-        "symbol",
-        "add_months(closed_in, 1) AS month_start",
-        f"price / {price_of('lag', -1)} - 1 AS last_return",
-        f"{price_of('lead', 1)} / price - 1 AS actual_return",
-    )
-    return returns.where("last_return IS NOT NULL")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from factorloom.functions.dates import date_literal
 from factorloom.functions.numeric import NOISE
-from factorloom.operators.closes import latest_closes, usable_records
+from factorloom.operators.closes import closes_by_symbol, usable_records
 
 # Months of history that are served at each bar frequency unless the caller asks otherwise.
 LOOK_BACK_MONTHS = {"daily": 1, "weekly": 6, "monthly": 12}
@@ -45,8 +45,7 @@ def window_bars(
         for frequency, months in look_back.items()
     ]
     return (
-        latest_closes(log.where(within(max(look_back.values()))))
-        .repartition("symbol")
+        closes_by_symbol(log.where(within(max(look_back.values()))))
         .select("*", F.inline(F.array(*bars)))
         .dropna(subset="bar_start")
         .groupBy("frequency", "symbol", "bar_start")

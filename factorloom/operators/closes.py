@@ -9,18 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from factorloom.config import DAYS_PER_WEEK
 from factorloom.functions.numeric import is_price
 from factorloom.operators.ranking import keep_greatest
-from factorloom.operators.timeseries import (
-    latest_value,
-    pack,
-    unpack,
-    unpacking_tasks,
-    with_returns,
-)
+from factorloom.operators.timeseries import latest_value, unpack, unpacking_tasks, with_returns
 
 CLOSE_KEY = ("symbol", "trade_date")
 
+# Of the usable records of a symbol and date, the greatest by these columns is the close.
+PRECEDENCE = ("recorded_at", "close_price")
+
 
 def usable_records(log: DataFrame) -> DataFrame:
     """The records with a finite positive price."""
@@ -34,8 +32,7 @@ def unusable_records(log: DataFrame) -> DataFrame:
 
 def latest_closes(log: DataFrame) -> DataFrame:
     """Per symbol and date the usable record with the latest ``recorded_at``, then highest price."""
-    order = ["recorded_at", "close_price"]
-    return keep_greatest(usable_records(log).select(*CLOSE_KEY, *order), CLOSE_KEY, order)
+    return keep_greatest(usable_records(log).select(*CLOSE_KEY, *PRECEDENCE), CLOSE_KEY, PRECEDENCE)
 
 
 def symbol_profiles(log: DataFrame) -> DataFrame:
@@ -51,17 +48,49 @@ def symbol_profiles(log: DataFrame) -> DataFrame:
     )
 
 
-def daily_closes(log: DataFrame) -> DataFrame:
-    """One close per symbol and date, all of a symbol's rows under its current sector."""
-    closes = latest_closes(log).join(symbol_profiles(log).hint("shuffle_hash"), "symbol")
-    return closes.select(*CLOSE_KEY, "sector", "close_price")
+def close_histories(log: DataFrame) -> DataFrame:
+    """The closes as one history per symbol, partitioned by symbol.
+
+    They cross both shuffles as one row per symbol and week with a slot for each day. That is as
+    safe under skew as a row per day, and takes as little as a fifth of the rows.
+    """
+    days = usable_records(log).selectExpr("*", "weekday(trade_date) AS slot")
+    slots = [
+        f"max(struct({', '.join(PRECEDENCE)})) FILTER (WHERE slot = {slot}).close_price"
+        for slot in range(DAYS_PER_WEEK)
+    ]
+    weeks = days.groupBy("symbol", F.date_sub("trade_date", "slot").alias("monday")).agg(
+        F.expr(f"array({', '.join(slots)}) AS closes")
+    )
+    in_order = F.expr("sort_array(collect_list(struct(monday, closes))) AS weeks")
+    dates = "transform(week.closes, (close, slot) -> if(close IS NULL, NULL, week.monday + slot))"
+    return (
+        weeks.repartition("symbol")
+        .groupBy("symbol")
+        .agg(in_order)
+        .selectExpr(
+            "symbol",
+            f"array_compact(flatten(transform(weeks, week -> {dates}))) AS dates",
+            "array_compact(flatten(weeks.closes)) AS values",
+        )
+    )
+
+
+def closes_by_symbol(log: DataFrame) -> DataFrame:
+    """One close per symbol and date, partitioned so that work per symbol needs no more shuffles."""
+    return unpack(close_histories(log), ["symbol"])
 
 
 def price_histories(log: DataFrame) -> DataFrame:
-    """The daily closes as one history per symbol, with its sector."""
-    histories = pack(latest_closes(log).repartition("symbol"), ["symbol"])
+    """`close_histories`, each with its symbol's current sector."""
     sectors = symbol_profiles(log).select("symbol", "sector")
-    return histories.join(sectors.hint("shuffle_hash"), "symbol")
+    return close_histories(log).join(sectors.hint("shuffle_hash"), "symbol")
+
+
+def daily_closes(log: DataFrame) -> DataFrame:
+    """One close per symbol and date, all of a symbol's rows under its current sector."""
+    closes = unpack(price_histories(log), ["symbol", "sector"])
+    return closes.select(*CLOSE_KEY, "sector", "close_price")
 
 
 def close_to_close_returns(closes: DataFrame) -> DataFrame:

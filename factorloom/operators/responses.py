@@ -30,6 +30,9 @@ FUNDAMENTALS_FEED = "fundamentals"
 PRICES_FEED = "prices"
 ENVELOPE = ("request_id", "snapshot_id", "symbol", "fetched_at")
 
+# Of a date's candles the newest run wins, then the last request, latest time and highest close.
+CANDLE_PRECEDENCE = ("snapshot_id", "request_id", "instant", "close_price")
+
 # The model's name for each figure, and the member of the response that holds it.
 FIGURE_MEMBERS = {
     "market_cap": "marketCap",
@@ -78,39 +81,36 @@ def newest_per_symbol(usable: DataFrame) -> DataFrame:
     return keep_greatest(usable, ["symbol"], ["snapshot_id", "request_id"])
 
 
-def candle_closes(
-    responses: DataFrame, keys: Sequence[str], time_zone: str = EXCHANGE_TIME_ZONE
-) -> DataFrame:
-    """One close per key and ``trade_date`` from accepted price responses.
-
-    The newest run wins, then the last request, the latest candle and the highest close. Candles
-    without a time or a positive close are ignored.
-    """
-    carried = [name for name in responses.columns if name not in ("instants", "closes")]
+def usable_candles(responses: DataFrame, time_zone: str = EXCHANGE_TIME_ZONE) -> DataFrame:
+    """A row for each candle of accepted price responses that has a time and a positive close."""
     entries = "inline(arrays_zip(instants, closes)) AS (instant, close_price)"
-    candles = (
-        responses.selectExpr(*carried, entries)
+    return (
+        responses.selectExpr("* EXCEPT (instants, closes)", entries)
         .where(is_price(F.col("close_price")) & is_instant(F.col("instant")))
         .withColumn("trade_date", epoch_to_date(F.col("instant"), time_zone))
     )
-    precedence = [name for name in ("snapshot_id", "request_id") if name not in keys]
-    closes = keep_greatest(candles, [*keys, "trade_date"], [*precedence, "instant", "close_price"])
-    return closes.drop("request_id", "instant")
 
 
-def price_revisions(closes: DataFrame, old_run: int | None, new_run: int | None) -> DataFrame:
+def candle_closes(candles: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The one candle per key and ``trade_date`` that takes precedence."""
+    order = [name for name in CANDLE_PRECEDENCE if name not in keys]
+    return keep_greatest(candles, [*keys, "trade_date"], order).drop("request_id", "instant")
+
+
+def price_revisions(candles: DataFrame, old_run: int | None, new_run: int | None) -> DataFrame:
     """Per symbol, the dates that a newer run added, removed or repriced against an older one.
 
     A two-for-one split shows as a ``median_ratio`` of new to old closes near 0.5.
     """
 
     def close_in(run: int | None) -> Column:
-        return F.max(F.when(F.col("snapshot_id") == run, F.col("close_price")))
+        of_run = F.when(F.col("snapshot_id") == run, F.struct(*CANDLE_PRECEDENCE))
+        return F.max(of_run)["close_price"]
 
     paired = (
-        closes.repartition("symbol")
-        .groupBy("symbol", "trade_date")
+        candles.groupBy("symbol", "trade_date")
         .agg(close_in(old_run).alias("old"), close_in(new_run).alias("new"))
+        .repartition("symbol")
     )
     return paired.groupBy("symbol").agg(
         F.expr("count_if(old IS NULL) AS n_added"),

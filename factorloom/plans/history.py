@@ -33,7 +33,8 @@ def ingest_prices(
     """One close per symbol and date from the price responses of all runs; rejects are reported."""
     parsed = materialize(responses.parse_prices(landing.table("price_payloads")))
     store.write_report("rejected_at_ingest", responses.rejected(parsed))
-    closes = responses.candle_closes(responses.accepted(parsed), ["symbol"], config.time_zone)
+    candles = responses.usable_candles(responses.accepted(parsed), config.time_zone)
+    closes = responses.candle_closes(candles, ["symbol"])
     return closes.select(*CLOSE_KEY, "close_price", "snapshot_id")
 
 
@@ -43,8 +44,8 @@ def compare_newest_runs(landing: Landing, config: RefreshConfig = RefreshConfig(
     old_run, new_run = runs[-2:] if len(runs) >= 2 else (None, None)
     landed = landing.table("price_payloads").where(F.col("snapshot_id").isin(old_run, new_run))
     accepted = responses.accepted(materialize(responses.parse_prices(landed)))
-    closes = responses.candle_closes(accepted, ["symbol", "snapshot_id"], config.time_zone)
-    return responses.price_revisions(closes, old_run, new_run)
+    candles = responses.usable_candles(accepted, config.time_zone)
+    return responses.price_revisions(candles, old_run, new_run)
 
 
 class PriceHistory:

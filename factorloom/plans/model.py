@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.config import TRADING_DAYS_PER_YEAR, ModelConfig
+from factorloom.config import DAYS_PER_WEEK, TRADING_DAYS_PER_YEAR, ModelConfig
 from factorloom.functions.dates import date_literal
 from factorloom.functions.numeric import period_return
 from factorloom.operators import factors, fundamentals, market, splits
@@ -36,8 +36,6 @@ from factorloom.session import collect_small, in_parallel, materialize
 from factorloom.sources.landing import Landing
 from factorloom.sources.store import Store
 
-DAYS_PER_WEEK = 7
-
 
 @dataclass(frozen=True)
 class _Prices:

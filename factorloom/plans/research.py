@@ -9,7 +9,7 @@ from factorloom.config import SelectionConfig
 from factorloom.functions.dates import date_literal
 from factorloom.operators import backtests, diagnostics, factors, scoring, similarity
 from factorloom.operators.calendar import Calendar
-from factorloom.operators.closes import history_returns
+from factorloom.operators.closes import closes_by_symbol, history_returns
 from factorloom.operators.fundamentals import eligible_snapshots
 from factorloom.operators.portfolios import assign_portfolios
 from factorloom.plans.model import FactorModel
@@ -58,6 +58,17 @@ def walk_forward_backtest(
     return backtests.walk_forward(observations, model.histories, dates.months(), config)
 
 
+def monthly_forecasts(landing: Landing) -> DataFrame:
+    """Forecast every month's stock returns from what was known before the month began."""
+    closes = closes_by_symbol(landing.table("stock_prices"))
+    returns, eligible = in_parallel(
+        landing.spark,
+        lambda: materialize(backtests.monthly_returns(closes)),
+        lambda: materialize(eligible_snapshots(landing.table("stored_fundamentals"))),
+    )
+    return backtests.monthly_forecasts(returns, eligible)
+
+
 def shrunk_alphas(model: FactorModel, config: SelectionConfig = SelectionConfig()) -> DataFrame:
     """The alphas of the stocks that are no outliers, pulled towards their sectors' means."""
     errors = diagnostics.standard_errors(diagnostics.fitted_rows(model.candidate_sample()))

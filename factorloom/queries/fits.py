@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from factorloom.config import TEXTBOOK_MODEL, ModelConfig
-from factorloom.operators import backtests, closes, diagnostics, estimators, fundamentals, scoring
+from factorloom.operators import backtests, diagnostics, estimators, scoring
 from factorloom.operators.factors import FACTORS
 from factorloom.operators.regression import THREE_FACTORS
 from factorloom.plans import model as model_jobs
 from factorloom.plans import research
 from factorloom.plans.model import FactorModel
-from factorloom.session import materialize
 from factorloom.sources.landing import Landing
 from factorloom.sources.store import Store
 
@@ -136,10 +135,7 @@ def predict_holdout_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_monthly_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's stock returns, forecast from size, value and the month before."""
-    landing = Landing(spark, data_dir)
-    eligible = materialize(fundamentals.eligible_snapshots(landing.table("stored_fundamentals")))
-    daily = closes.latest_closes(landing.table("stock_prices"))
-    return backtests.monthly_forecasts(daily, eligible)
+    return research.monthly_forecasts(Landing(spark, data_dir))
 
 
 def _model(spark: SparkSession, data_dir: str) -> FactorModel:

@@ -31,6 +31,13 @@ def test_the_latest_usable_record_is_the_close(spark):
     assert closes.unusable_records(log).count() == 6
 
 
+def test_histories_hold_the_closes_of_every_weekday_in_date_order(spark, many_partitions):
+    days = [*range(-20_000, -19_990), *range(0, 60, 2)]
+    log = log_of(spark, {"A": {n: abs(n) + 1 for n in reversed(days)}})
+    expected = [("A", [day(n) for n in days], [abs(n) + 1 for n in days])]
+    assert tuples(closes.close_histories(log)) == expected
+
+
 def test_a_symbol_is_in_the_sector_of_its_latest_usable_record(spark):
     rows = [
         ("A", "Old", day(5), 1, minute(0)),

@@ -77,9 +77,13 @@ def verdicts(judged, cases):
     return [(cases[i][0], status) for i, status in tuples(judged, "request_id", "status")]
 
 
-def closes_of(spark, rows, keys=("symbol",)):
+def candles_of(spark, rows):
     parsed = materialize(responses.parse_prices(frame(spark, RESPONSES, rows)))
-    return responses.candle_closes(responses.accepted(parsed), keys)
+    return responses.usable_candles(responses.accepted(parsed))
+
+
+def closes_of(spark, rows):
+    return responses.candle_closes(candles_of(spark, rows), ["symbol"])
 
 
 def test_statuses_of_fundamentals_responses(spark):
@@ -151,7 +155,7 @@ def test_a_split_shows_in_the_median_ratio_between_runs(spark):
         response(2, "SPLIT", candles_body({1: 5, 2: 6, 3: 7, 4: 16, 5: 17, 6: 18})),
         response(2, "NEW", candles_body({6: 1})),
     ]
-    revisions = responses.price_revisions(closes_of(spark, rows, ["symbol", "snapshot_id"]), 1, 2)
+    revisions = responses.price_revisions(candles_of(spark, rows), 1, 2)
     assert tuples(revisions) == [("NEW", 1, 0, 0, 0, None, None), ("SPLIT", 2, 1, 4, 3, 0.5, 0.5)]
 
 
