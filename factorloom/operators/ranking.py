@@ -1,4 +1,4 @@
-"""Order-dependent results for groups of any size: winners, exact ranks, running extremes, top-k.
+"""Order-dependent results for groups of any size: winners, exact ranks, running values, top-k.
 
 A window would sort a whole group in one task. Here a group is either reduced before the shuffle
 or cut into ranges, of which only one summary row each takes part in a window.
@@ -42,6 +42,20 @@ def exact_rank(rows: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
     return ranked.selectExpr(*rows.columns, "_serial + _offset AS rank", "group_size")
 
 
+def running_total(rows: DataFrame, by: Sequence[str], order: Order, value: str) -> DataFrame:
+    """Add ``total``: the group's sum of a non-null `value` up to each row in a total `order`."""
+    sliced = _sorted_slices(rows, by, order)
+    carried = (
+        sliced.groupBy(_SLICE)
+        .agg(F.sum(value).alias("own"))
+        .selectExpr(*_SLICE, "sum(own) OVER (PARTITION BY _group ORDER BY _slice) - own AS _before")
+    )
+    so_far = Window.partitionBy(_SLICE).orderBy("_serial")
+    return sliced.join(Lookup.of(carried).join_side(), _SLICE).select(
+        *rows.columns, (F.col("_before") + F.sum(value).over(so_far)).alias("total")
+    )
+
+
 def running_extreme(
     rows: DataFrame, by: Sequence[str], order: Order, value: str, *, greatest: bool
 ) -> DataFrame:
