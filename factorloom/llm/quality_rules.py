@@ -5,7 +5,7 @@ The rules follow those of Rae et al. (2021). They need no shuffle and no user fu
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from math import inf
 
@@ -123,21 +123,38 @@ def _counts(parts: Column, stop_words: Sequence[str]) -> Column:
 
 
 def _words_in_repeated_windows(words: Column) -> Column:
-    """Sorting the windows puts each one that occurs twice next to its twin."""
+    """Sorting puts each window that occurs twice next to its twin.
 
-    def window_at(start: Column) -> Column:
-        phrase = F.concat_ws(" ", *[words[start + step] for step in range(WINDOW_WORDS)])
-        return F.struct(phrase.alias("phrase"), start.alias("start"))
+    All windows are sorted as numbers, a hash above their start. Only those that share a hash are
+    then spelled out and compared exactly.
+    """
+
+    def window_at(start: Column) -> list[Column]:
+        return [F.get(words, start + step) for step in range(WINDOW_WORDS)]
 
-    def covered(windows: Column) -> Column:
-        def has_twin(window: Column, place: Column) -> Column:
-            before, after = F.get(windows, place - 1), F.get(windows, place + 1)
-            return (window["phrase"] == before["phrase"]) | (window["phrase"] == after["phrase"])
+    def as_number(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window_at(start)), 32).bitwiseOR(start)
 
-        starts = F.filter(windows, has_twin)["start"]
-        places = F.transform(starts, lambda start: F.sequence(start, start + (WINDOW_WORDS - 1)))
-        return F.size(F.array_distinct(F.flatten(places)))
+    def spelled_out(number: Column) -> Column:
+        start = number.bitwiseAND(2**31 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window_at(start)).alias("phrase"), start.alias("start"))
 
     last_start = F.size(words) - WINDOW_WORDS
-    windows = F.sort_array(F.transform(F.sequence(F.lit(0), last_start), window_at))
-    return F.when(last_start > 0, let(windows, covered)).otherwise(0)
+    numbers = F.transform(F.sequence(F.lit(0), last_start), as_number)
+    suspects = _twins(numbers, lambda number: F.shiftright(number, 32))
+    starts = _twins(F.transform(suspects, spelled_out), lambda window: window["phrase"])["start"]
+    places = F.transform(starts, lambda start: F.array(*[start + n for n in range(WINDOW_WORDS)]))
+    return F.when(last_start > 0, F.size(F.array_distinct(F.flatten(places)))).otherwise(0)
+
+
+def _twins(items: Column, leading_part: Callable[[Column], Column]) -> Column:
+    """The items whose leading part some other item has too."""
+
+    def among(in_order: Column) -> Column:
+        def has_twin(item: Column, place: Column) -> Column:
+            neighbours = (F.get(in_order, place + step) for step in (-1, 1))
+            return leading_part(item).isin(*map(leading_part, neighbours))
+
+        return F.filter(in_order, has_twin)
+
+    return let(F.sort_array(items), among)
