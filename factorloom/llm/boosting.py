@@ -56,10 +56,11 @@ class BoostedTrees:
         """Learn labels `y` of 0 and 1 from the rows of `x`. Without rows every score is 0.5."""
         if not len(y):
             return cls(0.0, ())
+        # Sums in a fixed order break ties between cuts alike in every run.
+        order = np.lexsort([*x.T, y])
+        x, y = x[order], y[order]
         prior = float(np.log((y.sum() + 1) / (len(y) - y.sum() + 1)))
-        shares = np.arange(1, config.n_bins + 1) / config.n_bins
-        cuts = np.quantile(x, shares, axis=0, method="lower").T
-        cuts[:, -1] = np.inf
+        cuts = np.array([_cuts(values, config.n_bins) for values in x.T])
         bins = np.array([np.searchsorted(*pair) for pair in zip(cuts, x.T, strict=True)])
         margins, trees = np.full(len(y), prior), []
         for _ in range(config.n_trees):
@@ -82,6 +83,17 @@ class BoostedTrees:
         return tree_score(features)
 
 
+def _cuts(values: np.ndarray, n_bins: int) -> np.ndarray:
+    """Half way from each quantile, or from each of a few distinct values, to the next value."""
+    levels = np.append(np.unique(values), np.inf)
+    if len(levels) <= n_bins + 1:
+        below = np.arange(n_bins).clip(max=len(levels) - 2)
+    else:
+        quantiles = np.quantile(values, np.arange(1, n_bins + 1) / n_bins, method="lower")
+        below = np.searchsorted(levels, quantiles)
+    return (levels[below] + levels[below + 1]) / 2
+
+
 def _grow(
     bins: np.ndarray,
     cuts: np.ndarray,

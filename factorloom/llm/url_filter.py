@@ -46,56 +46,55 @@ class UrlRule:
 
 @dataclass(frozen=True)
 class UrlModel:
-    """Trees over lexical features, and how many labelled urls with each suffix were blocked."""
+    """Trees over lexical features and over the share of blocked urls with each common suffix."""
 
     trees: BoostedTrees
-    suffix_counts: dict[str, Lookup]
+    suffix_shares: dict[str, Lookup]
 
     @classmethod
     def fit(
         cls,
         labelled: DataFrame,
         max_examples: int = 100_000,
+        min_suffix_urls: int = 20,
         config: BoostingConfig = BoostingConfig(),
     ) -> UrlModel:
         """Learn from rows of ``url`` and a boolean ``blocked``.
 
-        Suffixes are counted over all rows. The trees are fitted on at most `max_examples` urls,
-        chosen by hash. Each url sees only the counts of the other half of the urls, so that no
-        feature gives its own label away. Rows with a null are ignored, and a repeated url counts
-        once, as blocked if any of its rows says so.
+        Suffixes are counted over all rows. One with fewer than `min_suffix_urls` is treated as
+        unknown, since its share would give their labels away. The trees are fitted on at most
+        `max_examples` urls, chosen by hash. Rows with a null are ignored, and a repeated url counts
+        once, as blocked if any of its rows says so. Without examples every score is 0.5.
         """
+        parts = F.col("parts")
         urls = settle(
             labelled.select("url", "blocked")
             .dropna()
             .groupBy("url")
-            .agg(F.max("blocked").alias("blocked"))
-            .select("blocked", url_parts("url").alias("parts"), F.expr("hash(url) > 0 AS half"))
+            .agg(F.max("blocked").cast("double").alias("label"))
+            .select("label", url_parts("url").alias("parts"))
         )
-        examples = urls.orderBy(F.xxhash64("parts.url"), "parts.url").limit(max_examples)
-        examples = examples.withColumn("features", lexical_features(F.col("parts")))
-        totals = {}
-        for kind in SUFFIXES:
-            suffix = _suffix(F.col("parts"), kind).alias("suffix")
-            by_half = Lookup.of(
-                urls.groupBy(suffix, F.expr("NOT half AS other_half")).agg(
-                    F.count("*").alias("n_urls"), F.count_if("blocked").alias("n_blocked")
-                )
+        shares = {
+            kind: Lookup.of(
+                urls.groupBy(_suffix(parts, kind).alias("suffix"))
+                .agg(F.avg("label").alias("share"), F.count("*").alias("n_urls"))
+                .where(F.col("n_urls") >= min_suffix_urls)
+                .drop("n_urls")
             )
-            totals[kind] = Lookup.of(by_half.rows.groupBy("suffix").sum("n_urls", "n_blocked"))
-            examples = _add_suffix_features(examples, "parts", "features", kind, by_half, ["half"])
-        table = examples.select("blocked", "features").sort("features", "blocked").toArrow()
-        x = table["features"].combine_chunks().flatten().to_numpy()
-        y = table["blocked"].to_numpy().astype(float)
-        return cls(BoostedTrees.fit(x.reshape(max(len(y), 1), -1), y, config), totals)
+            for kind in SUFFIXES
+        }
+        chosen = urls.orderBy(F.xxhash64("parts.url"), "parts.url").limit(max_examples)
+        spread = chosen.repartition(urls.sparkSession.sparkContext.defaultParallelism)
+        examples = _with_features(spread, "parts", "features", shares).drop("parts").toArrow()
+        y = examples["label"].to_numpy()
+        x = examples["features"].combine_chunks().flatten().to_numpy().reshape(max(len(y), 1), -1)
+        return cls(BoostedTrees.fit(x, y, config), shares)
 
     def with_scores(self, pages: DataFrame) -> DataFrame:
         """Add or replace ``block_score``, the probability that a row's ``url`` is to be blocked."""
         parts, features = unused_name(pages, "parts"), unused_name(pages, "features")
-        rows = pages.withColumn(parts, url_parts("url"))
-        rows = rows.withColumn(features, lexical_features(F.col(parts)))
-        for kind, counts in self.suffix_counts.items():
-            rows = _add_suffix_features(rows, parts, features, kind, counts)
+        parsed = pages.withColumn(parts, url_parts("url"))
+        rows = _with_features(parsed, parts, features, self.suffix_shares)
         scored = rows.withColumn("block_score", self.trees.score(F.col(features)))
         return scored.drop(parts, features)
 
@@ -195,14 +194,13 @@ def _suffix(parts: Column, kind: str) -> Column:
     return F.regexp_extract(parts[part], pattern, 1)
 
 
-def _add_suffix_features(
-    rows: DataFrame, parts: str, features: str, kind: str, counts: Lookup, keys: Sequence[str] = ()
-) -> DataFrame:
-    """Append whether the suffix is known and its smoothed share of blocked urls."""
-    suffix, n_urls, n_blocked = (unused_name(rows, name) for name in ("suffix", "n", "n_blocked"))
-    joined = counts.renamed(suffix, *keys, n_urls, n_blocked).attach_to(
-        rows.withColumn(suffix, _suffix(F.col(parts), kind)), [suffix, *keys], parts, "left"
-    )
-    share = F.coalesce((F.col(n_blocked) + 1) / (F.col(n_urls) + 2), F.lit(0.5))
-    added = F.array(F.col(n_urls).isNotNull().cast("double"), share)
-    return joined.withColumn(features, F.concat(features, added)).drop(suffix, n_urls, n_blocked)
+def _with_features(rows: DataFrame, parts: str, name: str, shares: dict[str, Lookup]) -> DataFrame:
+    """Add the lexical features of column `parts` and its suffixes' shares, a half if unknown."""
+    rows = rows.withColumn(name, lexical_features(F.col(parts)))
+    suffix, share = unused_name(rows, "suffix"), unused_name(rows, "share")
+    for kind, known in shares.items():
+        keyed = rows.withColumn(suffix, _suffix(F.col(parts), kind))
+        joined = known.renamed(suffix, share).attach_to(keyed, [suffix], parts, "left")
+        extended = F.array_append(name, F.coalesce(share, F.lit(0.5)))
+        rows = joined.withColumn(name, extended).drop(suffix, share)
+    return rows
