@@ -16,13 +16,11 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.llm.arrays import (
     GOLDEN_GAMMA,
-    binary_array,
     flat_bytes,
     merge_intervals,
     ranges,
@@ -33,7 +31,7 @@ from factorloom.llm.arrays import (
 from factorloom.llm.frames import document_key, settle
 
 # The anchors of this much text make one bucket, and are packed for the shuffle at once.
-BUCKET_TEXT_BYTES = 8 * 2**20
+BUCKET_TEXT_BYTES = 4 * 2**20
 HASHED_AT_ONCE = 2**15
 
 # A shard takes the anchors that first occur in this much of a document. No passage has more windows.
@@ -43,9 +41,13 @@ MAX_SEGMENT_WINDOWS = 128
 # A segment is a run of windows with one anchor.
 _SEGMENT = [("doc_id", "<i8"), ("start", "<i4"), ("n_windows", "u1")]
 _ANCHORED = np.dtype([*_SEGMENT, ("anchor", "<u4"), ("is_frequent", "?")])
-_ROUTED = np.dtype([*_SEGMENT[1:], ("shard", "<i8")])
+_ROUTED = np.dtype([*_SEGMENT, ("shard", "<i8")])
 _FREQUENT_SHARD = 0
 
+_PARCELS = "bucket int, planes binary"
+_CUTS = "doc_id long, cuts array<struct<shard: long, start: long, end: long>>"
+_PASSAGES = "shard long, key struct<doc_id: long, version: long>, start long, bytes binary"
+
 
 def shared_passages(docs: DataFrame, window: int, frequent_from: int = 32) -> DataFrame:
     """Passages that together hold every window which more than one document has.
@@ -59,23 +61,15 @@ def shared_passages(docs: DataFrame, window: int, frequent_from: int = 32) -> Da
     )
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_buckets = max(n_bytes // BUCKET_TEXT_BYTES, docs.sparkSession.sparkContext.defaultParallelism)
-    routed = settle(
-        texts.mapInArrow(
-            partial(_pack_anchors, window, n_buckets, frequent_from), "bucket int, anchors binary"
-        )
+    cuts = settle(
+        texts.mapInArrow(partial(_pack_anchors, window, n_buckets, frequent_from), _PARCELS)
         .groupBy("bucket")
-        .applyInArrow(_route_shared_anchors, "doc_id long, segments binary")
-        .groupBy("doc_id")
-        .agg(F.collect_list("segments").alias("segments"))
-    )
-    return (
-        texts.join(routed, "doc_id")
-        .select(document_key().alias("key"), "text", "segments")
-        .mapInArrow(
-            partial(_cut_passages, window),
-            "shard long, key struct<doc_id: long, version: long>, start long, bytes binary",
-        )
+        .applyInArrow(lambda parcels: _route_shared_anchors(parcels, n_buckets), _PARCELS)
+        .groupBy("bucket")
+        .applyInArrow(lambda parcels: _join_segments(parcels, window), _CUTS)
     )
+    wanted = texts.join(cuts, "doc_id").select(document_key().alias("key"), "text", "cuts")
+    return wanted.mapInArrow(_cut_passages, _PASSAGES)
 
 
 def window_anchors(data: np.ndarray, window: int) -> np.ndarray:
@@ -136,67 +130,72 @@ def _pack_anchors(
         # One occurrence stays in the anchor's own bucket, to mark those from other batches.
         spread = by_anchor[ranges(firsts + 1, counts - 1)]
         buckets[spread] = scramble(segments["doc_id"][spread])
-
-        buckets = (buckets % n_buckets).astype(np.min_scalar_type(n_buckets))
-        order = np.argsort(buckets, kind="stable")
-        bounds = run_bounds(buckets[order])
-        # Byte planes compress far better in the shuffle than whole records do.
-        raw = segments.view(np.uint8).reshape(-1, _ANCHORED.itemsize)
-        planes = [raw.take(order[low:high], axis=0).T.tobytes() for low, high in pairwise(bounds)]
-        numbers = buckets[order[bounds[:-1]]].astype(np.int32)
-        yield pa.record_batch({"bucket": numbers, "anchors": planes})
+        yield _parcels(segments, buckets % n_buckets)
 
 
-def _route_shared_anchors(bucket: pa.Table) -> pa.Table:
-    """Give each document its segments whose anchor another one has too, with their shards."""
-    planes = [np.frombuffer(item.as_buffer(), np.uint8) for item in bucket["anchors"]]
-    raw = np.concatenate([plane.reshape(_ANCHORED.itemsize, -1).T.ravel() for plane in planes])
-    segments = raw.view(_ANCHORED)
-
+def _route_shared_anchors(parcels: pa.Table, n_buckets: int) -> pa.Table:
+    """Give a shard to each segment whose anchor another document has too; bucket by document."""
+    segments = _unpack(parcels, _ANCHORED)
     by_anchor = np.argsort(segments["anchor"])
     counts = np.diff(run_bounds(segments["anchor"][by_anchor]))
-    segments = segments.take(by_anchor[np.repeat(counts > 1, counts) | segments["is_frequent"][by_anchor]])
+    recurs = np.repeat(counts > 1, counts) | segments["is_frequent"][by_anchor]
+    segments = segments.take(by_anchor[recurs])
     segments = segments.take(np.lexsort([segments[name] for name in ("start", "doc_id", "anchor")]))
 
     bounds = run_bounds(segments["anchor"])
     first, last = segments.take(bounds[:-1]), segments.take(bounds[1:] - 1)
     is_frequent = np.logical_or.reduceat(segments["is_frequent"], bounds[:-1])
     home = scramble(first["doc_id"]).view(np.int64) + first["start"] // SHARD_SPAN
-    shards = np.repeat(np.where(is_frequent, _FREQUENT_SHARD, home), np.diff(bounds))
-    is_shared = np.repeat(is_frequent | (first["doc_id"] != last["doc_id"]), np.diff(bounds))
-
-    kept = np.flatnonzero(is_shared)
-    kept = kept[np.argsort(segments["doc_id"][kept])]
-    routed = np.empty(len(kept), _ROUTED)
-    routed["start"], routed["n_windows"] = segments["start"][kept], segments["n_windows"][kept]
-    routed["shard"] = shards[kept]
-    doc_ids = segments["doc_id"][kept]
-    by_doc = run_bounds(doc_ids)
-    return pa.table({"doc_id": doc_ids[by_doc[:-1]], "segments": binary_array(routed, by_doc)})
 
-
-def _cut_passages(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join adjacent segments of one shard.
-
-    Texts that share an id get each other's segments too, which again only adds candidates.
-    """
+    routed = np.empty(len(segments), _ROUTED)
+    for name, _ in _SEGMENT:
+        routed[name] = segments[name]
+    routed["shard"] = np.repeat(np.where(is_frequent, _FREQUENT_SHARD, home), np.diff(bounds))
+    shared = routed[np.repeat(is_frequent | (first["doc_id"] != last["doc_id"]), np.diff(bounds))]
+    return pa.table(_parcels(shared, scramble(shared["doc_id"]) % n_buckets))
+
+
+def _join_segments(parcels: pa.Table, window: int) -> pa.Table:
+    """The bytes to cut out of each document: adjacent segments of one shard make one passage."""
+    segments = _unpack(parcels, _ROUTED)
+    segments = segments.take(np.lexsort([segments[name] for name in ("start", "shard", "doc_id")]))
+    starts = segments["start"].astype(np.int64)
+    sizes = np.diff(run_bounds(segments["doc_id"], segments["shard"], starts // SHARD_SPAN))
+    groups = np.repeat(np.arange(len(sizes)), sizes)
+    bounds, ends = merge_intervals(groups, starts, starts + segments["n_windows"])
+
+    firsts = bounds[:-1]
+    fields = [segments["shard"][firsts], starts[firsts], ends + window - 1]
+    cuts = pa.StructArray.from_arrays(fields, ["shard", "start", "end"])
+    doc_ids = segments["doc_id"][firsts]
+    by_doc = run_bounds(doc_ids).astype(np.int32)
+    return pa.table({"doc_id": doc_ids[by_doc[:-1]], "cuts": pa.ListArray.from_arrays(by_doc, cuts)})
+
+
+def _cut_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts that share an id get each other's cuts too, which again only adds candidates."""
     for batch in small_batches(batches, BUCKET_TEXT_BYTES):
-        raw, blob_bounds = flat_bytes(batch["segments"].flatten())
-        segments = raw.view(_ROUTED)
-        blob_rows = pc.list_parent_indices(batch["segments"]).to_numpy()
-        rows = np.repeat(blob_rows, np.diff(blob_bounds) // _ROUTED.itemsize)
-        order = np.lexsort([segments["start"], segments["shard"], rows])
-        segments, rows = segments.take(order), rows[order]
-
-        starts = segments["start"].astype(np.int64)
-        sizes = np.diff(run_bounds(rows, segments["shard"], starts // SHARD_SPAN))
-        groups = np.repeat(np.arange(len(sizes)), sizes)
-        bounds, ends = merge_intervals(groups, starts, starts + segments["n_windows"])
-        shards, rows, starts = (values[bounds[:-1]] for values in (segments["shard"], rows, starts))
-
         texts = batch["text"].cast(pa.large_binary()).to_pylist()
-        cuts = zip(rows.tolist(), starts.tolist(), (ends + window - 1).tolist(), strict=True)
+        rows = np.repeat(np.arange(len(batch)), batch["cuts"].value_lengths())
+        shards, starts, ends = batch["cuts"].flatten().flatten()
+        cuts = zip(rows.tolist(), starts.to_pylist(), ends.to_pylist(), strict=True)
         passages = [texts[row][start:end] for row, start, end in cuts]
         yield pa.record_batch(
             {"shard": shards, "key": batch["key"].take(rows), "start": starts, "bytes": passages}
         )
+
+
+def _parcels(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
+    """One row per bucket with its records as byte planes, which compress well in a shuffle."""
+    buckets = buckets.astype(np.min_scalar_type(buckets.max(initial=0)))
+    order = np.argsort(buckets, kind="stable")
+    bounds = run_bounds(buckets[order])
+    raw = records.view(np.uint8).reshape(-1, records.itemsize)
+    planes = [raw.take(order[low:high], axis=0).T.tobytes() for low, high in pairwise(bounds)]
+    numbers = buckets[order[bounds[:-1]]].astype(np.int32)
+    return pa.record_batch({"bucket": numbers, "planes": pa.array(planes, pa.binary())})
+
+
+def _unpack(parcels: pa.Table, record: np.dtype) -> np.ndarray:
+    planes = [np.frombuffer(parcel.as_buffer(), np.uint8) for parcel in parcels["planes"]]
+    return np.concatenate([own.reshape(record.itemsize, -1).T.ravel() for own in planes]).view(record)
