@@ -34,7 +34,7 @@ from factorloom.llm.frames import document_key, settle
 BUCKET_TEXT_BYTES = 4 * 2**20
 HASHED_AT_ONCE = 2**15
 
-# A shard takes the anchors that first occur in this much of a document. No passage has more windows.
+# A shard takes the anchors that first occur in this much of a document, and passages are cut to it.
 SHARD_SPAN = 4096
 MAX_SEGMENT_WINDOWS = 128
 
@@ -169,7 +169,8 @@ def _join_segments(parcels: pa.Table, window: int) -> pa.Table:
     cuts = pa.StructArray.from_arrays(fields, ["shard", "start", "end"])
     doc_ids = segments["doc_id"][firsts]
     by_doc = run_bounds(doc_ids).astype(np.int32)
-    return pa.table({"doc_id": doc_ids[by_doc[:-1]], "cuts": pa.ListArray.from_arrays(by_doc, cuts)})
+    lists = pa.ListArray.from_arrays(by_doc, cuts)
+    return pa.table({"doc_id": doc_ids[by_doc[:-1]], "cuts": lists})
 
 
 def _cut_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -198,4 +199,5 @@ def _parcels(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
 
 def _unpack(parcels: pa.Table, record: np.dtype) -> np.ndarray:
     planes = [np.frombuffer(parcel.as_buffer(), np.uint8) for parcel in parcels["planes"]]
-    return np.concatenate([own.reshape(record.itemsize, -1).T.ravel() for own in planes]).view(record)
+    raw = np.concatenate([own.reshape(record.itemsize, -1).T.ravel() for own in planes])
+    return raw.view(record)

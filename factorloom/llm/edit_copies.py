@@ -1,4 +1,4 @@
-"""Classes of near copies by edit distance: banded fingerprints propose, the exact distance decides."""
+"""Classes of near copies: banded fingerprints propose, and the exact edit distance decides."""
 
 from __future__ import annotations
 

@@ -199,7 +199,8 @@ def _train(
             norm[active] = new_norm
     z_change, norm_change = z - state.value[0], norm - state.value[1]
     changed = np.flatnonzero(z_change).astype(np.int32)
-    yield pa.record_batch({"feature": changed, "z": z_change[changed], "norm": norm_change[changed]})
+    columns = [changed, z_change[changed], norm_change[changed]]
+    yield pa.record_batch(columns, ["feature", "z", "norm"])
 
 
 def _weights(z: np.ndarray, norm: np.ndarray, config: ClassifierConfig) -> np.ndarray:

@@ -171,7 +171,7 @@ def _blocks(batches: Iterator[pa.RecordBatch], max_shard_bytes: int) -> Iterator
 
 
 def _search(block: pa.RecordBatch, window: int) -> Iterator[pa.RecordBatch]:
-    """The repeated spans of a block, without a ``window``, and the first windows of split shards."""
+    """A block's repeated spans, without a ``window``, and the first windows of split shards."""
     data, bounds = flat_bytes(block["bytes"])
     sizes = np.diff(bounds)
     order = suffix_array(data, window)
@@ -194,7 +194,8 @@ def _search(block: pa.RecordBatch, window: int) -> Iterator[pa.RecordBatch]:
             content = data[ranges(leaders, np.full(len(leaders), window))]
             windows = binary_array(content, np.arange(len(leaders) + 1) * window)
         keys = block["key"].take(passage_at[leaders])
-        return pa.record_batch([keys, windows, _span_lists(groups, starts, starts + window)], _FINDINGS)
+        spans = _span_lists(groups, starts, starts + window)
+        return pa.record_batch([keys, windows, spans], _FINDINGS)
 
     repeated = np.sort(order[doc_ids > least])
     yield findings(passage_at[repeated], repeated, with_window=False)

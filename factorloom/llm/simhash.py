@@ -190,7 +190,8 @@ def _link_cells(
     max_distance: int, indexed: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for rows in slices_by_size(batch["members"].value_lengths().to_numpy(), FINGERPRINTS_AT_ONCE):
+        sizes = batch["members"].value_lengths().to_numpy()
+        for rows in slices_by_size(sizes, FINGERPRINTS_AT_ONCE):
             members = batch["members"][rows].flatten().to_numpy()
             distinct, node = np.unique(members, return_inverse=True)
             roots = np.arange(len(distinct))

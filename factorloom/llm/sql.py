@@ -1,4 +1,4 @@
-"""What some of the `queries` compute, restated as plain DuckDB SQL for the tests to compare with."""
+"""What some of the `queries` compute, as plain DuckDB SQL for the tests to compare with."""
 
 from factorloom.llm.quality_rules import ALL_STOP_WORDS
 
@@ -59,7 +59,8 @@ WITH payloads AS (
     SELECT *, strlen(payload) >= 1000 AND page_id < original AS is_revisit FROM payloads
 )
 SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
-    if(is_revisit, 'revisit', 'response') AS record_type, if(is_revisit, original, NULL) AS refers_to
+    if(is_revisit, 'revisit', 'response') AS record_type,
+    if(is_revisit, original, NULL) AS refers_to
 FROM kinds
 """
 

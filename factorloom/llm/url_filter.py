@@ -25,7 +25,7 @@ SUFFIXES = {
 
 @dataclass(frozen=True)
 class UrlRule:
-    """A verdict on a lower-case host and all its subdomains, for the paths that start with `path`."""
+    """A verdict on a lower-case host and its subdomains, for the paths that start with `path`."""
 
     verdict: str
     host: str
@@ -135,7 +135,8 @@ def url_parts(url: str | Column) -> Column:
     pattern = r"://([^/?#]*)([^?#]*)\??([^#]*)"
     host, path, query = (F.regexp_extract(whole, pattern, group) for group in (1, 2, 3))
     host = F.translate(host, ascii_uppercase, ascii_lowercase)
-    return F.struct(whole.alias("url"), host.alias("host"), path.alias("path"), query.alias("query"))
+    parts = {"url": whole, "host": host, "path": path, "query": query}
+    return F.struct(*[part.alias(name) for name, part in parts.items()])
 
 
 def matching_rule(parts: Column, rules: Sequence[UrlRule]) -> Column:

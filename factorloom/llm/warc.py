@@ -157,7 +157,8 @@ def _record_text(captured_at: datetime) -> Column:
 def _record_id(page: Column) -> Column:
     """A name-based UUID, so that a revisit can name its response without asking it."""
     name = F.md5(F.concat_ws(" ", "digest", page["url"], page["page_id"].cast("string")))
-    return F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    groups = "(.{8})(.{4}).(.{3}).(.{3})(.{12})"
+    return F.regexp_replace(name, groups, "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
 
 def _find_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,7 +187,7 @@ def _exits(offsets: np.ndarray, successors: np.ndarray) -> np.ndarray:
 
 
 def _verified_stretches(files: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The ``offset`` at which the true chain enters each split and its ``exit``; null at a break."""
+    """The ``offset`` where the true chain enters each split, and its ``exit``, null at a break."""
     starts = files.selectExpr("struct(path, 0L AS offset) AS node", "length AS file_bytes")
     hops = candidates.selectExpr(
         "struct(path, offset) AS node", "struct(path, exit AS offset) AS target", "0 AS weight"

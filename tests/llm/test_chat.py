@@ -23,7 +23,7 @@ def enumerate_best(messages, n_branches):
             return [*(path_to(parent) if parent in own else []), message]
 
         paths = [path_to(leaf) for leaf in set(own) - {row[2] for row in own.values()}]
-        paths.sort(key=lambda path: (-sum(own[m][5] for m in path) / len(path), -len(path), path[-1]))
+        paths.sort(key=lambda p: (-sum(own[m][5] for m in p) / len(p), -len(p), p[-1]))
         for branch, path in enumerate(paths[:n_branches], start=1):
             yield from ((tree, branch, position, m) for position, m in enumerate(path))
 

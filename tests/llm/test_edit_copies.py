@@ -79,7 +79,8 @@ def test_likeness_falls_with_edit_distance_and_covers_the_whole_text():
 
 
 def test_a_fingerprint_does_not_depend_on_its_neighbours(spark, monkeypatch):
-    rows = tuples(documents(spark, odd_documents()).select("text", EMBEDDING.fingerprint().alias("own")))
+    docs = documents(spark, odd_documents())
+    rows = tuples(docs.select("text", EMBEDDING.fingerprint().alias("fingerprint")))
     monkeypatch.setattr(edit_embedding, "CHARACTERS_AT_ONCE", 1)
     alone = EMBEDDING.samples(pa.array([text for text, _ in rows]))
     assert [fingerprint for _, fingerprint in rows] == [row.tobytes() for row in alone]
@@ -89,7 +90,8 @@ def test_a_fingerprint_does_not_depend_on_its_neighbours(spark, monkeypatch):
 def test_likeness_as_a_column(spark):
     pairs = [(prose(1, 90), with_typos(prose(1, 90), 1, 5)), ("", "a"), ("", "")]
     fingerprints = EMBEDDING.fingerprint("a"), EMBEDDING.fingerprint(F.col("b"))
-    found = frame(spark, "a string, b string", pairs).select(EMBEDDING.likeness(*fingerprints).alias("near"))
+    near = EMBEDDING.likeness(*fingerprints).alias("near")
+    found = frame(spark, "a string, b string", pairs).select(near)
     assert tuples(found) == [(0.0,), (pytest.approx(likeness(*pairs[0])),), (1.0,)]
 
 

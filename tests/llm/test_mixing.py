@@ -33,7 +33,7 @@ def test_the_order_is_that_of_a_fair_queue(spark, rows, many_partitions):
         timed += [(words / row.target, row.key, row.size) for row, words in zip(epochs, served)]
     timed.sort()
     budget, ends = sum(row.size for row in shuffled), accumulate(size for _, _, size in timed)
-    expected = [(end - size, key.doc_id) for (_, key, size), end in zip(timed, ends) if end <= budget]
+    expected = [(end - n, key.doc_id) for (_, key, n), end in zip(timed, ends) if end <= budget]
     assert tuples(mix.documents("place"), "place", "doc_id") == expected
 
     usage = mix.usage()

@@ -98,7 +98,8 @@ def test_sequences_hold_every_token_once_and_have_no_gaps(spark, tokenizer_dir,
 
     sequences = {row.sequence_id: row for row in assemble_sequences(pieces).collect()}
     filled = Counter()
-    for sequence_id, offset, length, ids in tuples(pieces, "sequence_id", "offset", "length", "ids"):
+    placed = tuples(pieces, "sequence_id", "offset", "length", "ids")
+    for sequence_id, offset, length, ids in placed:
         assert offset == filled[sequence_id]
         assert sequences[sequence_id].ids[4 * offset : 4 * (offset + length)] == ids
         filled[sequence_id] += length

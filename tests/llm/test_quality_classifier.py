@@ -74,9 +74,9 @@ def test_a_score_depends_on_the_whole_text_and_on_nothing_else(spark, classifier
 
 
 def test_odd_rows_can_be_learnt_from(spark, nothing_is_small):
-    odd_labels = [(1, 0), (2, 0), (3, None), (4, 7), (6, 1), (7, 1), (7, 1), (8, 0), (8, 1), (None, 1)]
+    marks = [(1, 0), (2, 0), (3, None), (4, 7), (6, 1), (7, 1), (7, 1), (8, 0), (8, 1), (None, 1)]
     docs = documents(spark, odd_documents())
-    fitted = QualityClassifier.fit(docs, frame(spark, LABELS, odd_labels), replace(CONFIG, epochs=1))
+    fitted = QualityClassifier.fit(docs, frame(spark, LABELS, marks), replace(CONFIG, epochs=1))
     scores = dict(tuples(docs.select("doc_id", fitted.score().alias("score"))))
     assert scores[1] == scores[2] < 0.5 < scores[7]
 
@@ -85,4 +85,5 @@ def test_odd_rows_can_be_learnt_from(spark, nothing_is_small):
 def test_without_examples_everything_is_accepted(spark, rows):
     docs = documents(spark, rows)
     fitted = QualityClassifier.fit(docs, labels(spark, []), replace(CONFIG, epochs=1))
-    assert tuples(fitted.keep_accepted(docs).select(fitted.score().alias("score"))) == [(0.5,)] * len(rows)
+    scores = fitted.keep_accepted(docs).select(fitted.score().alias("score"))
+    assert tuples(scores) == [(0.5,)] * len(rows)

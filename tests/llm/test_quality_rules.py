@@ -9,7 +9,6 @@ import pytest
 from factorloom.llm.quality_rules import Threshold, assess, keep_passing
 from tests.helpers import frame, tuples
 from tests.llm.corpus import (
-    DOCS,
     assert_extras_untouched,
     documents,
     in_order,
@@ -26,7 +25,7 @@ def count(text):
     lines = [line for line in text.split("\n") if line.strip(" \t\x0b\x0c\r")]
     windows = list(zip(words, words[1:], words[2:]))
     seen = Counter(windows)
-    covered = {i + step for i, window in enumerate(windows) if seen[window] > 1 for step in range(3)}
+    covered = {i + n for i, window in enumerate(windows) if seen[window] > 1 for n in range(3)}
     n_symbols = sum(map(text.count, "#*$%&|<>"))
     return len(words), len("".join(words)), n_symbols, len(lines) - len(set(lines)), len(covered)
 
@@ -54,7 +53,8 @@ def test_each_kind_of_junk_breaks_its_rule(spark):
         "bullet_line_ratio": "\n".join(f"• {line}" for line in lines),
         "ellipsis_line_ratio": "...\n".join(lines),
     }
-    judged = frame(spark, "kind string, text string", junk.items()).select("kind", assess()["failed"])
+    texts = frame(spark, "kind string, text string", junk.items())
+    judged = texts.select("kind", assess()["failed"])
     assert {kind: ",".join(failed) for kind, failed in judged.collect()} == {k: k for k in junk}
 
 

@@ -54,7 +54,8 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path, tokenizer_dir
     texts = [prose(n, 120) if n % 4 else " | ".join(prose(n, 120).split()) for n in range(160)]
     texts += [texts[1], prose(900, 120) + "\n" + texts[2][:300]]
     rows = [(n, text, "en", "ab"[n % 3 == 0], len(text)) for n, text in enumerate(texts)]
-    pq.write_table(table(LABELS, [(n, int(n % 4 > 0)) for n in range(100)]), tmp_path / "labels.parquet")
+    labels = [(n, int(n % 4 > 0)) for n in range(100)]
+    pq.write_table(table(LABELS, labels), tmp_path / "labels.parquet")
     docs = documents(spark, rows, DOCUMENTS)
     *kept, packed = stage_results(spark, docs, str(tmp_path))
     filtered, distinct, cut, mixed = kept

@@ -85,7 +85,8 @@ def test_marks_equal_a_dictionary_of_all_windows(spark, request, config, joins):
 def test_fifty_bytes_are_a_repeat_and_no_match_crosses_documents(spark):
     text = "".join(map(chr, range(33, 127)))
     rows = [(1, text[:60]), (2, text[60:]), (3, text[:49]), (4, text[10:60]), (5, text[30:90])]
-    found = [(doc_id, starts, ends) for doc_id, _, starts, ends in marked(documents(spark, rows), RepeatConfig())]
+    marks = marked(documents(spark, rows), RepeatConfig())
+    found = [(doc_id, starts, ends) for doc_id, _, starts, ends in marks]
     assert found == [(1, [], []), (2, [], []), (3, [], []), (4, [0], [50]), (5, [], [])]
 
 
@@ -98,7 +99,8 @@ def test_text_that_no_other_document_has_is_never_indexed(spark):
 
 def test_cutting_leaves_valid_text_and_drops_what_is_wholly_repeated(spark):
     shared = "x" * 60
-    rows = [(1, f"©{shared}ä"), (2, f"<é{shared}ü>"), (3, shared), (4, None), (5, ""), (None, shared)]
+    rows = [(1, f"©{shared}ä"), (2, f"<é{shared}ü>"), (3, shared)]
+    rows += [(4, None), (5, ""), (None, shared)]
     docs = documents(spark, rows)
     cleaned = without_repeats(docs)
     assert tuples(cleaned, "doc_id", "text") == [rows[5], rows[0], (2, "<>"), (4, None), (5, "")]

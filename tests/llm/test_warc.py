@@ -15,7 +15,8 @@ PAGES = "page_id bigint, url string, html string"
 
 def record(block: bytes, length: int | None = None) -> bytes:
     length = len(block) if length is None else length
-    return b"WARC/1.0\r\nWARC-Type: resource\r\ncontent-length: %d\r\n\r\n%b\r\n\r\n" % (length, block)
+    header = b"WARC/1.0\r\nWARC-Type: resource\r\ncontent-length: %d\r\n\r\n" % length
+    return header + block + b"\r\n\r\n"
 
 
 def deceptive_blocks() -> list[bytes]:
