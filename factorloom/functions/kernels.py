@@ -23,6 +23,12 @@ HUBER_TUNING = 1.345
 NORMAL_MEDIAN_ABSOLUTE = 0.6745
 MAX_HUBER_STEPS = 5000
 
+# Further directions per pass cost little and save passes over the data.
+SPARE_DIRECTIONS = 29
+SUBSPACE_BLOCKS = 8
+SUBSPACE_TOLERANCE = 1e-11
+MAX_SUBSPACE_PASSES = 500
+
 Kernel = Callable[[np.ndarray], dict[str, np.ndarray]]
 
 
@@ -43,16 +49,43 @@ def apply_to_blocks(kernel: Kernel, batches: Iterator[pa.RecordBatch]) -> Iterat
         yield block
 
 
-def date_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One task's share of the dates-by-dates product matrix of the standardized series."""
+def date_products(
+    directions: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """One task's share of U'U times some `directions`, where U holds the standardized series."""
     total = None
     for _, values in blocks(batches):
         units = unit_vectors(values)
-        total = units.T @ units + (0 if total is None else total)
+        total = units.T @ (units @ directions) + (0 if total is None else total)
     if total is not None:
         yield pa.record_batch({"row": np.arange(len(total)), "products": _to_arrow(total)})
 
 
+def leading_eigenvectors(
+    multiply: Callable[[np.ndarray], np.ndarray], size: int, count: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The greatest eigenvalues and their vectors of a matrix that is known only by its products.
+
+    The matrix is positive semi-definite. Each pass widens a subspace by the residuals of its best
+    vectors (block Lanczos), and a subspace that has grown too wide is cut back to its better half.
+    """
+    width = min(size, count + SPARE_DIRECTIONS)
+    basis, products = np.empty((size, 0)), np.empty((size, 0))
+    residuals = np.random.default_rng(0).standard_normal((size, width))
+    for _ in range(MAX_SUBSPACE_PASSES):
+        fresh = np.linalg.qr(np.hstack([basis, residuals])).Q[:, basis.shape[1] :]
+        basis, products = np.hstack([basis, fresh]), np.hstack([products, multiply(fresh)])
+        values, rotation = np.linalg.eigh(basis.T @ products)
+        values, rotation = values[::-1], rotation[:, ::-1]
+        if len(values) >= SUBSPACE_BLOCKS * width:
+            rotation = rotation[:, : len(values) // 2]
+        basis, products = basis @ rotation, products @ rotation
+        residuals = products[:, :width] - basis[:, :width] * values[:width]
+        if np.linalg.norm(residuals[:, :count], axis=0).max() <= SUBSPACE_TOLERANCE * values[0]:
+            return values[:count], basis[:, :count]
+    raise ArithmeticError(f"the components did not settle in {MAX_SUBSPACE_PASSES} passes")
+
+
 def unit_vectors(returns: np.ndarray) -> np.ndarray:
     """Center and scale non-constant series so that their inner products are correlations."""
     centered = returns - returns.mean(axis=1, keepdims=True)

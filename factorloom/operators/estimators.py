@@ -19,10 +19,7 @@ from factorloom.functions import kernels
 from factorloom.functions.numeric import NOISE
 from factorloom.operators.regression import MIN_DETERMINANT, THREE_FACTORS
 from factorloom.operators.timeseries import pack
-from factorloom.session import collect_small
-
-# The dates-by-dates matrix of 20 trading years takes 200 MB.
-MAX_COMPONENT_DATES = 5040
+from factorloom.session import collect_small, materialize
 
 _COMPONENTS = pa.schema(
     {
@@ -74,40 +71,30 @@ def principal_components(
 ) -> DataFrame:
     """The strongest common movements of the standardized returns, as a unit ``score`` vector each.
 
-    Spark sums the dates-by-dates product matrix over all stocks. Its size does not depend on
-    their number, and its eigenvectors are the left singular vectors of the whole panel.
+    These are the left singular vectors of the whole panel. They are found by subspace iteration:
+    each pass over the stocks sums a few numbers per date, however many stocks and dates there are.
     """
-    if len(dates) > MAX_COMPONENT_DATES:
-        raise ValueError(f"components need at most {MAX_COMPONENT_DATES} dates, got {len(dates)}")
-    strengths, directions = np.linalg.eigh(_date_products(sample, len(dates)))
-    rows = []
-    for component, index in enumerate(np.argsort(-strengths)[:n_components], start=1):
-        if strengths[index] <= NOISE * strengths.max():
-            break
-        scores = directions[:, index]
-        leading = scores[np.argmax(np.abs(scores) >= np.abs(scores).max() - NOISE)]
-        share = strengths[index] / strengths.sum()
-        rows += [(component, *entry, share) for entry in zip(dates, scores * np.sign(leading))]
+    vectors = materialize(varying(return_vectors(sample, ["symbol"])).select("values"))
+    n_stocks, rows = vectors.count(), []
+    if n_stocks:
+        multiply = partial(_date_products, vectors)
+        strengths, directions = kernels.leading_eigenvectors(multiply, len(dates), n_components)
+        for index in np.flatnonzero(strengths > NOISE * strengths[0]):
+            scores = directions[:, index]
+            leading = scores[np.argmax(np.abs(scores) >= np.abs(scores).max() - NOISE)]
+            share = strengths[index] / n_stocks
+            rows += [(index + 1, *entry, share) for entry in zip(dates, scores * np.sign(leading))]
     table = pa.Table.from_struct_array(pa.array(rows, pa.struct(_COMPONENTS)))
     return sample.sparkSession.createDataFrame(table)
 
 
-def _date_products(sample: DataFrame, n_dates: int) -> np.ndarray:
-    shares = varying(return_vectors(sample, ["symbol"])).mapInArrow(
-        kernels.date_products, "row bigint, products array<double>"
-    )
-    matrix_rows = collect_small(
-        shares.repartition("row")
-        .selectExpr("row", "posexplode(products) AS (place, product)")
-        .groupBy("row", "place")
-        .agg(F.sum("product").alias("product"))
-        .groupBy("row")
-        .agg(F.expr("sort_array(collect_list(struct(place, product))).product AS products"))
+def _date_products(vectors: DataFrame, directions: np.ndarray) -> np.ndarray:
+    shares = vectors.mapInArrow(
+        partial(kernels.date_products, directions), "row bigint, products array<double>"
     )
-    matrix = np.zeros((n_dates, n_dates))
-    for row, products in zip(matrix_rows["row"].to_numpy(), matrix_rows["products"].to_numpy()):
-        matrix[row] = products
-    return matrix
+    sums = ", ".join(f"sum(products[{column}])" for column in range(directions.shape[1]))
+    by_date = collect_small(shares.groupBy("row").agg(F.expr(f"array({sums}) AS products")))
+    return np.vstack(by_date.sort_by("row")["products"].to_numpy())
 
 
 def _design(factors: np.ndarray) -> np.ndarray:

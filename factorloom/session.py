@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # Only tables with a row per date, run or table partition are collected: 270 years of dates fit.
-MAX_COLLECTED_ROWS = 100_000
+COLLECT_SETTING = "spark.factorloom.maxCollectedRows"
+DEFAULT_COLLECTED_ROWS = 100_000
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -79,9 +80,10 @@ def spool(frame: DataFrame) -> DataFrame:
 
 def collect_small(frame: DataFrame) -> pa.Table:
     """Collect a table that does not grow with the market, and fail if it is large after all."""
-    table = frame.limit(MAX_COLLECTED_ROWS + 1).toArrow()
-    if table.num_rows > MAX_COLLECTED_ROWS:
-        raise ValueError(f"expected at most {MAX_COLLECTED_ROWS} rows of {frame.columns}")
+    limit = int(frame.sparkSession.conf.get(COLLECT_SETTING, str(DEFAULT_COLLECTED_ROWS)))
+    table = frame.limit(limit + 1).toArrow()
+    if table.num_rows > limit:
+        raise ValueError(f"{COLLECT_SETTING} allows at most {limit} rows of {frame.columns}")
     return table
 
 

@@ -31,6 +31,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The sample market of about 400 stocks."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR names no folder of sample tables")
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from factorloom.functions import kernels
@@ -88,3 +89,15 @@ def test_components_are_the_singular_vectors_of_the_standardized_panel(spark, ma
 def test_there_are_no_more_components_than_independent_series(spark, stocks, n_components):
     sample = sample_frame(spark, odd_returns()[stocks], FACTORS)
     assert estimators.principal_components(sample, DATES).count() == n_components * N_DATES
+
+
+def test_components_of_six_thousand_dates(spark):
+    random, dates = np.random.default_rng(1), [day(n) for n in range(6000)]
+    returns = random.normal(size=(6000, 2)) @ random.normal(size=(2, 70))
+    returns += 2 * random.normal(size=returns.shape)
+    columns = {"trade_date": np.repeat(dates, 70), "symbol": [*map(str, range(70))] * 6000}
+    sample = spark.createDataFrame(pa.table({**columns, "ret": returns.ravel()}))
+    vectors = np.linalg.svd((returns - returns.mean(0)) / returns.std(0), full_matrices=False).U
+    signed = [vector * np.sign(vector[np.abs(vector).argmax()]) for vector in vectors.T[:3]]
+    scores = [row[2] for row in tuples(estimators.principal_components(sample, dates))]
+    np.testing.assert_allclose(scores, np.concatenate(signed), atol=1e-8)

@@ -28,6 +28,15 @@ def test_exact_ranks_within_groups(spark, rows, many_partitions, nothing_is_smal
     assert tuples(ranked) == expected
 
 
+def test_running_totals_carry_across_tasks(spark, rows, many_partitions):
+    summed = ranking.running_total(frame(spark, SCHEMA, rows), ["team"], ["score", "name"], "score")
+    assert tuples(summed) == [
+        (*row, total)
+        for team in by_team(rows)
+        for row, total in zip(team, accumulate(score for _, score, _ in team))
+    ]
+
+
 def test_exact_ranks_over_all_rows_in_descending_order(spark, rows, many_partitions):
     ranked = ranking.exact_rank(frame(spark, SCHEMA, rows), [], [F.desc("score"), "name"])
     in_order = sorted(rows, key=lambda row: (-row[1], row[2]))

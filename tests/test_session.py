@@ -3,6 +3,7 @@ from types import SimpleNamespace
 import pytest
 
 from factorloom import session
+from tests.helpers import setting
 
 
 def cluster_session(settings):
@@ -24,8 +25,11 @@ def test_a_cluster_uses_its_shared_folder_and_never_a_temporary_one():
 
 
 def test_a_table_that_is_not_small_after_all_is_not_collected(spark):
+    large = spark.range(session.DEFAULT_COLLECTED_ROWS + 1)
     with pytest.raises(ValueError, match="at most"):
-        session.collect_small(spark.range(session.MAX_COLLECTED_ROWS + 1))
+        session.collect_small(large)
+    with setting(spark, session.COLLECT_SETTING, str(10**6)):
+        assert session.collect_small(large).num_rows == large.count()
 
 
 def test_parallel_steps_keep_their_order_and_pass_errors_on(spark):
