@@ -48,11 +48,11 @@ def symbol_profiles(log: DataFrame) -> DataFrame:
     )
 
 
-def close_histories(log: DataFrame) -> DataFrame:
-    """The closes as one history per symbol, partitioned by symbol.
+def price_histories(log: DataFrame) -> DataFrame:
+    """The closes as one history per symbol with its current sector, partitioned by symbol.
 
-    They cross both shuffles as one row per symbol and week with a slot for each day. That is as
-    safe under skew as a row per day, and takes as little as a fifth of the rows.
+    The log is read once. Closes cross both shuffles as one row per symbol and week with a slot for
+    each day. That is as safe under skew as a row per day, and takes a fifth of the rows.
     """
     days = usable_records(log).selectExpr("*", "weekday(trade_date) AS slot")
     slots = [
@@ -60,31 +60,27 @@ def close_histories(log: DataFrame) -> DataFrame:
         for slot in range(DAYS_PER_WEEK)
     ]
     weeks = days.groupBy("symbol", F.date_sub("trade_date", "slot").alias("monday")).agg(
-        F.expr(f"array({', '.join(slots)}) AS closes")
+        F.expr(f"array({', '.join(slots)}) AS closes"),
+        F.expr("min(struct(-unix_micros(recorded_at) AS age, sector)) AS listing"),
     )
     in_order = F.expr("sort_array(collect_list(struct(monday, closes))) AS weeks")
     dates = "transform(week.closes, (close, slot) -> if(close IS NULL, NULL, week.monday + slot))"
     return (
         weeks.repartition("symbol")
         .groupBy("symbol")
-        .agg(in_order)
+        .agg(in_order, F.expr("min(listing).sector AS sector"))
         .selectExpr(
             "symbol",
             f"array_compact(flatten(transform(weeks, week -> {dates}))) AS dates",
             "array_compact(flatten(weeks.closes)) AS values",
+            "sector",
         )
     )
 
 
 def closes_by_symbol(log: DataFrame) -> DataFrame:
     """One close per symbol and date, partitioned so that work per symbol needs no more shuffles."""
-    return unpack(close_histories(log), ["symbol"])
-
-
-def price_histories(log: DataFrame) -> DataFrame:
-    """`close_histories`, each with its symbol's current sector."""
-    sectors = symbol_profiles(log).select("symbol", "sector")
-    return close_histories(log).join(sectors.hint("shuffle_hash"), "symbol")
+    return unpack(price_histories(log), ["symbol"])
 
 
 def daily_closes(log: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from factorloom.config import TRADING_DAYS_PER_YEAR
 from factorloom.operators.calendar import Calendar
+from factorloom.operators.joins import Lookup
 from factorloom.operators.portfolios import PORTFOLIOS
 from factorloom.operators.timeseries import interpolate
 
@@ -66,7 +67,7 @@ def rebalanced_factors(returns: DataFrame, assigned: DataFrame, in_force: DataFr
     held = (
         returns.dropna(subset="ret")
         .join(in_force.dropna(), "trade_date")
-        .join(memberships.hint("shuffle_hash"), "symbol", "left")
+        .join(Lookup.of(memberships).join_side(), "symbol", "left")
         .selectExpr("trade_date", "as_of", "ret", "try_element_at(memberships, as_of) AS member")
     )
     legs = held.groupBy("trade_date", "as_of", F.col("member.portfolio").alias("symbol")).agg(

@@ -35,7 +35,7 @@ def test_histories_hold_the_closes_of_every_weekday_in_date_order(spark, many_pa
     days = [*range(-20_000, -19_990), *range(0, 60, 2)]
     log = log_of(spark, {"A": {n: abs(n) + 1 for n in reversed(days)}})
     expected = [("A", [day(n) for n in days], [abs(n) + 1 for n in days])]
-    assert tuples(closes.close_histories(log)) == expected
+    assert tuples(closes.price_histories(log).drop("sector")) == expected
 
 
 def test_a_symbol_is_in_the_sector_of_its_latest_usable_record(spark):
