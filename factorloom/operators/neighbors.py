@@ -8,18 +8,25 @@ linearly with the number of stocks and nothing is left out.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.operators.joins import block_join
+from factorloom.operators.joins import Lookup, block_join, with_group_summary
 from factorloom.operators.ranking import exact_rank, top_k
 from factorloom.operators.regression import BETAS
-from factorloom.session import distinct_values, materialize
+from factorloom.session import distinct_values, materialize, spool
 
 # Width of the finest grid cell; stocks within one count as equally near.
 RESOLUTION = 1e-10
 CURVE_STRETCH = 4096
 
+# A cell with more sites than this is cut into smaller ones.
+SITES_PER_CELL = 128
+CUTS_PER_AXIS = 6
+
 _GRID_BITS = 62
 _WORD_BITS = 21
 _AXES = ("x", "y", "z")
@@ -28,27 +35,11 @@ _AXES = ("x", "y", "z")
 def nearest_neighbors(stocks: DataFrame, k: int = 5) -> DataFrame:
     """For each ``symbol`` its `k` nearest other stocks by Euclidean distance of the betas."""
     points = materialize(stocks.select("symbol", *BETAS).toDF("symbol", *_AXES)).dropna()
-    probes = materialize(_with_search_radius(points, k))
-    levels = distinct_values(probes.select("level"))
-    for axis in _AXES:
-        low, high = (f"shiftright({_grid(f'{axis} {sign} radius')}, level)" for sign in "-+")
-        probes = probes.selectExpr("*", f"explode(sequence({low}, {high})) AS cell_{axis}")
-
     # However many stocks share a point, k + 1 of them are enough to serve as anyone's neighbors.
     spots = points.withColumn("spot", F.expr(f"struct({', '.join(map(_grid, _AXES))})"))
-    sites = (
-        materialize(top_k(spots, k + 1, ["symbol"], by=["spot"]).select(*points.columns))
-        .withColumn("level", F.explode(F.lit(levels).cast("array<int>")))
-        .selectExpr(
-            "symbol AS neighbor",
-            "level",
-            *[f"{axis} AS other_{axis}" for axis in _AXES],
-            *[f"shiftright({_grid(axis)}, level) AS cell_{axis}" for axis in _AXES],
-        )
-    )
-    cell = ["level", *(f"cell_{axis}" for axis in _AXES)]
+    sites = materialize(top_k(spots, k + 1, ["symbol"], by=["spot"]).select(*points.columns))
     within_radius = (
-        block_join(probes, sites, cell, ("symbol", "neighbor"))
+        candidate_pairs(materialize(_with_search_radius(points, k)), sites, k)
         .withColumn("distance", F.expr(_distance_to("other_")))
         .where("distance <= radius AND symbol != neighbor")
         .select("symbol", "neighbor", "distance")
@@ -57,6 +48,63 @@ def nearest_neighbors(stocks: DataFrame, k: int = 5) -> DataFrame:
     return nearest.selectExpr("symbol", "pick_no AS neighbor_no", "neighbor", "distance")
 
 
+def candidate_pairs(searchers: DataFrame, sites: DataFrame, k: int) -> DataFrame:
+    """Each searching stock beside the `sites` that may be among its `k` nearest.
+
+    Sites enter only the cells that someone searches. A crowded cell is cut into smaller ones, again
+    and again, and a searcher follows only into those within its reach. So an outlier meets the near
+    edge of the market and not all of it.
+    """
+    probes, copies = _in_grid(searchers, sites)
+    extents = {f"{end}_{a}": f"{end}(other_{a})" for end in ("min", "max") for a in _AXES}
+    width = f"greatest({', '.join(f'max_{axis} - min_{axis}' for axis in _AXES)})"
+    part = ", ".join(f"floor((other_{a} - min_{a}) / {width} * {CUTS_PER_AXIS})" for a in _AXES)
+    is_crowded, found = F.col("n_sites") > max(SITES_PER_CELL, k + 1), []
+    while True:
+        searched = Lookup.of(probes.select("cell").distinct())
+        inside = materialize(searched.attach_to(copies, ["cell"], "neighbor"))
+        sized = with_group_summary(inside, ["cell"], "neighbor", n_sites="count(*)", **extents)
+        few = sized.where(~is_crowded).select(*inside.columns)
+        found.append(block_join(probes, few, ["cell"], ("symbol", "neighbor")))
+
+        in_parts = sized.withColumn("part", F.expr(f"xxhash64(cell, {part})"))
+        crowded = in_parts.where(is_crowded).select(*inside.columns, "part")
+        summaries = [F.expr(f"{sql} AS {name}") for name, sql in extents.items()]
+        parts = materialize(crowded.groupBy("cell", "part").agg(F.expr("count(*) n"), *summaries))
+        if parts.isEmpty():
+            return reduce(DataFrame.unionByName, found)
+        probes = spool(_within_reach(probes, parts, k))
+        copies = spool(crowded.withColumn("cell", F.col("part")).drop("part"))
+
+
+def _in_grid(searchers: DataFrame, sites: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each searcher in every ``cell`` that its radius touches, and each site in its own cells."""
+    probes = searchers
+    for axis in _AXES:
+        low, high = (f"shiftright({_grid(f'{axis} {sign} radius')}, level)" for sign in "-+")
+        probes = probes.selectExpr("*", f"explode(sequence({low}, {high})) AS cell_{axis}")
+    touched = f"xxhash64(level, {', '.join(f'cell_{axis}' for axis in _AXES)}) AS cell"
+    own = f"xxhash64(level, {', '.join(f'shiftright({_grid(a)}, level)' for a in _AXES)}) AS cell"
+    levels = F.lit(distinct_values(searchers.select("level"))).cast("array<int>")
+    copies = sites.withColumn("level", F.explode(levels)).selectExpr(
+        own, "symbol AS neighbor", *[f"{axis} AS other_{axis}" for axis in _AXES]
+    )
+    return probes.selectExpr(touched, "symbol", *_AXES, "radius"), copies
+
+
+def _within_reach(probes: DataFrame, parts: DataFrame, k: int) -> DataFrame:
+    """Move probes into the parts that they reach. One with over `k` sites may shorten a radius."""
+    nearest = _length(f"greatest(min_{a} - {a}, {a} - max_{a}, 0)" for a in _AXES)
+    farthest = _length(f"greatest({a} - min_{a}, max_{a} - {a})" for a in _AXES)
+    assured = f"min(if(n > {k}, {farthest}, NULL)) OVER (PARTITION BY symbol) * 1.000001D"
+    return (
+        block_join(probes, parts, ["cell"], ("symbol", "part"))
+        .withColumns({"radius": F.expr(f"least(radius, {assured})"), "cell": F.col("part")})
+        .where(f"{nearest} <= radius")
+        .select(*probes.columns)
+    )
+
+
 def _with_search_radius(points: DataFrame, k: int) -> DataFrame:
     """Add a ``radius`` that holds `k` other points, and the grid ``level`` with cells that wide."""
     length = max(CURVE_STRETCH, k + 1)
@@ -97,5 +145,8 @@ def _curve_position() -> list[str]:
 
 
 def _distance_to(prefix: str) -> str:
-    squares = [f"({axis} - {prefix}{axis}) * ({axis} - {prefix}{axis})" for axis in _AXES]
-    return f"sqrt({' + '.join(squares)})"
+    return _length(f"{axis} - {prefix}{axis}" for axis in _AXES)
+
+
+def _length(sides: Iterable[str]) -> str:
+    return f"sqrt({' + '.join(f'({side}) * ({side})' for side in sides)})"

@@ -83,15 +83,18 @@ class CorrelationSearch:
 def correlated_pairs(returns: DataFrame, search: CorrelationSearch) -> DataFrame:
     """Pairs of stocks whose returns, given on common dates, correlate at least at the threshold.
 
-    Stocks with the same signature, such as copies, go through the buckets as one.
+    Stocks with the same signature, such as copies, are paired directly and go through the buckets
+    as one.
     """
     signed = search.sign(returns).withColumn("signature", F.xxhash64("bands", *_SKETCH))
-    entries = _bucket_entries(signed.drop("symbol", "unit").distinct(), "signature")
+    signatures = materialize(signed.groupBy("signature", "bands", *_SKETCH).count())
+    entries = shared_entries(signatures, "signature")
     alike = materialize(
         _bucket_pairs(entries, entries, "signature")
-        .where(F.expr("signature_a <= signature_b") & search.look_alike())
+        .where(F.expr("signature_a < signature_b") & search.look_alike())
         .select("signature_a", "signature_b")
         .distinct()
+        .union(signatures.where("count > 1").select("signature", "signature"))
     )
     stocks = signed.select("signature", "symbol", "unit")
     halves = block_join(alike, _side(stocks, "a"), ["signature_a"], ("signature_b", "symbol_a"))
@@ -109,7 +112,7 @@ def comoving_components(
     compared with the bucket's other stocks, but no longer with itself.
     """
     signed = search.sign(returns)
-    entries = _bucket_entries(signed, "symbol")
+    entries = shared_entries(signed, "symbol")
     links = partial(_confirmed_links, signed, search)
 
     sizes = entries.groupBy("bucket").count()
@@ -139,6 +142,18 @@ def describe_groups(stocks: DataFrame, components: DataFrame) -> DataFrame:
     return groups.selectExpr("symbol", "group_symbol", "group_size", "symbol <=> best AS preferred")
 
 
+def shared_entries(signed: DataFrame, identity: str) -> DataFrame:
+    """Each ``bucket`` with more than one member, and each member's `identity` and sketch.
+
+    Most buckets have a single member. They are counted on their keys alone and go no further.
+    """
+    banded = signed.selectExpr(identity, "posexplode(bands) AS (band, bits)")
+    entries = banded.selectExpr("xxhash64(band, bits) AS bucket", identity)
+    shared = Lookup.of(entries.groupBy("bucket").count().where("count > 1").select("bucket"))
+    members = shared.attach_to(entries, ["bucket"], identity)
+    return materialize(members.join(signed.select(identity, *_SKETCH), identity))
+
+
 def _confirmed_links(signed: DataFrame, search: CorrelationSearch, pairs: DataFrame) -> DataFrame:
     alike = pairs.where(F.expr("symbol_a != symbol_b") & search.look_alike())
     candidates = materialize(alike.selectExpr(*_IN_ORDER).distinct())
@@ -167,11 +182,6 @@ def _outside_largest_group(
     return marked.where("(component = main) IS NOT TRUE").select(*entries.columns)
 
 
-def _bucket_entries(signed: DataFrame, identity: str) -> DataFrame:
-    banded = signed.selectExpr(identity, *_SKETCH, "posexplode(bands) AS (band, bits)")
-    return banded.selectExpr("xxhash64(band, bits) AS bucket", identity, *_SKETCH)
-
-
 def _bucket_pairs(left: DataFrame, right: DataFrame, identity: str) -> DataFrame:
     spread_by = (f"{identity}_a", f"{identity}_b")
     return block_join(_side(left, "a"), _side(right, "b"), ["bucket"], spread_by)

@@ -3,6 +3,7 @@ import pytest
 
 from factorloom.operators import neighbors
 from factorloom.operators.clustering import exposure_styles
+from factorloom.session import materialize
 from tests.helpers import frame, tuples
 
 
@@ -35,6 +36,16 @@ def test_neighbors_agree_with_comparing_all_pairs(spark, many_partitions, monkey
     assert found == pytest.approx(np.sort(distances)[:, 1 : k + 1].ravel(), rel=1e-12)
 
 
+def test_no_stock_is_paired_with_much_of_the_market(spark):
+    random = np.random.default_rng(2)
+    cloud = np.vstack([random.normal(1, 0.5, (4000, 3)), random.normal(1, 4, (25, 3))])
+    points = stocks_at(spark, cloud).dropna().toDF("symbol", "x", "y", "z")
+    searchers = materialize(neighbors._with_search_radius(points, 5))
+    pairs = neighbors.candidate_pairs(searchers, points, 5)
+    n_partners = [n for _, n in tuples(pairs.groupBy("symbol").count())]
+    assert max(n_partners) < len(cloud) / 4 and np.mean(n_partners) < 120
+
+
 def spread(points, labels):
     clusters = [points[labels == label] for label in set(labels)]
     return sum(len(cluster) * cluster.var(axis=0).sum() for cluster in clusters)

@@ -47,6 +47,14 @@ def returns_frame(spark, returns):
     return sample_frame(spark, returns, np.zeros((N_DATES, 3)))
 
 
+def test_stocks_that_are_alone_in_a_bucket_enter_no_join(spark):
+    search = similarity.CorrelationSearch(200)
+    unrelated = returns_frame(spark, np.random.default_rng(1).normal(size=(200, N_DATES)))
+    entries = similarity.shared_entries(search.sign(unrelated), "symbol")
+    sizes = [n for _, n in tuples(entries.groupBy("bucket").count())]
+    assert min(sizes) == 2 and sum(sizes) < 0.3 * 200 * search.n_bands
+
+
 def test_nearly_all_true_pairs_are_found_and_no_other(spark):
     returns = market()
     search = similarity.CorrelationSearch(len(returns))
