@@ -3,69 +3,77 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from factorloom.functions.kernels import NORMAL_MEDIAN_ABSOLUTE
 from factorloom.operators.joins import Lookup
 from factorloom.operators.timeseries import unpack
+from factorloom.session import materialize
 
 # New shares per old share in customary splits. Their reciprocals are the reverse splits.
-SPLIT_RATIOS = (1.25, 1.5, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 25, 30, 40, 50, 100)
+SPLIT_RATIOS = (1.25, 1.5, 2, 3, 4, 5, 6, 8, 10, 12, 15, 20, 25, 30, 40, 50, 100)
+RARE_RATIOS = (4 / 3, 2.5, 3.5, 7, 9, 11, 13, 14, 16, 18, 35, 60, 75, 80, 150, 200)
 
 # A price level is the median of up to five closes and at least three, so a stray print is none.
 LEVEL_CLOSES = 5
 MIN_LEVEL_CLOSES = 3
 
-# How far, in logarithms, each piece of evidence may lie from a customary ratio.
+# How far, in logarithms, each piece of evidence may lie from a customary ratio in the calmest
+# stock. In others the prices may be off by this many of the stock's own standard deviations.
 SHARE_COUNT_TOLERANCE = 0.04
 UNSUPPORTED_JUMP_TOLERANCE = 0.03
 SUPPORTED_JUMP_TOLERANCE = 0.08
 LEVEL_TOLERANCE = 0.2
+DEVIATIONS = 3.5
 
+# Share counts may show a split this many days late.
+COUNT_LAG_DAYS = 35
 
-def find_splits(histories: DataFrame, figures: DataFrame) -> DataFrame:
-    """Each split's ``symbol``, first ``trade_date`` on the new basis and ``split_ratio``.
+_SPLIT = ("symbol", "trade_date")
 
-    A jump is a split if it is near a customary ratio, the price stays at its new level, and there
-    is ``evidence`` of one of two kinds:
 
-    - ``share_count``: shares outstanding in `figures` changed by that ratio around the date.
-    - ``price_only``: the jump is at least twofold and matches the ratio closely. Share counts often
-      lag, and a real move of that size hardly ever lands on a whole ratio.
+def find_splits(
+    histories: DataFrame, figures: DataFrame, counts_follow_splits: bool = False
+) -> DataFrame:
+    """Each lasting jump's ``symbol`` and ``trade_date``, and its ``split_ratio`` if it is a split.
+
+    A split comes on top of the day's own move, so tolerances grow with the stock's volatility and
+    with the length of a gap. The ``evidence`` is of one of two kinds, or null for a jump in doubt:
+
+    - ``share_count``: shares outstanding in `figures` changed by the ratio soon after, and book
+      value per share the other way, which rules out a new issue.
+    - ``price_only``: the jump is at least twofold, matches the ratio, and the price stays there.
+      With `counts_follow_splits` this is not enough if later share counts are known.
     """
-    smallest = math.log(min(SPLIT_RATIOS)) - SUPPORTED_JUMP_TOLERANCE
-    before = f"slice(values, greatest(i - {LEVEL_CLOSES}, 0) + 1, least(i, {LEVEL_CLOSES}))"
-    after = f"slice(values, i + 1, {LEVEL_CLOSES})"
-    jumps = histories.selectExpr(
-        "symbol",
-        f"""inline(array_compact(transform(values, (price, i) ->
-                CASE WHEN abs(ln(get(values, i - 1) / price)) >= {smallest} THEN struct(
-                    dates[i] AS trade_date,
-                    values[i - 1] / price AS fall,
-                    {_level(before)} / {_level(after)} AS level_fall) END)))""",
-    )
-    customary = F.lit([float(ratio) ** power for ratio in SPLIT_RATIOS for power in (1, -1)])
-    nearest = F.array_min(
-        F.transform(customary, lambda r: F.struct(_mismatch(F.col("fall"), r), r.alias("ratio")))
+    jumps = materialize(_jumps(histories))
+    steps = materialize(_count_steps(figures.join(jumps, "symbol", "left_semi")))
+    counted = steps.groupBy("symbol").agg(F.expr("min(since) since"), F.expr("max(as_of) until"))
+    is_counted = F.expr(f"since < trade_date AND until >= trade_date + {COUNT_LAG_DAYS}")
+    is_refuted = is_counted.eqNullSafe(True) & F.lit(counts_follow_splits)
+
+    def unsupported(ratios: Sequence[float]) -> Column:
+        ratio = _nearest("fall", [ratio for ratio in ratios if ratio >= 2])
+        jumped = _near("fall", ratio, UNSUPPORTED_JUMP_TOLERANCE, "spread")
+        stayed = _near("level_fall", ratio, LEVEL_TOLERANCE, "level_spread")
+        return F.when(jumped & stayed & ~is_refuted, ratio)
+
+    is_lasting = (
+        f"abs(ln(fall)) > {DEVIATIONS} * spread AND abs(ln(level_fall / fall)) < abs(ln(fall)) / 2"
     )
-    lasting = jumps.withColumn("split_ratio", nearest["ratio"]).where(
-        _matches("fall", SUPPORTED_JUMP_TOLERANCE) & _matches("level_fall", LEVEL_TOLERANCE)
+    return (
+        jumps.join(_supported(jumps, steps), list(_SPLIT), "left")
+        .join(counted, "symbol", "left")
+        .withColumn("guessed", F.coalesce(unsupported(SPLIT_RATIOS), unsupported(RARE_RATIOS)))
+        .where(f"ratio IS NOT NULL OR {is_lasting}")
+        .selectExpr(
+            *_SPLIT,
+            "coalesce(ratio, guessed) AS split_ratio",
+            "nvl2(ratio, 'share_count', nvl2(guessed, 'price_only', NULL)) AS evidence",
+        )
     )
-    counts = figures.where("shares_outstanding > 0").select("symbol", "as_of", "shares_outstanding")
-    count_before = F.expr("max_by(shares_outstanding, if(as_of < trade_date, as_of, NULL))")
-    count_after = F.expr("min_by(shares_outstanding, if(as_of >= trade_date, as_of, NULL))")
-    checked = (
-        lasting.join(counts, "symbol", "left")
-        .groupBy(*lasting.columns)
-        .agg((count_after / count_before).alias("share_growth"))
-    )
-    is_large = F.expr("split_ratio >= 2 OR split_ratio <= 0.5")
-    evidence = F.when(_matches("share_growth", SHARE_COUNT_TOLERANCE), "share_count").when(
-        is_large & _matches("fall", UNSUPPORTED_JUMP_TOLERANCE), "price_only"
-    )
-    judged = checked.select("symbol", "trade_date", "split_ratio", evidence.alias("evidence"))
-    return judged.dropna()
 
 
 def adjusted_histories(histories: DataFrame, splits: DataFrame) -> DataFrame:
@@ -79,6 +87,7 @@ def adjusted_closes(histories: DataFrame, splits: DataFrame) -> DataFrame:
     """Every ``close_price`` beside its ``adjusted_close``, so that the repair can be checked.
 
     ``split_ratio`` and ``evidence`` are set on the first date after a split and null elsewhere.
+    ``is_doubtful`` marks a lasting jump that was not repaired, for a person to look at.
     """
     today = "get(filter(splits, s -> s.trade_date = trade_date), 0)"
     return unpack(_with_splits(histories, splits), ["symbol", "splits"]).selectExpr(
@@ -88,6 +97,71 @@ def adjusted_closes(histories: DataFrame, splits: DataFrame) -> DataFrame:
         f"{_adjusted('close_price', 'trade_date')} AS adjusted_close",
         f"{today}.split_ratio AS split_ratio",
         f"{today}.evidence AS evidence",
+        f"{today} IS NOT NULL AND {today}.evidence IS NULL AS is_doubtful",
+    )
+
+
+def _jumps(histories: DataFrame) -> DataFrame:
+    """Each large move: its ``fall``, that of the price level, and the ordinary spread of both."""
+    smallest = math.log(min(SPLIT_RATIOS)) - SUPPORTED_JUMP_TOLERANCE
+    moves = "transform(values, (price, i) -> abs(ln(get(values, i - 1) / price)))"
+    median = "get(sort_array(array_compact(moves)), int((size(moves) - 1) / 2))"
+    before = f"slice(values, greatest(i - {LEVEL_CLOSES}, 0) + 1, least(i, {LEVEL_CLOSES}))"
+    after = f"slice(values, i + 1, {LEVEL_CLOSES})"
+    weekends = "datediff(trunc(trade_date, 'week'), trunc(previous_date, 'week')) / 7"
+    n_days = f"greatest(datediff(trade_date, previous_date) - 2 * {weekends}, 1)"
+    return (
+        histories.selectExpr("*", f"{moves} AS moves")
+        .selectExpr("*", f"{median} / {NORMAL_MEDIAN_ABSOLUTE} AS volatility")
+        .selectExpr(
+            "symbol",
+            "volatility",
+            f"""inline(array_compact(transform(moves, (move, i) ->
+                    CASE WHEN move >= {smallest} THEN struct(
+                        dates[i] AS trade_date,
+                        dates[i - 1] AS previous_date,
+                        values[i - 1] / values[i] AS fall,
+                        {_level(before)} / {_level(after)} AS level_fall) END)))""",
+        )
+        .selectExpr(
+            *_SPLIT,
+            "fall",
+            "level_fall",
+            f"volatility * sqrt({n_days}) AS spread",
+            f"volatility * sqrt({n_days} + {LEVEL_CLOSES - 1}) AS level_spread",
+        )
+    )
+
+
+def _count_steps(figures: DataFrame) -> DataFrame:
+    """How share count and book value per share changed ``since`` each snapshot's predecessor."""
+    earlier = "OVER (PARTITION BY symbol ORDER BY as_of)"
+    return figures.where("shares_outstanding > 0").selectExpr(
+        "symbol",
+        "as_of",
+        f"lag(as_of) {earlier} AS since",
+        f"shares_outstanding / lag(shares_outstanding) {earlier} AS growth",
+        f"try_divide(lag(book_value_per_share) {earlier}, book_value_per_share) AS book_fall",
+    )
+
+
+def _supported(jumps: DataFrame, steps: DataFrame) -> DataFrame:
+    """The jumps that a step in the share count confirms, with its ``ratio``; one jump per step."""
+    ratio = F.col("ratio")
+    is_new_issue = F.expr("abs(ln(book_fall)) < abs(ln(ratio)) / 2").eqNullSafe(True)
+    splits = steps.withColumn("ratio", _nearest("growth", SPLIT_RATIOS + RARE_RATIOS)).where(
+        (_mismatch("growth", ratio) <= SHARE_COUNT_TOLERANCE) & ~is_new_issue
+    )
+    # Too few closes on one side leave the level unknown, which does not speak against a split.
+    stayed = ~_near("level_fall", ratio, LEVEL_TOLERANCE, "level_spread").eqNullSafe(False)
+    return (
+        jumps.join(splits, "symbol")
+        .where(f"trade_date <= as_of AND since <= trade_date + {COUNT_LAG_DAYS}")
+        .where(_near("fall", ratio, SUPPORTED_JUMP_TOLERANCE, "level_spread") & stayed)
+        .groupBy("symbol", "as_of", "ratio")
+        .agg(F.expr("max(trade_date) AS trade_date"))
+        .groupBy(*_SPLIT)
+        .agg(F.expr("min_by(ratio, as_of) AS ratio"))
     )
 
 
@@ -99,7 +173,8 @@ def _with_splits(histories: DataFrame, splits: DataFrame) -> DataFrame:
 
 
 def _adjusted(price: str, day: str) -> str:
-    later = f"aggregate(splits, 1D, (r, s) -> if(s.trade_date > {day}, r * s.split_ratio, r))"
+    ratio = f"if(s.trade_date > {day}, s.split_ratio, 1)"
+    later = f"aggregate(splits, 1D, (r, s) -> r * nvl({ratio}, 1))"
     return f"{price} / coalesce({later}, 1)"
 
 
@@ -108,9 +183,17 @@ def _level(closes: str) -> str:
     return f"if(size({closes}) < {MIN_LEVEL_CLOSES}, NULL, {median})"
 
 
-def _mismatch(observed: Column, ratio: Column) -> Column:
-    return F.abs(F.log(observed / ratio))
+def _mismatch(observed: str, ratio: Column) -> Column:
+    return F.abs(F.log(F.col(observed) / ratio))
+
+
+def _nearest(observed: str, ratios: Sequence[float]) -> Column:
+    both_ways = F.lit([float(ratio) ** power for ratio in ratios for power in (1, -1)])
+    ranked = F.transform(both_ways, lambda r: F.struct(_mismatch(observed, r), r.alias("ratio")))
+    return F.array_min(ranked)["ratio"]
 
 
-def _matches(observed: str, tolerance: float) -> Column:
-    return _mismatch(F.col(observed), F.col("split_ratio")) <= tolerance
+def _near(observed: str, ratio: Column, least: float, spread: str) -> Column:
+    """However wild the stock, the move must be nearer to the ratio than to no move at all."""
+    tolerance = F.greatest(F.lit(least), DEVIATIONS * F.col(spread))
+    return _mismatch(observed, ratio) <= F.least(tolerance, F.abs(F.log(ratio)) / 2)

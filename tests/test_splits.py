@@ -17,12 +17,15 @@ def scaled(*spans):
     return prices
 
 
-def repair(spark, quoted, share_counts=()):
+def repair(spark, quoted, share_counts=(), **options):
     rows = [(s, day(n), price) for s, prices in quoted.items() for n, price in enumerate(prices)]
     closes = frame(spark, "symbol string, trade_date date, close_price double", rows)
     figures = frame(spark, "symbol string, as_of date, shares_outstanding double", share_counts)
+    # Book equity stays at a split, and grows with a new issue.
+    book = "if(symbol = 'ISSUE', 9, 900 / shares_outstanding) AS book_value_per_share"
     histories = pack(closes, ["symbol"])
-    return splits.adjusted_closes(histories, splits.find_splits(histories, figures))
+    found = splits.find_splits(histories, figures.selectExpr("*", book), **options)
+    return splits.adjusted_closes(histories, found)
 
 
 def test_planted_splits_are_taken_out_again(spark):
@@ -57,3 +60,35 @@ def test_crashes_stray_prints_and_short_histories_are_left_alone(spark):
     rows = tuples(repaired, "close_price", "adjusted_close", "evidence")
     assert len(rows) == 3 * N_DAYS + 1
     assert all(close == adjusted and evidence is None for close, adjusted, evidence in rows)
+    doubtful = tuples(repaired.where("is_doubtful"), "symbol", "trade_date")
+    assert doubtful == [("CRASH", day(20)), ("THIRD_OFF", day(20))]
+
+
+def test_splits_of_volatile_stocks_are_found_and_their_stray_prints_stay(spark):
+    random, quoted, planted = np.random.default_rng(5), {}, set()
+    for stock in range(300):
+        prices = 50 * np.exp(np.cumsum(random.normal(0, 0.03, 120)))
+        ratio = [2, 2, 2, 3, 4, 0.1][stock % 6]
+        prices[:60] *= ratio
+        prices[30] *= 2
+        quoted[f"S{stock}"] = prices
+        planted.add((f"S{stock}", day(60), ratio))
+    found = set(tuples(repair(spark, quoted).dropna(), "symbol", "trade_date", "split_ratio"))
+    assert len(found & planted) >= 0.98 * len(planted)
+    assert {date for _, date, _ in found} == {day(60)}
+
+
+def test_share_counts_tell_splits_from_crashes_and_new_issues(spark):
+    halved = scaled((0, 20, 2))
+    quoted = {"CRASH": halved, "LAGGING": halved, "UNKNOWN": halved, "ISSUE": scaled((0, 20, 1.5))}
+    quoted |= {"LAST_DAY": scaled((0, N_DAYS - 1, 16)), "RARE": scaled((0, 20, 2.5))}
+    later = {"CRASH": (1, 1), "LAGGING": (1, 2), "ISSUE": (1.5, 1.5), "LAST_DAY": (1, 16)}
+    counts = [(s, day(n), x) for s, own in later.items() for n, x in zip((15, 30, 60), (1, *own))]
+    repaired = repair(spark, quoted, counts, counts_follow_splits=True)
+    assert tuples(repaired.dropna(), "symbol", "split_ratio", "evidence") == [
+        ("LAGGING", 2, "share_count"),
+        ("LAST_DAY", 16, "share_count"),
+        ("RARE", 2.5, "price_only"),
+        ("UNKNOWN", 2, "price_only"),
+    ]
+    assert tuples(repaired.where("is_doubtful"), "symbol") == [("CRASH",), ("ISSUE",)]
