@@ -96,6 +96,11 @@ class Panel:
         returns = with_returns(self.prices_by_symbol(kinds), SERIES).drop("close_price")
         return returns.where(F.col("trade_date") > date_literal(self.calendar.first()))
 
+    def common_returns(self) -> DataFrame:
+        """The stocks' `returns` on the dates on which all of them have one."""
+        is_common = F.col("trade_date") >= date_literal(self.first_common_return())
+        return self.returns(["stock"]).where(is_common)
+
     @cached_property
     def _portfolios(self) -> pa.Table:
         """At most seven rows: one per portfolio, and one for the stocks outside of them all."""

@@ -5,11 +5,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.functions.numeric import double_sql, linear_sql
-from factorloom.operators.joins import Lookup
+from factorloom.operators.joins import Lookup, with_group_summary
 from factorloom.operators.portfolios import QUANTILE_ACCURACY
 from factorloom.operators.regression import BETAS, THREE_FACTORS
 from factorloom.session import materialize
@@ -18,6 +18,7 @@ from factorloom.session import materialize
 MIN_SPECIFIC_VOLATILITY = 0.01
 RETURN_PERCENTILES = (1, 5, 50, 95, 99)
 MAX_NEWTON_STEPS = 200
+POSITIONS_PER_BLOCK = 256
 
 
 def return_quantiles(returns: DataFrame) -> DataFrame:
@@ -65,6 +66,46 @@ def account_risk(positions: DataFrame, stocks: DataFrame, covariance: np.ndarray
     )
 
 
+def value_at_risk(positions: DataFrame, stocks: DataFrame, one_day_in: int = 20) -> DataFrame:
+    """What each account would lose on the worst one in `one_day_in` of the past days.
+
+    Gives that loss, the mean of those from there on, and the worst. Returns travel as one vector
+    per position and are summed in blocks, so an account may hold any number of stocks.
+
+    Args:
+        positions: ``shares`` by ``account_id`` and ``symbol``.
+        stocks: ``current_price`` and, on dates that all share, the returns as ``values``.
+    """
+    held = materialize(positions)
+    counted = with_group_summary(held, ["account_id"], "symbol", n_held="count(*)")
+    block = F.expr(f"pmod(xxhash64(symbol), ceil(n_held / {POSITIONS_PER_BLOCK}))")
+    tail = f"slice(sort_array(losses, false), 1, int(ceil(size(losses) / {one_day_in})))"
+    return (
+        Lookup.of(stocks)
+        .attach_to(counted, ["symbol"], "account_id")
+        .selectExpr("*", "shares * current_price AS worth")
+        .groupBy("account_id", "n_held", block)
+        .agg(
+            F.expr("sum(worth) AS worth"),
+            F.expr("count(*) AS n_covered"),
+            _weighted_sum("-worth", "values").alias("losses"),
+        )
+        .groupBy("account_id", "n_held")
+        .agg(
+            F.expr("sum(worth) AS market_value"),
+            F.expr("n_held - sum(n_covered) AS n_uncovered"),
+            _weighted_sum("1D", "losses").alias("losses"),
+        )
+        .selectExpr("account_id", "market_value", "n_uncovered", f"{tail} AS worst")
+        .selectExpr(
+            "* EXCEPT (worst)",
+            "array_min(worst) AS value_at_risk",
+            "try_divide(aggregate(worst, 0D, (a, b) -> a + b), size(worst)) AS expected_shortfall",
+            "array_max(worst) AS worst_loss",
+        )
+    )
+
+
 def minimum_variance_weights(stocks: DataFrame, covariance: np.ndarray) -> DataFrame:
     """The long-only portfolio of least variance: each stock's ``weight``, and its volatility.
 
@@ -124,6 +165,13 @@ class _DualPoint:
         return None
 
 
+def _weighted_sum(weight: str, vector: str) -> Column:
+    """An aggregate: the element-wise sum of a group's vectors, each times its weight."""
+    terms = f"collect_list(struct({weight} AS weight, {vector} AS vector))"
+    step = "(total, term) -> zip_with(total, term.vector, (a, b) -> nvl(a, 0D) + term.weight * b)"
+    return F.expr(f"aggregate({terms}, CAST(array() AS array<double>), {step})")
+
+
 def _with_slack(stocks: DataFrame, hurdle: np.ndarray) -> DataFrame:
     return stocks.selectExpr(
         "*",
