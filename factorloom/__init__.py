@@ -2,6 +2,7 @@
 
 from factorloom.config import ModelConfig, RefreshConfig, SelectionConfig
 from factorloom.plans.model import FactorModel
+from factorloom.queries.market import Market
 from factorloom.session import build_session
 from factorloom.sources.landing import Landing
 from factorloom.sources.store import Store
@@ -9,6 +10,7 @@ from factorloom.sources.store import Store
 __all__ = [
     "FactorModel",
     "Landing",
+    "Market",
     "ModelConfig",
     "RefreshConfig",
     "SelectionConfig",

@@ -13,11 +13,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from factorloom.config import CAUTIOUS_SELECTION, TEXTBOOK_MODEL, ModelConfig, SelectionConfig
+from factorloom.operators.bar_requests import BarRequest, serve_bars
 from factorloom.plans import end_to_end, history, publish, refresh, selection
-from factorloom.plans.model import FactorModel
+from factorloom.plans.model import analyse_store
 from factorloom.queries import factors, feeds, fits, investing, prices, streams
+from factorloom.queries.market import Data, Market
 from factorloom.session import build_session
-from factorloom.sources.database import DatabaseTable
+from factorloom.sources.database import Database
 from factorloom.sources.landing import Landing
 from factorloom.sources.store import Store
 from factorloom.streaming import jobs
@@ -32,6 +34,7 @@ STREAMING_JOBS = {
     "current-prices": jobs.current_prices,
     "portfolio-prices": jobs.portfolio_prices,
     "factor-fits": jobs.factor_fits,
+    "extended-factor-fits": jobs.extend_factor_fits,
     "feed-health": jobs.feed_health,
     "matched-responses": jobs.matched_responses,
     "latest-fundamentals": jobs.latest_fundamentals,
@@ -48,7 +51,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     options.command(landing, Store(spark, options.store), options).show(options.show, False)
 
 
-def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+def named_queries() -> dict[str, Callable[[SparkSession, Data], DataFrame]]:
     """The public functions of `factorloom.queries` by name."""
     return {
         name: function
@@ -85,7 +88,7 @@ def _import_wide(landing: Landing, store: Store, _: argparse.Namespace) -> DataF
 
 def _export_wide(landing: Landing, store: Store, _: argparse.Namespace) -> DataFrame:
     """Export the screened closes of the price log as sheets with a column per ticker."""
-    return history.export_wide_sheets(landing, store)
+    return history.export_wide_sheets(landing.table("stock_prices"), store)
 
 
 def _follow(landing: Landing, store: Store, options: argparse.Namespace) -> DataFrame:
@@ -106,35 +109,56 @@ def _run(landing: Landing, store: Store, options: argparse.Namespace) -> DataFra
 
 def _buy_list(landing: Landing, store: Store, options: argparse.Namespace) -> DataFrame:
     """Fit the model and export the scores and a buy list."""
-    model = _model(landing, store, options)
+    model = _market(landing, store, options).model()
     return selection.build_portfolio(model, store, _selection_config(options))
 
 
 def _orders(landing: Landing, store: Store, options: argparse.Namespace) -> DataFrame:
     """Fit the model and export every account's buy list and the orders that lead to it."""
     accounts, lots = landing.table("investor_accounts"), landing.table("account_holdings")
-    model = _model(landing, store, options)
+    model = _market(landing, store, options).model()
     return selection.rebalance_accounts(model, accounts, lots, store, _selection_config(options))
 
 
+def _analyse(landing: Landing, store: Store, options: argparse.Namespace) -> DataFrame:
+    """Fit the store as it is, and keep the model and its daily residuals."""
+    return analyse_store(store, landing, _model_config(options))
+
+
+def _bars(landing: Landing, store: Store, options: argparse.Namespace) -> DataFrame:
+    """Export bars of the price log for any look-back, end date and bar length."""
+    (look_back, look_back_unit), (length, unit) = options.look_back, options.bar
+    request = BarRequest(int(look_back), look_back_unit, int(length), unit, options.end)
+    return store.write_export("bars", serve_bars(landing.table("stock_prices"), [request]))
+
+
 def _publish(_: Landing, store: Store, options: argparse.Namespace) -> DataFrame:
-    """Replace a database table with the store's fundamentals."""
-    given = {key: os.environ.get(variable) for key, variable in CREDENTIAL_VARIABLES.items()}
-    credentials = {key: value for key, value in given.items() if value is not None}
-    database = DatabaseTable(options.jdbc_url, options.table, credentials)
-    return publish.publish_fundamentals(store, database)
+    """Replace a database's fundamentals, and if asked its wide price tables, with the store's."""
+    job = publish.publish_store if options.prices else publish.publish_fundamentals
+    return job(store, _database(store, options))
+
+
+def _fit_database(landing: Landing, store: Store, options: argparse.Namespace) -> DataFrame:
+    """Fit the model from a database's tables, and keep it in the store."""
+    database = _database(store, options)
+    return publish.fit_from_database(database, landing, store, _model_config(options))
 
 
 def _query(landing: Landing, store: Store, options: argparse.Namespace) -> DataFrame:
-    """Answer one of the ready-made questions and keep the result as a table of that name."""
-    result = named_queries()[options.name](landing.spark, landing.folder)
-    return store.write_table(options.name, result)
+    """Answer one of the ready-made questions and keep the result as the table answers/NAME."""
+    result = named_queries()[options.name](landing.spark, _market(landing, store, options))
+    return store.write_table(f"answers/{options.name}", result)
 
 
-def _model(landing: Landing, store: Store, options: argparse.Namespace) -> FactorModel:
-    if options.from_archive:
-        return FactorModel.from_archive(landing, _model_config(options))
-    return FactorModel.from_store(store, landing, _model_config(options))
+def _database(store: Store, options: argparse.Namespace) -> Database:
+    given = {key: os.environ.get(variable) for key, variable in CREDENTIAL_VARIABLES.items()}
+    credentials = {key: value for key, value in given.items() if value is not None}
+    return Database(store.spark, options.jdbc_url, options.schema, credentials)
+
+
+def _market(landing: Landing, store: Store, options: argparse.Namespace) -> Market:
+    source = None if options.from_archive else store
+    return Market(landing, source, _model_config(options), _selection_config(options))
 
 
 def _model_config(options: argparse.Namespace) -> ModelConfig:
@@ -170,17 +194,25 @@ def _parser() -> argparse.ArgumentParser:
     add_command("export-wide", _export_wide)
     add_command("follow", _follow).add_argument("job", choices=STREAMING_JOBS)
     run = _with_model_options(add_command("run", _run))
-    run.add_argument("--label", help="stages finished under this label are skipped")
-    for name, command in (("buy-list", _buy_list), ("orders", _orders)):
-        _with_model_options(add_command(name, command)).add_argument(
-            "--from-archive", action="store_true", help="model the price log, not the store"
-        )
-    publishing = add_command("publish", _publish)
-    publishing.add_argument("--jdbc-url", required=True)
-    publishing.add_argument("--table", default=DatabaseTable.name)
-    add_command("query", _query).add_argument(
+    run.add_argument("--label", default="latest", help="a new label redoes all stages")
+    _with_model_options(add_command("analyse", _analyse))
+    query = add_command("query", _query)
+    query.add_argument(
         "name", choices=sorted(named_queries()), metavar="NAME", help="one of: %(choices)s"
     )
+    for own in (add_command("buy-list", _buy_list), add_command("orders", _orders), query):
+        _with_model_options(own).add_argument(
+            "--from-archive", action="store_true", help="use the price log, not the store"
+        )
+    bars = add_command("bars", _bars)
+    bars.add_argument("--look-back", nargs=2, default=["1", "year"], metavar=("N", "UNIT"))
+    bars.add_argument("--bar", nargs=2, default=["1", "day"], metavar=("N", "UNIT"))
+    bars.add_argument("--end", type=date.fromisoformat, help="by default the latest date")
+    publishing = add_command("publish", _publish)
+    publishing.add_argument("--prices", action="store_true", help="publish the prices too")
+    for own in (publishing, _with_model_options(add_command("fit-database", _fit_database))):
+        own.add_argument("--jdbc-url", required=True)
+        own.add_argument("--schema", default=Database.schema)
     return parser
 
 

@@ -12,6 +12,31 @@ UNREAD_CANDLE = "struct<>"
 INSTRUMENT = (
     "fundamental struct<marketCap: double, bookValuePerShare: double, sharesOutstanding: double>"
 )
+FUNDAMENTALS_BODY = f"map<string, struct<{INSTRUMENT}>>"
+
+
+def price_body_type(candle: str = CANDLE) -> str:
+    return f"struct<candles: array<{candle}>, empty: boolean>"
+
+
+def flawless_body(payload: Column, body_type: str) -> Column:
+    """The body in one parse, if it is a complete object whose members all have the declared types.
+
+    Otherwise null, and the slower readers below must say what is wrong and what can be saved. The
+    payload is parsed as the only element of a list inside an object, so any text after it breaks
+    the parse, adds an element, or keeps the closing seal from coming out intact.
+    """
+    seal = F.xxhash64(payload).cast("string")
+    sealed = F.concat(F.lit('{"sealed_bodies":['), payload, F.lit('],"seal":"'), seal, F.lit('"}'))
+    schema = f"sealed_bodies array<{body_type}>, seal string, flaw string"
+    parsed = F.from_json(sealed, schema, {**STRICT_JSON, "columnNameOfCorruptRecord": "flaw"})
+
+    def body_of(wrapper: Column) -> Column:
+        bodies = wrapper["sealed_bodies"]
+        is_intact = wrapper["flaw"].isNull() & (wrapper["seal"] == seal) & (F.size(bodies) == 1)
+        return F.when(is_intact, bodies[0])
+
+    return F.transform(F.array(parsed), body_of)[0]
 
 
 def is_json_object(payload: Column) -> Column:
@@ -38,7 +63,7 @@ def fundamental_figures(payload: Column, symbol: Column) -> Column:
 
 def price_body(payload: Column, candle: str = CANDLE) -> Column:
     """A price response as ``struct<candles, empty>``; members of another type are null."""
-    return F.from_json(payload, f"candles array<{candle}>, empty boolean", STRICT_JSON)
+    return F.from_json(payload, price_body_type(candle), STRICT_JSON)
 
 
 def salvaged_candles(payload: Column, candle: str = CANDLE) -> Column:

@@ -123,9 +123,10 @@ class LinearModel:
         )
         return self._apply_inverse(windows.join(F.broadcast(one_row_per_window), "position"))
 
-    def moments(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """One row of moments per group."""
-        return self._observed(rows).groupBy(*keys).agg(*[m.of_rows() for m in self._moments()])
+    def moments(self, rows: DataFrame, keys: Sequence[str], *others: Column) -> DataFrame:
+        """One row of moments, and of any `others` aggregates, per group."""
+        moments = [moment.of_rows() for moment in self._moments()]
+        return self._observed(rows).groupBy(*keys).agg(*moments, *others)
 
     def pool(self, moments: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Combine rows of moments into the moments of all their observations together."""

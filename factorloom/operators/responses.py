@@ -8,8 +8,9 @@ A response's ``status`` is the first of these that applies:
 - ``empty``: the service says that there is no price history.
 - ``unknown``: anything else, such as an error object or an entry for another ticker.
 
-The parsers keep the raw text only for rejected responses. Materialize their result before
-filtering it, or the optimizer copies the JSON parsing into the filter.
+A flawless body is parsed once, and only the others take the slower checks. The parsers keep the
+raw text only for rejected responses. Materialize their result before filtering it, or the
+optimizer copies the JSON parsing into the filter.
 """
 
 from __future__ import annotations
@@ -24,7 +25,10 @@ from factorloom.functions import payloads
 from factorloom.functions.dates import epoch_to_date, is_instant
 from factorloom.functions.numeric import finite, is_price
 from factorloom.functions.symbols import clean_symbol
+from factorloom.operators.joins import Lookup
 from factorloom.operators.ranking import keep_greatest, running_extreme
+from factorloom.operators.timeseries import unpack, unpacking_tasks
+from factorloom.session import materialize
 
 FUNDAMENTALS_FEED = "fundamentals"
 PRICES_FEED = "prices"
@@ -40,12 +44,18 @@ FIGURE_MEMBERS = {
     "shares_outstanding": "sharesOutstanding",
 }
 
+# A symbol with more different histories than this is merged candle by candle, over all tasks.
+MAX_PACKED_RESPONSES = 256
+
+_EACH_CANDLE = "inline(arrays_zip(instants, closes)) AS (instant, close_price)"
+
 
 def parse_fundamentals(responses: DataFrame) -> DataFrame:
     """Fundamentals responses with their ``status`` and their three figures."""
-    figures = F.col("figures")
-    parsed = _on_all_cores(responses).withColumn(
-        "figures", payloads.fundamental_figures(F.col("payload"), F.col("symbol"))
+    figures, flawless, symbol = F.col("figures"), F.col("flawless"), F.col("symbol")
+    typed = F.when(flawless.isNotNull(), F.try_element_at(flawless, symbol)["fundamental"])
+    parsed = _with_flawless_body(responses, payloads.FUNDAMENTALS_BODY).withColumn(
+        "figures", typed.otherwise(payloads.fundamental_figures(F.col("payload"), symbol))
     )
     status = _unreadable().when(figures.isNotNull(), "ok").otherwise("unknown")
     contents = [finite(figures[member]).alias(name) for name, member in FIGURE_MEMBERS.items()]
@@ -53,9 +63,14 @@ def parse_fundamentals(responses: DataFrame) -> DataFrame:
 
 
 def parse_prices(responses: DataFrame) -> DataFrame:
-    """Price responses with their ``status`` and their candles' ``instants`` and ``closes``."""
+    """Price responses with their ``status`` and their candles' ``instants`` and ``closes``.
+
+    ``has_undated`` marks those with an instant that no calendar date stands for.
+    """
     contents = [F.expr("candles.datetime AS instants"), F.expr("candles.close AS closes")]
-    return _judged_prices(responses, payloads.CANDLE, contents)
+    all_dated = is_instant(F.array_min("instants")) & is_instant(F.array_max("instants"))
+    judged = _judged_prices(responses, payloads.CANDLE, contents)
+    return judged.withColumn("has_undated", ~all_dated)
 
 
 def response_statuses(fundamentals: DataFrame, prices: DataFrame) -> DataFrame:
@@ -70,10 +85,19 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return failures.distinct()
 
 
+def undated_candles(parsed: DataFrame) -> DataFrame:
+    """The candles of usable responses that lie outside the years 1 to 9999 and so give no close.
+
+    A feed that sends microseconds for milliseconds shows up here.
+    """
+    candles = parsed.where("status = 'ok' AND has_undated").selectExpr(*ENVELOPE, _EACH_CANDLE)
+    return candles.where(~is_instant(F.col("instant"))).distinct()
+
+
 def accepted(parsed: DataFrame) -> DataFrame:
     """The usable responses, with cleaned symbols."""
-    usable = parsed.where("status = 'ok'").drop("feed", "fetched_at", "status", "payload")
-    return usable.withColumn("symbol", clean_symbol(F.col("symbol")))
+    usable = parsed.where("status = 'ok'").withColumn("symbol", clean_symbol(F.col("symbol")))
+    return usable.drop("feed", "fetched_at", "status", "payload", "has_undated")
 
 
 def newest_per_symbol(usable: DataFrame) -> DataFrame:
@@ -83,18 +107,64 @@ def newest_per_symbol(usable: DataFrame) -> DataFrame:
 
 def usable_candles(responses: DataFrame, time_zone: str = EXCHANGE_TIME_ZONE) -> DataFrame:
     """A row for each candle of accepted price responses that has a time and a positive close."""
-    entries = "inline(arrays_zip(instants, closes)) AS (instant, close_price)"
     return (
-        responses.selectExpr("* EXCEPT (instants, closes)", entries)
+        responses.selectExpr("* EXCEPT (instants, closes)", _EACH_CANDLE)
         .where(is_price(F.col("close_price")) & is_instant(F.col("instant")))
         .withColumn("trade_date", epoch_to_date(F.col("instant"), time_zone))
     )
 
 
-def candle_closes(candles: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The one candle per key and ``trade_date`` that takes precedence."""
-    order = [name for name in CANDLE_PRECEDENCE if name not in keys]
-    return keep_greatest(candles, [*keys, "trade_date"], order).drop("request_id", "instant")
+def close_histories(responses: DataFrame, time_zone: str = EXCHANGE_TIME_ZONE) -> DataFrame:
+    """Each accepted price response as a history, with the last and then highest candle of a date.
+
+    The work stays within the row. Most responses have one good candle per date and in order, and
+    those need no sorting.
+    """
+    days = F.transform("instants", lambda instant: epoch_to_date(instant, time_zone))
+    is_tidy = F.expr(
+        """days = sort_array(array_distinct(array_compact(days))) AND array_min(closes) > 0
+           AND array_max(closes) < double('inf') AND closes = array_compact(closes)"""
+    )
+    usable = F.filter(
+        F.arrays_zip("days", "instants", "closes"),
+        lambda candle: candle["days"].isNotNull() & is_price(candle["closes"]),
+    )
+    last_of_day = "filter(sorted, (candle, i) -> NOT candle.days <=> get(sorted, i + 1).days)"
+    return (
+        responses.withColumn("days", days)
+        .withColumn("sorted", F.when(~is_tidy.eqNullSafe(True), F.sort_array(usable)))
+        .withColumn("last", F.expr(last_of_day))
+        .selectExpr(
+            *responses.drop("instants", "closes").columns,
+            "coalesce(last.days, days) AS dates",
+            "coalesce(last.closes, closes) AS values",
+        )
+        # A filter here would be pushed below the steps above, and repeat them in every loop.
+        .selectExpr("inline(if(size(dates) > 0, array(struct(*)), NULL))")
+    )
+
+
+def newest_closes(
+    responses: DataFrame,
+    time_zone: str = EXCHANGE_TIME_ZONE,
+    max_packed: int = MAX_PACKED_RESPONSES,
+) -> DataFrame:
+    """Per symbol and date the close, and its ``snapshot_id``, of the newest accepted response.
+
+    Retries with the same dates are dropped before the shuffle, and histories cross it packed.
+    """
+    order = ["snapshot_id", "request_id"]
+    histories = keep_greatest(close_histories(responses, time_zone), ["symbol", "dates"], order)
+    histories = materialize(histories)
+    crowded = Lookup.of(histories.groupBy("symbol").count().where(F.col("count") > max_packed))
+    marked = crowded.attach_to(histories, ["symbol"], "request_id", "left")
+
+    def merged(some: DataFrame) -> DataFrame:
+        return keep_greatest(unpack(some, ["symbol", *order]), ["symbol", "trade_date"], order)
+
+    packed = marked.where("count IS NULL").repartition(unpacking_tasks(histories), "symbol")
+    closes = merged(packed).unionByName(merged(marked.where("count IS NOT NULL")))
+    return closes.select("symbol", "trade_date", "close_price", "snapshot_id")
 
 
 def price_revisions(candles: DataFrame, old_run: int | None, new_run: int | None) -> DataFrame:
@@ -174,8 +244,8 @@ def match_responses(arrivals: DataFrame, max_wait_hours: float) -> DataFrame:
 def _judged_prices(responses: DataFrame, candle: str, contents: Sequence[Column]) -> DataFrame:
     salvaged = payloads.salvaged_candles(F.col("payload"), candle)
     parsed = (
-        _on_all_cores(responses)
-        .withColumn("body", payloads.price_body(F.col("payload"), candle))
+        _with_flawless_body(responses, payloads.price_body_type(candle))
+        .withColumn("body", F.coalesce("flawless", payloads.price_body(F.col("payload"), candle)))
         .withColumn("candles", F.coalesce("body.candles", salvaged))
     )
     status = (
@@ -187,10 +257,15 @@ def _judged_prices(responses: DataFrame, candle: str, contents: Sequence[Column]
     return _judged(parsed, PRICES_FEED, status, contents)
 
 
+def _with_flawless_body(responses: DataFrame, body_type: str) -> DataFrame:
+    flawless = payloads.flawless_body(F.col("payload"), body_type)
+    return _on_all_cores(responses).withColumn("flawless", flawless)
+
+
 def _unreadable() -> Column:
     payload = F.col("payload")
-    no_response = F.when(payload.isNull(), "no_response")
-    return no_response.when(~payloads.is_json_object(payload), "malformed")
+    is_malformed = F.col("flawless").isNull() & ~payloads.is_json_object(payload)
+    return F.when(payload.isNull(), "no_response").when(is_malformed, "malformed")
 
 
 def _judged(parsed: DataFrame, feed: str, status: Column, contents: Sequence[Column]) -> DataFrame:

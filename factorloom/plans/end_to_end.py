@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame
 from factorloom.config import ModelConfig, RefreshConfig, SelectionConfig
 from factorloom.operators.scoring import score
 from factorloom.plans import selection
-from factorloom.plans.model import FactorModel
-from factorloom.plans.refresh import Refresh, finished_runs
+from factorloom.plans.model import FactorModel, model_inputs
+from factorloom.plans.refresh import REFRESH_INPUTS, Refresh
 from factorloom.session import in_parallel
+from factorloom.sources.exports import Export
 from factorloom.sources.files import Location
 from factorloom.sources.landing import Landing
 from factorloom.sources.store import Store
@@ -32,7 +33,11 @@ class _Stages:
     label: str
 
     def run(
-        self, name: str, settings: object, tables: Sequence[Table], work: Callable[[], object]
+        self,
+        name: str,
+        settings: object,
+        tables: Sequence[Table | Export],
+        work: Callable[[], object],
     ) -> None:
         """Do `work`, unless it was done with these settings and `tables` are as it left them."""
         if self._marker(name, settings, tables).exists():
@@ -53,14 +58,20 @@ def responses_to_buy_list(
     refresh_config: RefreshConfig = RefreshConfig(),
     model_config: ModelConfig = ModelConfig(),
     selection_config: SelectionConfig = SelectionConfig(),
-    label: str | None = None,
+    label: str = "latest",
 ) -> DataFrame:
     """Refresh the store, fit the model from it, export scores and buy list, and return the list.
 
-    A call skips the stages that an earlier call with the same `label` and settings finished. The
-    label defaults to the newest finished run; give a new one to take in input that came late.
+    A call skips the stages that an earlier one finished with the same settings and the same landed
+    files. So a late response redoes everything, and new rates the fit and the selection. Give a new
+    `label` to redo all stages regardless.
     """
-    stages = _Stages(store, label or f"run {max(finished_runs(landing), default=None)}")
+    stages = _Stages(store, label)
+    responses, quotes = in_parallel(
+        store.spark,
+        lambda: landing.fingerprint(*REFRESH_INPUTS),
+        lambda: landing.fingerprint(*model_inputs(model_config)),
+    )
     market = [store.fundamentals, store.prices]
     fits, prices = store.table("model"), store.table("model_prices")
     exports = [store.export("scored_results"), store.export("buy_list")]
@@ -70,14 +81,15 @@ def responses_to_buy_list(
 
     def fit() -> None:
         model = FactorModel.from_store(store, landing, model_config)
-        fitted, quotes = selection.candidates(model, selection_config), model.current_prices()
-        in_parallel(store.spark, lambda: fits.replace(fitted), lambda: prices.replace(quotes))
+        fitted, latest = selection.candidates(model, selection_config), model.current_prices()
+        in_parallel(store.spark, lambda: fits.replace(fitted), lambda: prices.replace(latest))
 
     def select() -> None:
         scored = score(fits.read(), selection_config)
         selection.export_selection(scored, prices.read(), store, selection_config)
 
-    stages.run("refresh", refresh_config, market, refresh)
-    stages.run("fit", (model_config, selection_config.max_volatility), [*market, fits, prices], fit)
+    fit_settings = (model_config, selection_config.max_volatility, quotes)
+    stages.run("refresh", (refresh_config, responses), market, refresh)
+    stages.run("fit", fit_settings, [*market, fits, prices], fit)
     stages.run("select", selection_config, [fits, prices, *exports], select)
     return store.read_export("buy_list")

@@ -10,7 +10,7 @@ from factorloom.operators import responses, wide
 from factorloom.operators.closes import CLOSE_KEY, price_histories
 from factorloom.operators.quality import screen_histories
 from factorloom.plans.refresh import finished_runs
-from factorloom.session import in_parallel, materialize
+from factorloom.session import in_parallel, materialize, spool
 from factorloom.sources.landing import Landing
 from factorloom.sources.sheets import SheetExport
 from factorloom.sources.store import Store
@@ -31,11 +31,14 @@ def ingest_prices(
     landing: Landing, store: Store, config: RefreshConfig = RefreshConfig()
 ) -> DataFrame:
     """One close per symbol and date from the price responses of all runs; rejects are reported."""
-    parsed = materialize(responses.parse_prices(landing.table("price_payloads")))
-    store.write_report("rejected_at_ingest", responses.rejected(parsed))
-    candles = responses.usable_candles(responses.accepted(parsed), config.time_zone)
-    closes = responses.candle_closes(candles, ["symbol"])
-    return closes.select(*CLOSE_KEY, "close_price", "snapshot_id")
+    parsed = spool(responses.parse_prices(landing.table("price_payloads")))
+    closes, *_ = in_parallel(
+        landing.spark,
+        lambda: responses.newest_closes(responses.accepted(parsed), config.time_zone),
+        lambda: store.write_report("rejected_at_ingest", responses.rejected(parsed)),
+        lambda: store.write_report("undated_at_ingest", responses.undated_candles(parsed)),
+    )
+    return closes
 
 
 def compare_newest_runs(landing: Landing, config: RefreshConfig = RefreshConfig()) -> DataFrame:
@@ -94,16 +97,13 @@ class PriceHistory:
         )
 
 
-def export_wide_sheets(
-    landing: Landing, store: Store, width: int = wide.SHEET_COLUMNS
-) -> DataFrame:
+def export_wide_sheets(log: DataFrame, store: Store, width: int = wide.SHEET_COLUMNS) -> DataFrame:
     """Export the screened closes as wide sheets to ``exports/wide_prices``; read the cells back."""
-    histories = materialize(price_histories(landing.table("stock_prices")))
+    histories = materialize(price_histories(log))
     stocks = screen_histories(histories).where("kept")
-    layout = materialize(wide.sheet_layout(stocks, width))
-    export = SheetExport(landing.spark, f"{store.folder}/exports/wide_prices")
-    export.replace(wide.sheet_lines(stocks, layout), layout.select(*wide.SHEET).distinct())
-    return wide.sheet_cells(export.read())
+    export = SheetExport(store.export("wide_prices"))
+    export.replace(spool(wide.sheet_lines(stocks, wide.sheet_layout(stocks, width))))
+    return wide.sheet_cells(export.lines(), export.index())
 
 
 def import_wide_dumps(landing: Landing, store: Store) -> DataFrame:

@@ -86,22 +86,29 @@ class FactorModel:
         cls, store: Store, landing: Landing, config: ModelConfig = ModelConfig()
     ) -> FactorModel:
         """Model a refreshed store, whose prices are screened already, with the landed indices."""
+        store.require_exists()
+        return cls.from_tables(store.fundamentals.read(), store.prices.read(), landing, config)
+
+    @classmethod
+    def from_tables(
+        cls, figures: DataFrame, closes: DataFrame, landing: Landing, config: ModelConfig
+    ) -> FactorModel:
+        """Model rows like those of a store's two tables, wherever they are kept."""
 
         def load_prices() -> _Prices:
-            prices = _clip(store.prices.read(), config)
+            prices = _clip(closes, config)
             stays = pack(prices.dropna(subset="close_price"), ["symbol", "snapshot_id", "sector"])
             # A stock that moved may linger in a sector that kept its old prices.
             newest = keep_greatest(stays, ["symbol"], ["snapshot_id", "sector"]).drop("snapshot_id")
             histories, calendar = in_parallel(
-                store.spark,
+                landing.spark,
                 lambda: _keep_histories(newest, landing, config),
                 lambda: Calendar.of(prices),
             )
             return _Prices(histories, histories, calendar)
 
         def load_figures() -> DataFrame:
-            figures = fundamentals.current_figures(store.fundamentals.read())
-            return fundamentals.eligible_stocks(figures)
+            return fundamentals.eligible_stocks(fundamentals.current_figures(figures))
 
         return cls._assemble(landing, config, load_prices, load_figures)
 
@@ -247,11 +254,27 @@ class FactorModel:
         return self.histories.sparkSession.createDataFrame(table)
 
 
-def fit_factor_model(
-    landing: Landing, store: Store, config: ModelConfig = ModelConfig()
-) -> DataFrame:
-    """Fit the archived market, write the table ``model`` and read it back."""
-    return store.write_table("model", FactorModel.from_archive(landing, config).fits())
+def analyse_store(store: Store, landing: Landing, config: ModelConfig = ModelConfig()) -> DataFrame:
+    """Fit a refreshed store, write the tables ``model`` and ``residuals``, and read the latter."""
+    model = FactorModel.from_store(store, landing, config)
+    sectors = Lookup.of(model.histories.selectExpr("'stock' AS kind", "symbol", "sector"))
+    residuals = (
+        fitted_rows(model.candidate_sample())
+        .join(sectors.join_side(), list(SERIES), "left")
+        .select("kind", "symbol", "trade_date", "sector", "ret", "fitted", "residual")
+    )
+    stored, _ = in_parallel(
+        store.spark,
+        lambda: store.write_table("residuals", residuals),
+        lambda: store.write_table("model", model.fits()),
+    )
+    return stored
+
+
+def model_inputs(config: ModelConfig) -> list[str]:
+    """The landed tables that a model of a store reads."""
+    share_counts = ["stored_fundamentals"] if config.repair_splits else []
+    return ["index_prices", "bill_rates", *share_counts]
 
 
 def fit_on_own_dates(returns: DataFrame, observed_factors: DataFrame) -> DataFrame:

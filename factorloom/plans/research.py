@@ -6,10 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.config import SelectionConfig
-from factorloom.functions.dates import date_literal
-from factorloom.operators import backtests, diagnostics, factors, scoring, similarity
+from factorloom.operators import (
+    backtests,
+    diagnostics,
+    factors,
+    joint_test,
+    risk,
+    scoring,
+    similarity,
+)
+from factorloom.operators.allocation import positions
 from factorloom.operators.calendar import Calendar
-from factorloom.operators.closes import closes_by_symbol, history_returns
+from factorloom.operators.closes import closes_by_symbol, current_prices, history_returns
+from factorloom.operators.estimators import return_vectors
 from factorloom.operators.fundamentals import eligible_snapshots
 from factorloom.operators.portfolios import assign_portfolios
 from factorloom.plans.model import FactorModel
@@ -37,15 +46,11 @@ def rebalanced_factors(histories: DataFrame, assigned: DataFrame) -> DataFrame:
 
 
 def walk_forward_backtest(
-    landing: Landing, config: SelectionConfig = SelectionConfig()
+    model: FactorModel, landing: Landing, config: SelectionConfig = SelectionConfig()
 ) -> DataFrame:
     """Replay the selection month by month, on size and value factors that were known then."""
     spark = landing.spark
-    model, assigned = in_parallel(
-        spark,
-        lambda: FactorModel.from_archive(landing),
-        lambda: materialize(point_in_time_portfolios(landing)),
-    )
+    assigned = materialize(point_in_time_portfolios(landing))
     market, styles, dates = in_parallel(
         spark,
         lambda: collect_small(model.daily_factors().select("trade_date", "mkt_rf")),
@@ -58,9 +63,9 @@ def walk_forward_backtest(
     return backtests.walk_forward(observations, model.histories, dates.months(), config)
 
 
-def monthly_forecasts(landing: Landing) -> DataFrame:
+def monthly_forecasts(log: DataFrame, landing: Landing) -> DataFrame:
     """Forecast every month's stock returns from what was known before the month began."""
-    closes = closes_by_symbol(landing.table("stock_prices"))
+    closes = closes_by_symbol(log)
     returns, eligible = in_parallel(
         landing.spark,
         lambda: materialize(backtests.monthly_returns(closes)),
@@ -77,6 +82,23 @@ def shrunk_alphas(model: FactorModel, config: SelectionConfig = SelectionConfig(
     return scoring.shrink_towards_sector(materialize(stocks))
 
 
+def joint_alpha_test(model: FactorModel) -> DataFrame:
+    """Fit a five-by-five grid of size and value portfolios, and test their alphas together."""
+    fitted = model.without_excluded(model.panel.stocks)
+    grid = joint_test.quintile_grid(model.ranked.join(fitted, "symbol", "left_semi"))
+    sample = model.candidate_sample(stocks_only=True)
+    return joint_test.joint_alpha_test(sample, grid, model.factor_matrix())
+
+
+def account_value_at_risk(model: FactorModel, lots: DataFrame) -> DataFrame:
+    """Replay the days on which all stocks have a return on what each account holds now."""
+    vectors = return_vectors(model.panel.common_returns(), ["symbol"])
+    stocks = current_prices(model.panel.stocks).drop("sector").join(vectors, "symbol", "left")
+    no_dates = F.array().cast("array<double>")
+    stocks = stocks.withColumn("values", F.coalesce("values", no_dates))
+    return risk.value_at_risk(positions(lots), stocks)
+
+
 def correlated_pairs(model: FactorModel, threshold: float = 0.9) -> DataFrame:
     """Pairs of stocks whose daily returns have at least this correlation."""
     return similarity.correlated_pairs(*_correlation_search(model, threshold))
@@ -114,7 +136,5 @@ def _correlation_search(
     model: FactorModel, threshold: float
 ) -> tuple[DataFrame, similarity.CorrelationSearch]:
     """The stocks' returns on the dates that all of them have, and a search sized for them."""
-    panel = model.panel
-    is_common = F.col("trade_date") >= date_literal(panel.first_common_return())
-    search = similarity.CorrelationSearch(panel.n_stocks(), threshold)
-    return panel.returns(["stock"]).where(is_common), search
+    search = similarity.CorrelationSearch(model.panel.n_stocks(), threshold)
+    return model.panel.common_returns(), search

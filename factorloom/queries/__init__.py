@@ -1,5 +1,6 @@
-"""Ready-made questions about a landing folder, each a function of ``(spark, data_dir)``.
+"""Ready-made questions, each a function of ``(spark, data)``.
 
-They use the default settings, and whatever they write goes to a scratch store. For other settings
-or a lasting store, call the jobs in `factorloom.plans` and `factorloom.streaming` that they wrap.
+`data` is a landing folder, whose archive is then analysed with the default settings, or a
+`market.Market` that names a refreshed store and other settings. Whatever a question writes goes to
+a scratch store; the jobs in `factorloom.plans` and `factorloom.streaming` write to a lasting one.
 """

@@ -8,113 +8,109 @@ from factorloom.config import LOW_VOLATILITY, ModelConfig
 from factorloom.operators import closes, factors, fundamentals, market, panel, portfolios
 from factorloom.operators.calendar import Calendar
 from factorloom.plans import research
-from factorloom.plans.model import FactorModel
+from factorloom.queries.market import Data, Market
 from factorloom.session import in_parallel, materialize
-from factorloom.sources.landing import Landing
 from factorloom.sources.store import Store
 
 
-def fundamentals_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def fundamentals_change_history(spark: SparkSession, data: Data) -> DataFrame:
     """The periods in which each company's book value and share count held."""
-    periods = fundamentals.change_history(_archive(spark, data_dir))
+    periods = fundamentals.change_history(_archive(spark, data))
     return Store.scratch(spark).write_table("fundamentals_history", periods)
 
 
-def six_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
+def six_portfolios(spark: SparkSession, data: Data) -> DataFrame:
     """Each eligible stock's size and value bucket at the latest snapshot, and its portfolio."""
-    snapshot = fundamentals.latest_snapshot(_archive(spark, data_dir))
-    eligible = fundamentals.eligible_snapshots(snapshot)
+    eligible = fundamentals.eligible_stocks(Market.of(spark, data).current_figures())
     return portfolios.assign_portfolios(
         eligible.select("symbol", "market_cap", "shares_outstanding", "book_to_market")
     )
 
 
-def point_in_time_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
+def point_in_time_portfolios(spark: SparkSession, data: Data) -> DataFrame:
     """The six portfolios at every archived snapshot, from the figures known then."""
-    return research.point_in_time_portfolios(Landing(spark, data_dir))
+    return research.point_in_time_portfolios(Market.of(spark, data).landing)
 
 
-def portfolio_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+def portfolio_migration(spark: SparkSession, data: Data) -> DataFrame:
     """How stocks move between the portfolios from one snapshot to the next."""
-    assigned = materialize(point_in_time_portfolios(spark, data_dir))
+    assigned = materialize(point_in_time_portfolios(spark, data))
     return portfolios.migrations(assigned, Calendar.of(assigned, "as_of"))
 
 
-def rank_breakpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+def rank_breakpoints(spark: SparkSession, data: Data) -> DataFrame:
     """Where exactly each snapshot's size and value cuts fall, in stocks and in figures."""
-    return portfolios.exact_breakpoints(point_in_time_portfolios(spark, data_dir))
+    return portfolios.exact_breakpoints(point_in_time_portfolios(spark, data))
 
 
-def approx_breakpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_breakpoints(spark: SparkSession, data: Data) -> DataFrame:
     """Estimated size and value cut points of every snapshot."""
-    eligible = fundamentals.eligible_snapshots(_archive(spark, data_dir))
+    eligible = fundamentals.eligible_snapshots(_archive(spark, data))
     return portfolios.estimated_breakpoints(eligible)
 
 
-def market_composite(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_composite(spark: SparkSession, data: Data) -> DataFrame:
     """The three index levels and their sum, the market, on each date of the model's window."""
-    config = ModelConfig()
-    levels = Landing(spark, data_dir).table("index_prices")
+    config = Market.of(spark, data).config
+    levels = Market.of(spark, data).landing.table("index_prices")
     return market.market_composite(levels, config.start, config.end)
 
 
-def risk_free_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_free_rates(spark: SparkSession, data: Data) -> DataFrame:
     """The latest one-year bill rates as daily risk-free returns."""
-    config = ModelConfig()
-    quotes = market.latest_rates(Landing(spark, data_dir).table("bill_rates"), config.rate_rows)
+    config = Market.of(spark, data).config
+    quotes = Market.of(spark, data).landing.table("bill_rates")
+    if config.rate_rows is not None:
+        quotes = market.latest_rates(quotes, config.rate_rows)
     return market.risk_free_rates(quotes, config.rate_column)
 
 
-def price_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_panel(spark: SparkSession, data: Data) -> DataFrame:
     """The closes of stocks, indices, the market and the six portfolios on one calendar."""
-    return _model(spark, data_dir).panel.prices()
+    return Market.of(spark, data).model().panel.prices()
 
 
-def panel_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+def panel_returns(spark: SparkSession, data: Data) -> DataFrame:
     """The daily return of every series, with prices carried over gaps."""
-    return _model(spark, data_dir).panel.returns()
+    return Market.of(spark, data).model().panel.returns()
 
 
-def late_starting_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_starting_series(spark: SparkSession, data: Data) -> DataFrame:
     """The series whose late first close shortens the regression sample for all others."""
-    return panel.late_starters(panel_returns(spark, data_dir))
+    return panel.late_starters(panel_returns(spark, data))
 
 
-def volatility_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+def volatility_screen(spark: SparkSession, data: Data) -> DataFrame:
     """Each series' annual volatility, and which stocks stay below 20 percent."""
-    return panel.volatility_screen(panel_returns(spark, data_dir), LOW_VOLATILITY)
+    return panel.volatility_screen(panel_returns(spark, data), LOW_VOLATILITY)
 
 
-def daily_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_factors(spark: SparkSession, data: Data) -> DataFrame:
     """The risk-free return and the market, size and value factors per date."""
-    return _model(spark, data_dir).daily_factors()
+    return Market.of(spark, data).model().daily_factors()
 
 
-def cap_weighted_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+def cap_weighted_factors(spark: SparkSession, data: Data) -> DataFrame:
     """The six portfolios' returns, SMB and HML when members are weighted by capitalization."""
-    model = FactorModel.from_archive(Landing(spark, data_dir), ModelConfig(cap_weighted=True))
+    model = Market.of(spark, data).model(ModelConfig(cap_weighted=True))
     return factors.portfolio_spreads(model.panel.returns(["market", "portfolio"]))
 
 
-def rebalanced_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+def rebalanced_factors(spark: SparkSession, data: Data) -> DataFrame:
     """SMB and HML without look-ahead, from portfolios formed anew at every snapshot."""
-    landing = Landing(spark, data_dir)
+    source = Market.of(spark, data)
     histories, assigned = in_parallel(
         spark,
-        lambda: materialize(closes.price_histories(landing.table("stock_prices"))),
-        lambda: materialize(research.point_in_time_portfolios(landing)),
+        lambda: materialize(closes.price_histories(source.price_log())),
+        lambda: materialize(research.point_in_time_portfolios(source.landing)),
     )
     return research.rebalanced_factors(histories, assigned)
 
 
-def factor_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+def factor_statistics(spark: SparkSession, data: Data) -> DataFrame:
     """The factors' annual means, covariances and correlations."""
-    return factors.factor_statistics(_model(spark, data_dir).sample_factors())
+    return factors.factor_statistics(Market.of(spark, data).model().sample_factors())
 
 
-def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Landing(spark, data_dir).table("stored_fundamentals")
-
-
-def _model(spark: SparkSession, data_dir: str) -> FactorModel:
-    return FactorModel.from_archive(Landing(spark, data_dir))
+def _archive(spark: SparkSession, data: Data) -> DataFrame:
+    return Market.of(spark, data).landing.table("stored_fundamentals")

@@ -6,39 +6,40 @@ from pyspark.sql import DataFrame, SparkSession
 
 from factorloom.operators import closes, fundamentals, portfolios, quality, universe
 from factorloom.plans import history, refresh
+from factorloom.queries.market import Data, Market
 from factorloom.session import in_parallel, materialize
-from factorloom.sources.landing import Landing
 from factorloom.sources.store import Store
 
 
-def sector_list(spark: SparkSession, data_dir: str) -> DataFrame:
+def sector_list(spark: SparkSession, data: Data) -> DataFrame:
     """The normalized sectors of the ticker list, and how many symbols each has to refresh."""
-    return universe.listed_sectors(universe.listed_stocks(Landing(spark, data_dir).universe()))
+    listings = Market.of(spark, data).landing.universe()
+    return universe.listed_sectors(universe.listed_stocks(listings))
 
 
-def payload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def payload_validation(spark: SparkSession, data: Data) -> DataFrame:
     """Whether each landed response can be used, and if not, why; the unusable are quarantined."""
-    return history.validate_responses(Landing(spark, data_dir), Store.scratch(spark))
+    return history.validate_responses(Market.of(spark, data).landing, Store.scratch(spark))
 
 
-def price_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_ingest(spark: SparkSession, data: Data) -> DataFrame:
     """The daily closes in all price responses, each taken from the newest response that has it."""
-    return history.ingest_prices(Landing(spark, data_dir), Store.scratch(spark))
+    return history.ingest_prices(Market.of(spark, data).landing, Store.scratch(spark))
 
 
-def snapshot_price_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_price_revisions(spark: SparkSession, data: Data) -> DataFrame:
     """Whose history the newest finished run extended, repriced or adjusted for a split."""
-    return history.compare_newest_runs(Landing(spark, data_dir))
+    return history.compare_newest_runs(Market.of(spark, data).landing)
 
 
-def resume_stopped_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def resume_stopped_refresh(spark: SparkSession, data: Data) -> DataFrame:
     """The requests that stopped runs have yet to make, so that nothing is fetched twice."""
-    return refresh.list_owed_requests(Landing(spark, data_dir), Store.scratch(spark))
+    return refresh.list_owed_requests(Market.of(spark, data).landing, Store.scratch(spark))
 
 
-def upsert_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_price_history(spark: SparkSession, data: Data) -> DataFrame:
     """The logged closes with the fetched ones merged in, and what the merge did to each."""
-    landing, store = Landing(spark, data_dir), Store.scratch(spark)
+    landing, store = Market.of(spark, data).landing, Store.scratch(spark)
     stored = history.PriceHistory(store)
     _, fetched = in_parallel(
         spark,
@@ -48,15 +49,14 @@ def upsert_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.merge(fetched)
 
 
-def universe_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def universe_coverage(spark: SparkSession, data: Data) -> DataFrame:
     """Why a stock is missing from the model: unlisted, without figures, unpriced or screened."""
-    landing = Landing(spark, data_dir)
-    snapshot = fundamentals.latest_snapshot(landing.table("stored_fundamentals"))
-    histories = closes.price_histories(landing.table("stock_prices"))
+    market = Market.of(spark, data)
+    figures = market.current_figures()
     screen, ranked = in_parallel(
         spark,
-        lambda: quality.screen_histories(materialize(histories)),
-        lambda: portfolios.assign_portfolios(fundamentals.eligible_snapshots(snapshot)),
+        lambda: quality.screen_histories(materialize(closes.price_histories(market.price_log()))),
+        lambda: portfolios.assign_portfolios(fundamentals.eligible_stocks(figures)),
     )
-    listed = universe.listed_stocks(landing.universe())
-    return universe.coverage(listed, fundamentals.snapshot_figures(snapshot), ranked, screen)
+    listed = universe.listed_stocks(market.landing.universe())
+    return universe.coverage(listed, figures, ranked, screen)

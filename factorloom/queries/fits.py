@@ -8,139 +8,140 @@ from factorloom.config import TEXTBOOK_MODEL, ModelConfig
 from factorloom.operators import backtests, diagnostics, estimators, scoring
 from factorloom.operators.factors import FACTORS
 from factorloom.operators.regression import THREE_FACTORS
-from factorloom.plans import model as model_jobs
 from factorloom.plans import research
-from factorloom.plans.model import FactorModel
-from factorloom.sources.landing import Landing
+from factorloom.queries.market import Data, Market
 from factorloom.sources.store import Store
 
 ROLLING_DATES = 60
 
 
-def regression_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def regression_sample(spark: SparkSession, data: Data) -> DataFrame:
     """Returns and factors with gaps interpolated, on the dates where every series is complete."""
-    return _model(spark, data_dir).sample().select("kind", "symbol", "trade_date", "ret", *FACTORS)
+    sample = Market.of(spark, data).model().sample()
+    return sample.select("kind", "symbol", "trade_date", "ret", *FACTORS)
 
 
-def fit_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_factor_model(spark: SparkSession, data: Data) -> DataFrame:
     """Alpha, the three betas and R-squared of every stock and index."""
-    return model_jobs.fit_factor_model(Landing(spark, data_dir), Store.scratch(spark))
+    return Store.scratch(spark).write_table("model", Market.of(spark, data).model().fits())
 
 
-def fit_excess_return_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_excess_return_model(spark: SparkSession, data: Data) -> DataFrame:
     """The textbook fit: stock returns net of the risk-free return, with rates read as percent."""
-    return FactorModel.from_archive(Landing(spark, data_dir), TEXTBOOK_MODEL).fits().drop("kind")
+    return Market.of(spark, data).model(TEXTBOOK_MODEL).fits().drop("kind")
 
 
-def fit_split_adjusted_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_split_adjusted_model(spark: SparkSession, data: Data) -> DataFrame:
     """The fit after unadjusted splits are taken out of the stocks and so out of the factors."""
     config = ModelConfig(repair_splits=True)
-    return FactorModel.from_archive(Landing(spark, data_dir), config).fits()
+    return Market.of(spark, data).model(config).fits()
 
 
-def fit_per_stock_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_per_stock_sample(spark: SparkSession, data: Data) -> DataFrame:
     """Each symbol's fit on its own dates, so that new listings and broken histories get one."""
-    return _model(spark, data_dir).own_date_fits()
+    return Market.of(spark, data).model().own_date_fits()
 
 
-def fit_weekly_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_weekly_model(spark: SparkSession, data: Data) -> DataFrame:
     """The three-factor fit on weekly returns."""
-    return _model(spark, data_dir).weekly_fits()
+    return Market.of(spark, data).model().weekly_fits()
 
 
-def fit_market_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_market_model(spark: SparkSession, data: Data) -> DataFrame:
     """The fit on the market alone, and how much the size and value factors add to it."""
-    return diagnostics.market_model_comparison(_model(spark, data_dir).candidate_sample())
+    return diagnostics.market_model_comparison(Market.of(spark, data).model().candidate_sample())
 
 
-def rolling_factor_betas(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_factor_betas(spark: SparkSession, data: Data) -> DataFrame:
     """Each stock's fit on the 60 sample dates up to every date, to show how its exposures drift."""
-    model = _model(spark, data_dir)
+    model = Market.of(spark, data).model()
     sample, factors = model.sample(["stock"]), model.sample_factors()
     fits = THREE_FACTORS.fit_rolling(sample, ["symbol"], factors, ROLLING_DATES)
     return fits.select("symbol", "trade_date", *THREE_FACTORS.coefficients, "rsquared")
 
 
-def robust_factor_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def robust_factor_fit(spark: SparkSession, data: Data) -> DataFrame:
     """Each series' Huber fit, in which a few extreme days cannot set alpha."""
-    model = _model(spark, data_dir)
+    model = Market.of(spark, data).model()
     return estimators.robust_fits(model.candidate_sample(), model.factor_matrix())
 
 
-def regression_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+def regression_residuals(spark: SparkSession, data: Data) -> DataFrame:
     """Each fitted series' daily return, the part that the model explains, and the rest."""
-    rows = _fitted_rows(spark, data_dir)
+    rows = _fitted_rows(spark, data)
     return rows.select("kind", "symbol", "trade_date", "ret", "fitted", "residual")
 
 
-def coefficient_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+def coefficient_significance(spark: SparkSession, data: Data) -> DataFrame:
     """The standard error and t-value of every alpha and beta."""
-    return diagnostics.coefficient_significance(_fitted_rows(spark, data_dir))
+    return diagnostics.coefficient_significance(_fitted_rows(spark, data))
 
 
-def bootstrap_alpha_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+def bootstrap_alpha_errors(spark: SparkSession, data: Data) -> DataFrame:
     """The uncertainty of every alpha, from resampling dates and not from assuming normal errors."""
-    model = _model(spark, data_dir)
+    model = Market.of(spark, data).model()
     return estimators.bootstrap_alphas(model.candidate_sample(), model.factor_matrix())
 
 
-def shrink_alphas(spark: SparkSession, data_dir: str) -> DataFrame:
+def shrink_alphas(spark: SparkSession, data: Data) -> DataFrame:
     """Noisy alphas pulled towards their sector's mean."""
-    return research.shrunk_alphas(_model(spark, data_dir))
+    return research.shrunk_alphas(Market.of(spark, data).model())
 
 
-def residual_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+def residual_diagnostics(spark: SparkSession, data: Data) -> DataFrame:
     """The size, serial correlation, skew and extreme days of each fit's residuals."""
-    checks = diagnostics.residual_checks(_fitted_rows(spark, data_dir))
+    checks = diagnostics.residual_checks(_fitted_rows(spark, data))
     return checks.drop(*THREE_FACTORS.coefficients)
 
 
-def return_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def return_attribution(spark: SparkSession, data: Data) -> DataFrame:
     """Each series' monthly return, split into alpha, the three factors and the unexplained rest."""
-    return diagnostics.monthly_attribution(_fitted_rows(spark, data_dir))
+    return diagnostics.monthly_attribution(_fitted_rows(spark, data))
 
 
-def sector_model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def sector_model_summary(spark: SparkSession, data: Data) -> DataFrame:
     """Alphas, exposures and fit by sector and value style, with subtotals and a grand total."""
-    model = _model(spark, data_dir)
+    model = Market.of(spark, data).model()
     stocks = model.with_stock_details(model.fits(stocks_only=True))
     styles = model.ranked.select("symbol", "value_bucket")
     return scoring.style_summary(stocks.join(styles, "symbol", "left"))
 
 
-def factor_risk_premia(spark: SparkSession, data_dir: str) -> DataFrame:
+def factor_risk_premia(spark: SparkSession, data: Data) -> DataFrame:
     """Whether exposure to each factor was rewarded, from daily regressions across stocks."""
-    sample = _model(spark, data_dir).candidate_sample(stocks_only=True)
+    sample = Market.of(spark, data).model().candidate_sample(stocks_only=True)
     return diagnostics.risk_premia(diagnostics.fitted_rows(sample))
 
 
-def statistical_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+def joint_alpha_test(spark: SparkSession, data: Data) -> DataFrame:
+    """Whether the alphas of 25 size and value portfolios are all zero, as the model claims."""
+    return research.joint_alpha_test(Market.of(spark, data).model(TEXTBOOK_MODEL))
+
+
+def statistical_factors(spark: SparkSession, data: Data) -> DataFrame:
     """The three strongest common factors in stock returns, learnt without fundamentals."""
-    model = _model(spark, data_dir)
+    model = Market.of(spark, data).model()
     return estimators.principal_components(model.sample(["stock"]), model.sample_dates())
 
 
-def alpha_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
+def alpha_persistence(spark: SparkSession, data: Data) -> DataFrame:
     """Whether stocks with high alpha in the sample's first half keep it in the second."""
-    model = _model(spark, data_dir)
+    model = Market.of(spark, data).model()
     sample = model.without_excluded(model.sample(["stock"]))
     return backtests.alpha_persistence(sample, model.sample_positions())
 
 
-def predict_holdout_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_holdout_returns(spark: SparkSession, data: Data) -> DataFrame:
     """How well a fit on the first four fifths of the dates predicts each stock on the rest."""
-    model = _model(spark, data_dir)
+    model = Market.of(spark, data).model()
     return backtests.holdout_errors(model.sample(["stock"]), model.sample_positions())
 
 
-def forecast_monthly_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_monthly_returns(spark: SparkSession, data: Data) -> DataFrame:
     """Each month's stock returns, forecast from size, value and the month before."""
-    return research.monthly_forecasts(Landing(spark, data_dir))
-
-
-def _model(spark: SparkSession, data_dir: str) -> FactorModel:
-    return FactorModel.from_archive(Landing(spark, data_dir))
+    market = Market.of(spark, data)
+    return research.monthly_forecasts(market.price_log(), market.landing)
 
 
-def _fitted_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return diagnostics.fitted_rows(_model(spark, data_dir).candidate_sample())
+def _fitted_rows(spark: SparkSession, data: Data) -> DataFrame:
+    return diagnostics.fitted_rows(Market.of(spark, data).model().candidate_sample())

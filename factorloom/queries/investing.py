@@ -4,129 +4,128 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from factorloom.config import CAUTIOUS_SELECTION, TEXTBOOK_MODEL, SelectionConfig
+from factorloom.config import CAUTIOUS_SELECTION, TEXTBOOK_MODEL
 from factorloom.operators import allocation, clustering, neighbors, risk, scoring
 from factorloom.operators.ranking import top_k
 from factorloom.plans import research, selection
-from factorloom.plans.model import FactorModel
+from factorloom.queries.market import Data, Market
 from factorloom.session import materialize
-from factorloom.sources.landing import Landing
 from factorloom.sources.store import Store
 
-_DEFAULTS = SelectionConfig()
 
-
-def model_summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_summary_stats(spark: SparkSession, data: Data) -> DataFrame:
     """The mean and spread of alpha that define an outlier, and the targets that scores aim at."""
-    return scoring.summary_statistics(_model(spark, data_dir).fits())
+    return scoring.summary_statistics(Market.of(spark, data).model().fits())
 
 
-def score_model_results(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_model_results(spark: SparkSession, data: Data) -> DataFrame:
     """Every fitted series but the alpha outliers, scored on alpha and fit, as exported."""
-    return selection.export_scores(_scored(spark, data_dir), Store.scratch(spark))
+    return selection.export_scores(_scored(spark, data), Store.scratch(spark))
 
 
-def build_portfolio(
-    spark: SparkSession,
-    data_dir: str,
-    amount: float = _DEFAULTS.amount,
-    n_picks: int = _DEFAULTS.n_picks,
-) -> DataFrame:
+def build_portfolio(spark: SparkSession, data: Data) -> DataFrame:
     """The buy list: the best-scored series, with the amount split among them in whole shares."""
-    config = SelectionConfig(amount, n_picks)
-    return selection.build_portfolio(_model(spark, data_dir), Store.scratch(spark), config)
+    market = Market.of(spark, data)
+    return selection.build_portfolio(market.model(), Store.scratch(spark), market.selection)
 
 
-def low_volatility_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
+def low_volatility_portfolio(spark: SparkSession, data: Data) -> DataFrame:
     """A cautious buy list: calm stocks, targets that no outlier set, and no overspending."""
-    model = FactorModel.from_archive(Landing(spark, data_dir), TEXTBOOK_MODEL)
+    model = Market.of(spark, data).model(TEXTBOOK_MODEL)
     scored = selection.scored_candidates(model, CAUTIOUS_SELECTION)
     return selection.choose(scored, model.current_prices(), CAUTIOUS_SELECTION).drop("kind")
 
 
-def diversified_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
+def diversified_portfolio(spark: SparkSession, data: Data) -> DataFrame:
     """A buy list that holds no bet twice: at most one stock of each group that moves alike."""
-    return research.diversified_buy_list(_model(spark, data_dir))
+    market = Market.of(spark, data)
+    return research.diversified_buy_list(market.model(), market.selection)
 
 
-def sector_shortlists(spark: SparkSession, data_dir: str) -> DataFrame:
+def sector_shortlists(spark: SparkSession, data: Data) -> DataFrame:
     """The ten best-scored stocks of every sector."""
-    model = _model(spark, data_dir)
-    stocks = model.with_stock_details(selection.scored_candidates(model))
-    picks = top_k(stocks, _DEFAULTS.n_picks, scoring.best_first("symbol"), by=["sector"])
+    market = Market.of(spark, data)
+    model = market.model()
+    stocks = model.with_stock_details(selection.scored_candidates(model, market.selection))
+    picks = top_k(stocks, market.selection.n_picks, scoring.best_first("symbol"), by=["sector"])
     return picks.select("sector", "pick_no", "symbol", "objective", "alpha", "rsquared")
 
 
-def objective_weight_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def objective_weight_sweep(spark: SparkSession, data: Data) -> DataFrame:
     """How the shortlist changes as weight moves from alpha to fit."""
-    return scoring.weight_sweep(_scored(spark, data_dir), _DEFAULTS)
+    return scoring.weight_sweep(_scored(spark, data), Market.of(spark, data).selection)
 
 
-def alpha_fit_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
+def alpha_fit_frontier(spark: SparkSession, data: Data) -> DataFrame:
     """The series that no other beats on both alpha and fit: the winners under any weighting."""
-    return scoring.frontier(_scored(spark, data_dir))
+    return scoring.frontier(_scored(spark, data))
 
 
-def iterated_alpha_clipping(spark: SparkSession, data_dir: str) -> DataFrame:
+def iterated_alpha_clipping(spark: SparkSession, data: Data) -> DataFrame:
     """The outlier filter repeated until it rests, to catch outliers that larger ones hid."""
-    fits = materialize(_model(spark, data_dir).fits())
-    return scoring.clip_until_stable(fits, _DEFAULTS.outlier_limit)
+    fits = materialize(Market.of(spark, data).model().fits())
+    return scoring.clip_until_stable(fits, Market.of(spark, data).selection.outlier_limit)
 
 
-def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def walk_forward_backtest(spark: SparkSession, data: Data) -> DataFrame:
     """The picks that each month's past data would have given, and what they then earned."""
-    return research.walk_forward_backtest(Landing(spark, data_dir))
+    market = Market.of(spark, data)
+    return research.walk_forward_backtest(market.model(), market.landing, market.selection)
 
 
-def allocate_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def allocate_accounts(spark: SparkSession, data: Data) -> DataFrame:
     """A buy list for every investor, each with their own amount, length and sector."""
-    accounts = Landing(spark, data_dir).table("investor_accounts")
-    return selection.allocate_accounts(_model(spark, data_dir), accounts, Store.scratch(spark))
+    market, store = Market.of(spark, data), Store.scratch(spark)
+    accounts = market.landing.table("investor_accounts")
+    return selection.allocate_accounts(market.model(), accounts, store, market.selection)
 
 
-def rebalance_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def rebalance_orders(spark: SparkSession, data: Data) -> DataFrame:
     """The trades that take each account from its holdings to its buy list."""
-    landing, store = Landing(spark, data_dir), Store.scratch(spark)
-    accounts, lots = landing.table("investor_accounts"), landing.table("account_holdings")
-    return selection.rebalance_accounts(FactorModel.from_archive(landing), accounts, lots, store)
+    market, store = Market.of(spark, data), Store.scratch(spark)
+    accounts, lots = map(market.landing.table, ("investor_accounts", "account_holdings"))
+    return selection.rebalance_accounts(market.model(), accounts, lots, store, market.selection)
 
 
-def account_factor_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_factor_risk(spark: SparkSession, data: Data) -> DataFrame:
     """The alpha, factor exposures and expected volatility of what each account holds."""
-    model = _model(spark, data_dir)
-    positions = allocation.positions(Landing(spark, data_dir).table("account_holdings"))
+    model = Market.of(spark, data).model()
+    positions = allocation.positions(Market.of(spark, data).landing.table("account_holdings"))
     return risk.account_risk(positions, model.stock_risks(), model.factor_covariance())
 
 
-def minimum_variance_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_value_at_risk(spark: SparkSession, data: Data) -> DataFrame:
+    """What each account stands to lose on a bad day, from past days replayed on its holdings."""
+    market = Market.of(spark, data)
+    return research.account_value_at_risk(market.model(), market.landing.table("account_holdings"))
+
+
+def minimum_variance_weights(spark: SparkSession, data: Data) -> DataFrame:
     """The long-only portfolio of least risk over all fitted stocks."""
-    model = _model(spark, data_dir)
+    model = Market.of(spark, data).model()
     return risk.minimum_variance_weights(model.stock_risks(), model.factor_covariance())
 
 
-def correlated_stock_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def correlated_stock_pairs(spark: SparkSession, data: Data) -> DataFrame:
     """Pairs of stocks that move almost alike, such as share classes: one bet under two names."""
-    return research.correlated_pairs(_model(spark, data_dir))
+    return research.correlated_pairs(Market.of(spark, data).model())
 
 
-def comoving_stock_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def comoving_stock_groups(spark: SparkSession, data: Data) -> DataFrame:
     """Groups of stocks that move almost alike, and the best-scored one to buy from each."""
-    return research.comoving_groups(_model(spark, data_dir))
+    return research.comoving_groups(Market.of(spark, data).model())
 
 
-def similar_exposure_stocks(spark: SparkSession, data_dir: str) -> DataFrame:
+def similar_exposure_stocks(spark: SparkSession, data: Data) -> DataFrame:
     """Five substitutes for every stock: those nearest to it in factor exposure."""
-    return neighbors.nearest_neighbors(_model(spark, data_dir).fits(stocks_only=True))
+    return neighbors.nearest_neighbors(Market.of(spark, data).model().fits(stocks_only=True))
 
 
-def exposure_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def exposure_clusters(spark: SparkSession, data: Data) -> DataFrame:
     """Eight styles of stocks by factor exposure, to spread a buy list over kinds of risk."""
-    return clustering.exposure_styles(_scored(spark, data_dir).where("kind = 'stock'"))
-
-
-def _model(spark: SparkSession, data_dir: str) -> FactorModel:
-    return FactorModel.from_archive(Landing(spark, data_dir))
+    return clustering.exposure_styles(_scored(spark, data).where("kind = 'stock'"))
 
 
-def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    return selection.scored_candidates(_model(spark, data_dir))
+def _scored(spark: SparkSession, data: Data) -> DataFrame:
+    market = Market.of(spark, data)
+    return selection.scored_candidates(market.model(), market.selection)

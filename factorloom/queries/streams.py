@@ -4,46 +4,46 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from factorloom.sources.landing import Landing
+from factorloom.queries.market import Data, Market
 from factorloom.sources.store import Store
 from factorloom.streaming import jobs, refresh
 
 
-def recurring_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def recurring_refresh(spark: SparkSession, data: Data) -> DataFrame:
     """What the store holds for each symbol once it has followed all finished refresh runs."""
-    return refresh.recurring_refresh(Landing(spark, data_dir), Store.scratch(spark))
+    return refresh.recurring_refresh(Market.of(spark, data).landing, Store.scratch(spark))
 
 
-def stream_daily_closes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_closes(spark: SparkSession, data: Data) -> DataFrame:
     """Daily closes and price ranges, kept current through late corrections."""
-    return jobs.daily_closes(Landing(spark, data_dir), Store.scratch(spark))
+    return jobs.daily_closes(Market.of(spark, data).landing, Store.scratch(spark))
 
 
-def stream_current_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_current_prices(spark: SparkSession, data: Data) -> DataFrame:
     """Each symbol's current price and latest move, for sizing orders."""
-    return jobs.current_prices(Landing(spark, data_dir), Store.scratch(spark))
+    return jobs.current_prices(Market.of(spark, data).landing, Store.scratch(spark))
 
 
-def stream_portfolio_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_portfolio_prices(spark: SparkSession, data: Data) -> DataFrame:
     """The six portfolios' daily prices, kept current as their members' closes arrive."""
-    return jobs.portfolio_prices(Landing(spark, data_dir), Store.scratch(spark))
+    return jobs.portfolio_prices(Market.of(spark, data).landing, Store.scratch(spark))
 
 
-def stream_factor_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_factor_fit(spark: SparkSession, data: Data) -> DataFrame:
     """Every stock's alpha and betas, kept current as new and corrected closes arrive."""
-    return jobs.factor_fits(Landing(spark, data_dir), Store.scratch(spark))
+    return jobs.factor_fits(Market.of(spark, data).landing, Store.scratch(spark))
 
 
-def stream_payload_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_payload_health(spark: SparkSession, data: Data) -> DataFrame:
     """The failure rate of both feeds in half-hour windows that start every ten minutes."""
-    return jobs.feed_health(Landing(spark, data_dir), Store.scratch(spark))
+    return jobs.feed_health(Market.of(spark, data).landing, Store.scratch(spark))
 
 
-def stream_matched_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_matched_responses(spark: SparkSession, data: Data) -> DataFrame:
     """Each fundamentals response with the price response that followed within six hours, if any."""
-    return jobs.matched_responses(Landing(spark, data_dir), Store.scratch(spark))
+    return jobs.matched_responses(Market.of(spark, data).landing, Store.scratch(spark))
 
 
-def stream_fundamentals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_fundamentals_upsert(spark: SparkSession, data: Data) -> DataFrame:
     """Each company's latest known figures, which a failed request does not take away."""
-    return jobs.latest_fundamentals(Landing(spark, data_dir), Store.scratch(spark))
+    return jobs.latest_fundamentals(Market.of(spark, data).landing, Store.scratch(spark))

@@ -8,9 +8,10 @@ from pyspark.sql import SparkSession
 
 
 class Location:
-    """A path on a Hadoop-compatible file system. Nothing here deletes or overwrites."""
+    """A path on a Hadoop-compatible file system. Nothing here overwrites."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
         self.path = path
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._file_system = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -28,6 +29,19 @@ class Location:
         entries = self._file_system.listStatus(self._hadoop_path)
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def child(self, name: str) -> Location:
+        return Location(self._spark, f"{self.path}/{name}")
+
+    def move_to(self, target: Location) -> None:
+        """Rename this file or folder, or fail if `target` is already there."""
+        self._file_system.mkdirs(target._hadoop_path.getParent())
+        if target.exists() or not self._file_system.rename(self._hadoop_path, target._hadoop_path):
+            raise FileExistsError(f"{self.path} could not be moved to {target.path}")
+
+    def remove(self) -> None:
+        """Delete a folder and all in it. Only for one that the caller made in this very run."""
+        self._file_system.delete(self._hadoop_path, True)
+
     def read_text(self) -> str:
         stream = self._file_system.open(self._hadoop_path)
         try:

@@ -31,10 +31,17 @@ class Landing:
 
     def table(self, name: str) -> DataFrame:
         """One landed table, read with its declared schema."""
-        parquet, csv = f"{self.folder}/{name}.parquet", f"{self.folder}/{name}.csv"
-        if not Location(self.spark, parquet).exists() and Location(self.spark, csv).exists():
-            return read_csv(self.spark, csv, LANDED_TABLES[name])
-        return self.spark.read.schema(LANDED_TABLES[name]).parquet(parquet)
+        path = self._path(name)
+        if path.endswith(".csv"):
+            return read_csv(self.spark, path, LANDED_TABLES[name])
+        return self.spark.read.schema(LANDED_TABLES[name]).parquet(path)
+
+    def fingerprint(self, *names: str) -> int | None:
+        """A hash of the names, sizes and times of these inputs' files. No content is read."""
+        elsewhere = {"asset_universe": self.universe_csv}
+        paths = [elsewhere.get(name) or self._path(name) for name in names]
+        files = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+        return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
 
     def stream(self, name: str) -> DataFrame:
         """One landed table as a stream of its files, read with its declared schema."""
@@ -51,6 +58,11 @@ class Landing:
             return self.table("asset_universe")
         return read_csv(self.spark, self.universe_csv, LANDED_TABLES["asset_universe"])
 
+    def _path(self, name: str) -> str:
+        parquet, csv = f"{self.folder}/{name}.parquet", f"{self.folder}/{name}.csv"
+        only_csv = not Location(self.spark, parquet).exists() and Location(self.spark, csv).exists()
+        return csv if only_csv else parquet
+
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a schema's columns by header name. A value that is not of its column's type is null.

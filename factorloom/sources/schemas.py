@@ -3,19 +3,23 @@
 _RESPONSES = (
     "request_id bigint, snapshot_id bigint, symbol string, fetched_at timestamp, payload string"
 )
+_PRICE_LOG = (
+    "symbol string, sector string, trade_date date, close_price double, recorded_at timestamp"
+)
+_ARCHIVE = (
+    "record_id bigint, symbol string, as_of date, market_cap double, "
+    "book_value_per_share double, shares_outstanding double"
+)
 
 LANDED_TABLES = {
     "asset_universe": "symbol string, sector string",
     "refresh_runs": "snapshot_id bigint, started_at timestamp, finished_at timestamp",
     "fundamentals_payloads": _RESPONSES,
     "price_payloads": _RESPONSES,
-    "stock_prices": (
-        "symbol string, sector string, trade_date date, close_price double, recorded_at timestamp"
-    ),
-    "stored_fundamentals": (
-        "record_id bigint, symbol string, as_of date, market_cap double, "
-        "book_value_per_share double, shares_outstanding double"
-    ),
+    "stock_prices": _PRICE_LOG,
+    "stored_fundamentals": _ARCHIVE,
+    "unadjusted_prices": _PRICE_LOG,
+    "unadjusted_fundamentals": _ARCHIVE,
     "wide_price_lines": "file_id bigint, line_no int, sector string, line_text string",
     "index_prices": "symbol string, trade_date date, close_price double",
     "bill_rates": (
@@ -27,7 +31,7 @@ LANDED_TABLES = {
 
 STORE_FUNDAMENTALS = (
     "symbol string, market_cap double, book_value_per_share double, shares_outstanding double, "
-    "equity double, book_to_market double"
+    "equity double, book_to_market double, snapshot_id bigint"
 )
 STORE_PRICES = (
     "sector string, symbol string, trade_date date, close_price double, snapshot_id bigint"

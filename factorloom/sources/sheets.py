@@ -2,47 +2,48 @@
 
 from __future__ import annotations
 
-import uuid
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.sources.table import Table
+from factorloom.sources.exports import CSV_OPTIONS, Export
 
+_INDEX = "sheet string, sector string, sheet_no int, header string"
 
-class SheetExport:
-    """An export of wide sheets below `path`.
 
-    Each export writes its files to a folder of its own. The table ``index`` says which sheet is
-    where, and replacing it switches readers from an earlier export to the new one.
-    """
+@dataclass(frozen=True)
+class SheetExport:
+    """An export with a folder per sheet below ``sheets``, and their list as CSV in ``index``."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark = spark
-        self.path = path
-        self.index = Table(spark, f"{path}/index")
+    export: Export
 
-    def replace(self, lines: DataFrame, sheets: DataFrame) -> None:
-        """Write all sheets in one job.
+    def replace(self, lines: DataFrame) -> None:
+        """Write each sheet's ``line`` per ``trade_date``, after the header that has no date.
 
-        Args:
-            lines: Each sheet's ``line`` per ``trade_date``, already partitioned by sheet.
-            sheets: Each ``sector`` and ``sheet_no`` once.
+        `lines` is read twice.
         """
-        folder = f"sheets-{uuid.uuid4().hex[:8]}"
         named = lines.withColumn("sheet", _sheet_name())
-        writer = named.sortWithinPartitions("sheet", "trade_date").select("sheet", "line").write
-        writer.partitionBy("sheet").option("maxRecordsPerFile", 0).text(f"{self.path}/{folder}")
-        self.index.replace(sheets.withColumns({"folder": F.lit(folder), "sheet": _sheet_name()}))
-
-    def read(self) -> DataFrame:
-        """One row per sheet of the current export: ``sector``, ``sheet_no`` and its ``text``."""
-        index = self.index.read()
-        entry = index.first()
-        if entry is None:
-            return index.withColumn("text", F.lit(""))
-        reader = self.spark.read.schema("text string, sheet string")
-        return reader.text(f"{self.path}/{entry.folder}", wholetext=True).join(index, "sheet")
+        headers = named.where("trade_date IS NULL").withColumnRenamed("line", "header")
+        in_order = named.repartition("sheet").sortWithinPartitions("sheet", "trade_date")
+
+        def write(folder: str) -> None:
+            writer = in_order.select("sheet", "line").write.partitionBy("sheet")
+            writer.option("maxRecordsPerFile", 0).text(f"{folder}/sheets")
+            index = headers.select("sheet", "sector", "sheet_no", "header")
+            index.write.options(**CSV_OPTIONS).csv(f"{folder}/index")
+
+        self.export.replace_files(write)
+
+    def index(self) -> DataFrame:
+        """Each ``sheet`` with its ``sector``, ``sheet_no`` and ``header``."""
+        listed = self.export.spark.read.csv(f"{self.export.path}/index", _INDEX, **CSV_OPTIONS)
+        return listed.fillna("")
+
+    def lines(self) -> DataFrame:
+        """Every physical ``line`` of every ``sheet``, in no order."""
+        reader = self.export.spark.read.schema("line string, sheet string")
+        return reader.text(f"{self.export.path}/sheets", lineSep="\n")
 
 
 def _sheet_name() -> Column:

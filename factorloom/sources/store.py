@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from factorloom.session import scratch_folder
+from factorloom.sources.exports import Export
+from factorloom.sources.files import Location
 from factorloom.sources.schemas import STORE_FUNDAMENTALS, STORE_PRICES
 from factorloom.sources.table import BY_SECTOR, Table
 
@@ -28,7 +30,7 @@ class Store:
 
     @property
     def fundamentals(self) -> Table:
-        """Each listed company's figures, from the last refresh that gave any."""
+        """Each listed company's figures, from the last refresh run that gave any."""
         return self.table("fundamentals", schema=STORE_FUNDAMENTALS)
 
     @property
@@ -44,9 +46,14 @@ class Store:
         """A Parquet table of rows that a job set aside, each with the reason."""
         return Table(self.spark, f"{self.folder}/reports/{name}", partition_by)
 
-    def export(self, name: str) -> Table:
-        """CSV with a header, for people and outside systems."""
-        return Table(self.spark, f"{self.folder}/exports/{name}", file_format="csv")
+    def export(self, name: str) -> Export:
+        """CSV with a header in ``exports/<name>``, for people and outside systems."""
+        return Export(self.spark, f"{self.folder}/exports", name)
+
+    def require_exists(self) -> None:
+        """Fail if no job has ever written here, so that a mistyped path does not read as empty."""
+        if not {"tables", "reports"} & set(Location(self.spark, self.folder).children()):
+            raise FileNotFoundError(f"there is no store at {self.folder}")
 
     def progress_path(self, name: str) -> str:
         """Where a stream or a staged job remembers how far it got."""
@@ -68,7 +75,7 @@ class Store:
         """Replace an export and read it back."""
         export = self.export(name)
         export.replace(rows)
-        log.info("export written: %s", export.folders()[0])
+        log.info("export written: %s", export.path)
         return self.read_export(name)
 
     def read_export(self, name: str) -> DataFrame:

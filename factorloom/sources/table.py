@@ -3,7 +3,7 @@
 Spark's overwrite mode deletes the old files before the new ones are safe, and cannot read the
 folder it writes. Here each change goes to a new folder, and a small commit file then names the
 folders that make up the table. A job that stops half way therefore leaves the table as it was.
-No file is ever removed; `Table.superseded` lists what a retention job may expire.
+A job may `expire` what it wrote itself; `superseded` lists what a retention job may remove.
 """
 
 from __future__ import annotations
@@ -22,20 +22,18 @@ from factorloom.sources.files import Location
 
 BY_SECTOR = "xxhash64(sector)"
 BY_MONTH = "year(trade_date) * 100 + month(trade_date)"
-BY_SYMBOL_BUCKET = "pmod(xxhash64(symbol), 16)"
+BY_DAY = "unix_date(trade_date)"
+
+BUCKETS_SETTING = "spark.factorloom.symbolBuckets"
+DEFAULT_BUCKETS = 16
 
 _PARTITION = "part"
 _UNPARTITIONED = "all"
-_FORMAT_OPTIONS = {
-    "parquet": {},
-    "csv": {
-        "header": "true",
-        "escape": '"',
-        "multiLine": "true",
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-    },
-}
+
+
+def by_symbol_bucket(spark: SparkSession) -> str:
+    """Partitioning by a hash of the symbol, into as many buckets as the session asks for."""
+    return f"pmod(xxhash64(symbol), {int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))})"
 
 
 @dataclass(frozen=True)
@@ -43,6 +41,7 @@ class _Commit:
     version: int = 0
     schema: str | None = None
     folders: dict[str, str] = field(default_factory=dict)
+    partition_by: str | None = None
 
 
 @dataclass(frozen=True)
@@ -51,7 +50,8 @@ class Table:
 
     Attributes:
         partition_by: SQL for a whole number; rows that share it are replaced together. The
-            columns behind it stay in the files, so no text has to survive as a folder name.
+            columns behind it stay in the files, so no text has to survive as a folder name. A table
+            keeps the partitioning of its first write.
         schema: What `read` returns before the first write.
     """
 
@@ -59,7 +59,7 @@ class Table:
     path: str
     partition_by: str | None = None
     schema: str | None = None
-    file_format: str = "parquet"
+    _written: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
 
     def version(self) -> int:
         """How many changes have been committed; 0 for a table that was never written.
@@ -99,16 +99,23 @@ class Table:
         paths = [f"{self.path}/{latest.folders[key]}" for key in wanted if key in latest.folders]
         if not paths:
             return self.spark.createDataFrame([], schema).limit(0)
-        options = _FORMAT_OPTIONS[self.file_format]
-        return self.spark.read.load(paths, self.file_format, schema, **options)
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def replace(self, rows: DataFrame) -> list[int]:
         """Make `rows` the whole table. Returns the partitions written."""
         return self._commit(rows, self._latest(), kept={})
 
-    def replace_partitions(self, rows: DataFrame, clear: Iterable[int] = ()) -> list[int]:
-        """Replace the partitions that occur in `rows`, and empty the others named in `clear`."""
+    def replace_partitions(
+        self, rows: DataFrame, clear: Iterable[int] = (), gather: bool = False
+    ) -> list[int]:
+        """Replace the partitions that occur in `rows`, and empty the others named in `clear`.
+
+        With `gather` the rows are shuffled first, so that each partition gets few, full files.
+        """
         latest = self._latest()
+        if gather:
+            keyed = rows.withColumn(_PARTITION, F.expr(latest.partition_by))
+            rows = keyed.hint("rebalance", _PARTITION).drop(_PARTITION)
         cleared = set(map(str, clear))
         kept = {key: folder for key, folder in latest.folders.items() if key not in cleared}
         return self._commit(rows, latest, kept)
@@ -128,39 +135,40 @@ class Table:
             self.replace_partitions(combine(self.read(touched), changes), clear=touched)
         return touched
 
-    def accumulate(self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> list[int]:
-        """`merge` for a table that is `reduce` of all rows ever given, in any order or number."""
-        return self.merge(reduce(rows), lambda stored, new: reduce(stored.unionByName(new)))
-
     def partitions_of(self, rows: DataFrame) -> list[int]:
         """The partitions in which `rows` belong."""
-        return distinct_values(rows.selectExpr(self.partition_by))
+        return distinct_values(rows.selectExpr(self._latest().partition_by))
+
+    def expire(self) -> None:
+        """Remove the folders that this very object wrote and that the table no longer uses."""
+        for folder in self._written - set(self._latest().folders.values()):
+            Location(self.spark, f"{self.path}/{folder}").remove()
+            self._written.remove(folder)
 
     def _latest(self) -> _Commit:
         version = self.version()
-        if version == 0:
-            return _Commit()
-        return _Commit(**json.loads(self._commit_file(version).read_text()))
+        stored = json.loads(self._commit_file(version).read_text()) if version else {}
+        return _Commit(**{"partition_by": self.partition_by, **stored})
 
     def _commit_file(self, version: int) -> Location:
         return Location(self.spark, f"{self.path}/_commits/{version:010d}.json")
 
     def _commit(self, rows: DataFrame, latest: _Commit, kept: dict[str, str]) -> list[int]:
         version = latest.version + 1
-        written = self._write(rows, f"v{version:010d}-{uuid.uuid4().hex[:8]}")
+        written = self._write(rows, f"v{version:010d}-{uuid.uuid4().hex[:8]}", latest.partition_by)
+        self._written.update(written.values())
         schema = ", ".join(f"`{name}` {data_type}" for name, data_type in rows.dtypes)
-        commit = _Commit(version, schema, {**kept, **written})
+        commit = _Commit(version, schema, {**kept, **written}, latest.partition_by)
         self._commit_file(version).create(json.dumps(vars(commit), indent=1))
         return [int(key) for key in written if key != _UNPARTITIONED]
 
-    def _write(self, rows: DataFrame, folder: str) -> dict[str, str]:
+    def _write(self, rows: DataFrame, folder: str, partition_by: str | None) -> dict[str, str]:
         target = f"{self.path}/{folder}"
-        options = _FORMAT_OPTIONS[self.file_format]
-        if self.partition_by is None:
-            rows.write.save(target, self.file_format, **options)
+        if partition_by is None:
+            rows.write.parquet(target)
             return {_UNPARTITIONED: folder}
-        keyed = rows.withColumn(_PARTITION, F.expr(self.partition_by))
-        keyed.write.save(target, self.file_format, partitionBy=_PARTITION, **options)
+        keyed = rows.withColumn(_PARTITION, F.expr(partition_by))
+        keyed.write.parquet(target, partitionBy=_PARTITION)
         prefix = f"{_PARTITION}="
         return {
             name.removeprefix(prefix): f"{folder}/{name}"

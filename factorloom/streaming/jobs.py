@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from factorloom.plans.model import FactorModel
 from factorloom.sources.landing import Landing
 from factorloom.sources.store import Store
-from factorloom.streaming import prices, responses
+from factorloom.streaming import fits, prices, responses
 
 
 def daily_closes(landing: Landing, store: Store) -> DataFrame:
@@ -34,7 +34,14 @@ def factor_fits(landing: Landing, store: Store) -> DataFrame:
     factors = store.table("daily_factors")
     if factors.version() == 0:
         factors.replace(FactorModel.from_archive(landing).daily_factors())
-    return prices.follow_factor_fits(landing.stream("stock_prices"), factors.read(), store)
+    return fits.follow_factor_fits(landing.stream("stock_prices"), factors.read(), store)
+
+
+def extend_factor_fits(landing: Landing, store: Store) -> DataFrame:
+    """Derive ``daily_factors`` anew, so that later dates count, refit all symbols and follow on."""
+    factors = store.write_table("daily_factors", FactorModel.from_archive(landing).daily_factors())
+    fits.LiveFits(store, factors).refit_all()
+    return factor_fits(landing, store)
 
 
 def feed_health(landing: Landing, store: Store) -> DataFrame:

@@ -5,21 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.operators.closes import (
-    CLOSE_KEY,
-    close_to_close_returns,
-    latest_closes,
-    unusable_records,
-    usable_records,
-)
+from factorloom.operators.closes import CLOSE_KEY, latest_closes, unusable_records, usable_records
 from factorloom.operators.joins import Lookup
 from factorloom.operators.portfolios import basket_prices
 from factorloom.operators.ranking import top_k
-from factorloom.plans.model import fit_on_own_dates
-from factorloom.session import collect_small, in_parallel
+from factorloom.session import in_parallel
 from factorloom.sources.store import Store
-from factorloom.sources.table import BY_MONTH, BY_SYMBOL_BUCKET
+from factorloom.sources.table import BY_DAY, BY_MONTH, by_symbol_bucket
 from factorloom.streaming.runner import catch_up, set_aside
+from factorloom.streaming.upsert import Upsert, accumulate
 
 _CLOSES = "symbol string, trade_date date, recorded_at timestamp, close_price double"
 _DAILY_RANGES = (
@@ -29,15 +23,11 @@ _DAILY_RANGES = (
 _PORTFOLIO_PRICES = (
     "portfolio string, trade_date date, n_members bigint, n_quoted bigint, portfolio_price double"
 )
-_FITS = (
-    "symbol string, alpha double, beta_market double, beta_smb double, beta_hml double, "
-    "rsquared double, n_obs bigint"
-)
 
 
 def follow_daily_closes(records: DataFrame, store: Store) -> DataFrame:
     """Keep the table ``daily_closes``: each day's close and its lowest and highest usable price."""
-    table = store.table("daily_closes", BY_MONTH, _DAILY_RANGES)
+    table = store.table("daily_closes", BY_DAY, _DAILY_RANGES)
 
     def condense(ranges: DataFrame) -> DataFrame:
         days = ranges.groupBy(*CLOSE_KEY).agg(
@@ -53,7 +43,7 @@ def follow_daily_closes(records: DataFrame, store: Store) -> DataFrame:
         ranges = usable_records(batch).withColumns({"low_price": price, "high_price": price})
         in_parallel(
             store.spark,
-            lambda: table.accumulate(ranges, condense),
+            lambda: accumulate(table, ranges, CLOSE_KEY, condense),
             lambda: set_aside(store, "unusable_price_records", unusable_records(batch), batch_id),
         )
 
@@ -66,13 +56,13 @@ def follow_current_prices(records: DataFrame, store: Store) -> DataFrame:
 
     An older date can never become one of the latest two again, so nothing else is remembered.
     """
-    table = store.table("current_prices", BY_SYMBOL_BUCKET, _CLOSES)
+    table = store.table("current_prices", by_symbol_bucket(store.spark), _CLOSES)
 
     def latest_two(log: DataFrame) -> DataFrame:
         return top_k(latest_closes(log), 2, [F.desc("trade_date")], by=["symbol"]).drop("pick_no")
 
     def apply_batch(batch: DataFrame, _: int) -> None:
-        table.accumulate(batch, latest_two)
+        accumulate(table, batch, ["symbol"], latest_two)
 
     catch_up(records, store, "current_prices", apply_batch)
     closes = table.read()
@@ -88,10 +78,10 @@ def follow_current_prices(records: DataFrame, store: Store) -> DataFrame:
 def follow_portfolio_prices(records: DataFrame, members: DataFrame, store: Store) -> DataFrame:
     """Keep the table ``portfolio_prices`` for a fixed membership of ``symbol`` and ``portfolio``.
 
-    The members' closes are kept too, and the months that a batch touches are summed anew from
-    them. Adding differences to the sums would let rounding errors pile up.
+    The members' closes are kept too, and the days on which a batch changes one are summed anew
+    from them. Adding differences to the sums would let rounding errors pile up.
     """
-    closes = store.table("member_closes", BY_MONTH)
+    closes = store.table("member_closes", BY_DAY)
     prices = store.table("portfolio_prices", BY_MONTH, _PORTFOLIO_PRICES)
     membership = Lookup.of(members.select("symbol", "portfolio"))
     n_members = dict(membership.rows.groupBy("portfolio").count().collect())
@@ -99,37 +89,11 @@ def follow_portfolio_prices(records: DataFrame, members: DataFrame, store: Store
     def apply_batch(batch: DataFrame, _: int) -> None:
         # Spark moves a broadcast semi-join below the reduction, and leaves a shuffled one above it.
         arrived = latest_closes(batch).join(membership.join_side(), "symbol", "left_semi")
-        months = closes.merge(arrived, lambda old, new: latest_closes(old.unionByName(new)))
-        if months:
-            member_closes = closes.read(months).join(membership.join_side(), "symbol")
-            prices.replace_partitions(basket_prices(member_closes, n_members))
+        if change := Upsert.reducing(closes, arrived, CLOSE_KEY, latest_closes):
+            member_closes = change.contents().join(membership.join_side(), "symbol")
+            summed = basket_prices(member_closes, n_members)
+            Upsert.replacing(prices, summed, ["trade_date"]).commit()
+            change.commit()
 
     catch_up(records, store, "portfolio_prices", apply_batch)
     return prices.read()
-
-
-def follow_factor_fits(records: DataFrame, daily_factors: DataFrame, store: Store) -> DataFrame:
-    """Keep the table ``live_fits``: every symbol's fit on its own returns and on fixed factors.
-
-    A late close changes two returns, so the symbols of a batch are fitted anew from their stored
-    closes. All other fits stay as they are.
-    """
-    closes = store.table("live_fit_closes", BY_MONTH)
-    fits = store.table("live_fits", BY_SYMBOL_BUCKET, _FITS)
-    observed_factors = F.broadcast(store.spark.createDataFrame(collect_small(daily_factors)))
-
-    def apply_batch(batch: DataFrame, _: int) -> None:
-        symbols = usable_records(batch).select("symbol").distinct()
-        touched, _ = in_parallel(
-            store.spark,
-            lambda: Lookup.of(symbols).join_side(),
-            lambda: closes.accumulate(batch, latest_closes),
-        )
-        returns = close_to_close_returns(closes.read().join(touched, "symbol", "left_semi"))
-        fits.merge(
-            fit_on_own_dates(returns, observed_factors),
-            lambda old, new: old.join(touched, "symbol", "left_anti").unionByName(new),
-        )
-
-    catch_up(records, store, "live_fits", apply_batch)
-    return fits.read()

@@ -35,7 +35,8 @@ def recurring_refresh(
     """Take in what has landed, apply the finished runs, and summarize each stored symbol.
 
     Each sector, and the fundamentals table, ends up with the rows of the newest finished run that
-    gives it any. Rejected responses stay in the inbox with their status and text.
+    gives it any. Stored rows of a newer run than that stay, and so do those of a sector that no run
+    gives any. Rejected responses stay in the inbox with their status and text.
     """
 
     def inbox(name: str, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -56,7 +57,7 @@ def recurring_refresh(
     in_parallel(
         landing.spark,
         lambda: _update_fundamentals(backlog("fundamentals", fundamentals), store),
-        lambda: _update_prices(backlog("prices", prices), store, config),
+        lambda: _update_prices(backlog("prices", prices), prices, store, config),
     )
     return summarize_symbols(store)
 
@@ -99,6 +100,11 @@ class _Backlog:
     def newest_run(self) -> int | None:
         return self.tally.agg(F.max("snapshot_id")).collect()[0][0]
 
+    def revisable(self) -> DataFrame:
+        """The runs and sectors that this job applied earlier and can work out again."""
+        keys = ["snapshot_id", "sector"]
+        return self.tally.select(*keys).intersect(self.ledger.read().select(*keys))
+
     def settle(self) -> None:
         """Record the responses as applied. This comes last, so an earlier stop repeats the work."""
         self.ledger.replace(self.tally)
@@ -107,19 +113,22 @@ class _Backlog:
 def _update_fundamentals(backlog: _Backlog, store: Store) -> None:
     if backlog.stale_sectors.is_empty():
         return
-    of_newest_run = backlog.usable.where(F.col("snapshot_id") == backlog.newest_run())
-    figures = responses.newest_per_symbol(of_newest_run)
+    stored_run = store.fundamentals.read().agg(F.max("snapshot_id")).collect()[0][0]
+    newest = F.greatest(*[F.lit(run).cast("long") for run in (stored_run, backlog.newest_run())])
+    figures = responses.newest_per_symbol(backlog.usable.where(F.col("snapshot_id") == newest))
     rows = materialize(refresh.fundamentals_rows(figures, backlog.listed))
     if require_unique(rows, "symbol"):
         store.fundamentals.replace(rows)
     backlog.settle()
 
 
-def _update_prices(backlog: _Backlog, store: Store, config: RefreshConfig) -> None:
+def _update_prices(
+    backlog: _Backlog, inbox: DataFrame, store: Store, config: RefreshConfig
+) -> None:
     """Rebuild the stale sectors from the newest run, and from older ones where it gives nothing.
 
-    A late response can widen a sector's calendar until none of its symbols passes the screen, so a
-    sector may also go back to an older run, or lose its rows.
+    A late response can widen a sector's calendar until none of its symbols passes the screen. Only
+    then, and only for rows that this job applied, does a sector go back to an older run or empty.
     """
     stale = backlog.stale_sectors
     if stale.is_empty():
@@ -136,6 +145,18 @@ def _update_prices(backlog: _Backlog, store: Store, config: RefreshConfig) -> No
         older = passing(unserved, F.col("snapshot_id") < newest_run)
         best = Lookup.of(older.groupBy("sector").agg(F.max("snapshot_id").alias("snapshot_id")))
         chosen = chosen.unionByName(best.attach_to(older, ["sector", "snapshot_id"], "symbol"))
-    emptied = store.prices.partitions_of(unserved.rows)
-    store.prices.replace_partitions(refresh.price_rows(chosen), clear=emptied)
+
+    stored = store.prices.read(store.prices.partitions_of(stale.rows))
+    held = stored.groupBy("sector").agg(F.max("snapshot_id").alias("snapshot_id"))
+    offered = chosen.groupBy("sector").agg(F.max("snapshot_id").alias("offered"))
+    protected = (
+        held.join(backlog.revisable(), ["snapshot_id", "sector"], "left_anti")
+        .join(offered, "sector", "left")
+        .where("offered IS NULL OR offered < snapshot_id")
+    )
+    changing = Lookup.of(stale.rows.join(protected, "sector", "left_anti"))
+    if not changing.is_empty():
+        rows = refresh.price_rows(changing.attach_to(chosen, ["sector"], "symbol"))
+        store.prices.replace_partitions(rows, clear=store.prices.partitions_of(changing.rows))
+    store.write_report("undated_candles", responses.undated_candles(inbox))
     backlog.settle()

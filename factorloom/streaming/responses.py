@@ -9,8 +9,9 @@ from factorloom.operators import responses
 from factorloom.operators.fundamentals import FIGURES, with_book_to_market
 from factorloom.session import in_parallel, materialize
 from factorloom.sources.store import Store
-from factorloom.sources.table import BY_SYMBOL_BUCKET
+from factorloom.sources.table import by_symbol_bucket
 from factorloom.streaming.runner import catch_up, set_aside
+from factorloom.streaming.upsert import Upsert, accumulate
 
 SLOTS_PER_PARTITION = 144
 
@@ -46,11 +47,12 @@ def follow_feed_health(
     statuses = responses.response_statuses(fundamentals, prices)
 
     def apply_batch(batch: DataFrame, _: int) -> None:
-        periods = requests.accumulate(batch, DataFrame.distinct)
-        if periods:
-            by_slot = requests.read(periods).select("feed", slot, "status").groupBy("feed", "slot")
+        if change := Upsert.reducing(requests, batch, batch.columns, DataFrame.distinct):
+            by_slot = change.contents().select("feed", slot, "status").groupBy("feed", "slot")
             n_failed = F.expr("count_if(status != 'ok') AS n_failed")
+            slots.expire()
             slots.replace_partitions(by_slot.agg(F.expr("count(*) AS n_responses"), n_failed))
+            change.commit()
 
     judged = statuses.select("feed", "request_id", "fetched_at", "status")
     catch_up(judged, store, "feed_health", apply_batch)
@@ -70,17 +72,18 @@ def follow_matched_responses(
 
     A stream-to-stream outer join could show an unmatched response only after a watermark, and would
     pair all responses of a much-retried symbol. So the usable responses' ids and times are stored,
-    and the runs that a batch touches are matched anew.
+    and only the symbols that a batch adds to are matched anew, within their runs.
     """
     arrivals = store.table("usable_responses", "snapshot_id")
     matches = store.table("matched_responses", "snapshot_id", _MATCHES)
     statuses = responses.response_statuses(fundamentals, prices).drop("payload")
 
     def apply_batch(batch: DataFrame, _: int) -> None:
-        runs = arrivals.accumulate(batch.where("status = 'ok'").drop("status"), DataFrame.distinct)
-        if runs:
-            matched = responses.match_responses(arrivals.read(runs), max_wait_hours)
-            matches.replace_partitions(matched)
+        usable, keys = batch.where("status = 'ok'").drop("status"), ["snapshot_id", "symbol"]
+        if change := Upsert.reducing(arrivals, usable, keys, DataFrame.distinct):
+            matched = responses.match_responses(change.rows, max_wait_hours)
+            Upsert.replacing(matches, matched, keys).commit()
+            change.commit()
 
     catch_up(statuses, store, "matched_responses", apply_batch)
     return matches.read()
@@ -88,14 +91,14 @@ def follow_matched_responses(
 
 def follow_fundamentals(fundamentals: DataFrame, store: Store) -> DataFrame:
     """Keep the table ``latest_fundamentals``: each company's newest usable figures from any run."""
-    table = store.table("latest_fundamentals", BY_SYMBOL_BUCKET, _LATEST_FIGURES)
+    table = store.table("latest_fundamentals", by_symbol_bucket(store.spark), _LATEST_FIGURES)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = materialize(responses.parse_fundamentals(batch))
         figures = with_book_to_market(responses.accepted(parsed))
         in_parallel(
             store.spark,
-            lambda: table.accumulate(figures, responses.newest_per_symbol),
+            lambda: accumulate(table, figures, ["symbol"], responses.newest_per_symbol),
             lambda: set_aside(store, "invalid_fundamentals", responses.rejected(parsed), batch_id),
         )
 

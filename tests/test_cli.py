@@ -1,3 +1,5 @@
+import pytest
+
 from factorloom.cli import main
 from tests import market
 from tests.helpers import day, minute, tuples
@@ -18,7 +20,21 @@ def test_from_the_archive_to_an_exported_buy_list(folder, store, capsys):
 def test_a_named_query_is_kept_as_a_table(folder, store):
     market.land_indices_and_rates(folder)
     main(["query", "risk_free_rates", "--landing", folder.landing.folder, "--store", store.folder])
-    assert store.table("risk_free_rates").read().count() == len(market.WEEKDAYS) + 1
+    assert store.table("answers/risk_free_rates").read().count() == len(market.WEEKDAYS) + 1
+
+
+def test_a_named_query_reads_the_refreshed_store_with_the_given_options(folder, store):
+    market.land_responses(folder)
+    market.land_indices_and_rates(folder)
+    places = ["--landing", folder.landing.folder, "--store", store.folder]
+    with pytest.raises(FileNotFoundError):
+        main(["query", "stock_drawdowns", *places])
+    main(["refresh", *places])
+    main(["query", "stock_drawdowns", *places])
+    assert store.table("answers/stock_drawdowns").read().count() == len(market.SYMBOLS) - 1
+    main(["query", "build_portfolio", *places, "--textbook", "--picks", "40"])
+    kinds = tuples(store.table("answers/build_portfolio").read(), "kind")
+    assert kinds == [("stock",)] * (len(market.SYMBOLS) - 2)
 
 
 def test_a_followed_table_moves_on_with_the_log_but_keeps_its_members(folder, store):

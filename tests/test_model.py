@@ -3,16 +3,18 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from factorloom import FactorModel, ModelConfig
+from factorloom import FactorModel, ModelConfig, SelectionConfig
 from factorloom.operators.panel import EmptyPortfolioError
 from factorloom.operators.regression import THREE_FACTORS
 from factorloom.plans import refresh, selection
+from factorloom.plans.model import analyse_store
 from factorloom.queries.fits import fit_split_adjusted_model
 from factorloom.queries.investing import diversified_portfolio
 from factorloom.queries.sql import statement
+from factorloom.sources.schemas import LANDED_TABLES
 from tests import market
 from tests.compare import assert_same_table, run_sql
-from tests.helpers import LandingFolder, day, least_squares, tuples
+from tests.helpers import LandingFolder, day, frame, least_squares, tuples, with_ones
 
 
 @pytest.fixture(scope="module")
@@ -124,3 +126,26 @@ def test_an_empty_portfolio_is_named(landing):
         model.fits()
     assert model.sample().count() == 0
     assert set(tuples(model.own_date_fits(), "alpha", "n_obs")) == {(None, 0)}
+
+
+def test_an_account_too_large_to_count_its_shares_is_reported_and_not_traded(spark, model, store):
+    wishes = [(1, 1e3, 2, None), (2, 1e300, 2, None)]
+    accounts = frame(spark, LANDED_TABLES["investor_accounts"], wishes)
+    lots = frame(spark, LANDED_TABLES["account_holdings"], [(1, 2, "S01", 5)])
+    orders = selection.rebalance_accounts(model, accounts, lots, store)
+    assert tuples(orders, "account_id") == [(1,), (1,)]
+    reported = tuples(store.report("invalid_accounts").read(), "account_id", "defect")
+    assert reported == [(2, "too_many_shares")]
+    with pytest.raises(Exception, match="too many shares"):
+        selection.build_portfolio(model, store, SelectionConfig(amount=1e300))
+
+
+def test_residuals_of_the_refreshed_store_with_numpy(landing, store, model, fits):
+    refresh.refresh_market_data(landing, store)
+    rows = analyse_store(store, landing).toPandas().sort_values("trade_date")
+    assert_same_table(store.table("model").read().toArrow(), fits)
+    factors = model.factor_matrix()
+    for (kind, _), own in rows.groupby(["kind", "symbol"]):
+        fitted = with_ones(factors) @ least_squares(own.ret, factors)
+        assert own.residual.to_numpy() == pytest.approx(own.ret.to_numpy() - fitted, abs=1e-12)
+        assert own.sector.isna().all() == (kind == "index")

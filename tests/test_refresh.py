@@ -91,7 +91,7 @@ def test_a_refresh_replaces_what_the_run_gives_keeps_the_rest_and_reports(landin
         ("prices", "Oil_Gas", "replaced", 24, 2, 11, day(0), day(11)),
         ("prices", "Unlisted", "kept", 1, 1, 0, day(-9), day(-9)),
     ]
-    figures = [("A.B", 50, 2, 10, 20, 0.4), ("GAP", 0, 2, 10, 20, None)]
+    figures = [("A.B", 50, 2, 10, 20, 0.4, 2), ("GAP", 0, 2, 10, 20, None, 2)]
     assert tuples(store.fundamentals.read()) == figures
 
     def report(name, *columns):
@@ -135,6 +135,16 @@ def test_only_the_named_sectors_are_refreshed(landing, folder, store):
     assert tuples(stored) == [("Down", "DOWN", day(3), 6)]
 
 
+def test_candles_stamped_in_microseconds_are_reported(landing, folder, store):
+    body = '{"candles":[{"close":6,"datetime":1614618000000000}],"empty":false}'
+    folder.land("price_payloads", [response(2, "DOWN", body)] * 2)
+    refresh.refresh_sector_prices(landing, store)
+    history.ingest_prices(landing, store)
+    for name in ("undated_candles", "undated_at_ingest"):
+        reported = tuples(store.report(name).read(), "symbol", "instant", "close_price")
+        assert reported == [("DOWN", 1614618000000000, 6)]
+
+
 def test_a_stopped_run_owes_what_has_not_succeeded_in_it(landing, store):
     owed = refresh.list_owed_requests(landing, store)
     assert tuples(owed, "feed", "symbol", "attempts", "last_status") == [
@@ -181,3 +191,21 @@ def test_the_whole_job_goes_on_after_a_stop_without_redoing_stages(folder, store
     market.land_archive(folder)
     direct = selection.build_portfolio(FactorModel.from_archive(folder.landing), store)
     assert [row[:6] for row in tuples(direct)] == [row[:6] for row in picks]
+
+
+def test_the_whole_job_redoes_the_stages_whose_input_has_changed(folder, store):
+    market.land_responses(folder)
+    market.land_indices_and_rates(folder)
+    tables = [store.prices, store.table("model"), store.export("buy_list")]
+
+    def versions_after_a_run():
+        end_to_end.responses_to_buy_list(folder.landing, store)
+        return [table.version() for table in tables]
+
+    assert versions_after_a_run() == [1, 1, 1]
+    folder.land("bill_rates", [(day(market.NO_RATE), None, None, None, 0.3)])
+    assert versions_after_a_run() == [1, 2, 2]
+    revised = dict.fromkeys(market.TRADING_DAYS, 9)
+    folder.land("price_payloads", [response(1, "FLAT", candles_body(revised))])
+    assert versions_after_a_run() == [2, 3, 3]
+    assert ("stock", "FLAT", 9) in tuples(store.table("model_prices").read())

@@ -77,13 +77,16 @@ def verdicts(judged, cases):
     return [(cases[i][0], status) for i, status in tuples(judged, "request_id", "status")]
 
 
+def accepted(spark, rows):
+    return responses.accepted(materialize(responses.parse_prices(frame(spark, RESPONSES, rows))))
+
+
 def candles_of(spark, rows):
-    parsed = materialize(responses.parse_prices(frame(spark, RESPONSES, rows)))
-    return responses.usable_candles(responses.accepted(parsed))
+    return responses.usable_candles(accepted(spark, rows))
 
 
-def closes_of(spark, rows):
-    return responses.candle_closes(candles_of(spark, rows), ["symbol"])
+def closes_of(spark, rows, **options):
+    return responses.newest_closes(accepted(spark, rows), **options)
 
 
 def test_statuses_of_fundamentals_responses(spark):
@@ -145,8 +148,10 @@ def test_the_newest_run_wins_a_date_and_older_dates_stay(spark):
         response(2, "X", candles_body({2: 22})),
         response(1, "X", candles_body({0: 10, 1: 11})),
     ]
-    found = tuples(closes_of(spark, rows), "trade_date", "close_price", "snapshot_id")
-    assert found == [(day(0), 10, 1), (day(1), 20, 2), (day(2), 22, 2)]
+    for max_packed in (1, 9):
+        closes = closes_of(spark, rows, max_packed=max_packed)
+        found = tuples(closes, "trade_date", "close_price", "snapshot_id")
+        assert found == [(day(0), 10, 1), (day(1), 20, 2), (day(2), 22, 2)]
 
 
 def test_a_split_shows_in_the_median_ratio_between_runs(spark):

@@ -103,9 +103,10 @@ def test_account_lists_agree_with_choosing_one_by_one(spark, many_partitions, no
         for i, (symbol, *_, price) in enumerate([s for s in ordered if wish in (None, s[1])][:n])
     ]
     schema = "symbol string, sector string, objective double, current_price double"
-    lists = allocation.account_buy_lists(
+    picks = allocation.account_picks(
         frame(spark, LANDED_TABLES["investor_accounts"], accounts), frame(spark, schema, stocks)
     )
+    lists = allocation.account_buy_lists(picks)
     assert tuples(lists, "account_id", "pick_no", "symbol", "shares") == expected
 
 

@@ -9,12 +9,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from factorloom import FactorModel, Landing
+from factorloom.plans.refresh import refresh_market_data
 from factorloom.queries.sql import statement
 from factorloom.sources.table import Table
-from factorloom.streaming import prices, responses
+from factorloom.streaming import fits, jobs, prices, responses
 from factorloom.streaming.refresh import recurring_refresh
+from tests import market
 from tests.compare import assert_same_table, run_sql
-from tests.helpers import candles_body, day, figures_body, response, tuples
+from tests.helpers import LandingFolder, candles_body, day, figures_body, minute, response, tuples
 
 RECORDS = ["stock_prices"]
 FEEDS = ["fundamentals_payloads", "price_payloads"]
@@ -87,7 +89,7 @@ def test_portfolio_prices(replay, model):
 
 
 def test_factor_fits(replay, model):
-    replay("stream_factor_fit", prices.follow_factor_fits, RECORDS, model.observed_factors())
+    replay("stream_factor_fit", fits.follow_factor_fits, RECORDS, model.observed_factors())
 
 
 def test_feed_health(replay):
@@ -137,3 +139,60 @@ def test_the_recurring_refresh_follows_finished_runs_in_any_order(folder, store)
     land(3, "A2", dict.fromkeys(range(20, 31), 1))
     land(1, "B2", dict.fromkeys(range(20, 31), 1))
     assert refreshed() == [("A", 2, day(2), 3)]
+
+
+def test_the_recurring_refresh_loses_nothing_from_a_filled_store(spark, folder, store, tmp_path):
+    def land(target, run, closes):
+        target.land("asset_universe", [("A", "One"), ("B", "Two")])
+        target.set_runs(finished=range(1, run + 1))
+        for symbol, close in closes.items():
+            target.land("price_payloads", [response(run, symbol, candles_body({run: close}))])
+        figures = figures_body("A", cap=20 / run)
+        target.land("fundamentals_payloads", [response(run, "A", figures)])
+
+    def refreshed():
+        summary = recurring_refresh(folder.landing, store)
+        return tuples(summary, "symbol", "snapshot_id", "last_close", "book_to_market")
+
+    expired = LandingFolder(spark, tmp_path / "expired")
+    land(expired, 3, {"A": 30, "B": 31})
+    refresh_market_data(expired.landing, store)
+
+    land(folder, 2, {"A": 20, "B": 21})
+    assert refreshed() == [("A", 3, 30, 3), ("B", 3, 31, None)]
+    land(folder, 4, {"A": 40, "B": 0})
+    assert refreshed() == [("A", 4, 40, 4), ("B", 3, 31, None)]
+
+
+def test_a_batch_costs_what_it_changes(folder, store):
+    def files_after(records):
+        folder.land("stock_prices", records)
+        jobs.daily_closes(folder.landing, store)
+        return set(Path(store.folder, "tables").rglob("*.parquet"))
+
+    log = [(symbol, "S", day(n), 5, minute(n)) for symbol in "ABC" for n in range(10)]
+    first = files_after(log)
+    assert files_after(log) == first
+    (rewritten,) = files_after([*log, ("B", "S", day(4), 6, minute(99))]) - first
+    assert pq.read_table(rewritten)["trade_date"].to_pylist() == [day(4)] * 3
+
+
+def test_disk_use_stays_bounded_over_many_batches(folder, store):
+    for n in range(20):
+        folder.land("stock_prices", [("A", "S", day(n), n + 1, minute(n))], f"{n:02d}")
+    current = jobs.current_prices(replace(folder.landing, max_batch_bytes=1), store)
+    assert tuples(current, "current_price", "previous_price") == [(20, 19)]
+    assert store.table("current_prices").version() > 2
+    assert len(list(Path(store.folder, "tables").rglob("*.parquet"))) == 2
+
+
+def test_live_fits_take_in_new_dates_once_the_factors_are_extended(folder, store):
+    first_weeks = {s: {n: own[n] for n in own if n < 70} for s, own in market.closes().items()}
+    market.land_archive(folder, first_weeks)
+    market.land_indices_and_rates(folder)
+    early = dict(tuples(jobs.factor_fits(folder.landing, store), "symbol", "n_obs"))
+    market.land_archive(folder)
+    extended = jobs.extend_factor_fits(folder.landing, store)
+    assert dict(tuples(extended, "symbol", "n_obs"))["S05"] == early["S05"] + 30
+    expected = FactorModel.from_archive(folder.landing).own_date_fits()
+    assert_same_table(extended.toArrow(), expected.toArrow())

@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import DataFrame
 
 from factorloom.sources.files import Location
-from factorloom.sources.table import BY_SECTOR
-from tests.helpers import INF, frame, tuples
+from factorloom.sources.table import BUCKETS_SETTING, BY_SECTOR, by_symbol_bucket
+from factorloom.streaming.upsert import accumulate
+from tests.helpers import INF, frame, setting, tuples
 
 SCHEMA = "sector string, n int"
 
@@ -32,17 +33,39 @@ def test_a_write_that_fails_half_way_leaves_the_table_as_it_was(spark, store):
     assert tuples(table.read()) == [("A", 2)]
 
 
-def test_a_merge_rewrites_only_the_partitions_it_touches(spark, store):
+def test_a_merge_rewrites_only_the_partitions_it_changes(spark, store):
     table = store.table("t", BY_SECTOR)
-    table.accumulate(frame(spark, SCHEMA, [("A", 1), ("B", 1)]), DataFrame.distinct)
+
+    def take_in(rows):
+        accumulate(table, frame(spark, SCHEMA, rows), ["sector"], DataFrame.distinct)
+
+    take_in([("A", 1), ("B", 1)])
     before = set(table.folders())
-    table.accumulate(frame(spark, SCHEMA, [("A", 1), ("A", 2)]), DataFrame.distinct)
+    take_in([("A", 1), ("A", 2), ("B", 1)])
     assert tuples(table.read()) == [("A", 1), ("A", 2), ("B", 1)]
     assert len(before & set(table.folders())) == 1
-    assert table.accumulate(frame(spark, SCHEMA, []), DataFrame.distinct) == []
+    take_in([])
+    take_in([("A", 2)])
     assert table.version() == 2
 
 
+def test_a_table_keeps_the_buckets_that_it_started_with(spark, store):
+    rows = spark.range(200).selectExpr("string(id) AS symbol")
+    with setting(spark, BUCKETS_SETTING, "3"):
+        assert sorted(store.table("t", by_symbol_bucket(spark)).replace(rows)) == [0, 1, 2]
+    assert store.table("t", by_symbol_bucket(spark)).partitions_of(rows) == [0, 1, 2]
+
+
+def test_a_job_expires_only_what_it_wrote_itself(spark, store):
+    earlier_job, job = store.table("t"), store.table("t")
+    earlier_job.replace(frame(spark, SCHEMA, [("A", 0)]))
+    inherited = job.folders()
+    for n in (1, 2):
+        job.replace(frame(spark, SCHEMA, [("A", n)]))
+    job.expire()
+    assert (job.superseded(), tuples(job.read())) == (inherited, [("A", 2)])
+
+
 def test_a_reader_keeps_its_rows_and_old_folders_are_only_listed(spark, store):
     table = store.table("t")
     table.replace(frame(spark, SCHEMA, [("A", 1)]))
@@ -71,10 +94,24 @@ def test_an_export_has_a_header_keeps_every_value_and_replaces_the_one_before(sp
     store.write_export("e", frame(spark, "symbol string, x double", [("OLD", 1)]))
     exported = store.write_export("e", frame(spark, "symbol string, x double", rows))
     assert tuples(exported) == sorted(rows)
-    files = list(Path(*store.export("e").folders()).glob("*.csv"))
+    files = list(Path(store.folder, "exports", "e").glob("*.csv"))
     assert {file.read_text().splitlines()[0] for file in files} == {"symbol,x"}
 
 
+def test_outside_readers_find_only_the_latest_export_and_keep_their_own_files(spark, store):
+    folder = Path(store.folder, "exports", "orders")
+    store.write_export("orders", frame(spark, SCHEMA, [("Old", 1)]))
+    notes = [folder / "_seen-by-broker", folder.parent / "notes.txt"]
+    for note in notes:
+        note.write_text("mine")
+    store.write_export("orders", frame(spark, SCHEMA, [("New", 2)]))
+    with pytest.raises(Exception, match="lost"):
+        store.write_export("orders", spark.range(1).selectExpr("string(raise_error('lost')) AS n"))
+    plain = spark.read.csv(str(folder), header=True, recursiveFileLookup=True)
+    assert tuples(plain) == [("New", "2")]
+    assert [note.read_text() for note in notes] == ["mine", "mine"]
+
+
 def test_a_second_writer_cannot_take_the_same_commit(spark, tmp_path):
     note = Location(spark, str(tmp_path / "note"))
     note.create("first")

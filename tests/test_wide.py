@@ -10,15 +10,18 @@ def test_sheets_are_real_csv_and_give_every_close_back(folder, store):
     rows = [(s, "Oil/Gas", day(0), 0.1 + 0.2 + i, minute(0)) for i, s in enumerate(symbols)]
     rows += [("ALL", "Oil/Gas", day(1), 1e-9, minute(0)), ("", "", day(5), 2, minute(0))]
     folder.land("stock_prices", rows)
-    history.export_wide_sheets(folder.landing, store, width=2)
-    cells = tuples(history.export_wide_sheets(folder.landing, store, width=3))
+    log = folder.landing.table("stock_prices")
+    history.export_wide_sheets(log, store, width=2)
+    cells = tuples(history.export_wide_sheets(log, store, width=3))
     columns = [(1, "_all_", 0), (1, "abc", 4), (1, "brk.b", 1), (2, "date", 5), (2, 'q,"\nx', 2)]
     assert cells == [("", 1, "", day(5), 2)] + [
         ("Oil/Gas", sheet, name, day(n), close)
         for sheet, name, i in columns
         for n, close in enumerate([0.1 + 0.2 + i, 1e-9 if name == "_all_" else None])
     ]
-    sheets = [list(csv.reader(file.open())) for file in Path(store.folder).rglob("part-*.txt")]
+    files = Path(store.folder, "exports", "wide_prices").rglob("part-*.txt")
+    sheets = [list(csv.reader(file.open())) for file in files]
+    assert len(sheets) == 3
     assert ["date", "date", 'q,"\nx'] in [sheet[0] for sheet in sheets]
     assert ["2021-03-02", "1.0E-9", "", ""] in [sheet[-1] for sheet in sheets]
 
