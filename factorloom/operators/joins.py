@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -24,9 +24,9 @@ class Lookup:
     n_bytes: int
 
     @classmethod
-    def of(cls, frame: DataFrame) -> Lookup:
-        """Compute a frame once and measure it."""
-        rows = materialize(frame)
+    def of(cls, frame: DataFrame, keep: Callable[[DataFrame], DataFrame] = materialize) -> Lookup:
+        """Compute a frame once, by `keep`, and measure it."""
+        rows = keep(frame)
         sizes = [_bytes_sql(f"`{item.name}`", item.dataType) for item in rows.schema]
         return cls(rows, rows.selectExpr(f"sum({' + '.join(sizes)})").collect()[0][0] or 0)
 
