@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from factorloom.llm.frames import settle
 from factorloom.operators.joins import Lookup
 
 
@@ -29,7 +30,7 @@ class Chains:
 
         A chain ends at a target that is null or is no node. Many nodes may share a target.
         """
-        state = Lookup.of(links.select("node", "target", "weight", F.expr("1L AS length")))
+        state = Lookup.of(links.selectExpr("node", "target", "weight", "1L AS length"), settle)
         jumps, n_before = [], None
         while True:
             under_way = state.rows.where("target IS NOT NULL")
@@ -46,7 +47,7 @@ class Chains:
                 "weight + coalesce(more_weight, 0) AS weight",
                 "length + coalesce(more_length, 0) AS length",
             )
-            state, n_before = Lookup.of(arrived.unionByName(doubled)), n_under_way
+            state, n_before = Lookup.of(arrived.unionByName(doubled), settle), n_under_way
 
     def walk(self, starts: DataFrame) -> DataFrame:
         """Repeat each row for every ``node`` on the chain from its own, with the ``steps`` to it.

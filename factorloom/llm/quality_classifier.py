@@ -100,7 +100,8 @@ class QualityClassifier:
             .orderBy(F.xxhash64("doc_id"))
             .limit(config.max_examples)
         )
-        examples = Lookup.of(chosen).attach_to(docs.select("doc_id", "text"), ["doc_id"], "text")
+        texts = docs.select("doc_id", "text")
+        examples = settle(Lookup.of(chosen).attach_to(texts, ["doc_id"], "text"))
         shard = F.pmod(F.hash("doc_id"), F.lit(config.n_shards))
         state = np.zeros((2, 2**config.hash_bits))
         for epoch in range(config.epochs):
