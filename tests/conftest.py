@@ -16,7 +16,11 @@ def spark():
     session = build_session(
         "local[*]",
         {
+            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
+            # Checksum files and rendered plans cost more than the work on such small tables.
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+            "spark.sql.ui.explainMode": "simple",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.ui.retainedExecutions": "20",
             # Far from both UTC and New York, so a result that depends on the zone shows it.
