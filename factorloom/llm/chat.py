@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from factorloom.llm.chains import Chains
-from factorloom.llm.frames import or_empty
+from factorloom.llm.frames import or_empty, settle
+from factorloom.operators.joins import Lookup
 from factorloom.operators.ranking import exact_rank, keep_greatest, top_k
 
 BEGIN = "<s>"
@@ -36,22 +37,46 @@ _MARKER = re.compile(f"({'|'.join(map(re.escape, CONTROL_STRINGS))})")
 _ROLE_OPENED_BY = {opening: role for role, (opening, _) in TURN_MARKERS.items()}
 
 
-def as_reply_trees(turns: DataFrame) -> DataFrame:
-    """Read a log of ``conv_id``, ``turn``, ``role`` and ``text`` as trees with one branch each.
+def format_reply_trees(
+    messages: DataFrame, n_branches: int = 1, turns_per_part: int = 1024
+) -> DataFrame:
+    """Format each of the `best_paths` as one conversation.
+
+    Gives ``tree_id``, ``branch``, ``part``, ``branch_score``, ``n_turns``, ``formatted``,
+    ``loss_spans`` and ``is_whole``. The spans are the half-open ranges of code points that hold
+    assistant texts. Only the paths of a tree with at most `turns_per_part` rows are sure to be
+    whole. Longer ones continue in further rows, with ``part`` counting from 0.
+
+    A null role or text is empty. Rows that share a message id give their greatest role and text.
+    Other columns are ignored, and no messages give no rows.
+    """
+    return _format(best_paths(messages, n_branches), messages, turns_per_part)
+
+
+def format_log(turns: DataFrame, turns_per_part: int = 1024) -> DataFrame:
+    """`format_reply_trees` for a log of ``conv_id``, ``turn``, ``role`` and ``text``.
 
     Every row replies to the one before it. Rows without a turn number come last, ties go by role
     and text, and a repeated row is a repeated turn. Rows without a conversation form one together.
     """
-    rows = turns.select(F.col("conv_id").alias("tree_id"), "turn", "role", "text")
-    ranked = exact_rank(rows, ["tree_id"], [F.asc_nulls_last("turn"), "role", "text"])
-    return ranked.selectExpr(
-        "tree_id",
-        "rank AS message_id",
-        "nullif(rank - 1, 0) AS parent_id",
-        "role",
+    rows = turns.select(
+        F.struct(F.col("conv_id").alias("tree_id"), "turn", "role").alias("slot"),
+        F.struct("turn", "role", F.xxhash64(or_empty("text"))).alias("content_id"),
         "text",
-        "0D AS score",
     )
+    tied = Lookup.of(rows.groupBy("slot").count().where("count > 1"))
+    # A text takes part in the sort only where it has a tie to break.
+    outline = tied.attach_to(rows, ["slot"], "content_id", "left").selectExpr(
+        "slot.*", "content_id", "if(count > 1, text, NULL) AS tie"
+    )
+    ranked = exact_rank(outline, ["tree_id"], [F.asc_nulls_last("turn"), "role", "tie"])
+    links = ranked.selectExpr("tree_id", "rank AS message_id", "content_id")
+    paths = best_paths(links.selectExpr("*", "nullif(message_id - 1, 0) parent_id", "0D score"))
+    paths = paths.withColumn("node", _node("message_id")).join(
+        links.select(_node("message_id").alias("node"), "content_id"), "node"
+    )
+    contents = rows.selectExpr("slot.*", "content_id AS message_id", "text")
+    return _format(paths.withColumn("message_id", F.col("content_id")), contents, turns_per_part)
 
 
 def best_paths(messages: DataFrame, n_branches: int = 1) -> DataFrame:
@@ -90,47 +115,6 @@ def best_paths(messages: DataFrame, n_branches: int = 1) -> DataFrame:
     )
 
 
-def format_reply_trees(
-    messages: DataFrame, n_branches: int = 1, turns_per_part: int = 1024
-) -> DataFrame:
-    """Format each of the `best_paths` as one conversation.
-
-    Gives ``tree_id``, ``branch``, ``part``, ``branch_score``, ``n_turns``, ``formatted`` and
-    ``loss_spans``. The spans are the half-open ranges of code points that hold assistant texts.
-    A path of more than `turns_per_part` turns continues in further rows, with ``part`` counting
-    from 0, so no task has to hold all of it.
-
-    A null role or text is empty. Rows that share a message id give their greatest role and text.
-    Other columns are ignored, and no messages give no rows.
-    """
-    contents = messages.select(
-        _node("message_id").alias("node"),
-        or_empty("role").alias("role"),
-        or_empty("text").alias("text"),
-    )
-    part = ["tree_id", "branch", "part"]
-    so_far = Window.partitionBy(part).orderBy("position")
-    turns = (
-        best_paths(messages, n_branches)
-        .withColumn("node", _node("message_id"))
-        .join(keep_greatest(contents, ["node"], ["role", "text"]), "node")
-        .withColumns({"part": F.expr(f"position DIV {turns_per_part}"), **_marked_turn()})
-        .withColumn("turn", F.concat("opening", "text", "closing"))
-        .withColumn("text_length", F.length("text"))
-        .withColumn("text_end", F.sum(F.length("turn")).over(so_far) - F.length("closing"))
-    )
-    span = F.expr("struct(text_end - text_length AS start, text_end AS end)")
-    in_order = F.sort_array(F.collect_list(F.struct("position", "turn")))["turn"]
-    return turns.groupBy(part).agg(
-        F.max("branch_score").alias("branch_score"),
-        F.count("*").alias("n_turns"),
-        F.array_join(in_order, "").alias("formatted"),
-        F.sort_array(F.collect_list(F.when(F.col("role") == TRAINED_ROLE, span))).alias(
-            "loss_spans"
-        ),
-    )
-
-
 def escape(text: Column) -> Column:
     """Rewrite a text so that it holds no control string."""
     return reduce(lambda done, pair: F.replace(done, *map(F.lit, pair)), ESCAPES, text)
@@ -153,6 +137,51 @@ def parse_turns(formatted: str) -> list[tuple[str, str]]:
     return turns
 
 
+def _format(paths: DataFrame, messages: DataFrame, turns_per_part: int) -> DataFrame:
+    """A small tree's texts cross one shuffle. A large tree is spread by message, then by part."""
+    content = F.struct(or_empty("role").alias("role"), or_empty("text").alias("text"))
+    use = F.struct("branch", "branch_score", "position")
+    tree = F.struct("tree_id").alias("tree")
+    contents = messages.select(tree, "message_id", content.alias("content"))
+    uses = settle(paths.select(tree, "message_id", use.alias("use")))
+    large = Lookup.of(contents.groupBy("tree").count().where(F.col("count") > turns_per_part))
+    both = contents.unionByName(uses, allowMissingColumns=True)
+    sized = large.attach_to(both, ["tree"], "message_id", "left")
+
+    def parts(rows: DataFrame, is_whole: bool) -> DataFrame:
+        return _parts(rows, turns_per_part).withColumn("is_whole", F.lit(is_whole))
+
+    whole = parts(sized.where("count IS NULL").repartition("tree"), is_whole=True)
+    if large.is_empty():
+        return whole
+    return whole.unionByName(parts(sized.where("count IS NOT NULL"), is_whole=False))
+
+
+def _parts(contents_and_uses: DataFrame, turns_per_part: int) -> DataFrame:
+    """An aggregate matches texts with their uses. Unlike a join, it keeps trees together."""
+    part = ["tree", "branch", "part"]
+    so_far = Window.partitionBy(part).orderBy("position")
+    turns = (
+        contents_and_uses.groupBy("tree", "message_id")
+        .agg(F.max("content").alias("content"), F.collect_list("use").alias("uses"))
+        .select("tree", "content.*", F.inline("uses"))
+        .withColumns({"part": F.expr(f"position DIV {turns_per_part}"), **_marked_turn()})
+        .withColumn("turn", F.concat("opening", "text", "closing"))
+        .withColumn("text_length", F.length("text"))
+        .withColumn("text_end", F.sum(F.length("turn")).over(so_far) - F.length("closing"))
+    )
+    span = F.expr("struct(text_end - text_length AS start, text_end AS end)")
+    trained = F.collect_list(F.when(F.col("role") == TRAINED_ROLE, span))
+    in_order = F.sort_array(F.collect_list(F.struct("position", "turn")))["turn"]
+    formatted = turns.groupBy(part).agg(
+        F.max("branch_score").alias("branch_score"),
+        F.count("*").alias("n_turns"),
+        F.array_join(in_order, "").alias("formatted"),
+        F.sort_array(trained).alias("loss_spans"),
+    )
+    return formatted.selectExpr("tree.tree_id", "* EXCEPT (tree)")
+
+
 def _node(message_id: str) -> Column:
     return F.struct("tree_id", F.col(message_id).alias("message_id"))
 

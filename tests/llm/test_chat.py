@@ -6,7 +6,7 @@ import pytest
 
 from factorloom.llm import chat
 from tests.helpers import NAN, tuples
-from tests.llm.corpus import documents, in_order
+from tests.llm.corpus import documents, in_order, plan_of
 
 MESSAGES = (
     "tree_id bigint, message_id bigint, parent_id bigint, role string, text string, score double"
@@ -75,7 +75,7 @@ def test_any_text_and_role_survive_the_round_trip_across_parts(spark):
     turns = [(chance.choice(roles), "".join(chance.choices(bits, k=6))) for _ in range(60)]
     turns.append(("assistant", "long " * 100_000))
     log = documents(spark, [(5, number, *turn) for number, turn in enumerate(turns)], TURNS)
-    formatted = chat.format_reply_trees(chat.as_reply_trees(log), turns_per_part=16)
+    formatted = chat.format_log(log, turns_per_part=16)
     trained = [text for role, text in turns if role == "assistant"]
     assert read_back(formatted) == {5: (turns, trained)}
     assert tuples(formatted, "part", "n_turns") == [(0, 16), (1, 16), (2, 16), (3, 13)]
@@ -90,9 +90,10 @@ def test_nulls_ties_and_repeats_in_a_log(spark):
         (1, 7, "assistant", None),
         (None, 0, None, "no one"),
     ]
-    formatted = chat.format_reply_trees(chat.as_reply_trees(documents(spark, log, TURNS)))
+    formatted = chat.format_log(documents(spark, log, TURNS))
     ordered = [("user", "a"), ("user", "a"), ("user", "b"), ("assistant", ""), ("user", "last")]
     assert read_back(formatted) == {1: (ordered, [""]), None: ([("", "no one")], [])}
+    assert plan_of(formatted).count("Exchange hashpartitioning") == 1
 
 
 def test_orphans_are_roots_and_cycles_are_on_no_path(spark):
@@ -113,4 +114,4 @@ def test_orphans_are_roots_and_cycles_are_on_no_path(spark):
 
 
 def test_no_turns_give_no_conversations(spark):
-    assert chat.format_reply_trees(chat.as_reply_trees(documents(spark, [], TURNS))).isEmpty()
+    assert chat.format_log(documents(spark, [], TURNS)).isEmpty()
