@@ -2,47 +2,70 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from factorloom.llm.arrays import binary_array, flat_bytes, run_bounds, scramble, small_batches
+from factorloom.llm.edit_anchors import EditAnchors
 from factorloom.llm.edit_embedding import EditEmbedding, code_points
 from factorloom.llm.frames import or_empty, settle
 from factorloom.operators.components import connected_components
 from factorloom.operators.joins import Lookup, block_join, with_group_summary
 
 COMPARED_AT_ONCE = 2**20
+COLUMNS_AT_ONCE = 32
+BANDED_AT_ONCE = 2**22
+
+# The band keys of this many texts make one shard, which a task sorts in memory.
+SHARD_TEXTS = 2048
+
+_ENTRY = np.dtype([("band", "<i8"), ("node", "<i8"), ("n_chars", "<i4"), ("is_shared", "?")])
 
 
 def edit_copy_classes(
-    docs: DataFrame, min_similarity: float = 0.8, embedding: EditEmbedding = EditEmbedding()
+    docs: DataFrame,
+    min_similarity: float = 0.8,
+    embedding: EditEmbedding = EditEmbedding(),
+    anchors: EditAnchors = EditAnchors(),
 ) -> DataFrame:
     """Each row's ``doc_id`` and, as ``class_id``, the least id that verified links lead to.
 
-    Two texts are linked if they share a band and reach `min_similarity`. Equal texts are one node.
-    Each bucket's members are first checked against one of them. Only those that end up outside its
-    class are then checked against the rest, which finds the same classes as checking all pairs.
+    Two texts are linked if they share a band, of walks or of anchors, and reach `min_similarity`.
+    No link is false, but a copy with a typo every few characters may share no band. Equal texts
+    are one node. Each bucket's members are first checked against one of them. Only those that end
+    up outside its class are then checked against the rest, which finds the same classes as checking
+    all of the bucket's pairs.
 
     A null text is empty, repeated rows stay repeated, and a row without an id never names its
     class. Other columns are ignored, and no documents give no rows.
     """
     rows = docs.select("doc_id", or_empty("text").alias("text")).withColumn(
-        "node", F.unhex(F.sha2("text", 256))
+        "digest", F.unhex(F.sha2("text", 256))
     )
     nodes = settle(
-        rows.groupBy("node")
+        rows.groupBy("digest")
         .agg(F.min("doc_id").alias("least_id"), F.any_value("text").alias("text"))
         .withColumn("bands", embedding.bands(embedding.fingerprint("text")))
+        .withColumn("node", F.monotonically_increasing_id())
+    )
+    entries = settle(_shared_entries(nodes, anchors, min_similarity))
+    members = settle(
+        with_group_summary(
+            entries, ["band"], "node", pivot="min(node)", pivot_chars="min_by(n_chars, node)"
+        )
     )
-    entries = nodes.select("node", F.explode("bands").alias("band"))
-    shared = Lookup.of(
-        entries.groupBy("band")
-        .agg(F.min("node").alias("pivot"), F.count("*").alias("n_members"))
-        .where("n_members > 1")
+    spokes = settle(
+        members.where("node != pivot")
+        .where(_lengths_allow("pivot_chars", "n_chars", min_similarity))
+        .selectExpr("pivot AS a", "node AS b")
+        .distinct()
     )
-    members = settle(shared.attach_to(entries, ["band"], "node"))
-    spokes = members.where("node != pivot").selectExpr("pivot AS a", "node AS b").distinct()
     links = _verified(spokes, nodes, min_similarity)
 
     classes = _classes(links)
@@ -51,18 +74,21 @@ def edit_copy_classes(
     )
     strays = placed.where("node_class != pivot_class")
     rest = block_join(
-        strays.selectExpr("band", "node AS stray", "node_class AS stray_class"),
-        placed.select("band", "node", "node_class"),
+        strays.selectExpr(
+            "band", "node AS stray", "node_class AS stray_class", "n_chars AS stray_chars"
+        ),
+        placed.select("band", "node", "node_class", "n_chars"),
         ["band"],
         spread_by=("stray", "node"),
     ).where("stray_class != node_class")
+    rest = rest.where(_lengths_allow("stray_chars", "n_chars", min_similarity))
     unchecked = rest.selectExpr("least(stray, node) AS a", "greatest(stray, node) AS b")
     links = links.union(_verified(unchecked.subtract(spokes), nodes, min_similarity))
 
-    classed = _with_class(nodes.select("node", "least_id"), _classes(links), "node", "node")
+    classed = _with_class(nodes.drop("text", "bands"), _classes(links), "node", "node")
     named = with_group_summary(classed, ["node_class"], "node", class_id="min(least_id)")
-    names = Lookup.of(named.select("node", "class_id"))
-    return names.attach_to(rows.drop("text"), ["node"], "doc_id").select("doc_id", "class_id")
+    names = Lookup.of(named.select("digest", "class_id"))
+    return names.attach_to(rows.drop("text"), ["digest"], "doc_id").select("doc_id", "class_id")
 
 
 def verified_similarity(first: Column, second: Column, min_similarity: float = 0.8) -> Column:
@@ -87,10 +113,53 @@ def verified_similarity(first: Column, second: Column, min_similarity: float = 0
 
 
 def edit_distance(first: str, second: str, limit: int) -> int | None:
-    """The Levenshtein distance in code points, or None if it exceeds `limit`.
+    """The Levenshtein distance in code points, or None if it exceeds `limit`."""
+    shorter, longer = sorted((first, second), key=len)
+    # Beyond about this many edits, following diagonals costs more than filling whole columns.
+    few = min(limit, len(longer) * (len(longer) + 2**11) // 2**19)
+    distance = _distance_by_diagonals(longer, shorter, few)
+    if distance is None and few < limit:
+        return _distance_by_columns(longer, shorter, limit)
+    return distance
+
+
+def _distance_by_columns(longer: str, shorter: str, limit: int) -> int | None:
+    """Keeps a column of the table as the bits at which it rises and falls (Myers, 1999).
+
+    No diagonal ever falls, so the search ends once that of the last cell exceeds `limit`.
+    """
+    distance = surplus = len(longer) - len(shorter)
+    places = _places("".join(set(shorter)), longer)
+    rises = ones = (1 << len(longer)) - 1
+    falls = column = 0
+    while column < len(shorter) and distance <= limit:
+        stretch = shorter[column : column + COLUMNS_AT_ONCE]
+        for character in stretch:
+            matches = places[character] | falls
+            level = (((matches & rises) + rises) ^ rises) | matches
+            gains = (falls | (ones ^ (level | rises))) << 1 | 1
+            rises = ((level & rises) << 1 | (ones ^ (level | gains))) & ones
+            falls = level & gains
+        column += len(stretch)
+        above = (1 << (column + surplus)) - 1
+        distance = column + (rises & above).bit_count() - (falls & above).bit_count()
+    return distance if distance <= limit else None
+
+
+def _places(alphabet: str, text: str) -> dict[str, int]:
+    """For each character of `alphabet`, a number whose bits tell where `text` has it."""
+    points, places = code_points(text), []
+    step = COMPARED_AT_ONCE // (len(text) + 1) + 1
+    for start in range(0, len(alphabet), step):
+        equal = code_points(alphabet[start : start + step])[:, None] == points
+        places += [int.from_bytes(row, "little") for row in np.packbits(equal, 1, "little")]
+    return dict(zip(alphabet, places, strict=True))
+
 
-    Keeps the furthest row that each diagonal reaches with 0, 1, 2, ... edits, so near copies cost
-    little however long they are (Ukkonen, 1985).
+def _distance_by_diagonals(first: str, second: str, limit: int) -> int | None:
+    """Keeps the furthest row that each diagonal reaches with 0, 1, 2, ... edits (Ukkonen, 1985).
+
+    Close copies therefore cost little however long they are.
     """
     goal = len(second) - len(first)
     if abs(goal) > limit:
@@ -122,9 +191,70 @@ def _follow_matches(a: np.ndarray, b: np.ndarray, reach: np.ndarray, diagonals:
         width = max(2, min(8 * width, COMPARED_AT_ONCE // max(len(moving), 1)))
 
 
+def _shared_entries(nodes: DataFrame, anchors: EditAnchors, min_similarity: float) -> DataFrame:
+    """A row per ``band`` and ``node``, for the bands that more than one node has.
+
+    Most bands belong to a single text, so they cross the shuffle packed and never become rows.
+    """
+    n_shards = max(nodes.count() // SHARD_TEXTS, _n_partitions(nodes))
+    pack = partial(_pack_entries, anchors, min_similarity, n_shards)
+    return (
+        nodes.select("node", "text", "bands")
+        .mapInArrow(pack, "shard int, entries binary")
+        .groupBy("shard")
+        .applyInArrow(lambda parcels: _keep_shared(parcels), "band long, node long, n_chars int")
+    )
+
+
+def _pack_entries(
+    anchors: EditAnchors, min_similarity: float, n_shards: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Deal entries to the shard of their band.
+
+    A band that repeats within a batch is known to be shared. One of its entries goes to its shard
+    and the others anywhere, so a large family of copies does not crowd one shard.
+    """
+    for batch in small_batches(batches, BANDED_AT_ONCE):
+        bands = batch["bands"], anchors.bands(batch["text"], min_similarity)
+        keys = np.concatenate([lists.flatten() for lists in bands])
+        rows = np.concatenate([np.arange(len(batch)).repeat(b.value_lengths()) for b in bands])
+        order = np.argsort(keys)
+        entries = np.zeros(len(keys), _ENTRY)
+        entries["band"] = keys[order]
+        entries["node"] = batch["node"].to_numpy()[rows[order]]
+        entries["n_chars"] = pc.utf8_length(batch["text"]).to_numpy()[rows[order]]
+        runs = run_bounds(entries["band"])
+        entries["is_shared"] = np.repeat(np.diff(runs) > 1, np.diff(runs))
+        salts = entries["node"].copy()
+        salts[runs[:-1]] = 0
+        shards = (scramble(entries["band"] ^ salts) % n_shards).astype(np.int32)
+        order = np.argsort(shards)
+        bounds = run_bounds(shards[order])
+        parcels = binary_array(entries.take(order), bounds)
+        yield pa.record_batch([shards[order[bounds[:-1]]], parcels], ["shard", "entries"])
+
+
+def _keep_shared(parcels: pa.Table) -> pa.Table:
+    entries = flat_bytes(parcels["entries"].combine_chunks())[0].view(_ENTRY)
+    entries = entries.take(np.argsort(entries["band"]))
+    sizes = np.diff(run_bounds(entries["band"]))
+    shared = entries[entries["is_shared"] | np.repeat(sizes > 1, sizes)]
+    return pa.table({name: shared[name].copy() for name in ("band", "node", "n_chars")})
+
+
+def _lengths_allow(first: str, second: str, min_similarity: float) -> Column:
+    """Whether texts of these lengths can be similar enough: each surplus character is an edit."""
+    return F.least(first, second) >= F.floor(F.greatest(first, second) * min_similarity)
+
+
+def _n_partitions(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _verified(pairs: DataFrame, nodes: DataFrame, min_similarity: float) -> DataFrame:
     """The pairs of nodes ``a`` and ``b`` whose texts are similar enough. Either may be hot."""
-    pairs = settle(pairs)
+    # Pairs are small and slow to check, so their size must not decide the number of tasks.
+    pairs = settle(pairs.repartition(_n_partitions(pairs), "a", "b"))
     ends = pairs.selectExpr("explode(array(a, b)) AS node").distinct()
     texts = Lookup.of(nodes.join(ends, "node", "left_semi").select("node", "text"))
     for end, other in ("ab", "ba"):

@@ -8,7 +8,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from factorloom.llm import edit_embedding
+from factorloom.llm import edit_copies, edit_embedding
+from factorloom.llm.edit_anchors import EditAnchors
 from factorloom.llm.edit_copies import edit_copy_classes, edit_distance
 from factorloom.llm.edit_embedding import CONTEXT, EditEmbedding
 from tests.helpers import frame, tuples
@@ -52,6 +53,17 @@ def test_the_bounded_distance_equals_the_full_table():
     assert edit_distance(long, "¡" + long[:200_000] + long[200_003:], 10**5) == 4
 
 
+def test_both_ways_to_the_distance_equal_the_full_table():
+    chance = random.Random(9)
+    for seed in range(300):
+        text = "".join(chance.choices("ab🙂\0", k=chance.randrange(1, 120)))
+        a, b = sorted((text, with_typos(text, seed, chance.randrange(len(text) + 1))), key=len)
+        distance = levenshtein(a, b)
+        for method in (edit_copies._distance_by_columns, edit_copies._distance_by_diagonals):
+            assert method(b, a, distance) == method(b, a, distance + 9) == distance
+            assert method(b, a, distance - 1) is None
+
+
 def test_samples_agree_exactly_where_the_walks_do():
     texts = [prose(2, 60), with_typos(prose(2, 60), 1, 4)]
 
@@ -108,6 +120,28 @@ def test_classes_equal_those_from_verifying_all_pairs(spark, nothing_is_small):
     assert tuples(edit_copy_classes(documents(spark, enumerate(texts)))) == list(enumerate(classes))
 
 
+def test_copies_with_a_header_a_footer_or_other_words_join_their_original(spark):
+    # Made-up texts with one made-up copy each, so that no third text can link the two.
+    chance, texts = random.Random(3), []
+    for seed in range(120):
+        text, other = (prose(2 * seed + n, (20, 100, 400, 1500)[seed % 4]) for n in (0, 1))
+        line, words = other[: len(text) // 4 - 1] + "\n", text.split(" ")
+        for place in chance.sample(range(len(words)), len(words) // 8):
+            words[place] = chance.choice(other.split())
+        copies = line + text, text[len(text) // 5 :], text + line, text[:9] + line + text[9:]
+        copy = (*copies, " ".join(words))[seed % 5]
+        assert edit_distance(text, copy, max(len(text), len(copy)) // 5) is not None
+        texts += [text, copy]
+    found = tuples(edit_copy_classes(documents(spark, enumerate(texts))))
+    assert found == [(i, i - i % 2) for i in range(len(texts))]
+
+
+def test_anchor_bands_do_not_depend_on_their_neighbours():
+    texts = pa.array([text for _, text in odd_documents()] + [prose(n, n) for n in range(40)])
+    alone = [EditAnchors().bands(texts[i : i + 1], 0.8)[0].as_py() for i in range(len(texts))]
+    assert EditAnchors().bands(texts, 0.8).to_pylist() == alone
+
+
 def test_odd_rows_and_no_rows(spark):
     least = {2: 1, 2**63 - 1: -(2**63)}
     expected = [(i, least.get(i, i)) for i, _ in odd_documents() if i] + [(None, 8), (None, 1)]
