@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,12 @@ COMPARED_AT_ONCE = 2**20
 COLUMNS_AT_ONCE = 32
 BANDED_AT_ONCE = 2**22
 
+# Pieces of this many characters seldom match by chance, and mostly fit between two edits.
+PIECE = 16
+
+# Up to one edit in this many characters, following diagonals is cheaper than filling columns.
+SPARSE_EDITS = 128
+
 # The band keys of this many texts make one shard, which a task sorts in memory.
 SHARD_TEXTS = 2048
 
@@ -113,14 +120,58 @@ def verified_similarity(first: Column, second: Column, min_similarity: float = 0
 
 
 def edit_distance(first: str, second: str, limit: int) -> int | None:
-    """The Levenshtein distance in code points, or None if it exceeds `limit`."""
+    """The Levenshtein distance in code points, or None if it exceeds `limit`.
+
+    Keeps the furthest row that each diagonal reaches with 0, 1, 2, ... edits, so near copies cost
+    little however long they are (Ukkonen, 1985).
+    """
+    goal = len(second) - len(first)
+    if abs(goal) > limit:
+        return None
+    # Two different end marks stop every run of matches.
+    a, b = np.append(code_points(first), -1), np.append(code_points(second), -2)
+    reach = np.zeros(1, np.int64)
+    for edits in range(limit + 1):
+        diagonals = np.arange(-edits, edits + 1)
+        reach = np.minimum(reach, np.minimum(len(first), len(second) - diagonals))
+        _follow_matches(a, b, reach, diagonals)
+        if abs(goal) <= edits and reach[edits + goal] == len(first):
+            return edits
+        padded = np.concatenate([[-1, -1], reach, [-1, -1]])
+        reach = np.maximum(padded[:-2], np.maximum(padded[1:-1], padded[2:]) + 1)
+    return None
+
+
+def is_within(first: str, second: str, limit: int) -> bool:
+    """Whether the Levenshtein distance is at most `limit`, by the cheapest way that settles it."""
     shorter, longer = sorted((first, second), key=len)
-    # Beyond about this many edits, following diagonals costs more than filling whole columns.
-    few = min(limit, len(longer) * (len(longer) + 2**11) // 2**19)
-    distance = _distance_by_diagonals(longer, shorter, few)
-    if distance is None and few < limit:
-        return _distance_by_columns(longer, shorter, limit)
-    return distance
+    return (
+        _rough_distance(longer, shorter, limit) <= limit
+        or edit_distance(longer, shorter, min(limit, len(longer) // SPARSE_EDITS)) is not None
+        or _distance_by_columns(longer, shorter, limit) is not None
+    )
+
+
+def _rough_distance(first: str, second: str, limit: int) -> int:
+    """An upper bound: the cost of matching pieces in order and rewriting what lies between them."""
+    edits = done = matched = 0
+    for start in range(0, len(first) - PIECE + 1, PIECE):
+        if edits + start - done > limit + PIECE:
+            break
+        # Looking further only after misses keeps a repeated line from luring the alignment away.
+        reach = matched + 4 * (start - done + PIECE)
+        found = second.find(first[start : start + PIECE], matched, reach)
+        if found >= 0:
+            if start > done or found > matched:
+                edits += _rewriting_cost(first[done:start], second[matched:found])
+            done, matched = start + PIECE, found + PIECE
+    return edits + _rewriting_cost(first[done:], second[matched:])
+
+
+def _rewriting_cost(old: str, new: str) -> int:
+    head = len(commonprefix([old, new]))
+    tail = len(commonprefix([old[head:][::-1], new[head:][::-1]]))
+    return max(len(old), len(new)) - head - tail
 
 
 def _distance_by_columns(longer: str, shorter: str, limit: int) -> int | None:
@@ -156,28 +207,6 @@ def _places(alphabet: str, text: str) -> dict[str, int]:
     return dict(zip(alphabet, places, strict=True))
 
 
-def _distance_by_diagonals(first: str, second: str, limit: int) -> int | None:
-    """Keeps the furthest row that each diagonal reaches with 0, 1, 2, ... edits (Ukkonen, 1985).
-
-    Close copies therefore cost little however long they are.
-    """
-    goal = len(second) - len(first)
-    if abs(goal) > limit:
-        return None
-    # Two different end marks stop every run of matches.
-    a, b = np.append(code_points(first), -1), np.append(code_points(second), -2)
-    reach = np.zeros(1, np.int64)
-    for edits in range(limit + 1):
-        diagonals = np.arange(-edits, edits + 1)
-        reach = np.minimum(reach, np.minimum(len(first), len(second) - diagonals))
-        _follow_matches(a, b, reach, diagonals)
-        if abs(goal) <= edits and reach[edits + goal] == len(first):
-            return edits
-        padded = np.concatenate([[-1, -1], reach, [-1, -1]])
-        reach = np.maximum(padded[:-2], np.maximum(padded[1:-1], padded[2:]) + 1)
-    return None
-
-
 def _follow_matches(a: np.ndarray, b: np.ndarray, reach: np.ndarray, diagonals: np.ndarray) -> None:
     """Move each diagonal's reach past the characters that match, looking ever further ahead."""
     moving = np.flatnonzero((reach >= 0) & (reach + diagonals >= 0))
@@ -253,15 +282,23 @@ def _n_partitions(frame: DataFrame) -> int:
 
 def _verified(pairs: DataFrame, nodes: DataFrame, min_similarity: float) -> DataFrame:
     """The pairs of nodes ``a`` and ``b`` whose texts are similar enough. Either may be hot."""
+
+    def is_similar(a: str, b: str) -> bool:
+        return is_within(a, b, int(round((1 - min_similarity) * max(len(a), len(b)), 6)))
+
+    @F.arrow_udf("boolean")
+    def are_similar(left: pa.Array, right: pa.Array) -> pa.Array:
+        both = zip(left, right, strict=True)
+        return pa.array([is_similar(a.as_py(), b.as_py()) for a, b in both], pa.bool_())
+
     # Pairs are small and slow to check, so their size must not decide the number of tasks.
     pairs = settle(pairs.repartition(_n_partitions(pairs), "a", "b"))
     ends = pairs.selectExpr("explode(array(a, b)) AS node").distinct()
     texts = Lookup.of(nodes.join(ends, "node", "left_semi").select("node", "text"))
     for end, other in ("ab", "ba"):
         pairs = texts.renamed(end, f"{end}_text").attach_to(pairs, [end], other)
-    similarity = verified_similarity(F.col("a_text"), F.col("b_text"), min_similarity)
-    checked = settle(pairs.select("a", "b", similarity.alias("similarity")))
-    return checked.where("similarity IS NOT NULL").select("a", "b")
+    checked = settle(pairs.select("a", "b", are_similar("a_text", "b_text").alias("is_similar")))
+    return checked.where("is_similar").select("a", "b")
 
 
 def _classes(links: DataFrame) -> Lookup:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from factorloom.llm import edit_copies, edit_embedding
 from factorloom.llm.edit_anchors import EditAnchors
-from factorloom.llm.edit_copies import edit_copy_classes, edit_distance
+from factorloom.llm.edit_copies import edit_copy_classes, edit_distance, is_within
 from factorloom.llm.edit_embedding import CONTEXT, EditEmbedding
 from tests.helpers import frame, tuples
 from tests.llm.corpus import documents, in_order, odd_documents, prose, with_typos
@@ -53,15 +53,16 @@ def test_the_bounded_distance_equals_the_full_table():
     assert edit_distance(long, "¡" + long[:200_000] + long[200_003:], 10**5) == 4
 
 
-def test_both_ways_to_the_distance_equal_the_full_table():
+def test_all_ways_to_the_distance_equal_the_full_table():
     chance = random.Random(9)
     for seed in range(300):
         text = "".join(chance.choices("ab🙂\0", k=chance.randrange(1, 120)))
         a, b = sorted((text, with_typos(text, seed, chance.randrange(len(text) + 1))), key=len)
         distance = levenshtein(a, b)
-        for method in (edit_copies._distance_by_columns, edit_copies._distance_by_diagonals):
+        for method in (edit_copies._distance_by_columns, edit_distance):
             assert method(b, a, distance) == method(b, a, distance + 9) == distance
             assert method(b, a, distance - 1) is None
+        assert is_within(a, b, distance) and not is_within(a, b, distance - 1)
 
 
 def test_samples_agree_exactly_where_the_walks_do():
