@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.operators.joins import Lookup
-from factorloom.session import spool
+from factorloom.session import discard, spool
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -27,6 +27,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             f"least({_by_hash('symbol_a', pass_no)}, {_by_hash('symbol_b', pass_no)}) AS leader",
         )
         merges = Lookup.of(ends.groupBy("node").agg(F.expr("min(leader).node AS target")))
+        spent = [links, labels] if pass_no > 1 else [links]
         if labels is None:
             labels = merges.rows.toDF("symbol", "component")
         else:
@@ -35,6 +36,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         for end in ("symbol_a", "symbol_b"):
             links = _follow(links, merges, end, spread_by="link_id")
         links = spool(links.where("symbol_a != symbol_b").drop("link_id").distinct())
+        discard(*spent)
         if links.isEmpty():
             break
     return labels

@@ -7,9 +7,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from factorloom.session import materialize
+from factorloom.session import materialize, observed
 
 BROADCAST_SETTING = "spark.factorloom.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 2**20
@@ -25,10 +25,10 @@ class Lookup:
 
     @classmethod
     def of(cls, frame: DataFrame, keep: Callable[[DataFrame], DataFrame] = materialize) -> Lookup:
-        """Compute a frame once, by `keep`, and measure it."""
-        rows = keep(frame)
-        sizes = [_bytes_sql(f"`{item.name}`", item.dataType) for item in rows.schema]
-        return cls(rows, rows.selectExpr(f"sum({' + '.join(sizes)})").collect()[0][0] or 0)
+        """Compute a frame once, by `keep`, and measure it in the same pass."""
+        sizes = [_bytes_sql(f"`{item.name}`", item.dataType) for item in frame.schema]
+        rows, totals = observed(frame, keep, n_bytes=f"sum({' + '.join(sizes)})")
+        return cls(rows, totals["n_bytes"] or 0)
 
     def is_empty(self) -> bool:
         return self.n_bytes == 0
@@ -56,9 +56,18 @@ class Lookup:
         if self.is_small():
             return facts.join(F.broadcast(self.rows), list(keys), how)
         n_salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        salted = facts.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(n_salts)))
-        copies = salted.select(*keys, "_salt").distinct().join(self.rows, list(keys))
-        return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+        salt = unused_name("_salt", facts, self.rows)
+        salted = facts.withColumn(salt, F.pmod(F.xxhash64(spread_by), F.lit(n_salts)))
+        copies = salted.select(*keys, salt).distinct().join(self.rows, list(keys))
+        return salted.join(copies, [*keys, salt], how).drop(salt)
+
+
+def unused_name(name: str, *frames: DataFrame) -> str:
+    """A lower-case name for a working column that clashes with none of the frames' own."""
+    taken = {column.lower() for frame in frames for column in frame.columns}
+    while name in taken:
+        name += "_"
+    return name
 
 
 def block_join(
@@ -114,8 +123,11 @@ def with_group_summary(
 
 
 def _bytes_sql(value: str, data_type: DataType) -> str:
-    if isinstance(data_type, StringType):
+    if isinstance(data_type, StringType | BinaryType):
         return f"16L + coalesce(octet_length({value}), 0)"
+    if isinstance(data_type, MapType):
+        keys = _bytes_sql(f"map_keys({value})", ArrayType(data_type.keyType))
+        return f"{keys} + {_bytes_sql(f'map_values({value})', ArrayType(data_type.valueType))}"
     if isinstance(data_type, StructType):
         return " + ".join(_bytes_sql(f"{value}.`{item.name}`", item.dataType) for item in data_type)
     if not isinstance(data_type, ArrayType):

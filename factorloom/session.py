@@ -7,11 +7,16 @@ import threading
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import ContextVar, copy_context
 from typing import Any
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from factorloom.sources.files import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -29,6 +34,8 @@ SESSION_DEFAULTS = {
 }
 
 _checkpoint_lock = threading.Lock()
+_spool_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_byproducts: ContextVar[list[str]] = ContextVar("byproducts")
 
 
 def build_session(
@@ -76,7 +83,56 @@ def spool(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     path = scratch_folder(spark, "spool")
     frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    spooled = spark.read.schema(frame.schema).parquet(path)
+    _spool_folders[spooled] = path
+    _byproducts.get([]).append(path)
+    return spooled
+
+
+def discard(*spooled: DataFrame) -> None:
+    """Remove the files of results of `spool` that nothing will read again."""
+    for frame in spooled:
+        Location(frame.sparkSession, _spool_folders.pop(frame)).remove()
+
+
+def without_byproducts(job: Callable[[], DataFrame]) -> DataFrame:
+    """Run a job that ends by spooling its result, and remove all that it spooled on the way."""
+    folders: list[str] = []
+    outer = _byproducts.set(folders)
+    try:
+        result = job()
+    finally:
+        _byproducts.reset(outer)
+    folders.remove(_spool_folders[result])
+    _byproducts.get([]).append(_spool_folders[result])
+    for folder in folders:
+        Location(result.sparkSession, folder).remove()
+    return result
+
+
+def spool_bucketed(frame: DataFrame, key: str, n_buckets: int) -> DataFrame:
+    """Like `spool`, but windows, aggregates and joins by `key` then need no shuffle.
+
+    A frame that is already hashed by `key` into `n_buckets` partitions is written as it lies.
+    """
+    spark = frame.sparkSession
+    name = f"spark_catalog.default.factorloom_{uuid.uuid4().hex}"
+    writer = frame.write.bucketBy(n_buckets, key).option("path", scratch_folder(spark, "buckets"))
+    writer.saveAsTable(name, "parquet")
+    try:
+        return spark.table(name)
+    finally:
+        # Only a catalog can declare buckets. The frame keeps them, and the files stay.
+        spark.sql(f"DROP TABLE {name}")
+
+
+def observed[T](
+    frame: DataFrame, write: Callable[[DataFrame], T], **aggregates: str
+) -> tuple[T, dict[str, Any]]:
+    """What `write` returns for a frame, and SQL aggregates of the rows, taken as they pass."""
+    observation = Observation()
+    measures = [F.expr(sql).alias(name) for name, sql in aggregates.items()]
+    return write(frame.observe(observation, *measures)), observation.get
 
 
 def collect_small(frame: DataFrame) -> pa.Table:
@@ -96,5 +152,6 @@ def distinct_values(frame: DataFrame) -> list[Any]:
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(len(steps)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        targets = [inheritable_thread_target(spark)(step) for step in steps]
+        futures = [pool.submit(copy_context().run, target) for target in targets]
         return [future.result() for future in futures]

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, date, datetime, time, timedelta
+from io import StringIO
 from itertools import count
 from pathlib import Path
+from time import sleep
 
 import numpy as np
 import pyarrow as pa
@@ -120,3 +122,27 @@ def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
         yield
     finally:
         spark.conf.unset(key)
+
+
+def count_jobs(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many Spark jobs `work` runs."""
+
+    def next_job_id() -> int:
+        context, group = spark.sparkContext, uuid.uuid4().hex
+        context.setLocalProperty("spark.jobGroup.id", group)
+        spark.range(1).collect()
+        context.setLocalProperty("spark.jobGroup.id", None)
+        while not (ids := context.statusTracker().getJobIdsForGroup(group)):
+            sleep(0.01)
+        return ids[0]
+
+    before = next_job_id()
+    work()
+    return next_job_id() - before - 1
+
+
+def plan_text(rows: DataFrame) -> str:
+    """The physical plan, with the columns and filters of every scan."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from factorloom.operators.joins import BROADCAST_SETTING, Lookup, block_join, with_group_summary
-from tests.helpers import frame, setting, tuples
+from tests.helpers import count_jobs, frame, setting, tuples
 
 FACTS = [("hot" if i % 10 else f"k{i % 70}", i) for i in range(2000)] + [(None, -1)]
 NAMES = {"hot": "Hot", "k10": "Ten", "unused": "Unused"}
@@ -57,3 +57,20 @@ def test_summaries_reach_every_row(spark):
     overall = with_group_summary(rows, [], "id", mean="avg(id)")
     assert tuples(by_key, "id", "mean") == [(1, 2), (3, 2), (8, 8)]
     assert tuples(overall, "id", "mean") == [(1, 4), (3, 4), (8, 4)]
+
+
+@pytest.mark.parametrize("value", ["binary(repeat('x', 5000))", "map(1, repeat('x', 5000))"])
+def test_binaries_and_maps_are_measured_by_their_length(spark, value):
+    assert 10_000 <= Lookup.of(spark.range(2).selectExpr(f"{value} AS value")).n_bytes < 11_000
+
+
+@pytest.mark.parametrize("limit", ["0", "1000000"])
+def test_columns_named_like_the_salt_survive_both_kinds_of_join(spark, limit):
+    facts = frame(spark, "key string, id int, _SALT string", [("a", 1, "own")])
+    with setting(spark, BROADCAST_SETTING, limit):
+        lookup = Lookup.of(frame(spark, "key string, _salt_ string", [("a", "looked up")]))
+        assert tuples(lookup.attach_to(facts, ["key"], "id")) == [("a", 1, "own", "looked up")]
+
+
+def test_a_lookup_is_measured_by_the_job_that_writes_it(spark):
+    assert count_jobs(spark, lambda: Lookup.of(spark.range(100))) == 1

@@ -1,9 +1,11 @@
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from factorloom import session
-from tests.helpers import setting
+from tests.helpers import plan_text, setting
 
 
 def cluster_session(settings):
@@ -36,3 +38,40 @@ def test_parallel_steps_keep_their_order_and_pass_errors_on(spark):
     assert session.in_parallel(spark, spark.range(3).count, lambda: "second") == [3, "second"]
     with pytest.raises(ZeroDivisionError):
         session.in_parallel(spark, lambda: None, lambda: 1 / 0)
+
+
+def test_a_job_leaves_only_its_result_and_that_can_be_discarded(spark):
+    def spools():
+        return set(Path(urlparse(session.checkpoint_folder(spark)).path).glob("spool-*"))
+
+    def job():
+        halves = session.in_parallel(spark, *[lambda: session.spool(earlier)] * 2)
+        return session.spool(halves[0].union(halves[1]))
+
+    earlier, before = session.spool(spark.range(3)), spools()
+    result = session.without_byproducts(job)
+    assert (result.count(), len(spools() - before)) == (6, 1)
+    session.discard(result)
+    assert spools() == before
+
+
+def test_only_spooled_tables_can_be_discarded(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "own"))
+    with pytest.raises(KeyError):
+        session.discard(spark.read.parquet(str(tmp_path / "own")))
+
+
+def test_buckets_outlive_their_catalog_entry_and_spare_a_shuffle(spark):
+    tables = spark.catalog.listTables()
+    rows = session.spool_bucketed(spark.range(100).selectExpr("id % 10 AS key"), "key", 4)
+    assert spark.catalog.listTables() == tables
+    counts = rows.groupBy("key").count()
+    assert "Exchange" not in plan_text(counts)
+    assert [row["count"] for row in counts.collect()] == [10] * 10
+
+
+@pytest.mark.parametrize("write", [session.spool, session.materialize])
+def test_rows_are_observed_as_they_are_written_even_if_there_are_none(spark, write):
+    for rows, n_rows in ((spark.range(5), 5), (spark.range(5).where("id < 0").distinct(), 0)):
+        written, totals = session.observed(rows, write, n="count(*)")
+        assert written.count() == totals["n"] == n_rows
