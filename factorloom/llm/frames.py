@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorloom.session import spool
@@ -13,6 +16,8 @@ from factorloom.session import spool
 WORD = r"[^\x20\x09-\x0D]+"
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_cleanup_lock = threading.Lock()
+_cleanup_users: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
 
 
 def or_empty(column: str | Column) -> Column:
@@ -30,23 +35,24 @@ def document_key(*columns: str) -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), version.alias("version"))
 
 
-def unused_name(frame: DataFrame, name: str) -> str:
-    """A name for a working column that clashes with none of the caller's."""
-    taken = {column.lower() for column in frame.columns}
-    while name in taken:
-        name += "_"
-    return name
-
-
 def settle(frame: DataFrame) -> DataFrame:
     """Write a frame to the shared folder and free the shuffle files behind it at once.
 
     Otherwise they stay until the next garbage collection, and successive steps pile up on disk.
     """
-    conf = frame.sparkSession.conf
-    before = conf.get(_SHUFFLE_CLEANUP)
-    conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with _cleaning_up(frame.sparkSession):
         return spool(frame)
+
+
+@contextmanager
+def _cleaning_up(spark: SparkSession) -> Iterator[None]:
+    """Keep Spark's clean-up on while any thread needs it, and then restore the caller's setting."""
+    with _cleanup_lock:
+        users = _cleanup_users.setdefault(spark, [])
+        users.append(spark.conf.get(_SHUFFLE_CLEANUP))
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
     finally:
-        conf.set(_SHUFFLE_CLEANUP, before)
+        with _cleanup_lock:
+            spark.conf.set(_SHUFFLE_CLEANUP, users.pop())

@@ -16,8 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.llm.frames import WORD, document_key, or_empty, settle, unused_name
-from factorloom.operators.joins import Lookup
+from factorloom.llm.frames import WORD, document_key, or_empty, settle
+from factorloom.operators.joins import Lookup, unused_name
 from factorloom.operators.ranking import exact_rank, running_total
 
 

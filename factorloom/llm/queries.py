@@ -11,9 +11,14 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from factorloom.llm.collocations import top_collocations
 from factorloom.llm.edit_copies import edit_copy_classes
+from factorloom.llm.manifest import build_manifest, proof_digest
 from factorloom.llm.mixing import Mix, cycling_weights, plan_mix
 from factorloom.llm.packing import pack_documents
+from factorloom.llm.personal_data import PersonalDataTagger, find_personal_data, spans_text
+from factorloom.llm.personal_examples import labelled_examples
+from factorloom.llm.personal_patterns import PATTERNS
 from factorloom.llm.quality_classifier import QualityClassifier
 from factorloom.llm.quality_rules import assess
 from factorloom.llm.repeats import mark_repeats
@@ -33,6 +38,7 @@ SOURCE_WEIGHTS = (1, 2, 3)
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 2
 SEQUENCE_TOKENS = 1024
+PHRASES_PER_LANGUAGE = 2000
 URL_RULES = (
     UrlRule(ALLOW, "com", "/"),
     UrlRule(BLOCK, "example.com", "/en/"),
@@ -115,6 +121,50 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_score")
 
 
+def best_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's strongest phrases: ``a`` uses of it, ``l`` and ``r`` of its parts, in ``n``."""
+    best = top_collocations(read_table(spark, data_dir, "documents"), PHRASES_PER_LANGUAGE)
+    return best.selectExpr(
+        "lang",
+        "rank",
+        "phrase",
+        "count AS a",
+        "left_count AS l",
+        "right_count AS r",
+        "lang_words AS n",
+        "score",
+    )
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's pattern matches, counted and digested, and its spans with the tagger's."""
+    docs = read_table(spark, data_dir, "documents")
+    found = find_personal_data(docs, PersonalDataTagger.fit(labelled_examples(docs)))
+    counts = [
+        F.expr(f"bigint(size(filter(pattern_spans, span -> span.kind = '{kind}'))) AS n_{kind}")
+        for kind in PATTERNS
+    ]
+    return found.select(
+        "doc_id",
+        *counts,
+        F.sha2(spans_text(F.col("pattern_spans")), 256).alias("base_sha256"),
+        spans_text(F.concat("pattern_spans", "tagged_spans")).alias("spans"),
+    )
+
+
+def audit_report(originals: DataFrame, copies: DataFrame) -> DataFrame:
+    """Each original's place in their manifest, and whether its copy still leads to the root."""
+    return build_manifest(originals).verify(copies).select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        proof_digest(F.col("proof")).alias("proof_sha256"),
+        "folded_root",
+        "verified",
+    )
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 

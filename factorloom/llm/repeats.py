@@ -25,8 +25,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from factorloom.llm.anchors import shared_passages
 from factorloom.llm.arrays import binary_array, flat_bytes, merge_intervals, ranges, run_bounds
 from factorloom.llm.burrows_wheeler import common_prefixes, suffix_array
-from factorloom.llm.frames import document_key, settle, unused_name
-from factorloom.operators.joins import Lookup
+from factorloom.llm.frames import document_key, settle
+from factorloom.operators.joins import Lookup, unused_name
 
 # Small shards are indexed together up to this size, at which the arrays still fit the CPU's cache.
 BLOCK_BYTES = 56 * 2**10
@@ -93,7 +93,7 @@ def without_repeats(docs: DataFrame, config: RepeatConfig = RepeatConfig()) -> D
 
 def _with_spans(docs: DataFrame, config: RepeatConfig) -> tuple[DataFrame, str]:
     """The documents with a column of their spans, null if there are none, and its name."""
-    key, spans = unused_name(docs, "key"), unused_name(docs, "spans")
+    key, spans = unused_name("key", docs), unused_name("spans", docs)
     found = _repeated_spans(docs, config).renamed(key, spans).join_side()
     return docs.withColumn(key, document_key()).join(found, key, "left").drop(key), spans
 

@@ -24,9 +24,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.llm.arrays import bounds_of, slices_by_size
-from factorloom.llm.frames import document_key, settle, unused_name
+from factorloom.llm.frames import document_key, settle
 from factorloom.operators.components import connected_components
-from factorloom.operators.joins import Lookup
+from factorloom.operators.joins import Lookup, unused_name
 
 BITS = 64
 SEED = 42
@@ -80,7 +80,7 @@ def near_duplicate_groups(docs: DataFrame, config: SimHashConfig = SimHashConfig
 
 def drop_near_duplicates(docs: DataFrame, config: SimHashConfig = SimHashConfig()) -> DataFrame:
     """Keep exactly one unchanged row of each of the `near_duplicate_groups`, with its least id."""
-    key = unused_name(docs, "key")
+    key = unused_name("key", docs)
     leaders = _with_leaders(docs, config).where("key = leader").select(F.col("key").alias(key))
     distinct = docs.withColumn(key, document_key()).dropDuplicates([key])
     return distinct.join(leaders.distinct(), key, "left_semi").drop(key)

@@ -93,3 +93,40 @@ SELECT doc_id, count(byte) AS n_bytes, count(byte) FILTER (is_removed) AS n_remo
 FROM documents LEFT JOIN edges USING (doc_id)
 GROUP BY doc_id
 """
+
+BEST_COLLOCATIONS_SQL = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words
+    FROM (SELECT lang, unnest(regexp_split_to_array(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[.,;:!?\x0A-\x0D]')) AS piece FROM documents)
+), suffixes AS (
+    SELECT lang, unnest([words[start:start + 2] FOR start IN range(1, len(words) + 1)]) AS words
+    FROM pieces
+), counts AS (
+    SELECT lang, gram, count(*) AS f
+    FROM (SELECT lang, unnest([words[:n] FOR n IN range(1, len(words) + 1)]) AS gram FROM suffixes)
+    GROUP BY ALL HAVING f >= 10
+), around AS (
+    SELECT lang, gram, max(f) AS longer
+    FROM (SELECT lang, unnest([whole[:2], whole[2:]]) AS gram, f
+        FROM counts AS triples(lang, whole, f) WHERE len(whole) = 3)
+    GROUP BY ALL
+), places AS (
+    SELECT lang, gram, f AS a, unnest(range(1, len(gram))) AS k
+    FROM counts LEFT JOIN around USING (lang, gram)
+    WHERE 100 * coalesce(longer, 0) < 50 * f
+), cuts AS (
+    SELECT lang, array_to_string(gram, ' ') AS phrase, a, l, r,
+        (1000000::HUGEINT * a * a // (l::HUGEINT * r))::BIGINT AS score
+    FROM (SELECT *, gram[:k] AS head, gram[k + 1:] AS tail FROM places)
+    JOIN counts AS heads(lang, head, l) USING (lang, head)
+    JOIN counts AS tails(lang, tail, r) USING (lang, tail)
+    QUALIFY row_number() OVER (PARTITION BY lang, gram ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM cuts
+JOIN (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang) USING (lang)
+QUALIFY rank <= 2000
+"""

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.llm.boosting import BoostedTrees, BoostingConfig
-from factorloom.llm.frames import let, or_empty, settle, unused_name
-from factorloom.operators.joins import Lookup
+from factorloom.llm.frames import let, or_empty, settle
+from factorloom.operators.joins import Lookup, unused_name
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -92,7 +92,7 @@ class UrlModel:
 
     def with_scores(self, pages: DataFrame) -> DataFrame:
         """Add or replace ``block_score``, the probability that a row's ``url`` is to be blocked."""
-        parts, features = unused_name(pages, "parts"), unused_name(pages, "features")
+        parts, features = unused_name("parts", pages), unused_name("features", pages)
         parsed = pages.withColumn(parts, url_parts("url"))
         rows = _with_features(parsed, parts, features, self.suffix_shares)
         scored = rows.withColumn("block_score", self.trees.score(F.col(features)))
@@ -198,7 +198,7 @@ def _suffix(parts: Column, kind: str) -> Column:
 def _with_features(rows: DataFrame, parts: str, name: str, shares: dict[str, Lookup]) -> DataFrame:
     """Add the lexical features of column `parts` and its suffixes' shares, a half if unknown."""
     rows = rows.withColumn(name, lexical_features(F.col(parts)))
-    suffix, share = unused_name(rows, "suffix"), unused_name(rows, "share")
+    suffix, share = unused_name("suffix", rows), unused_name("share", rows)
     for kind, known in shares.items():
         keyed = rows.withColumn(suffix, _suffix(F.col(parts), kind))
         joined = known.renamed(suffix, share).attach_to(keyed, [suffix], parts, "left")

@@ -32,8 +32,9 @@ def stage_results(spark, docs, folder):
         (queries.rule_verdicts, sql.RULE_VERDICTS_SQL),
         (queries.archived_pages, sql.ARCHIVED_PAGES_SQL),
         (queries.repeated_passages, sql.REPEATED_PASSAGES_SQL),
+        (queries.best_collocations, sql.BEST_COLLOCATIONS_SQL),
     ],
-    ids=["rule_verdicts", "archived_pages", "repeated_passages"],
+    ids=["rule_verdicts", "archived_pages", "repeated_passages", "best_collocations"],
 )
 def test_queries_match_their_sql(spark, sample_dir, query, statement):
     with duckdb.connect() as connection:
