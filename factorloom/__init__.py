@@ -4,10 +4,12 @@ from factorloom.config import ModelConfig, RefreshConfig, SelectionConfig
 from factorloom.plans.model import FactorModel
 from factorloom.queries.market import Market
 from factorloom.session import build_session
+from factorloom.sources.catalog import CatalogStore
 from factorloom.sources.landing import Landing
 from factorloom.sources.store import Store
 
 __all__ = [
+    "CatalogStore",
     "FactorModel",
     "Landing",
     "Market",

@@ -12,15 +12,24 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from factorloom.config import CAUTIOUS_SELECTION, TEXTBOOK_MODEL, ModelConfig, SelectionConfig
+from factorloom.config import (
+    CAUTIOUS_SELECTION,
+    TEXTBOOK_MODEL,
+    ModelConfig,
+    RefreshConfig,
+    SelectionConfig,
+)
 from factorloom.operators.bar_requests import BarRequest, serve_bars
-from factorloom.plans import end_to_end, history, publish, refresh, selection
+from factorloom.operators.request_tables import REQUESTS
+from factorloom.plans import end_to_end, from_database, history, publish, refresh, selection
 from factorloom.plans.model import analyse_store
+from factorloom.plans.sector_report import report_sectors
 from factorloom.queries import factors, feeds, fits, investing, prices, streams
 from factorloom.queries.market import Data, Market
 from factorloom.session import build_session
+from factorloom.sources.catalog import CatalogStore
 from factorloom.sources.database import Database
-from factorloom.sources.landing import Landing
+from factorloom.sources.landing import Landing, read_csv
 from factorloom.sources.store import Store
 from factorloom.streaming import jobs
 from factorloom.streaming.refresh import recurring_refresh
@@ -48,7 +57,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("factorloom").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
     landing = Landing(spark, options.landing, options.universe_csv)
-    options.command(landing, Store(spark, options.store), options).show(options.show, False)
+    store = Store(spark, options.store)
+    if options.catalog:
+        store = CatalogStore.in_database(spark, options.store, options.catalog)
+    options.command(landing, store, options).show(options.show, False)
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, Data], DataFrame]]:
@@ -66,9 +78,10 @@ def _load_archive(landing: Landing, store: Store, _: argparse.Namespace) -> Data
     return refresh.describe_store(store, refresh.load_archive(landing, store))
 
 
-def _refresh(landing: Landing, store: Store, _: argparse.Namespace) -> DataFrame:
+def _refresh(landing: Landing, store: Store, options: argparse.Namespace) -> DataFrame:
     """Replace the store's fundamentals and prices with those of the newest finished run."""
-    return refresh.refresh_market_data(landing, store)
+    config = RefreshConfig(max_failure_rate=options.max_failure_rate)
+    return refresh.refresh_market_data(landing, store, config)
 
 
 def _owed_requests(landing: Landing, store: Store, _: argparse.Namespace) -> DataFrame:
@@ -129,7 +142,22 @@ def _bars(landing: Landing, store: Store, options: argparse.Namespace) -> DataFr
     """Export bars of the price log for any look-back, end date and bar length."""
     (look_back, look_back_unit), (length, unit) = options.look_back, options.bar
     request = BarRequest(int(look_back), look_back_unit, int(length), unit, options.end)
-    return store.write_export("bars", serve_bars(landing.table("stock_prices"), [request]))
+    bars = serve_bars(landing.table("stock_prices"), [replace(request, symbol=options.symbol)])
+    return store.write_export("bars", bars)
+
+
+def _serve_requests(landing: Landing, store: Store, options: argparse.Namespace) -> DataFrame:
+    """Answer a table of history requests, each with its own symbol, window and bar length."""
+    if options.requests.endswith(".csv"):
+        requests = read_csv(landing.spark, options.requests, REQUESTS)
+    else:
+        requests = landing.spark.read.schema(REQUESTS).parquet(options.requests)
+    return history.serve_requests(landing.table("stock_prices"), requests, store)
+
+
+def _sector_report(landing: Landing, store: Store, options: argparse.Namespace) -> DataFrame:
+    """Fit and score the store as it is, and show what each listed sector contributed."""
+    return report_sectors(store, landing, _model_config(options), _selection_config(options))
 
 
 def _publish(_: Landing, store: Store, options: argparse.Namespace) -> DataFrame:
@@ -141,7 +169,14 @@ def _publish(_: Landing, store: Store, options: argparse.Namespace) -> DataFrame
 def _fit_database(landing: Landing, store: Store, options: argparse.Namespace) -> DataFrame:
     """Fit the model from a database's tables, and keep it in the store."""
     database = _database(store, options)
-    return publish.fit_from_database(database, landing, store, _model_config(options))
+    return from_database.fit_from_database(database, landing, store, _model_config(options))
+
+
+def _database_buy_list(landing: Landing, store: Store, options: argparse.Namespace) -> DataFrame:
+    """Export scores and a buy list from a database, also one that another program filled."""
+    settings = _model_config(options), _selection_config(options)
+    database = _database(store, options)
+    return from_database.buy_list_from_database(database, landing, store, *settings)
 
 
 def _query(landing: Landing, store: Store, options: argparse.Namespace) -> DataFrame:
@@ -182,12 +217,18 @@ def _parser() -> argparse.ArgumentParser:
         own.set_defaults(command=command)
         own.add_argument("--landing", required=command is not _publish, help="folder of the inputs")
         own.add_argument("--store", required=True, help="folder of tables, reports and exports")
+        own.add_argument("--catalog", metavar="DATABASE", help="keep the main tables there by name")
         own.add_argument("--universe-csv", help="the ticker list, if it is a CSV file elsewhere")
         own.add_argument("--show", type=int, default=30, help="rows of the result to print")
         return own
 
     add_command("load-archive", _load_archive)
-    add_command("refresh", _refresh)
+    add_command("refresh", _refresh).add_argument(
+        "--max-failure-rate",
+        type=float,
+        default=RefreshConfig.max_failure_rate,
+        help="leave the store as it is if a larger share of a feed's responses failed",
+    )
     add_command("owed-requests", _owed_requests)
     add_command("merge-history", _merge_history)
     add_command("import-wide", _import_wide)
@@ -196,6 +237,7 @@ def _parser() -> argparse.ArgumentParser:
     run = _with_model_options(add_command("run", _run))
     run.add_argument("--label", default="latest", help="a new label redoes all stages")
     _with_model_options(add_command("analyse", _analyse))
+    _with_model_options(add_command("sector-report", _sector_report))
     query = add_command("query", _query)
     query.add_argument(
         "name", choices=sorted(named_queries()), metavar="NAME", help="one of: %(choices)s"
@@ -208,9 +250,13 @@ def _parser() -> argparse.ArgumentParser:
     bars.add_argument("--look-back", nargs=2, default=["1", "year"], metavar=("N", "UNIT"))
     bars.add_argument("--bar", nargs=2, default=["1", "day"], metavar=("N", "UNIT"))
     bars.add_argument("--end", type=date.fromisoformat, help="by default the latest date")
+    bars.add_argument("--symbol", help="by default all stocks")
+    add_command("serve-requests", _serve_requests).add_argument("requests", help="CSV or Parquet")
     publishing = add_command("publish", _publish)
     publishing.add_argument("--prices", action="store_true", help="publish the prices too")
-    for own in (publishing, _with_model_options(add_command("fit-database", _fit_database))):
+    fitting = _with_model_options(add_command("fit-database", _fit_database))
+    buying = _with_model_options(add_command("database-buy-list", _database_buy_list))
+    for own in (publishing, fitting, buying):
         own.add_argument("--jdbc-url", required=True)
         own.add_argument("--schema", default=Database.schema)
     return parser

@@ -24,10 +24,12 @@ class RefreshConfig:
     Attributes:
         time_zone: Zone in which a candle's instant is turned into a trading date.
         max_missing_dates: A symbol that lacks more dates of its sector's calendar is dropped.
+        max_failure_rate: A batch refresh stops if a larger share of a feed's responses failed.
     """
 
     time_zone: str = EXCHANGE_TIME_ZONE
     max_missing_dates: int = MAX_MISSING_DATES
+    max_failure_rate: float = 1.0
 
 
 @dataclass(frozen=True)

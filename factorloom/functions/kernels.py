@@ -6,8 +6,10 @@ and a column per date. `design` has a row per date: a one, then the factors.
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Callable, Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -190,3 +192,28 @@ def _to_arrow(result: np.ndarray) -> pa.Array:
         return pa.array(result)
     offsets = np.arange(len(result) + 1, dtype=np.int32) * result.shape[1]
     return pa.ListArray.from_arrays(offsets, result.ravel())
+
+
+def student_t_tails(t_values: np.ndarray, freedom: np.ndarray) -> np.ndarray:
+    """The two-sided tail of Student's t, with full relative precision however small it is.
+
+    That is the incomplete beta function of ``freedom / (freedom + t**2)``, here by its continued
+    fraction (Abramowitz and Stegun, 26.5.8), from whichever end that converges fast.
+    """
+    ratio, ones = t_values**2 / freedom, np.ones(len(freedom))
+    is_central = ratio * (freedom + 2) < 3
+    a, b = np.where(is_central, [ones, freedom], [freedom, ones]) / 2
+    x, rest = np.where(is_central, [ratio, ones], [ones, ratio]) / (1 + ratio)
+    log_gamma = np.vectorize(math.lgamma, otypes=[float])
+    scale = x**a * rest**b * np.exp(log_gamma(a + b) - log_gamma(a) - log_gamma(b)) / a
+
+    fraction, upper, lower, is_open = ones.copy(), 1.0, 0.0, ones.astype(bool)
+    for step in count(1):
+        m = step // 2
+        above = -(a + m) * (a + b + m) if step % 2 else m * (b - m)
+        term = above * x / ((a + step - 1) * (a + step))
+        upper, lower = 1 + term / upper, 1 / (1 + term * lower)
+        fraction *= np.where(is_open, upper * lower, 1)
+        is_open &= np.abs(upper * lower - 1) > 1e-15
+        if not is_open.any():
+            return np.where(is_central, 1 - scale / fraction, scale / fraction)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.config import SelectionConfig
@@ -17,6 +17,7 @@ from factorloom.operators.timeseries import latest_value
 from factorloom.session import materialize
 
 BOOK_TO_MARKET_LIMIT = 5
+LOOK_BACK_MONTHS = 6
 
 _FORECAST = LinearModel(
     "actual_return",
@@ -67,19 +68,18 @@ def holdout_errors(sample: DataFrame, positions: range, train_percent: int = 80)
     return errors.where("n_test > 0").selectExpr("*", skill)
 
 
-def walk_forward(
+def monthly_candidates(
     observations: DataFrame,
-    histories: DataFrame,
     months: Calendar,
     config: SelectionConfig,
-    look_back: int = 6,
+    look_back: int = LOOK_BACK_MONTHS,
     min_observations: int = 100,
 ) -> DataFrame:
-    """Each month's picks, chosen on the `look_back` months before it, and what they then earned.
+    """Each month's scored stocks, fitted on the `look_back` months before it.
 
     Returns are reduced to moments per stock and month once; every look-back pools those.
     """
-    tested = Calendar(months.spark, months.dates[look_back:]).as_array()
+    tested = months.as_array()
     monthly = THREE_FACTORS.moments(
         observations.withColumn("seen_in", F.trunc("trade_date", "month")), ["symbol", "seen_in"]
     )
@@ -88,11 +88,21 @@ def walk_forward(
     pooled = THREE_FACTORS.pool(served, ["symbol", "month_start"])
     fits = THREE_FACTORS.solve(pooled.where(F.col("n_obs") >= min_observations))
     candidates = materialize(fits.select("month_start", "symbol", "alpha", "rsquared"))
+    return score(candidates, config, by=["month_start"])
 
-    scored = score(candidates, config, by=["month_start"])
+
+def month_prices() -> dict[str, Column]:
+    """A history's latest close before ``month_start``, and that through the month's end."""
+    return {
+        "first_price": latest_value(before=F.col("month_start")),
+        "last_price": latest_value(before=F.add_months("month_start", 1)),
+    }
+
+
+def walk_forward(scored: DataFrame, histories: DataFrame, config: SelectionConfig) -> DataFrame:
+    """The best of each month's `monthly_candidates`, and what they then earned."""
     picks = Lookup.of(top_k(scored, config.n_picks, best_first("symbol"), by=["month_start"]))
-    bought_at = latest_value(before=F.col("month_start"))
-    sold_at = latest_value(before=F.add_months("month_start", 1))
+    bought_at, sold_at = month_prices().values()
     held = histories.join(picks.join_side(), "symbol").select(
         "month_start", "pick_no", "symbol", "alpha", (sold_at / bought_at - 1).alias("held_return")
     )

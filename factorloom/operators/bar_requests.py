@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from factorloom.config import DAYS_PER_WEEK
 from factorloom.functions.dates import date_literal, date_to_epoch, epoch_to_date
+from factorloom.functions.symbols import clean_symbol
 from factorloom.operators.closes import closes_by_symbol, usable_records
 
 MILLIS_PER_MINUTE = 60_000
@@ -27,7 +28,7 @@ class BarRequest:
     """Bars of `bar_length` units over the `look_back` calendar units that end with `end`.
 
     A look-back of one ``year_to_date`` starts on 1 January. Without `end` the window ends on the
-    latest date with a close.
+    latest date with a close, and without `symbol` the request covers all stocks.
     """
 
     look_back: int
@@ -35,6 +36,7 @@ class BarRequest:
     bar_length: int
     bar_unit: str
     end: date | None = None
+    symbol: str | None = None
 
     def __post_init__(self) -> None:
         if self.look_back < 1 or self.look_back_unit not in LOOK_BACK_UNITS:
@@ -53,23 +55,31 @@ class BarRequest:
         return date(year, month + 1, day) + timedelta(1)
 
     def covers(self) -> Column:
-        return F.col("trade_date").between(date_literal(self.first_date()), date_literal(self.end))
+        dated = F.col("trade_date").between(date_literal(self.first_date()), date_literal(self.end))
+        if self.symbol is None:
+            return dated
+        return dated & (F.col("symbol") == clean_symbol(F.lit(self.symbol)))
 
     def bar_start(self) -> Column:
-        """The first instant of the bar that holds a row's ``trade_date`` or its ``moment``."""
-        first, day = date_literal(self.first_date()), F.col("trade_date")
-        if self.bar_unit == "minute":
-            millis, length = F.unix_millis("moment"), self.bar_length * MILLIS_PER_MINUTE
-            return F.timestamp_millis(millis - (millis - date_to_epoch(first)) % length)
-        if self.bar_unit == "month":
-            month = F.trunc(day, "month")
-            n_months = F.months_between(month, F.trunc(first, "month")).cast("int")
-            start = F.add_months(month, -(n_months % self.bar_length))
-        else:
-            origin = F.trunc(first, "week") if self.bar_unit == "week" else first
-            length = self.bar_length * DAYS_IN[self.bar_unit]
-            start = F.date_sub(day, F.datediff(day, origin) % length)
-        return F.timestamp_millis(date_to_epoch(start))
+        first = date_literal(self.first_date())
+        return bar_start(first, F.lit(self.bar_length), F.lit(self.bar_unit))
+
+
+def bar_start(first: Column, length: Column, unit: Column) -> Column:
+    """The first instant of the bar that holds a row's ``trade_date`` or its ``moment``.
+
+    Bars run from the window's `first` date, or from the start of its week or month.
+    """
+    day, millis = F.col("trade_date"), F.unix_millis(F.col("moment").cast("timestamp"))
+    minute = millis - (millis - date_to_epoch(first)) % (length.cast("long") * MILLIS_PER_MINUTE)
+    n_months = MONTHS_IN["year"] * (F.year(day) - F.year(first)) + F.month(day) - F.month(first)
+    n_days = F.datediff(day, first)
+    start = (
+        F.when(unit == "month", F.add_months(F.trunc(day, "month"), -(n_months % length)))
+        .when(unit == "week", day - (n_days + F.weekday(first)) % (length * DAYS_PER_WEEK))
+        .otherwise(day - n_days % length)
+    )
+    return F.timestamp_millis(F.when(unit == "minute", minute).otherwise(date_to_epoch(start)))
 
 
 STANDARD_REQUESTS = (
@@ -89,7 +99,7 @@ def serve_bars(log: DataFrame, requests: Sequence[BarRequest] = STANDARD_REQUEST
     latest = usable_records(log).agg(F.max("trade_date")).collect()[0][0] or date.max
     numbered = list(enumerate((replace(one, end=one.end or latest) for one in requests), start=1))
     parts = []
-    for within_day, prices_of in ((True, _instant_prices), (False, _closing_prices)):
+    for within_day, prices_of in ((True, instant_prices), (False, _closing_prices)):
         own = {no: one for no, one in numbered if (one.bar_unit == "minute") == within_day}
         if own:
             wanted = reduce(lambda either, one: either | one.covers(), own.values(), F.lit(False))
@@ -97,7 +107,8 @@ def serve_bars(log: DataFrame, requests: Sequence[BarRequest] = STANDARD_REQUEST
     return reduce(DataFrame.unionByName, parts)
 
 
-def _instant_prices(log: DataFrame) -> DataFrame:
+def instant_prices(log: DataFrame) -> DataFrame:
+    """The highest price of each symbol and ``moment``, among records made on their own date."""
     on_own_date = epoch_to_date(F.unix_millis("recorded_at")) == F.col("trade_date")
     return (
         usable_records(log)

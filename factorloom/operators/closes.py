@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 from factorloom.config import DAYS_PER_WEEK
 from factorloom.functions.numeric import is_price
 from factorloom.operators.ranking import keep_greatest
-from factorloom.operators.timeseries import latest_value, unpack, unpacking_tasks, with_returns
+from factorloom.operators.timeseries import (
+    latest_value,
+    pack,
+    unpack,
+    unpacking_tasks,
+    with_returns,
+)
 
 CLOSE_KEY = ("symbol", "trade_date")
 
@@ -48,7 +54,7 @@ def symbol_profiles(log: DataFrame) -> DataFrame:
     )
 
 
-def price_histories(log: DataFrame) -> DataFrame:
+def price_histories(log: DataFrame, n_partitions: int | None = None) -> DataFrame:
     """The closes as one history per symbol with its current sector, partitioned by symbol.
 
     The log is read once. Closes cross both shuffles as one row per symbol and week with a slot for
@@ -65,8 +71,9 @@ def price_histories(log: DataFrame) -> DataFrame:
     )
     in_order = F.expr("sort_array(collect_list(struct(monday, closes))) AS weeks")
     dates = "transform(week.closes, (close, slot) -> if(close IS NULL, NULL, week.monday + slot))"
+    spread = (n_partitions, "symbol") if n_partitions else ("symbol",)
     return (
-        weeks.repartition("symbol")
+        weeks.repartition(*spread)
         .groupBy("symbol")
         .agg(in_order, F.expr("min(listing).sector AS sector"))
         .selectExpr(
@@ -78,6 +85,34 @@ def price_histories(log: DataFrame) -> DataFrame:
     )
 
 
+def stored_histories(prices: DataFrame, n_partitions: int) -> DataFrame:
+    """Rows of a store's prices as one history per symbol, partitioned by symbol.
+
+    A stock that moved may linger in a sector that kept its old prices, and its newest stay with a
+    close counts. ``other_dates`` are the symbol's stored dates that are not in that history, so
+    the calendar needs no second scan. A symbol without any close has an empty history.
+    """
+    stays = pack(prices, ["symbol", "snapshot_id", "sector"]).selectExpr(
+        "symbol",
+        "dates",
+        """struct(array_max(values) IS NOT NULL, snapshot_id, sector,
+                  filter(dates, (day, i) -> values[i] IS NOT NULL) AS dates,
+                  array_compact(values) AS values) AS stay""",
+    )
+    return (
+        stays.repartition(n_partitions, "symbol")
+        .groupBy("symbol")
+        .agg(F.max("stay").alias("stay"), F.expr("flatten(collect_list(dates)) AS all_dates"))
+        .selectExpr(
+            "symbol",
+            "stay.dates",
+            "stay.values",
+            "stay.sector",
+            "array_except(all_dates, stay.dates) AS other_dates",
+        )
+    )
+
+
 def closes_by_symbol(log: DataFrame) -> DataFrame:
     """One close per symbol and date, partitioned so that work per symbol needs no more shuffles."""
     return unpack(price_histories(log), ["symbol"])

@@ -35,7 +35,7 @@ def standard_errors(rows: DataFrame) -> DataFrame:
         F.sqrt(noise * F.first(scale)).alias(f"{term}_error")
         for term, scale in THREE_FACTORS.error_scales().items()
     ]
-    fit = [F.first(name).alias(name) for name in (*THREE_FACTORS.coefficients, "rsquared")]
+    fit = [F.first(name).alias(name) for name in (*THREE_FACTORS.coefficients, "rsquared", "n_obs")]
     return rows.groupBy("kind", "symbol").agg(*fit, *errors)
 
 

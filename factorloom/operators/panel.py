@@ -33,11 +33,11 @@ class Panel:
     """The series of a market. All frames are read several times and should be cheap to read.
 
     Attributes:
-        stocks: Histories of the stocks to model, by ``symbol`` and with their ``sector``.
+        stocks: Histories of the stocks to model with their ``sector``, bucketed by ``symbol``.
         members: ``symbol``, ``portfolio`` and ``shares_outstanding`` of the portfolios' members.
         indices: Histories of the indices and of the market, by ``kind`` and ``symbol``.
         calendar: Every date on which any series may have a close.
-        n_tasks: Over how many tasks the stocks are spread once they are unpacked.
+        n_buckets: How many buckets the stocks have.
         cap_weighted: Portfolios hold all outstanding shares of a member, not one.
     """
 
@@ -45,7 +45,7 @@ class Panel:
     members: DataFrame
     indices: DataFrame
     calendar: Calendar
-    n_tasks: int
+    n_buckets: int
     cap_weighted: bool = False
 
     def n_stocks(self) -> int:
@@ -69,26 +69,24 @@ class Panel:
 
     def histories(self, kinds: Collection[str] = ALL_KINDS) -> DataFrame:
         """One history per series of the given kinds."""
-        parts = []
-        if "stock" in kinds:
-            parts.append(self.stocks.selectExpr("'stock' AS kind", "symbol", "dates", "values"))
-        if "index" in kinds or "market" in kinds:
-            parts.append(self.indices.where(F.col("kind").isin(*kinds)))
-        if "portfolio" in kinds:
-            baskets = self.calendar.spark.createDataFrame(self._portfolios.drop_null())
-            parts.append(
-                baskets.selectExpr("'portfolio' AS kind", "portfolio AS symbol", "dates", "values")
-            )
-        return reduce(DataFrame.unionByName, parts)
+        return reduce(DataFrame.unionByName, self._stocks(kinds) + self._others(kinds))
 
     def prices(self, kinds: Collection[str] = ALL_KINDS) -> DataFrame:
         """One row per series and calendar date; ``close_price`` is null in gaps."""
         return unpack(self.histories(kinds), ["kind", "symbol"], self.calendar.as_array())
 
     def prices_by_symbol(self, kinds: Collection[str]) -> DataFrame:
-        """`prices`, partitioned so that windows and aggregates per series need no more shuffles."""
-        n_tasks = self.n_tasks if "stock" in kinds else len(kinds)
-        histories = self.histories(kinds).repartition(n_tasks, "symbol")
+        """`prices`, partitioned so that windows and aggregates per series need no more shuffles.
+
+        The stocks stay in their buckets, and only the few other series are sent to join them.
+        """
+        parts = self._stocks(kinds)
+        if others := self._others(kinds):
+            n_partitions = self.n_buckets if parts else len(kinds)
+            # Spark sees that both sides of the union are partitioned alike only in this order.
+            together = reduce(DataFrame.unionByName, others)
+            parts = [together.repartition(n_partitions, "symbol"), *parts]
+        histories = reduce(DataFrame.unionByName, parts)
         return unpack(histories, ["kind", "symbol"], self.calendar.as_array())
 
     def returns(self, kinds: Collection[str] = ALL_KINDS) -> DataFrame:
@@ -101,6 +99,22 @@ class Panel:
         is_common = F.col("trade_date") >= date_literal(self.first_common_return())
         return self.returns(["stock"]).where(is_common)
 
+    def _stocks(self, kinds: Collection[str]) -> list[DataFrame]:
+        if "stock" not in kinds:
+            return []
+        return [self.stocks.selectExpr("'stock' AS kind", "symbol", "dates", "values")]
+
+    def _others(self, kinds: Collection[str]) -> list[DataFrame]:
+        parts = []
+        if "index" in kinds or "market" in kinds:
+            parts.append(self.indices.where(F.col("kind").isin(*kinds)))
+        if "portfolio" in kinds:
+            baskets = self.calendar.spark.createDataFrame(self._portfolios.drop_null())
+            parts.append(
+                baskets.selectExpr("'portfolio' AS kind", "portfolio AS symbol", "dates", "values")
+            )
+        return parts
+
     @cached_property
     def _portfolios(self) -> pa.Table:
         """At most seven rows: one per portfolio, and one for the stocks outside of them all."""

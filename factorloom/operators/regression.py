@@ -82,16 +82,20 @@ class LinearModel:
         return solved.selectExpr(*keys, *self.coefficients, "rsquared", "n_obs")
 
     def fit_alongside(self, rows: DataFrame, keys: Sequence[str], train: str = "true") -> DataFrame:
-        """Put each group's fit, made on its rows where `train` holds, on all of its rows.
+        """Put each group's fit, made on its rows where `train` holds, on all of its rows."""
+        return self.fit_gathered(rows, keys, train).selectExpr("* EXCEPT (_rows)", "inline(_rows)")
 
-        The rows are gathered beside their moments, so that the input is computed once and each
-        group solved once. Groups must therefore be bounded, as one series is by the calendar.
+    def fit_gathered(self, rows: DataFrame, keys: Sequence[str], train: str = "true") -> DataFrame:
+        """One row per group with its fit, and all of its rows in the array ``_rows``.
+
+        The input is computed once and each group solved once. Groups must be bounded, as one series
+        is by the calendar.
         """
         others = ", ".join(name for name in rows.columns if name not in keys)
         gathered = F.expr(f"collect_list(struct({others})) AS _rows")
         moments = [moment.of_rows() for moment in self._moments()]
         groups = self._observed(rows, train).groupBy(*keys).agg(gathered, *moments)
-        return self.solve(groups).selectExpr("* EXCEPT (_rows)", "inline(_rows)")
+        return self.solve(groups)
 
     def fit_rolling(
         self, rows: DataFrame, keys: Sequence[str], shared: DataFrame, length: int
@@ -128,6 +132,21 @@ class LinearModel:
         moments = [moment.of_rows() for moment in self._moments()]
         return self._observed(rows).groupBy(*keys).agg(*moments, *others)
 
+    def from_arrays(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Moments from the arrays ``minima`` and ``maxima`` and the flat matrix ``products``.
+
+        All three are over a constant one, the predictors and the response, in that order.
+        """
+        columns = dict(enumerate([*self.predictors, self.response], start=1))
+        places = {}
+        for i, a in columns.items():
+            places |= {f"sum_{a}": f"products[{i}]", f"min_{a}": f"minima[{i}]"}
+            places[f"max_{a}"] = f"maxima[{i}]"
+            for j, b in columns.items():
+                places[_entry("sum", a, b)] = f"products[{i * (len(columns) + 1) + j}]"
+        moments = [f"if(products[0] > 0, {sql}, NULL) AS {name}" for name, sql in places.items()]
+        return rows.selectExpr(*keys, "bigint(products[0]) AS n_obs", *moments)
+
     def pool(self, moments: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Combine rows of moments into the moments of all their observations together."""
         return moments.groupBy(*keys).agg(*[moment.of_groups() for moment in self._moments()])

@@ -15,7 +15,7 @@ optimizer copies the JSON parsing into the filter.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,10 +28,11 @@ from factorloom.functions.symbols import clean_symbol
 from factorloom.operators.joins import Lookup
 from factorloom.operators.ranking import keep_greatest, running_extreme
 from factorloom.operators.timeseries import unpack, unpacking_tasks
-from factorloom.session import materialize
+from factorloom.session import materialize, observed
 
 FUNDAMENTALS_FEED = "fundamentals"
 PRICES_FEED = "prices"
+STATUSES = ("ok", "no_response", "malformed", "empty", "unknown")
 ENVELOPE = ("request_id", "snapshot_id", "symbol", "fetched_at")
 
 # Of a date's candles the newest run wins, then the last request, latest time and highest close.
@@ -79,6 +80,13 @@ def response_statuses(fundamentals: DataFrame, prices: DataFrame) -> DataFrame:
     return parse_fundamentals(fundamentals).drop(*FIGURE_MEMBERS).unionByName(judged_prices)
 
 
+def keep_counted(
+    judged: DataFrame, keep: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, dict[str, int]]:
+    """Compute judged responses once, by `keep`, and count the rows of each status in that pass."""
+    return observed(judged, keep, **{name: f"count_if(status = '{name}')" for name in STATUSES})
+
+
 def rejected(parsed: DataFrame) -> DataFrame:
     """The unusable responses, once each, with their status and raw text."""
     failures = parsed.where("status != 'ok'").select("feed", *ENVELOPE, "status", "payload")

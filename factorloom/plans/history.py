@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.config import RefreshConfig
-from factorloom.operators import responses, wide
+from factorloom.operators import request_tables, responses, wide
 from factorloom.operators.closes import CLOSE_KEY, price_histories
 from factorloom.operators.quality import screen_histories
 from factorloom.plans.refresh import finished_runs
@@ -16,13 +18,16 @@ from factorloom.sources.sheets import SheetExport
 from factorloom.sources.store import Store
 from factorloom.sources.table import BY_MONTH, BY_SECTOR
 
+log = logging.getLogger(__name__)
+
 
 def validate_responses(landing: Landing, store: Store) -> DataFrame:
     """Each request's status. Rejected responses go to the report ``quarantine`` with their text."""
     judged = responses.response_statuses(
         landing.table("fundamentals_payloads"), landing.table("price_payloads")
     )
-    statuses = materialize(judged.distinct())
+    statuses, counts = responses.keep_counted(judged.distinct(), materialize)
+    log.info("responses by status: %s", counts)
     store.write_report("quarantine", statuses.where("status != 'ok'"))
     return statuses.drop("payload")
 
@@ -97,6 +102,17 @@ class PriceHistory:
         )
 
 
+def serve_requests(records: DataFrame, requests: DataFrame, store: Store) -> DataFrame:
+    """Answer a table of history requests from price records into the table ``requested_bars``.
+
+    Requests that are invalid or find no prices go to the report ``unanswered_requests``.
+    """
+    checked = spool(request_tables.checked_requests(requests, records))
+    bars = store.write_table("requested_bars", request_tables.requested_bars(checked, records))
+    store.write_report("unanswered_requests", request_tables.unanswered_requests(checked, bars))
+    return bars
+
+
 def export_wide_sheets(log: DataFrame, store: Store, width: int = wide.SHEET_COLUMNS) -> DataFrame:
     """Export the screened closes as wide sheets to ``exports/wide_prices``; read the cells back."""
     histories = materialize(price_histories(log))

@@ -1,12 +1,14 @@
 """The three-factor model of a market, from stored data to a fit for every series.
 
-The price log is read and reduced once, into a checkpoint with one history per stock. Everything
-that grows with the market stays in Spark from there. Only tables with a row per date are
-collected: the calendar, the index levels, the rates and the factors.
+The prices are read and reduced once, into a Parquet table with one history per stock. It is
+bucketed by symbol, so all work per series runs where the histories lie, and a step that needs only
+dates or sectors reads no prices. Only tables with a row per date are collected: the calendar, the
+index levels, the rates and the factors.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
@@ -23,19 +25,33 @@ from factorloom.functions.numeric import period_return
 from factorloom.operators import factors, fundamentals, market, splits
 from factorloom.operators.bars import bar_start
 from factorloom.operators.calendar import Calendar
-from factorloom.operators.closes import current_prices, history_returns, price_histories
+from factorloom.operators.closes import (
+    close_to_close_returns,
+    current_prices,
+    price_histories,
+    stored_histories,
+)
 from factorloom.operators.diagnostics import fitted_rows, residual_checks
 from factorloom.operators.joins import Lookup
 from factorloom.operators.panel import SERIES, Panel
 from factorloom.operators.portfolios import assign_portfolios
 from factorloom.operators.quality import screen_histories, sector_calendars
-from factorloom.operators.ranking import keep_greatest
 from factorloom.operators.regression import THREE_FACTORS
-from factorloom.operators.timeseries import interpolate, pack, unpacking_tasks, with_returns
-from factorloom.session import collect_small, in_parallel, materialize
+from factorloom.operators.timeseries import interpolate, unpack, unpacking_tasks, with_returns
+from factorloom.operators.universe import listed_stocks
+from factorloom.session import (
+    collect_small,
+    discard,
+    distinct_values,
+    in_parallel,
+    spool,
+    spool_bucketed,
+)
 from factorloom.sources.landing import Landing
 from factorloom.sources.store import Store
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class _Prices:
@@ -44,6 +60,7 @@ class _Prices:
     histories: DataFrame
     stocks: DataFrame
     calendar: Calendar
+    n_buckets: int
 
 
 @dataclass(frozen=True)
@@ -52,7 +69,7 @@ class FactorModel:
 
     Attributes:
         panel: The screened stocks, the indices and the portfolios on one calendar.
-        histories: The closes of all symbols, screened out or not.
+        histories: The closes of all symbols, screened out or not, bucketed by symbol.
         ranked: The eligible stocks with their size and value buckets.
         rates: The risk-free quotes in use, by ``trade_date``, as a yearly ``fraction``.
     """
@@ -68,12 +85,12 @@ class FactorModel:
         """Model the price log and the latest archived fundamentals."""
 
         def load_prices() -> _Prices:
-            log = _clip(landing.table("stock_prices"), config)
-            histories = _keep_histories(price_histories(log), landing, config)
+            records = _clip(landing.table("stock_prices"), config)
+            histories, n_buckets = _keep_histories(price_histories, records, landing, config)
             calendars = sector_calendars(histories)
             kept = screen_histories(histories, config.max_missing_dates, calendars).where("kept")
             calendar = Calendar.of(calendars.rows, F.explode("calendar"))
-            return _Prices(histories, kept.select(*histories.columns), calendar)
+            return _Prices(histories, kept.select(*histories.columns), calendar, n_buckets)
 
         def load_figures() -> DataFrame:
             archive = landing.table("stored_fundamentals")
@@ -97,15 +114,10 @@ class FactorModel:
 
         def load_prices() -> _Prices:
             prices = _clip(closes, config)
-            stays = pack(prices.dropna(subset="close_price"), ["symbol", "snapshot_id", "sector"])
-            # A stock that moved may linger in a sector that kept its old prices.
-            newest = keep_greatest(stays, ["symbol"], ["snapshot_id", "sector"]).drop("snapshot_id")
-            histories, calendar = in_parallel(
-                landing.spark,
-                lambda: _keep_histories(newest, landing, config),
-                lambda: Calendar.of(prices),
-            )
-            return _Prices(histories, histories, calendar)
+            stored, n_buckets = _keep_histories(stored_histories, prices, landing, config)
+            calendar = Calendar.of(stored, F.explode(F.concat("dates", "other_dates")))
+            histories = stored.where("size(dates) > 0").drop("other_dates")
+            return _Prices(histories, histories, calendar, n_buckets)
 
         def load_figures() -> DataFrame:
             return fundamentals.eligible_stocks(fundamentals.current_figures(figures))
@@ -142,7 +154,7 @@ class FactorModel:
             members=members,
             indices=spark.createDataFrame(indices),
             calendar=calendar,
-            n_tasks=unpacking_tasks(prices.histories),
+            n_buckets=prices.n_buckets,
             cap_weighted=config.cap_weighted,
         )
         return cls(config, panel, prices.histories, ranked, rates)
@@ -197,9 +209,13 @@ class FactorModel:
         """Alpha, the three betas, ``rsquared`` and ``n_obs`` of every candidate series."""
         return THREE_FACTORS.fit(self.candidate_sample(stocks_only), ["kind", "symbol"])
 
+    def own_returns(self) -> DataFrame:
+        """Every symbol's return from each of its closes to the next."""
+        return close_to_close_returns(unpack(self.histories, ["symbol"]))
+
     def own_date_fits(self) -> DataFrame:
         """Every symbol's fit on its own close-to-close returns, with nothing filled or screened."""
-        return fit_on_own_dates(history_returns(self.histories), self.observed_factors())
+        return fit_on_own_dates(self.own_returns(), self.observed_factors())
 
     def weekly_fits(self) -> DataFrame:
         """Every stock's fit on weekly returns, over the weeks in which all factors exist."""
@@ -221,6 +237,11 @@ class FactorModel:
         """The last close of every stock and index, by ``kind`` and ``symbol``."""
         return current_prices(self.panel.histories(["stock", "index"]))
 
+    def with_sectors(self, rows: DataFrame) -> DataFrame:
+        """Add to a few rows per series their ``sector``, which is null for all but stocks."""
+        joined = rows.join(self.histories.select("symbol", "sector"), "symbol", "left")
+        return joined.withColumn("sector", F.expr("if(kind = 'stock', sector, NULL)"))
+
     def with_stock_details(self, rows: DataFrame) -> DataFrame:
         """The rows of kind ``stock``, each with its ``sector`` and ``current_price``."""
         stocks = rows.where("kind = 'stock'").drop("kind")
@@ -255,22 +276,39 @@ class FactorModel:
 
 
 def analyse_store(store: Store, landing: Landing, config: ModelConfig = ModelConfig()) -> DataFrame:
-    """Fit a refreshed store, write the tables ``model`` and ``residuals``, and read the latter."""
+    """Fit a refreshed store, write the tables ``model`` and ``residuals``, and read the latter.
+
+    The sample is built and fitted once. Each table then reads its own columns of that result.
+    """
     model = FactorModel.from_store(store, landing, config)
-    sectors = Lookup.of(model.histories.selectExpr("'stock' AS kind", "symbol", "sector"))
+    warn_of_empty_sectors(listed_stocks(landing.universe()), model.histories, store)
+    fit = ["kind", "symbol", *THREE_FACTORS.coefficients, "rsquared", "n_obs"]
+    sample = model.candidate_sample().drop("position", "rf")
+    series = spool(THREE_FACTORS.fit_gathered(sample, SERIES).select(*fit, "_rows"))
     residuals = (
-        fitted_rows(model.candidate_sample())
-        .join(sectors.join_side(), list(SERIES), "left")
-        .select("kind", "symbol", "trade_date", "sector", "ret", "fitted", "residual")
+        model.with_sectors(series)
+        .selectExpr("*", "inline(_rows)")
+        .withColumn("fitted", THREE_FACTORS.prediction())
+        .select("kind", "symbol", "trade_date", "sector", "ret", "fitted")
+        .withColumn("residual", F.expr("ret - fitted"))
     )
     stored, _ = in_parallel(
         store.spark,
         lambda: store.write_table("residuals", residuals),
-        lambda: store.write_table("model", model.fits()),
+        lambda: store.write_table("model", series.select(*fit)),
     )
+    discard(series)
     return stored
 
 
+def warn_of_empty_sectors(listed: DataFrame, priced: DataFrame, store: Store) -> None:
+    """Log each listed ``sector`` without a priced row; keep them as ``sectors_without_prices``."""
+    empty = listed.select("sector").subtract(priced.select("sector").distinct())
+    store.write_report("sectors_without_prices", empty)
+    for sector in distinct_values(store.report("sectors_without_prices").read()):
+        log.warning("sector %s has no prices and is left out of the model", sector)
+
+
 def model_inputs(config: ModelConfig) -> list[str]:
     """The landed tables that a model of a store reads."""
     share_counts = ["stored_fundamentals"] if config.repair_splits else []
@@ -282,12 +320,22 @@ def fit_on_own_dates(returns: DataFrame, observed_factors: DataFrame) -> DataFra
     return THREE_FACTORS.fit(returns.join(observed_factors, "trade_date", "left"), ["symbol"])
 
 
-def _keep_histories(histories: DataFrame, landing: Landing, config: ModelConfig) -> DataFrame:
-    histories = materialize(histories)
-    if not config.repair_splits:
-        return histories
-    figures = fundamentals.snapshot_figures(landing.table("stored_fundamentals"))
-    return materialize(splits.adjusted_histories(histories, splits.find_splits(histories, figures)))
+def _keep_histories(
+    histories_of: Callable[[DataFrame, int], DataFrame],
+    prices: DataFrame,
+    landing: Landing,
+    config: ModelConfig,
+) -> tuple[DataFrame, int]:
+    """The histories in a scan of prices, written in a bucket per split, and how many those are."""
+    most = int(landing.spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    n_buckets = min(unpacking_tasks(prices), most)
+    histories = spool_bucketed(histories_of(prices, n_buckets), "symbol", n_buckets)
+    if config.repair_splits:
+        figures = fundamentals.snapshot_figures(landing.table("stored_fundamentals"))
+        found = splits.find_splits(histories.where("size(dates) > 0"), figures)
+        adjusted = splits.adjusted_histories(histories, found).repartition(n_buckets, "symbol")
+        histories = spool_bucketed(adjusted, "symbol", n_buckets)
+    return histories, n_buckets
 
 
 def _clip(rows: DataFrame, config: ModelConfig, date_column: str = "trade_date") -> DataFrame:

@@ -7,24 +7,27 @@ from pyspark.sql import functions as F
 
 from factorloom.config import SelectionConfig
 from factorloom.operators import (
+    allocation,
     backtests,
     diagnostics,
+    events,
     factors,
     joint_test,
     risk,
     scoring,
     similarity,
 )
-from factorloom.operators.allocation import positions
 from factorloom.operators.calendar import Calendar
 from factorloom.operators.closes import closes_by_symbol, current_prices, history_returns
 from factorloom.operators.estimators import return_vectors
-from factorloom.operators.fundamentals import eligible_snapshots
+from factorloom.operators.fundamentals import change_history, eligible_snapshots
+from factorloom.operators.ledger import account_ledger
 from factorloom.operators.portfolios import assign_portfolios
 from factorloom.plans.model import FactorModel
 from factorloom.plans.selection import choose, scored_candidates
 from factorloom.session import collect_small, in_parallel, materialize
 from factorloom.sources.landing import Landing
+from factorloom.sources.store import Store
 
 
 def point_in_time_portfolios(landing: Landing) -> DataFrame:
@@ -49,6 +52,42 @@ def walk_forward_backtest(
     model: FactorModel, landing: Landing, config: SelectionConfig = SelectionConfig()
 ) -> DataFrame:
     """Replay the selection month by month, on size and value factors that were known then."""
+    scored, _ = _monthly_candidates(model, landing, config)
+    return backtests.walk_forward(scored, model.histories, config)
+
+
+def simulate_accounts(
+    model: FactorModel, landing: Landing, store: Store, config: SelectionConfig = SelectionConfig()
+) -> DataFrame:
+    """Replay that selection for every account into the table ``account_ledger``; read it back.
+
+    Accounts that cannot be served go to the report ``invalid_accounts``.
+    """
+    checked = allocation.checked_accounts(landing.table("investor_accounts"), config)
+    (scored, months), _ = in_parallel(
+        landing.spark,
+        lambda: _monthly_candidates(model, landing, config),
+        lambda: store.write_report("invalid_accounts", checked.where("defect IS NOT NULL")),
+    )
+    prices, accounts = backtests.month_prices(), checked.where("defect IS NULL")
+    priced = model.histories.join(scored, "symbol").withColumns(prices).drop("dates", "values")
+    picks = allocation.account_picks(accounts, materialize(priced), ["month_start"], list(prices))
+    return store.write_table("account_ledger", account_ledger(accounts, picks, months.dates))
+
+
+def book_value_event_study(
+    model: FactorModel, landing: Landing, window: events.EventWindow = events.EventWindow()
+) -> DataFrame:
+    """Each stock's abnormal return around every change of its reported book value per share."""
+    changes = events.book_value_changes(change_history(landing.table("stored_fundamentals")))
+    dates, positions = Calendar(landing.spark, model.sample_dates()), model.sample_positions()
+    return events.event_study(changes, model.sample(["stock"]), dates, positions, window)
+
+
+def _monthly_candidates(
+    model: FactorModel, landing: Landing, config: SelectionConfig
+) -> tuple[DataFrame, Calendar]:
+    """The scored stocks of each month that has enough months before it, and those months."""
     spark = landing.spark
     assigned = materialize(point_in_time_portfolios(landing))
     market, styles, dates = in_parallel(
@@ -58,9 +97,9 @@ def walk_forward_backtest(
         lambda: Calendar.of(model.histories, F.explode("dates")),
     )
     one_row_per_date = F.broadcast(spark.createDataFrame(market.join(styles, "trade_date")))
-    returns = history_returns(model.without_excluded(model.histories))
-    observations = returns.join(one_row_per_date, "trade_date")
-    return backtests.walk_forward(observations, model.histories, dates.months(), config)
+    observations = model.without_excluded(model.own_returns()).join(one_row_per_date, "trade_date")
+    tested = Calendar(spark, dates.months().dates[backtests.LOOK_BACK_MONTHS :])
+    return backtests.monthly_candidates(observations, tested, config), tested
 
 
 def monthly_forecasts(log: DataFrame, landing: Landing) -> DataFrame:
@@ -96,7 +135,7 @@ def account_value_at_risk(model: FactorModel, lots: DataFrame) -> DataFrame:
     stocks = current_prices(model.panel.stocks).drop("sector").join(vectors, "symbol", "left")
     no_dates = F.array().cast("array<double>")
     stocks = stocks.withColumn("values", F.coalesce("values", no_dates))
-    return risk.value_at_risk(positions(lots), stocks)
+    return risk.value_at_risk(allocation.positions(lots), stocks)
 
 
 def correlated_pairs(model: FactorModel, threshold: float = 0.9) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from factorloom.config import TEXTBOOK_MODEL, ModelConfig
 from factorloom.operators import backtests, diagnostics, estimators, scoring
+from factorloom.operators.discoveries import alpha_discoveries
 from factorloom.operators.factors import FACTORS
 from factorloom.operators.regression import THREE_FACTORS
 from factorloom.plans import research
@@ -77,6 +78,18 @@ def coefficient_significance(spark: SparkSession, data: Data) -> DataFrame:
     return diagnostics.coefficient_significance(_fitted_rows(spark, data))
 
 
+def alpha_false_discoveries(spark: SparkSession, data: Data) -> DataFrame:
+    """Which textbook alphas are more than luck, when all stocks are tested at once."""
+    sample = Market.of(spark, data).model(TEXTBOOK_MODEL).candidate_sample()
+    return alpha_discoveries(diagnostics.standard_errors(diagnostics.fitted_rows(sample)))
+
+
+def book_value_event_study(spark: SparkSession, data: Data) -> DataFrame:
+    """Each stock's abnormal return around every change of its reported book value."""
+    market = Market.of(spark, data)
+    return research.book_value_event_study(market.model(), market.landing)
+
+
 def bootstrap_alpha_errors(spark: SparkSession, data: Data) -> DataFrame:
     """The uncertainty of every alpha, from resampling dates and not from assuming normal errors."""
     model = Market.of(spark, data).model()

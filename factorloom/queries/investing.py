@@ -73,6 +73,12 @@ def walk_forward_backtest(spark: SparkSession, data: Data) -> DataFrame:
     return research.walk_forward_backtest(market.model(), market.landing, market.selection)
 
 
+def simulate_account_growth(spark: SparkSession, data: Data) -> DataFrame:
+    """Every investor's value, cash and turnover when the picks are bought anew each month."""
+    market, store = Market.of(spark, data), Store.scratch(spark)
+    return research.simulate_accounts(market.model(), market.landing, store, market.selection)
+
+
 def allocate_accounts(spark: SparkSession, data: Data) -> DataFrame:
     """A buy list for every investor, each with their own amount, length and sector."""
     market, store = Market.of(spark, data), Store.scratch(spark)

@@ -1,6 +1,6 @@
--- uses: daily_closes, screened_closes, market_composite, six_portfolios
+-- uses: stock_dates, screened_closes, market_composite, six_portfolios
 WITH calendar AS (
-    SELECT trade_date FROM daily_closes UNION SELECT trade_date FROM market_composite
+    SELECT trade_date FROM stock_dates UNION SELECT trade_date FROM market_composite
 ), stocks AS MATERIALIZED (
     SELECT symbol, trade_date, close_price
     FROM (SELECT * FROM calendar, (SELECT DISTINCT symbol FROM screened_closes))

@@ -31,6 +31,11 @@ SESSION_DEFAULTS = {
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Stream state then lives on disk, and a batch saves only what it changed.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 _checkpoint_lock = threading.Lock()
@@ -110,6 +115,19 @@ def without_byproducts(job: Callable[[], DataFrame]) -> DataFrame:
     return result
 
 
+def spool_parts(frame: DataFrame, part: str) -> Callable[[int], DataFrame]:
+    """Spool rows by the whole number that the SQL `part` gives; return a reader of one part."""
+    spark = frame.sparkSession
+    folder = Location(spark, scratch_folder(spark, "parts"))
+    frame.withColumn("spooled_part", F.expr(part)).write.parquet(folder.path, None, "spooled_part")
+
+    def read(number: int) -> DataFrame:
+        own = folder.child(f"spooled_part={number}")
+        return spark.read.schema(frame.schema).parquet(*[own.path] * own.exists())
+
+    return read
+
+
 def spool_bucketed(frame: DataFrame, key: str, n_buckets: int) -> DataFrame:
     """Like `spool`, but windows, aggregates and joins by `key` then need no shuffle.
 
@@ -149,9 +167,14 @@ def distinct_values(frame: DataFrame) -> list[Any]:
     return sorted(collect_small(frame.distinct()).column(0).drop_null().to_pylist())
 
 
-def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
-    """Submit independent Spark actions at the same time and return their results in order."""
-    with ThreadPoolExecutor(len(steps)) as pool:
+def in_parallel(
+    spark: SparkSession, *steps: Callable[[], Any], at_once: int | None = None
+) -> list[Any]:
+    """Run independent Spark actions, all or some `at_once`, and return their results in order.
+
+    An error is raised only once every step has ended.
+    """
+    with ThreadPoolExecutor(at_once or len(steps)) as pool:
         targets = [inheritable_thread_target(spark)(step) for step in steps]
         futures = [pool.submit(copy_context().run, target) for target in targets]
         return [future.result() for future in futures]

@@ -32,6 +32,13 @@ class Location:
     def child(self, name: str) -> Location:
         return Location(self._spark, f"{self.path}/{name}")
 
+    def qualified(self) -> str:
+        """The absolute path with its file system, as a catalog needs it."""
+        return self._file_system.makeQualified(self._hadoop_path).toString()
+
+    def make_folder(self) -> None:
+        self._file_system.mkdirs(self._hadoop_path)
+
     def move_to(self, target: Location) -> None:
         """Rename this file or folder, or fail if `target` is already there."""
         self._file_system.mkdirs(target._hadoop_path.getParent())

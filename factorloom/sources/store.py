@@ -38,6 +38,11 @@ class Store:
         """Daily closes, replaced a sector at a time; ``snapshot_id`` is the run they came from."""
         return self.table("prices", BY_SECTOR, STORE_PRICES)
 
+    @property
+    def scored_results(self) -> Table:
+        """The fitted series but the outliers, with their objectives."""
+        return self.table("scored_results")
+
     def table(self, name: str, partition_by: str | None = None, schema: str | None = None) -> Table:
         """A Parquet table that other jobs read."""
         return Table(self.spark, f"{self.folder}/tables/{name}", partition_by, schema)

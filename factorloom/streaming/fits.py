@@ -2,96 +2,44 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from factorloom.operators.closes import CLOSE_KEY, latest_closes
-from factorloom.operators.joins import Lookup
 from factorloom.operators.regression import THREE_FACTORS
-from factorloom.operators.timeseries import with_returns
-from factorloom.session import collect_small, materialize
+from factorloom.session import collect_small
 from factorloom.sources.store import Store
-from factorloom.sources.table import BY_DAY, BY_MONTH, by_symbol_bucket
-from factorloom.streaming.runner import catch_up
-from factorloom.streaming.upsert import Upsert, with_keys
+from factorloom.streaming.changes import ChangeLog
+from factorloom.streaming.runner import catch_up, log_path, log_stream
+from factorloom.streaming.state import changed_moments
 
-_CLOSES = "symbol string, trade_date date, recorded_at timestamp, close_price double"
 _FITS = (
     "symbol string, alpha double, beta_market double, beta_smb double, beta_hml double, "
     "rsquared double, n_obs bigint"
 )
-_MONTH_KEY = ("symbol", "month")
+_REQUESTS = "refit_requests"
 
 
 def follow_factor_fits(records: DataFrame, daily_factors: DataFrame, store: Store) -> DataFrame:
-    """Keep the table ``live_fits``: every symbol's fit on its own returns and on fixed factors."""
-    live = LiveFits(store, daily_factors)
-    catch_up(records, store, "live_fits", lambda batch, _: live.take_in(batch))
-    return live.fits.read()
+    """Keep the table ``live_fits``: every symbol's fit on its own returns and on fixed factors.
 
-
-class LiveFits:
-    """The closes, a summary of them per symbol and month, and the fits pooled from the summaries.
-
-    A summary holds the regression moments of the returns within its month, and the closes at both
-    ends. So a changed close makes only its own month of closes be read again.
+    A batch reads the state of its own symbols only, and appends the fits that it changes.
     """
+    complete = daily_factors.selectExpr("unix_date(trade_date) AS day", *THREE_FACTORS.predictors)
+    days, *factors = (own.to_numpy() for own in collect_small(complete.dropna()).sort_by("day"))
+    requests = log_stream(store, _REQUESTS, "symbol string")
+    moments, fits = changed_moments(records, requests, days, np.column_stack(factors)), _fits(store)
 
-    def __init__(self, store: Store, daily_factors: DataFrame) -> None:
-        self.closes = store.table("live_fit_closes", BY_DAY, _CLOSES)
-        self.months = store.table("live_fit_months", BY_MONTH)
-        self.fits = store.table("live_fits", by_symbol_bucket(store.spark), _FITS)
-        self._factors = F.broadcast(store.spark.createDataFrame(collect_small(daily_factors)))
-
-    def take_in(self, records: DataFrame) -> None:
-        """Fit anew the symbols whose closes the records change."""
-        change = Upsert.reducing(self.closes, records, CLOSE_KEY, latest_closes)
-        if change is None:
-            return
-        closes = _with_month(change.rows)
-        if change.keys is not None:
-            months = Lookup.of(closes.select(*_MONTH_KEY).distinct())
-            every_day = "explode(sequence(month, last_day(month))) AS trade_date"
-            dates = months.rows.select("month").distinct().selectExpr(every_day)
-            days = self.closes.partitions_of(dates)
-            unchanged = with_keys(self.closes.read(days), change.keys, present=False)
-            closes = closes.unionByName(with_keys(_with_month(unchanged), months))
-        self._refit(closes)
-        change.commit()
-
-    def refit_all(self) -> None:
-        """Fit every symbol anew, as is needed once the factors have changed."""
-        self._refit(_with_month(self.closes.read()))
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        fits.append(THREE_FACTORS.solve(THREE_FACTORS.from_arrays(batch, ["symbol"])), batch_id)
 
-    def _refit(self, whole_months: DataFrame) -> None:
-        change = Upsert.replacing(self.months, self._summaries(whole_months), _MONTH_KEY)
-        summaries = change.rows
-        if change.keys is not None:
-            symbols = Lookup.of(change.keys.rows.select("symbol").distinct())
-            stored = with_keys(self.months.read(), symbols)
-            unchanged = with_keys(stored, change.keys, present=False)
-            summaries = materialize(summaries.unionByName(unchanged))
-        Upsert.replacing(self.fits, self._pooled(summaries), ["symbol"]).commit()
-        change.commit()
+    catch_up(moments, store, "live_fits", apply_batch)
+    return fits.read()
 
-    def _summaries(self, closes: DataFrame) -> DataFrame:
-        returns = with_returns(closes, _MONTH_KEY).join(self._factors, "trade_date", "left")
-        return THREE_FACTORS.moments(
-            returns,
-            _MONTH_KEY,
-            F.expr("min(trade_date) AS trade_date"),
-            F.expr("min_by(close_price, trade_date) AS first_close"),
-            F.expr("max_by(close_price, trade_date) AS last_close"),
-        )
 
-    def _pooled(self, summaries: DataFrame) -> DataFrame:
-        previous = "lag(last_close) OVER (PARTITION BY symbol ORDER BY month)"
-        turns = summaries.selectExpr("symbol", "trade_date", f"first_close / {previous} - 1 AS ret")
-        between = THREE_FACTORS.moments(turns.join(self._factors, "trade_date"), ["symbol"])
-        pooled = THREE_FACTORS.pool(between.union(summaries.select(*between.columns)), ["symbol"])
-        columns = ["symbol", *THREE_FACTORS.coefficients, "rsquared", "n_obs"]
-        return THREE_FACTORS.solve(pooled).select(*columns)
+def request_refits(store: Store) -> None:
+    """Have the next start fit every symbol anew, as is needed once the factors have changed."""
+    _fits(store).read().select("symbol").write.parquet(log_path(store, _REQUESTS), mode="append")
 
 
-def _with_month(closes: DataFrame) -> DataFrame:
-    return closes.withColumn("month", F.trunc("trade_date", "month"))
+def _fits(store: Store) -> ChangeLog:
+    return ChangeLog(store, "live_fits", _FITS, ["symbol"])

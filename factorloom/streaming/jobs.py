@@ -39,8 +39,8 @@ def factor_fits(landing: Landing, store: Store) -> DataFrame:
 
 def extend_factor_fits(landing: Landing, store: Store) -> DataFrame:
     """Derive ``daily_factors`` anew, so that later dates count, refit all symbols and follow on."""
-    factors = store.write_table("daily_factors", FactorModel.from_archive(landing).daily_factors())
-    fits.LiveFits(store, factors).refit_all()
+    store.write_table("daily_factors", FactorModel.from_archive(landing).daily_factors())
+    fits.request_refits(store)
     return factor_fits(landing, store)
 
 

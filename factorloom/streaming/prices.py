@@ -8,14 +8,18 @@ from pyspark.sql import functions as F
 from factorloom.operators.closes import CLOSE_KEY, latest_closes, unusable_records, usable_records
 from factorloom.operators.joins import Lookup
 from factorloom.operators.portfolios import basket_prices
-from factorloom.operators.ranking import top_k
 from factorloom.session import in_parallel
 from factorloom.sources.store import Store
-from factorloom.sources.table import BY_DAY, BY_MONTH, by_symbol_bucket
+from factorloom.sources.table import BY_DAY, BY_MONTH
+from factorloom.streaming.changes import ChangeLog
 from factorloom.streaming.runner import catch_up, set_aside
+from factorloom.streaming.state import changed_quotes
 from factorloom.streaming.upsert import Upsert, accumulate
 
-_CLOSES = "symbol string, trade_date date, recorded_at timestamp, close_price double"
+_QUOTES = (
+    "symbol string, price_date date, current_price double, previous_date date, "
+    "previous_price double, last_return double"
+)
 _DAILY_RANGES = (
     "symbol string, trade_date date, close_price double, recorded_at timestamp, "
     "low_price double, high_price double"
@@ -52,27 +56,21 @@ def follow_daily_closes(records: DataFrame, store: Store) -> DataFrame:
 
 
 def follow_current_prices(records: DataFrame, store: Store) -> DataFrame:
-    """Keep each symbol's two latest closes in the table ``current_prices``; return price and move.
+    """Keep the table ``current_prices``: each symbol's last two closes and the move between them.
 
-    An older date can never become one of the latest two again, so nothing else is remembered.
+    The closes live in Spark's state store, and a batch appends the symbols that it changes.
     """
-    table = store.table("current_prices", by_symbol_bucket(store.spark), _CLOSES)
-
-    def latest_two(log: DataFrame) -> DataFrame:
-        return top_k(latest_closes(log), 2, [F.desc("trade_date")], by=["symbol"]).drop("pick_no")
-
-    def apply_batch(batch: DataFrame, _: int) -> None:
-        accumulate(table, batch, ["symbol"], latest_two)
-
-    catch_up(records, store, "current_prices", apply_batch)
-    closes = table.read()
-    quotes = closes.groupBy("symbol").agg(
-        F.expr("max(trade_date) AS price_date"),
-        F.expr("max_by(close_price, trade_date) AS current_price"),
-        F.expr("if(count(*) > 1, min(trade_date), NULL) AS previous_date"),
-        F.expr("if(count(*) > 1, min_by(close_price, trade_date), NULL) AS previous_price"),
+    table = ChangeLog(store, "current_prices", _QUOTES, ["symbol"])
+    quotes = changed_quotes(records).selectExpr(
+        "symbol",
+        "date_from_unix_date(element_at(days, -1)) AS price_date",
+        "element_at(prices, -1) AS current_price",
+        "date_from_unix_date(try_element_at(days, -2)) AS previous_date",
+        "try_element_at(prices, -2) AS previous_price",
     )
-    return quotes.selectExpr("*", "current_price / previous_price - 1 AS last_return")
+    moves = quotes.withColumn("last_return", F.expr("current_price / previous_price - 1"))
+    catch_up(moves, store, "current_prices", table.append)
+    return table.read()
 
 
 def follow_portfolio_prices(records: DataFrame, members: DataFrame, store: Store) -> DataFrame:

@@ -1,9 +1,9 @@
 """The recurring refresh: the store follows the refresh runs as their responses land.
 
-A start has two steps. The streams parse new responses, once each, into an inbox that is
-partitioned by run. Then the store is brought in line with the inbox. A ledger of how many
-responses of each finished run were applied shows which sectors are behind, whether because
-responses came in or because a run that was held back has finished since.
+A start has three steps per feed. A stream parses the new responses, once each, into an inbox that
+is partitioned by run. A second one follows the inbox and adds each micro-batch to a tally of
+usable responses per run and sector. Where the tally differs from the ledger of what was applied,
+the store is then brought in line. So an older run is read only if a sector must fall back to it.
 """
 
 from __future__ import annotations
@@ -11,22 +11,22 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.config import RefreshConfig
 from factorloom.operators import responses
-from factorloom.operators.joins import Lookup
 from factorloom.operators.quality import require_unique
 from factorloom.operators.universe import listed_stocks
 from factorloom.plans import refresh
-from factorloom.session import in_parallel, materialize
+from factorloom.session import collect_small, distinct_values, in_parallel, materialize
 from factorloom.sources.landing import Landing
 from factorloom.sources.store import Store
 from factorloom.sources.table import Table
-from factorloom.streaming.runner import append_new_rows
+from factorloom.streaming.runner import append_new_rows, catch_up, log_stream, set_aside
 
-_LEDGER = "snapshot_id bigint, sector string, n_responses bigint, members_hash bigint"
+_TALLY = "snapshot_id bigint, sector string, n_responses bigint, last_batch bigint"
+_LEDGER = "sector string, members_hash bigint, n_responses map<bigint, bigint>"
 
 
 def recurring_refresh(
@@ -35,30 +35,30 @@ def recurring_refresh(
     """Take in what has landed, apply the finished runs, and summarize each stored symbol.
 
     Each sector, and the fundamentals table, ends up with the rows of the newest finished run that
-    gives it any. Stored rows of a newer run than that stay, and so do those of a sector that no run
-    gives any. Rejected responses stay in the inbox with their status and text.
+    gives it any. Stored rows of a newer run than that stay, and so do those that another job gave
+    a sector which no run serves. Rejected responses stay in the inbox with their status and text.
     """
-
-    def inbox(name: str, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        return append_new_rows(parse(landing.stream(name)), store, f"{name}_inbox", "snapshot_id")
-
-    fundamentals, prices, listed, finished = in_parallel(
+    listed, finished = in_parallel(
         landing.spark,
-        lambda: inbox("fundamentals_payloads", responses.parse_fundamentals),
-        lambda: inbox("price_payloads", responses.parse_prices),
         lambda: materialize(listed_stocks(landing.universe()).drop("n_listings")),
         lambda: refresh.finished_runs(landing),
     )
 
-    def backlog(feed: str, parsed: DataFrame) -> _Backlog:
-        usable = responses.accepted(parsed.where(F.col("snapshot_id").isin(finished)))
-        return _Backlog.measure(usable, listed, store.table(f"applied_{feed}", schema=_LEDGER))
+    def backlog(name: str, parse: Callable[[DataFrame], DataFrame]) -> _Backlog:
+        parsed = parse(landing.stream(name))
+        inbox = append_new_rows(parsed, store, f"{name}_inbox", "snapshot_id")
+        tally = _follow_tally(log_stream(store, f"{name}_inbox", inbox.schema), listed, store, name)
+        ledger = store.table(f"{name}_applied", schema=_LEDGER)
+        of_finished = tally.where(F.col("snapshot_id").isin(finished))
+        return _Backlog.measure(inbox, listed, of_finished, ledger)
 
-    in_parallel(
-        landing.spark,
-        lambda: _update_fundamentals(backlog("fundamentals", fundamentals), store),
-        lambda: _update_prices(backlog("prices", prices), prices, store, config),
-    )
+    def follow_fundamentals() -> None:
+        _update_figures(backlog("fundamentals_payloads", responses.parse_fundamentals), store)
+
+    def follow_prices() -> None:
+        _update_prices(backlog("price_payloads", responses.parse_prices), store, config)
+
+    in_parallel(landing.spark, follow_fundamentals, follow_prices)
     return summarize_symbols(store)
 
 
@@ -74,89 +74,133 @@ def summarize_symbols(store: Store) -> DataFrame:
     return summary.join(ratios, "symbol", "left")
 
 
+def _follow_tally(inbox: DataFrame, listed: DataFrame, store: Store, name: str) -> DataFrame:
+    """Count the inbox's new usable responses by run and sector, null for an unlisted symbol.
+
+    An entry knows the last batch that it took in, so a replayed batch is not counted twice.
+    """
+    tally, keys = store.table(f"{name}_tally", schema=_TALLY), ["snapshot_id", "sector"]
+
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        if "has_undated" in batch.columns:
+            set_aside(store, "undated_in_inbox", responses.undated_candles(batch), batch_id)
+        symbols = responses.accepted(batch).groupBy("snapshot_id", "symbol").count()
+        arrived = symbols.join(listed, "symbol", "left").select(*keys, "count")
+        is_new = f"count(count) > 0 AND (max(last_batch) = {batch_id}) IS NOT TRUE"
+        entries = tally.read().unionByName(arrived, allowMissingColumns=True).groupBy(*keys)
+        tally.expire()
+        tally.replace(
+            entries.agg(
+                F.expr(f"coalesce(max(n_responses), 0) + if({is_new}, sum(count), 0) n_responses"),
+                F.expr(f"if({is_new}, {batch_id}, max(last_batch)) AS last_batch"),
+            )
+        )
+
+    catch_up(inbox.drop("payload"), store, f"{name}_tally", apply_batch)
+    return tally.read()
+
+
 @dataclass(frozen=True)
 class _Backlog:
-    """One feed's usable responses of finished runs, and the sectors that lag behind them."""
+    """What a feed's finished runs hold that the store does not show yet.
+
+    Attributes:
+        runs: The finished runs with usable responses, newest first.
+        entries: What the ledger will say once the store has caught up.
+        applied: For each sector, the number of responses per run that the ledger has now.
+        changed: For each sector that lags, the runs that may give it something else than before.
+            Those are all runs if its members in the ticker list have changed.
+    """
 
-    usable: DataFrame
+    inbox: DataFrame
     listed: DataFrame
-    tally: DataFrame
-    stale_sectors: Lookup
+    runs: list[int]
     ledger: Table
+    entries: DataFrame
+    applied: dict[str, dict[int, int]]
+    changed: dict[str, set[int]]
 
     @classmethod
-    def measure(cls, usable: DataFrame, listed: DataFrame, ledger: Table) -> _Backlog:
-        per_symbol = usable.groupBy("snapshot_id", "symbol").count().join(listed, "symbol")
-        tally = materialize(
-            per_symbol.groupBy("snapshot_id", "sector").agg(
-                F.expr("sum(count) AS n_responses"),
-                F.expr("bit_xor(xxhash64(symbol)) AS members_hash"),
-            )
+    def measure(
+        cls, inbox: DataFrame, listed: DataFrame, tally: DataFrame, ledger: Table
+    ) -> _Backlog:
+        spark = listed.sparkSession
+        by_run = "map_from_entries(collect_list(struct(snapshot_id, n_responses))) AS n_responses"
+        sectors = listed.groupBy("sector").agg(F.expr("bit_xor(xxhash64(symbol)) AS members_hash"))
+        counted = sectors.join(tally.groupBy("sector").agg(F.expr(by_run)), "sector", "left")
+        runs, old, new = in_parallel(
+            spark,
+            lambda: distinct_values(tally.select("snapshot_id"))[::-1],
+            lambda: _by_sector(ledger.read()),
+            lambda: _by_sector(counted),
         )
-        entries = tally.unionByName(ledger.read()).groupBy(*tally.columns).count()
-        stale_sectors = Lookup.of(entries.where("count = 1").select("sector").distinct())
-        return cls(usable, listed, tally, stale_sectors, ledger)
 
-    def newest_run(self) -> int | None:
-        return self.tally.agg(F.max("snapshot_id")).collect()[0][0]
+        def changed_runs(sector: str) -> set[int]:
+            (was, before), (now, after) = (own.get(sector, (None, {})) for own in (old, new))
+            return {run for run in runs if was != now or before.get(run) != after.get(run)}
+
+        changed = {sector: own for sector in old | new if (own := changed_runs(sector))}
+        applied = {sector: old.get(sector, (None, {}))[1] for sector in new}
+        return cls(inbox, listed, runs, ledger, counted, applied, changed)
 
-    def revisable(self) -> DataFrame:
-        """The runs and sectors that this job applied earlier and can work out again."""
-        keys = ["snapshot_id", "sector"]
-        return self.tally.select(*keys).intersect(self.ledger.read().select(*keys))
+    def usable(self, run: int) -> DataFrame:
+        """The accepted responses of one run. No other run's files are opened."""
+        return responses.accepted(self.inbox.where(F.col("snapshot_id") == run))
 
     def settle(self) -> None:
         """Record the responses as applied. This comes last, so an earlier stop repeats the work."""
-        self.ledger.replace(self.tally)
+        self.ledger.replace(self.entries)
 
 
-def _update_fundamentals(backlog: _Backlog, store: Store) -> None:
-    if backlog.stale_sectors.is_empty():
+def _by_sector(entries: DataFrame) -> dict[str, tuple[int, dict[int, int]]]:
+    return {
+        entry["sector"]: (entry["members_hash"], dict(entry["n_responses"] or ()))
+        for entry in collect_small(entries).to_pylist()
+    }
+
+
+def _update_figures(backlog: _Backlog, store: Store) -> None:
+    if not backlog.changed:
         return
     stored_run = store.fundamentals.read().agg(F.max("snapshot_id")).collect()[0][0]
-    newest = F.greatest(*[F.lit(run).cast("long") for run in (stored_run, backlog.newest_run())])
-    figures = responses.newest_per_symbol(backlog.usable.where(F.col("snapshot_id") == newest))
-    rows = materialize(refresh.fundamentals_rows(figures, backlog.listed))
-    if require_unique(rows, "symbol"):
-        store.fundamentals.replace(rows)
+    for run in sorted(set().union(*backlog.changed.values()), reverse=True):
+        if stored_run is not None and run < stored_run:
+            break
+        figures = responses.newest_per_symbol(backlog.usable(run))
+        rows = materialize(refresh.fundamentals_rows(figures, backlog.listed))
+        if require_unique(rows, "symbol"):
+            store.fundamentals.replace(rows)
+            break
     backlog.settle()
 
 
-def _update_prices(
-    backlog: _Backlog, inbox: DataFrame, store: Store, config: RefreshConfig
-) -> None:
-    """Rebuild the stale sectors from the newest run, and from older ones where it gives nothing.
+def _update_prices(backlog: _Backlog, store: Store, config: RefreshConfig) -> None:
+    """Offer each lagging sector its changed runs, newest first, until one gives it rows.
 
     A late response can widen a sector's calendar until none of its symbols passes the screen. Only
     then, and only for rows that this job applied, does a sector go back to an older run or empty.
     """
-    stale = backlog.stale_sectors
-    if stale.is_empty():
+    if not backlog.changed:
         return
-
-    def passing(sectors: Lookup, runs: Column) -> DataFrame:
-        members = sectors.attach_to(backlog.listed, ["sector"], "symbol")
-        return refresh.screened_responses(backlog.usable.where(runs), members, config).where("kept")
-
-    newest_run = backlog.newest_run()
-    chosen = passing(stale, F.col("snapshot_id") == newest_run)
-    unserved = Lookup.of(stale.rows.join(chosen.select("sector").distinct(), "sector", "left_anti"))
-    if not unserved.is_empty():
-        older = passing(unserved, F.col("snapshot_id") < newest_run)
-        best = Lookup.of(older.groupBy("sector").agg(F.max("snapshot_id").alias("snapshot_id")))
-        chosen = chosen.unionByName(best.attach_to(older, ["sector", "snapshot_id"], "symbol"))
-
-    stored = store.prices.read(store.prices.partitions_of(stale.rows))
-    held = stored.groupBy("sector").agg(F.max("snapshot_id").alias("snapshot_id"))
-    offered = chosen.groupBy("sector").agg(F.max("snapshot_id").alias("offered"))
-    protected = (
-        held.join(backlog.revisable(), ["snapshot_id", "sector"], "left_anti")
-        .join(offered, "sector", "left")
-        .where("offered IS NULL OR offered < snapshot_id")
-    )
-    changing = Lookup.of(stale.rows.join(protected, "sector", "left_anti"))
-    if not changing.is_empty():
-        rows = refresh.price_rows(changing.attach_to(chosen, ["sector"], "symbol"))
-        store.prices.replace_partitions(rows, clear=store.prices.partitions_of(changing.rows))
-    store.write_report("undated_candles", responses.undated_candles(inbox))
+    latest = collect_small(store.prices.read().groupBy("sector").agg(F.max("snapshot_id")))
+    held = dict(zip(*latest.to_pydict().values(), strict=True))
+    waiting = backlog.changed.keys() & backlog.applied.keys()
+    revised = {s for s in waiting if held.get(s) in backlog.changed[s] & backlog.applied[s].keys()}
+
+    def wants(sector: str, run: int) -> bool:
+        is_older = held.get(sector) is not None and run < held[sector]
+        return sector in revised if is_older else run in backlog.changed[sector]
+
+    chosen = None
+    for run in backlog.runs:
+        if sectors := [sector for sector in waiting if wants(sector, run)]:
+            members = backlog.listed.where(F.col("sector").isin(sectors))
+            kept = refresh.screened_responses(backlog.usable(run), members, config).where("kept")
+            waiting -= set(distinct_values(kept.select("sector")))
+            chosen = kept if chosen is None else chosen.unionByName(kept)
+    if chosen is not None:
+        emptied = backlog.listed.where(F.col("sector").isin(revised & waiting))
+        store.prices.replace_partitions(
+            refresh.price_rows(chosen), clear=store.prices.partitions_of(emptied)
+        )
     backlog.settle()

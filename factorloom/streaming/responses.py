@@ -7,15 +7,19 @@ from pyspark.sql import functions as F
 
 from factorloom.operators import responses
 from factorloom.operators.fundamentals import FIGURES, with_book_to_market
-from factorloom.session import in_parallel, materialize
+from factorloom.operators.joins import Lookup
+from factorloom.session import distinct_values, in_parallel, materialize
 from factorloom.sources.store import Store
-from factorloom.sources.table import by_symbol_bucket
+from factorloom.streaming.changes import ChangeLog
 from factorloom.streaming.runner import catch_up, set_aside
-from factorloom.streaming.upsert import Upsert, accumulate
+from factorloom.streaming.upsert import Upsert, with_keys
 
 SLOTS_PER_PARTITION = 144
 
 _SLOTS = "feed string, slot timestamp, n_responses bigint, n_failed bigint"
+_ARRIVALS = (
+    "feed string, request_id bigint, snapshot_id bigint, symbol string, fetched_at timestamp"
+)
 _MATCHES = (
     "fundamentals_request_id bigint, snapshot_id bigint, symbol string, "
     "price_request_id bigint, price_fetched_at timestamp"
@@ -72,18 +76,20 @@ def follow_matched_responses(
 
     A stream-to-stream outer join could show an unmatched response only after a watermark, and would
     pair all responses of a much-retried symbol. So the usable responses' ids and times are stored,
-    and only the symbols that a batch adds to are matched anew, within their runs.
+    and only the symbols that a batch adds to are matched anew and appended.
     """
-    arrivals = store.table("usable_responses", "snapshot_id")
-    matches = store.table("matched_responses", "snapshot_id", _MATCHES)
+    arrivals = ChangeLog(store, "usable_responses", _ARRIVALS, ["feed", *responses.ENVELOPE])
+    matches = ChangeLog(store, "matched_responses", _MATCHES, ["fundamentals_request_id"])
     statuses = responses.response_statuses(fundamentals, prices).drop("payload")
 
-    def apply_batch(batch: DataFrame, _: int) -> None:
-        usable, keys = batch.where("status = 'ok'").drop("status"), ["snapshot_id", "symbol"]
-        if change := Upsert.reducing(arrivals, usable, keys, DataFrame.distinct):
-            matched = responses.match_responses(change.rows, max_wait_hours)
-            Upsert.replacing(matches, matched, keys).commit()
-            change.commit()
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        new = known = materialize(batch.where("status = 'ok'").drop("status").distinct())
+        if not arrivals.is_empty():
+            keys = Lookup.of(new.select("snapshot_id", "symbol").distinct())
+            of_runs = F.col("snapshot_id").isin(distinct_values(keys.rows.select("snapshot_id")))
+            known = with_keys(arrivals.read().where(of_runs), keys).unionByName(new).distinct()
+        matches.append(responses.match_responses(known, max_wait_hours), batch_id)
+        arrivals.append(new, batch_id)
 
     catch_up(statuses, store, "matched_responses", apply_batch)
     return matches.read()
@@ -91,14 +97,15 @@ def follow_matched_responses(
 
 def follow_fundamentals(fundamentals: DataFrame, store: Store) -> DataFrame:
     """Keep the table ``latest_fundamentals``: each company's newest usable figures from any run."""
-    table = store.table("latest_fundamentals", by_symbol_bucket(store.spark), _LATEST_FIGURES)
+    newest = ["snapshot_id", "request_id"]
+    table = ChangeLog(store, "latest_fundamentals", _LATEST_FIGURES, ["symbol"], newest)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = materialize(responses.parse_fundamentals(batch))
         figures = with_book_to_market(responses.accepted(parsed))
         in_parallel(
             store.spark,
-            lambda: accumulate(table, figures, ["symbol"], responses.newest_per_symbol),
+            lambda: table.append(responses.newest_per_symbol(figures), batch_id),
             lambda: set_aside(store, "invalid_fundamentals", responses.rejected(parsed), batch_id),
         )
 

@@ -7,7 +7,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
+from factorloom.sources.files import Location
 from factorloom.sources.store import Store
 
 
@@ -24,12 +26,22 @@ def catch_up(
 
 def append_new_rows(stream: DataFrame, store: Store, name: str, partition_by: str) -> DataFrame:
     """Append a stream's new rows, exactly once, to a Parquet log in the store; return the log."""
-    path = f"{store.folder}/logs/{name}"
+    path = log_path(store, name)
     writer = stream.writeStream.format("parquet").option("path", path).partitionBy(partition_by)
     _run(writer, store, name)
     return store.spark.read.schema(stream.schema).parquet(path)
 
 
+def log_path(store: Store, name: str) -> str:
+    return f"{store.folder}/logs/{name}"
+
+
+def log_stream(store: Store, name: str, schema: StructType | str) -> DataFrame:
+    """A log of the store, which may not have begun yet, as a stream of the files added to it."""
+    Location(store.spark, log_path(store, name)).make_folder()
+    return store.spark.readStream.schema(schema).parquet(log_path(store, name))
+
+
 def set_aside(store: Store, name: str, rows: DataFrame, batch_id: int) -> None:
     """Add a batch's rejected rows to a report. A replayed batch replaces its own rows."""
     store.report(name, "batch_id").replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)))

@@ -1,11 +1,13 @@
+import re
 from dataclasses import replace
 
 import numpy as np
 import pytest
 
 from factorloom import FactorModel, ModelConfig, SelectionConfig
+from factorloom.operators import calendar, quality
 from factorloom.operators.panel import EmptyPortfolioError
-from factorloom.operators.regression import THREE_FACTORS
+from factorloom.operators.regression import THREE_FACTORS, LinearModel
 from factorloom.plans import refresh, selection
 from factorloom.plans.model import analyse_store
 from factorloom.queries.fits import fit_split_adjusted_model
@@ -14,7 +16,7 @@ from factorloom.queries.sql import statement
 from factorloom.sources.schemas import LANDED_TABLES
 from tests import market
 from tests.compare import assert_same_table, run_sql
-from tests.helpers import LandingFolder, day, frame, least_squares, tuples, with_ones
+from tests.helpers import LandingFolder, day, frame, least_squares, plan_text, tuples, with_ones
 
 
 @pytest.fixture(scope="module")
@@ -149,3 +151,47 @@ def test_residuals_of_the_refreshed_store_with_numpy(landing, store, model, fits
         fitted = with_ones(factors) @ least_squares(own.ret, factors)
         assert own.residual.to_numpy() == pytest.approx(own.ret.to_numpy() - fitted, abs=1e-12)
         assert own.sector.isna().all() == (kind == "index")
+
+
+def test_stocks_are_fitted_in_their_buckets_without_an_exchange(model):
+    for fitted in (model.fits(stocks_only=True), model.own_date_fits()):
+        plan = plan_text(fitted)
+        assert "Bucketed: true" in plan and ") Exchange" not in plan
+    # Only the indices, which are a local table, travel.
+    (moved,) = re.findall(r"- Exchange \(\d+\)\n\W*(\w+)", plan_text(model.fits()))
+    assert moved == "LocalTableScan"
+
+
+def test_calendars_are_read_without_the_prices(landing, store, monkeypatch):
+    scans = []
+
+    def watched(step):
+        def record(rows):
+            scans.extend(re.findall("ReadSchema: (.*)", plan_text(rows)))
+            return step(rows)
+
+        return record
+
+    refresh.load_archive(landing, store)
+    monkeypatch.setattr(calendar, "distinct_values", watched(calendar.distinct_values))
+    model = FactorModel.from_store(store, landing)
+    monkeypatch.setattr(quality.Lookup, "of", watched(quality.Lookup.of))
+    quality.sector_calendars(model.histories)
+    assert scans == [
+        "struct<dates:array<date>,other_dates:array<date>>",
+        "struct<dates:array<date>,sector:string>",
+    ]
+
+
+def test_a_store_is_fitted_once_and_its_empty_sectors_are_named(
+    landing, store, tmp_path, monkeypatch, caplog
+):
+    (tmp_path / "tickers.csv").write_text("symbol,sector\nS00,Oil/Gas\nX,Not Priced\n")
+    listed = replace(landing, universe_csv=str(tmp_path / "tickers.csv"))
+    refresh.load_archive(listed, store)
+    solve, calls = LinearModel.solve, []
+    monkeypatch.setattr(LinearModel, "solve", lambda *given: calls.append(1) or solve(*given))
+    analyse_store(store, listed)
+    assert len(calls) == 1 and store.table("model").read().count() == len(market.SYMBOLS) + 2
+    assert tuples(store.report("sectors_without_prices").read()) == [("Not_Priced",)]
+    assert "sector Not_Priced has no prices" in caplog.text

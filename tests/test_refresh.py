@@ -4,13 +4,22 @@ from dataclasses import replace
 
 import pytest
 
-from factorloom import FactorModel, Landing, SelectionConfig
+from factorloom import FactorModel, Landing, RefreshConfig, SelectionConfig
 from factorloom.operators.quality import InvalidRowsError
 from factorloom.plans import end_to_end, history, refresh, selection
 from factorloom.queries.sql import statement
 from tests import market
 from tests.compare import assert_same_table, run_sql
-from tests.helpers import candles_body, day, figures_body, frame, minute, response, tuples
+from tests.helpers import (
+    candles_body,
+    count_jobs,
+    day,
+    figures_body,
+    frame,
+    minute,
+    response,
+    tuples,
+)
 
 CLOSES = "symbol string, trade_date date, close_price double"
 
@@ -209,3 +218,20 @@ def test_the_whole_job_redoes_the_stages_whose_input_has_changed(folder, store):
     folder.land("price_payloads", [response(1, "FLAT", candles_body(revised))])
     assert versions_after_a_run() == [2, 3, 3]
     assert ("stock", "FLAT", 9) in tuples(store.table("model_prices").read())
+
+
+def test_statuses_are_counted_by_the_writes_and_the_jobs_are_few(spark, landing, store):
+    run = refresh.Refresh.of_newest_run(landing, store)
+    assert count_jobs(spark, run.run) <= 43
+    unseen = dict.fromkeys(["no_response", "malformed", "empty", "unknown"], 0)
+    assert run.statuses == {
+        "fundamentals": unseen | {"ok": 4, "unknown": 1},
+        "prices": unseen | {"ok": 4, "no_response": 1, "malformed": 1},
+    }
+
+
+def test_too_many_failures_leave_the_store_as_it_is(landing, store):
+    with pytest.raises(InvalidRowsError, match="2 of 6 prices responses failed"):
+        refresh.refresh_market_data(landing, store, RefreshConfig(max_failure_rate=0.25))
+    assert store.fundamentals.version() == store.prices.version() == 0
+    assert store.report("rejected_prices").read().count() == 2

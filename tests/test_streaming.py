@@ -7,16 +7,28 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import StreamingQuery
 
 from factorloom import FactorModel, Landing
 from factorloom.plans.refresh import refresh_market_data
 from factorloom.queries.sql import statement
 from factorloom.sources.table import Table
-from factorloom.streaming import fits, jobs, prices, responses
+from factorloom.streaming import changes, fits, jobs, prices, responses, state
 from factorloom.streaming.refresh import recurring_refresh
 from tests import market
 from tests.compare import assert_same_table, run_sql
-from tests.helpers import LandingFolder, candles_body, day, figures_body, minute, response, tuples
+from tests.helpers import (
+    LOG,
+    LandingFolder,
+    candles_body,
+    day,
+    figures_body,
+    frame,
+    least_squares,
+    minute,
+    response,
+    tuples,
+)
 
 RECORDS = ["stock_prices"]
 FEEDS = ["fundamentals_payloads", "price_payloads"]
@@ -196,3 +208,103 @@ def test_live_fits_take_in_new_dates_once_the_factors_are_extended(folder, store
     assert dict(tuples(extended, "symbol", "n_obs"))["S05"] == early["S05"] + 30
     expected = FactorModel.from_archive(folder.landing).own_date_fits()
     assert_same_table(extended.toArrow(), expected.toArrow())
+
+
+def rows_written(store, start):
+    """The result of a start, and how many rows it wrote to the store's tables."""
+    before = set(Path(store.folder, "tables").rglob("*.parquet"))
+    result = start()
+    new = set(Path(store.folder, "tables").rglob("*.parquet")) - before
+    return result, sum(pq.read_metadata(file).num_rows for file in new)
+
+
+def test_fifty_records_write_the_current_prices_of_fifty_symbols(folder, store):
+    def start():
+        return jobs.current_prices(folder.landing, store)
+
+    log = [(f"S{n:03d}", "S", day(d), d + 1, minute(d)) for n in range(800) for d in range(3)]
+    folder.land("stock_prices", log)
+    start()
+    late = [(f"S{n:03d}", "S", day(1 if n < 50 else 0), 6, minute(99)) for n in range(100)]
+    folder.land("stock_prices", log + late)
+    current, n_rows = rows_written(store, start)
+    assert n_rows == 50
+    assert tuples(current, "previous_price", "last_return") == [(2, 0.5)] * 750 + [(6, -0.5)] * 50
+
+
+def test_a_correction_touches_the_state_and_fit_of_one_symbol(spark, folder, store, monkeypatch):
+    def start():
+        return fits.follow_factor_fits(folder.landing.stream("stock_prices"), factors, store)
+
+    random = np.random.default_rng(2)
+    x, closes = random.normal(0, 0.01, (90, 3)), random.uniform(9, 11, (40, 90))
+    schema = "trade_date date, mkt_rf double, smb double, hml double"
+    factors = frame(spark, schema, [(day(d), *own) for d, own in enumerate(x)])
+    log = [(f"S{n}", "S", day(d), close, minute(0)) for (n, d), close in np.ndenumerate(closes)]
+    folder.land("stock_prices", log)
+    start()
+
+    # The last close of March is also in April's first return.
+    closes[7, 30], seen, stop = 20, [], StreamingQuery.stop
+    folder.land("stock_prices", [("S7", "S", day(30), 20, minute(1))])
+    monkeypatch.setattr(StreamingQuery, "stop", lambda q: (seen.append(q.lastProgress), stop(q)))
+    live, n_rows = rows_written(store, start)
+    (operator,) = seen[0].stateOperators
+    assert (n_rows, operator.numRowsUpdated, live.count()) == (1, 1, 40)
+    (fit,) = tuples(live.where("symbol = 'S7'"), "alpha", "beta_market", "beta_smb", "beta_hml")
+    assert fit == pytest.approx(least_squares(closes[7, 1:] / closes[7, :-1] - 1, x[1:]))
+
+
+def test_a_much_recorded_symbol_sends_one_close_per_day_into_the_shuffle(spark):
+    log = frame(spark, LOG, [("HOT", "S", day(n % 3), n + 1, minute(n)) for n in range(30_000)])
+    ((_, packed),) = tuples(state._packed(log.coalesce(1)))
+    assert np.frombuffer(packed, state._CLOSE)["price"].tolist() == [29_998, 29_999, 30_000]
+
+
+@pytest.mark.parametrize(("job", "n_rows"), [("latest_fundamentals", 1), ("matched_responses", 3)])
+def test_one_more_response_writes_only_its_symbols_rows(folder, store, job, n_rows):
+    def start():
+        return getattr(jobs, job)(folder.landing, store)
+
+    symbols = [f"S{n}" for n in range(50)]
+    folder.land("fundamentals_payloads", [response(1, s, figures_body(s)) for s in symbols])
+    start()
+    folder.land("fundamentals_payloads", [response(1, "S7", figures_body("S7", cap=5))])
+    assert rows_written(store, start)[1] == n_rows
+
+
+def test_a_change_log_folds_itself_and_survives_a_replay(spark, store):
+    log, expected = changes.ChangeLog(store, "log", "key int, value int", ["key"]), {}
+    batches = [(0, range(4), 1), (1, [0], 2), (2, [0, 1, 9], 1), (2, [0, 1, 9], 2)]
+    for batch_id, keys, n_folders in batches:
+        changed = dict.fromkeys(keys, -batch_id)
+        log.append(frame(spark, "key int, value int", changed.items()), batch_id)
+        expected |= changed
+        assert tuples(log.read()) == sorted(expected.items())
+        assert len(store.table("log").folders()) == n_folders
+
+
+def test_a_new_run_reads_no_older_one_unless_a_sector_falls_back(folder, store):
+    def land(run, symbols, close=1):
+        folder.set_runs(finished=range(1, run + 1))
+        folder.land("price_payloads", [response(run, s, candles_body({0: close})) for s in symbols])
+        folder.land("fundamentals_payloads", [response(run, s, figures_body(s)) for s in symbols])
+
+    def refreshed():
+        return tuples(recurring_refresh(folder.landing, store), "symbol", "snapshot_id")
+
+    folder.land("asset_universe", [("A", "One"), ("B", "Two"), ("N", "Never")])
+    land(1, "ABC")
+    assert refreshed() == [("A", 1), ("B", 1)]
+    # The older run's files are deliberately spoilt, so that any read of them fails.
+    older = {f: f.read_bytes() for f in Path(store.folder).glob("logs/*/snapshot_id=1/*.parquet")}
+    for file, content in older.items():
+        file.write_bytes(bytes(len(content)))
+    land(2, "A")
+    land(2, "B", close=0)
+    assert len(older) == 2 and refreshed() == [("A", 2), ("B", 1)]
+
+    for file, content in older.items():
+        file.write_bytes(content)
+    folder.land("asset_universe", [("C", "Three")])
+    assert refreshed() == [("A", 2), ("B", 1), ("C", 1)]
