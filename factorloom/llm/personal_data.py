@@ -29,7 +29,7 @@ FINDINGS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end":
 
 @dataclass(frozen=True)
 class PersonalDataTagger:
-    """Label 0 is outside of all spans; ``2k + 1`` begins one of kind ``k`` and ``2k + 2`` goes on."""
+    """Label 0 is outside all spans, ``2k + 1`` begins one of kind ``k``, ``2k + 2`` goes on."""
 
     kinds: Sequence[str]
     features: ShapeFeatures
@@ -57,9 +57,8 @@ class PersonalDataTagger:
         kinds = sorted({kind for kind, _, _ in spans})
         labels = np.zeros(len(tokens.starts), np.intp)
         for kind, start, end in spans:
-            first, beyond = tokens.ends.searchsorted(start, "right"), tokens.starts.searchsorted(end)
-            labels[first:beyond] = 2 * kinds.index(kind) + 2
-            labels[first:beyond][:1] -= 1
+            own = labels[tokens.ends.searchsorted(start, "right") : tokens.starts.searchsorted(end)]
+            own[:1], own[1:] = 2 * kinds.index(kind) + 1, 2 * kinds.index(kind) + 2
 
         features = ShapeFeatures.of(tokens, labels > 0)
         chains, allowed = features.chains(tokens), _allowed_transitions(len(kinds))

@@ -16,7 +16,7 @@ DOCS = "doc_id bigint, text string"
 CLASHING = (
     "key KEY_ spans size rank total target weight length count task serial label shard window "
     "node parts features suffix n digest page payload original fingerprint use_offset a.b "
-    "_salt group phrase score leaf parent place proof root luck scrap"
+    "_salt group phrase leaf parent place proof root luck scrap"
 ).split()
 
 _SYLLABLES = "ta ri mo ke lu sa né vo di pü an or el ish un ble".split()

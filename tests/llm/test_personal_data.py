@@ -159,7 +159,7 @@ def test_odd_rows_are_clean_and_a_long_line_is_read_to_its_end(spark, tagger):
 
 
 def test_own_kinds_are_learnt_from_a_table_with_odd_rows(spark):
-    rows = [(f"badge B{n:03d}\n{n} here", [("badge", 6, 11 + len(str(n)))]) for n in range(30)]
+    rows = [(f"a badge B{n:03d}\n{n} here", [("badge", 8, 13 + len(str(n)))]) for n in range(30)]
     rows += [(None, None), ("clean", None), ("", []), ("x", [None, (None, 0, 1), ("badge", 5, 9)])]
     own = PersonalDataTagger.fit(frame(spark, LABELLED, rows))
     assert own.tag(["", "a badge B777"]) == [[], [("badge", 8, 12)]]
