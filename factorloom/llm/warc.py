@@ -21,6 +21,7 @@ from factorloom.llm.chains import Chains
 from factorloom.llm.frames import or_empty, settle
 from factorloom.llm.warc_format import BLANK_LINE, Archive, Record, split_block
 from factorloom.operators.joins import Lookup
+from factorloom.session import observed
 
 DAMAGED = "damaged"
 PAGE_ID_FIELD = "WARC-Page-ID"
@@ -40,6 +41,10 @@ _RECORDS = pa.schema(
 )
 
 
+class DamagedArchiveError(ValueError):
+    """An archive's chain of records breaks, so the pages after that place are unknown."""
+
+
 def write_warc(
     pages: DataFrame,
     folder: str,
@@ -54,7 +59,8 @@ def write_warc(
 
     Null html is an empty payload and a null url is ``about:blank``. White space that would break a
     header is percent-encoded in urls. A null id is left out and counts as the smallest. Repeated
-    rows give repeated records. Other columns are ignored, and no pages give an empty archive.
+    rows give repeated records, and a very long page is one record. Other columns are ignored, and
+    no pages give an empty archive.
     """
     payload = or_empty("html")
     url = F.coalesce("url", F.lit("about:blank"))
@@ -77,14 +83,14 @@ def write_warc(
 
 
 def read_warc(spark: SparkSession, path: str, split_bytes: int = 32 * 2**20) -> DataFrame:
-    """Read all records below `path`, with a task for every `split_bytes` of a file.
+    """Read all records at any depth below `path`, with a task for every `split_bytes` of a file.
 
     Gives ``path``, ``offset``, ``record_type``, ``headers`` by lower-case name, ``http_head`` and
     ``payload``. Files are plain or, if named ``*.gz``, gzipped record by record, and lie on any
     file system that PyArrow opens. Where a file's chain of records breaks, a row of type `DAMAGED`
     marks the offset; what follows cannot be verified and is not read. Empty files give no rows.
     """
-    listing = spark.read.format("binaryFile").load(path)
+    listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
     files = settle(listing.selectExpr("_metadata.file_path AS path", "length").where("length > 0"))
     splits = files.selectExpr(
         "path", f"explode(sequence(0L, length - 1, {split_bytes}L)) AS start"
@@ -100,9 +106,11 @@ def page_index(records: DataFrame) -> DataFrame:
 
     Gives ``page_id``, ``payload_bytes``, ``payload_digest``, ``record_type``, the page that a
     revisit ``refers_to``, and ``url``. The figures are null if a revisit's response is missing.
+    A `DAMAGED` row raises `DamagedArchiveError`; filter those out first to index what is left.
     """
-    index = settle(
-        records.where("record_type IN ('response', 'revisit')").selectExpr(
+    index, damage = observed(
+        records.where(F.col("record_type").isin("response", "revisit", DAMAGED)).selectExpr(
+            f"if(record_type = '{DAMAGED}', path || ' at byte ' || offset, NULL) AS damage",
             f"try_cast(headers['{PAGE_ID_FIELD.lower()}'] AS long) AS page_id",
             "bigint(length(payload)) AS payload_bytes",
             "sha1(payload) AS payload_digest",
@@ -110,8 +118,13 @@ def page_index(records: DataFrame) -> DataFrame:
             "headers['warc-target-uri'] AS url",
             "headers['warc-record-id'] AS record_id",
             "headers['warc-refers-to'] AS response_id",
-        )
+        ),
+        settle,
+        n_places="count(damage)",
+        first="min(damage)",
     )
+    if damage["n_places"]:
+        raise DamagedArchiveError("{n_places} damaged archives, first {first}".format(**damage))
     responses = index.where("record_type = 'response'")
     revisits = index.where("record_type = 'revisit'").drop("payload_bytes", "payload_digest")
     referred = responses.selectExpr(

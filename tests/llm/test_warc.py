@@ -6,7 +6,7 @@ from itertools import accumulate
 
 import pytest
 
-from factorloom.llm.warc import DAMAGED, page_index, read_warc, write_warc
+from factorloom.llm.warc import DAMAGED, DamagedArchiveError, page_index, read_warc, write_warc
 from tests.helpers import tuples
 from tests.llm.corpus import documents, in_order, prose
 
@@ -88,3 +88,13 @@ def test_a_broken_chain_is_reported_where_it_breaks(spark, tmp_path):
 def test_no_pages_give_no_records(spark, tmp_path):
     write_warc(documents(spark, [], PAGES), str(tmp_path / "empty"))
     assert page_index(read_warc(spark, str(tmp_path / "empty"))).isEmpty()
+
+
+def test_nested_archives_are_read_and_damage_stops_the_index(spark, tmp_path):
+    (tmp_path / "crawl" / "part").mkdir(parents=True)
+    (tmp_path / "top.warc").write_bytes(record(b"top"))
+    (tmp_path / "crawl" / "part" / "deep.warc").write_bytes(record(b"deep") + b"junk")
+    records = read_warc(spark, str(tmp_path))
+    assert tuples(records, "payload") == [(None,), (b"deep",), (b"top",)]
+    with pytest.raises(DamagedArchiveError, match=f"deep.warc at byte {len(record(b'deep'))}"):
+        page_index(records)
