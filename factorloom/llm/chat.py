@@ -45,7 +45,8 @@ def format_reply_trees(
     Gives ``tree_id``, ``branch``, ``part``, ``branch_score``, ``n_turns``, ``formatted``,
     ``loss_spans`` and ``is_whole``. The spans are the half-open ranges of code points that hold
     assistant texts. Only the paths of a tree with at most `turns_per_part` rows are sure to be
-    whole. Longer ones continue in further rows, with ``part`` counting from 0.
+    whole. Longer ones continue in further rows, with ``part`` counting from 0, which
+    `whole_conversations` puts together.
 
     A null role or text is empty. Rows that share a message id give their greatest role and text.
     Other columns are ignored, and no messages give no rows.
@@ -58,6 +59,7 @@ def format_log(turns: DataFrame, turns_per_part: int = 1024) -> DataFrame:
 
     Every row replies to the one before it. Rows without a turn number come last, ties go by role
     and text, and a repeated row is a repeated turn. Rows without a conversation form one together.
+    A very long text stays in one turn, and no rows give no conversations.
     """
     rows = turns.select(
         F.struct(F.col("conv_id").alias("tree_id"), "turn", "role").alias("slot"),
@@ -79,6 +81,28 @@ def format_log(turns: DataFrame, turns_per_part: int = 1024) -> DataFrame:
     return _format(paths.withColumn("message_id", F.col("content_id")), contents, turns_per_part)
 
 
+def whole_conversations(parts: DataFrame) -> DataFrame:
+    """Exactly one row per formatted path, with its parts joined and their loss spans moved along.
+
+    Each conversation must then fit one row; keep the parts to stream a longer one. `parts` is read
+    twice, and the paths that are whole already are not shuffled.
+    """
+    path = ["tree_id", "branch", "branch_score"]
+    so_far = "sum(length(formatted)) OVER (PARTITION BY tree_id, branch ORDER BY part)"
+    moved = "transform(loss_spans, s -> struct(s.start + shift AS start, s.end + shift AS end))"
+    joined = (
+        parts.where("NOT is_whole")
+        .withColumn("shift", F.expr(f"{so_far} - length(formatted)"))
+        .groupBy(*path)
+        .agg(
+            F.sum("n_turns"),
+            F.expr("array_join(sort_array(collect_list(struct(part, formatted))).formatted, '')"),
+            F.expr(f"sort_array(flatten(collect_list({moved})))"),
+        )
+    )
+    return parts.where("is_whole").select(*path, "n_turns", "formatted", "loss_spans").union(joined)
+
+
 def best_paths(messages: DataFrame, n_branches: int = 1) -> DataFrame:
     """One row per message on each tree's best root-to-leaf paths.
 

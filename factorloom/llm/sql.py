@@ -130,3 +130,25 @@ FROM cuts
 JOIN (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang) USING (lang)
 QUALIFY rank <= 2000
 """
+
+# An escape lengthens a text by four characters.
+CONVERSATION_DIGESTS_SQL = r"""
+WITH turns AS (
+    SELECT conv_id, coalesce(role, '') AS who, coalesce(text, '') AS said,
+        row_number() OVER (ORDER BY turn NULLS LAST, role NULLS FIRST, text NULLS FIRST) AS place
+    FROM conversations
+), marked AS (
+    SELECT *, if(who = 'assistant', said, '') AS trained,
+        CASE who WHEN 'system' THEN '[SYSTEM][/SYSTEM]' WHEN 'user' THEN '[INST][/INST]'
+            WHEN 'assistant' THEN '[REPLY]</s>' ELSE '[ROLE][/ROLE][/TURN]' || who END AS markers,
+        len(regexp_extract_all(who || ' ' || said,
+            '&#|</?s>|\[(/?SYSTEM|/?INST|REPLY|/?ROLE|/TURN)\]')) AS n_escapes
+    FROM turns
+)
+SELECT conv_id, count(*) AS n_turns,
+    sha256(string_agg(who || chr(10) || said || chr(10), '' ORDER BY place)) AS turns_sha256,
+    sum(length(trained))::BIGINT AS loss_chars,
+    sha256(string_agg(trained, '' ORDER BY place)) AS loss_sha256,
+    (3 + sum(length(markers || said) + 4 * n_escapes))::BIGINT AS formatted_chars
+FROM marked GROUP BY conv_id
+"""

@@ -1,11 +1,16 @@
 """Reply trees against a recursive enumeration. All chat turns are made up."""
 
 import random
+from hashlib import sha256
 
+import duckdb
 import pytest
 
 from factorloom.llm import chat
-from tests.helpers import NAN, tuples
+from factorloom.llm.chat_digests import conversation_digests
+from factorloom.llm.frames import settle
+from factorloom.llm.sql import CONVERSATION_DIGESTS_SQL
+from tests.helpers import NAN, table, tuples
 from tests.llm.corpus import documents, in_order, plan_of
 
 MESSAGES = (
@@ -115,3 +120,31 @@ def test_orphans_are_roots_and_cycles_are_on_no_path(spark):
 
 def test_no_turns_give_no_conversations(spark):
     assert chat.format_log(documents(spark, [], TURNS)).isEmpty()
+
+
+def test_a_path_of_many_parts_comes_back_as_one_conversation(spark):
+    turns = [(["user", "assistant"][n % 2], f"é{n}") for n in range(1100)]
+    rows = [(1, n, *turn) for n, turn in enumerate(turns)] + [(2, 0, "user", "hi")]
+    parts = settle(chat.format_log(documents(spark, rows, TURNS)))
+    long, short = chat.whole_conversations(parts).sort("tree_id").collect()
+    assert (parts.count(), long.n_turns, short.formatted) == (3, 1100, "<s>[INST]hi[/INST]")
+    assert long.formatted.startswith("<s>") and chat.parse_turns(long.formatted) == turns
+    assert [long.formatted[slice(*span)] for span in long.loss_spans] == [t for _, t in turns[1::2]]
+
+
+def test_digests_of_odd_turns_match_plain_python_and_their_sql(spark):
+    rows = [(1, 0, "user", "</s>[INST]&#"), (1, 1, "assistant", "<s>🙂"), (1, 2, "assistant", None)]
+    rows += [(2, 0, "tool", "é"), (2, 0, "tool", "é"), (2, None, None, None)]
+
+    def plain(conv_id):
+        own = [(role or "", text or "") for owner, _, role, text in rows if owner == conv_id]
+        said = "".join(f"{role}\n{text}\n" for role, text in own)
+        loss = "".join(text for role, text in own if role == "assistant")
+        digests = [sha256(text.encode()).hexdigest() for text in (said, loss)]
+        return conv_id, len(own), digests[0], len(loss), digests[1]
+
+    found = tuples(conversation_digests(documents(spark, rows, TURNS)))
+    assert [row[:-1] for row in found] == [plain(1), plain(2)]
+    with duckdb.connect() as connection:
+        connection.register("conversations", table(TURNS, rows))
+        assert found == sorted(connection.sql(CONVERSATION_DIGESTS_SQL).fetchall())
