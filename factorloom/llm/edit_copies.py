@@ -44,10 +44,10 @@ def edit_copy_classes(
     """Each row's ``doc_id`` and, as ``class_id``, the least id that verified links lead to.
 
     Two texts are linked if they share a band, of walks or of anchors, and reach `min_similarity`.
-    No link is false, but a copy with a typo every few characters may share no band. Equal texts
-    are one node. Each bucket's members are first checked against one of them. Only those that end
-    up outside its class are then checked against the rest, which finds the same classes as checking
-    all of the bucket's pairs.
+    No link is false, but a copy with a typo every ten characters or so often shares no band, and
+    the more often the longer it is. Equal texts are one node. Each bucket's members are first
+    checked against one of them. Only those that end up outside its class are then checked against
+    the rest, so unrelated texts that share half of their content are compared pair by pair.
 
     A null text is empty, repeated rows stay repeated, and a row without an id never names its
     class. Other columns are ignored, and no documents give no rows.
@@ -108,7 +108,7 @@ def verified_similarity(first: Column, second: Column, min_similarity: float = 0
         if a is None or b is None:
             return None
         longer = max(len(a), len(b), 1)
-        distance = edit_distance(a, b, limit=int(round((1 - min_similarity) * longer, 6)))
+        distance = _exact_distance(a, b, limit=int(round((1 - min_similarity) * longer, 6)))
         return None if distance is None else 1 - distance / longer
 
     @F.arrow_udf("double")
@@ -145,11 +145,16 @@ def edit_distance(first: str, second: str, limit: int) -> int | None:
 def is_within(first: str, second: str, limit: int) -> bool:
     """Whether the Levenshtein distance is at most `limit`, by the cheapest way that settles it."""
     shorter, longer = sorted((first, second), key=len)
-    return (
-        _rough_distance(longer, shorter, limit) <= limit
-        or edit_distance(longer, shorter, min(limit, len(longer) // SPARSE_EDITS)) is not None
-        or _distance_by_columns(longer, shorter, limit) is not None
-    )
+    if _rough_distance(longer, shorter, limit) <= limit:
+        return True
+    return _exact_distance(longer, shorter, limit) is not None
+
+
+def _exact_distance(first: str, second: str, limit: int) -> int | None:
+    """`edit_distance` of what lies between the common ends, by columns unless edits are sparse."""
+    shorter, longer = sorted(_differing_parts(first, second), key=len)
+    sparse = edit_distance(longer, shorter, min(limit, len(longer) // SPARSE_EDITS))
+    return _distance_by_columns(longer, shorter, limit) if sparse is None else sparse
 
 
 def _rough_distance(first: str, second: str, limit: int) -> int:
@@ -169,34 +174,50 @@ def _rough_distance(first: str, second: str, limit: int) -> int:
 
 
 def _rewriting_cost(old: str, new: str) -> int:
+    return max(map(len, _differing_parts(old, new)))
+
+
+def _differing_parts(old: str, new: str) -> tuple[str, str]:
     head = len(commonprefix([old, new]))
     tail = len(commonprefix([old[head:][::-1], new[head:][::-1]]))
-    return max(len(old), len(new)) - head - tail
+    return old[head : len(old) - tail], new[head : len(new) - tail]
 
 
 def _distance_by_columns(longer: str, shorter: str, limit: int) -> int | None:
     """Keeps a column of the table as the bits at which it rises and falls (Myers, 1999).
 
-    No diagonal ever falls, so the search ends once that of the last cell exceeds `limit`.
+    No diagonal ever falls, so the search ends once that of the last cell exceeds `limit`. Only the
+    band of rows that a path within `limit` can touch is kept.
     """
     distance = surplus = len(longer) - len(shorter)
     places = _places("".join(set(shorter)), longer)
-    rises = ones = (1 << len(longer)) - 1
-    falls = column = 0
+    slack, step = (limit - surplus) // 2 + 1, max(COLUMNS_AT_ONCE, len(shorter) // 256)
+    rises = falls = column = top = height = top_distance = 0
     while column < len(shorter) and distance <= limit:
-        stretch = shorter[column : column + COLUMNS_AT_ONCE]
+        stretch = shorter[column : column + step]
+        n_passed = max(column - slack - top, 0)
+        top, top_distance = top + n_passed, top_distance + _climb(rises, falls, n_passed)
+        n_kept, height = height - n_passed, column + len(stretch) + surplus + slack - top
+        ones = (1 << height) - 1
+        rises, falls = rises >> n_passed | ones >> n_kept << n_kept, falls >> n_passed
+        in_band = {character: places[character] >> top & ones for character in set(stretch)}
         for character in stretch:
-            matches = places[character] | falls
-            level = (((matches & rises) + rises) ^ rises) | matches
+            matches = in_band[character] | falls
+            level = ((((matches & rises) + rises) ^ rises) | matches) & ones
             gains = (falls | (ones ^ (level | rises))) << 1 | 1
             rises = ((level & rises) << 1 | (ones ^ (level | gains))) & ones
             falls = level & gains
-        column += len(stretch)
-        above = (1 << (column + surplus)) - 1
-        distance = column + (rises & above).bit_count() - (falls & above).bit_count()
+        column, top_distance = column + len(stretch), top_distance + len(stretch)
+        distance = top_distance + _climb(rises, falls, column + surplus - top)
     return distance if distance <= limit else None
 
 
+def _climb(rises: int, falls: int, n_rows: int) -> int:
+    """How much a column gains over its first rows."""
+    above = (1 << n_rows) - 1
+    return (rises & above).bit_count() - (falls & above).bit_count()
+
+
 def _places(alphabet: str, text: str) -> dict[str, int]:
     """For each character of `alphabet`, a number whose bits tell where `text` has it."""
     points, places = code_points(text), []
