@@ -39,6 +39,7 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 2
 SEQUENCE_TOKENS = 1024
 PHRASES_PER_LANGUAGE = 2000
+PRESUMED_ALLOWED_PERCENT = 50
 URL_RULES = (
     UrlRule(ALLOW, "com", "/"),
     UrlRule(BLOCK, "example.com", "/en/"),
@@ -114,15 +115,15 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each page's verdict: its rule's, or else that of trees learnt from the ruled urls."""
+    """Each page's verdict: its rule's, or else that of trees that extend the rules."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
-    model = UrlModel.fit(labels_from_rules(pages, URL_RULES))
+    model = UrlModel.fit(labels_from_rules(pages, URL_RULES, PRESUMED_ALLOWED_PERCENT))
     judged = judge_urls(pages, URL_RULES, model)
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_score")
 
 
 def best_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each language's strongest phrases: ``a`` uses of it, ``l`` and ``r`` of its parts, in ``n``."""
+    """Each language's best phrases, used ``a`` times, and their parts ``l`` and ``r`` times."""
     best = top_collocations(read_table(spark, data_dir, "documents"), PHRASES_PER_LANGUAGE)
     return best.selectExpr(
         "lang",

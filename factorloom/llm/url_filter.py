@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,10 +47,15 @@ class UrlRule:
 
 @dataclass(frozen=True)
 class UrlModel:
-    """Trees over lexical features and over the share of blocked urls with each common suffix."""
+    """Trees over lexical features and over the share of blocked urls with each common suffix.
+
+    Attributes:
+        max_score: The score above which a url is blocked.
+    """
 
     trees: BoostedTrees
     suffix_shares: dict[str, Lookup]
+    max_score: float
 
     @classmethod
     def fit(
@@ -58,6 +64,7 @@ class UrlModel:
         max_examples: int = 100_000,
         min_suffix_urls: int = 20,
         config: BoostingConfig = BoostingConfig(),
+        false_block_rate: float = 0.02,
     ) -> UrlModel:
         """Learn from rows of ``url`` and a boolean ``blocked``.
 
@@ -65,6 +72,9 @@ class UrlModel:
         unknown, since its share would give their labels away. The trees are fitted on at most
         `max_examples` urls, chosen by hash. Rows with a null are ignored, and a repeated url counts
         once, as blocked if any of its rows says so. Without examples every score is 0.5.
+
+        First a fifth of the hosts is held out of a trial fit. The threshold is the least score from
+        0.5 up that blocks at most `false_block_rate` of their allowed urls.
         """
         parts = F.col("parts")
         urls = settle(
@@ -85,10 +95,16 @@ class UrlModel:
         }
         chosen = urls.orderBy(F.xxhash64("parts.url"), "parts.url").limit(max_examples)
         spread = chosen.repartition(urls.sparkSession.sparkContext.defaultParallelism)
-        examples = _with_features(spread, "parts", "features", shares).drop("parts").toArrow()
+        is_held_out = (F.pmod(F.xxhash64("parts.host"), 5) == 0).alias("is_held_out")
+        described = _with_features(spread, "parts", "features", shares)
+        examples = described.select("label", "features", is_held_out).toArrow()
         y = examples["label"].to_numpy()
         x = examples["features"].combine_chunks().flatten().to_numpy().reshape(max(len(y), 1), -1)
-        return cls(BoostedTrees.fit(x, y, config), shares)
+        held_out, max_score = examples["is_held_out"].to_numpy(), 0.5
+        if (allowed := held_out & (y == 0)).any():
+            scores = BoostedTrees.fit(x[~held_out], y[~held_out], config).predict(x[allowed])
+            max_score = max(max_score, np.quantile(scores, 1 - false_block_rate, method="higher"))
+        return cls(BoostedTrees.fit(x, y, config), shares, float(max_score))
 
     def with_scores(self, pages: DataFrame) -> DataFrame:
         """Add or replace ``block_score``, the probability that a row's ``url`` is to be blocked."""
@@ -100,13 +116,15 @@ class UrlModel:
 
 
 def judge_urls(
-    pages: DataFrame, rules: Sequence[UrlRule], model: UrlModel, max_score: float = 0.5
+    pages: DataFrame, rules: Sequence[UrlRule], model: UrlModel, max_score: float | None = None
 ) -> DataFrame:
     """Add or replace ``block_score``, ``host``, ``path``, ``rule`` and ``verdict`` on every row.
 
     The `matching_rule` decides. Without one, a ``url`` is blocked if its score exceeds
-    `max_score`. A null url is judged as an empty one. Repeated rows get the same verdict.
+    `max_score`, by default the model's. A null url is judged as an empty one and a very long one
+    whole. Repeated rows get the same verdict, and no pages give no rows.
     """
+    max_score = model.max_score if max_score is None else max_score
     parts = url_parts("url")
     rule = matching_rule(parts, rules)
     learnt = F.when(F.col("block_score") > max_score, BLOCK).otherwise(ALLOW)
@@ -120,10 +138,17 @@ def judge_urls(
     )
 
 
-def labels_from_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
-    """Label each ``url`` as the rules do, or with null, to learn a model that extends them."""
+def labels_from_rules(
+    pages: DataFrame, rules: Sequence[UrlRule], presumed_percent: int = 0
+) -> DataFrame:
+    """Label each ``url`` as the rules do, or with null, to learn a model that extends them.
+
+    Rules alone would teach it to block all of a domain in which they only ever block. So
+    `presumed_percent` of the urls without a rule, chosen by hash, count as weak examples to allow.
+    """
     verdict = matching_rule(url_parts("url"), rules)["verdict"]
-    return pages.select("url", (verdict == BLOCK).alias("blocked"))
+    presumed = F.when(F.pmod(F.xxhash64("url"), 100) < presumed_percent, ALLOW)
+    return pages.select("url", (F.coalesce(verdict, presumed) == BLOCK).alias("blocked"))
 
 
 def url_parts(url: str | Column) -> Column:
