@@ -16,7 +16,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from factorloom.llm.arrays import (
@@ -34,6 +34,9 @@ from factorloom.llm.frames import document_key, settle
 BUCKET_TEXT_BYTES = 4 * 2**20
 HASHED_AT_ONCE = 2**15
 
+# No batch is cut into more parcels than this. Further buckets are reached through relays.
+FAN_OUT = 512
+
 # A shard takes the anchors that first occur in this much of a document, and passages are cut to it.
 SHARD_SPAN = 4096
 MAX_SEGMENT_WINDOWS = 128
@@ -61,13 +64,11 @@ def shared_passages(docs: DataFrame, window: int, frequent_from: int = 32) -> Da
     )
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_buckets = max(n_bytes // BUCKET_TEXT_BYTES, docs.sparkSession.sparkContext.defaultParallelism)
-    cuts = settle(
-        texts.mapInArrow(partial(_pack_anchors, window, n_buckets, frequent_from), _PARCELS)
-        .groupBy("bucket")
-        .applyInArrow(lambda parcels: _route_shared_anchors(parcels, n_buckets), _PARCELS)
-        .groupBy("bucket")
-        .applyInArrow(lambda parcels: _join_segments(parcels, window), _CUTS)
-    )
+    anchored = texts.mapInArrow(partial(_pack_anchors, window, n_buckets, frequent_from), _PARCELS)
+    by_anchor = _delivered(anchored, _ANCHORED, n_buckets)
+    routed = by_anchor.applyInArrow(lambda own: _route_shared_anchors(own, n_buckets), _PARCELS)
+    by_document = _delivered(routed, _ROUTED, n_buckets)
+    cuts = settle(by_document.applyInArrow(lambda own: _join_segments(own, window), _CUTS))
     wanted = texts.join(cuts, "doc_id").select(document_key().alias("key"), "text", "cuts")
     return wanted.mapInArrow(_cut_passages, _PASSAGES)
 
@@ -130,7 +131,7 @@ def _pack_anchors(
         # One occurrence stays in the anchor's own bucket, to mark those from other batches.
         spread = by_anchor[ranges(firsts + 1, counts - 1)]
         buckets[spread] = scramble(segments["doc_id"][spread])
-        yield _parcels(segments, buckets % n_buckets)
+        yield _addressed(segments, buckets % n_buckets, _widest_span(n_buckets))
 
 
 def _route_shared_anchors(parcels: pa.Table, n_buckets: int) -> pa.Table:
@@ -152,7 +153,8 @@ def _route_shared_anchors(parcels: pa.Table, n_buckets: int) -> pa.Table:
         routed[name] = segments[name]
     routed["shard"] = np.repeat(np.where(is_frequent, _FREQUENT_SHARD, home), np.diff(bounds))
     shared = routed[np.repeat(is_frequent | (first["doc_id"] != last["doc_id"]), np.diff(bounds))]
-    return pa.table(_parcels(shared, scramble(shared["doc_id"]) % n_buckets))
+    buckets = scramble(shared["doc_id"]) % n_buckets
+    return pa.table(_addressed(shared, buckets, _widest_span(n_buckets)))
 
 
 def _join_segments(parcels: pa.Table, window: int) -> pa.Table:
@@ -186,6 +188,47 @@ def _cut_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         )
 
 
+def _widest_span(n_buckets: int) -> int:
+    """How many buckets share a parcel when records set out."""
+    span = 1
+    while span * FAN_OUT < n_buckets:
+        span *= FAN_OUT
+    return span
+
+
+def _addressed(records: np.ndarray, buckets: np.ndarray, span: int) -> pa.RecordBatch:
+    """A parcel for every `span` buckets, addressed to any one of them, which is to relay it.
+
+    Batches choose differently, so a relay gets about as many records as a bucket.
+    """
+    if span == 1:
+        return _parcels(records, buckets)
+    labelled = np.empty(len(records), _labelled(records.dtype))
+    labelled["record"], labelled["bucket"] = records, buckets
+    choice = int(scramble(records["doc_id"] + records["start"]).sum()) % span
+    return _parcels(labelled, buckets // span * span + choice)
+
+
+def _delivered(parcels: DataFrame, record: np.dtype, n_buckets: int) -> GroupedData:
+    """The parcels of each bucket, after as many relays as it takes to tell all buckets apart."""
+
+    def relayed(arriving: DataFrame, span: int) -> DataFrame:
+        def relay(own: pa.Table) -> pa.Table:
+            labelled = _unpack(own, _labelled(record))
+            return pa.table(_addressed(labelled["record"].copy(), labelled["bucket"], span))
+
+        return arriving.groupBy("bucket").applyInArrow(lambda own: relay(own), _PARCELS)
+
+    span = _widest_span(n_buckets)
+    while span := span // FAN_OUT:
+        parcels = relayed(parcels, span)
+    return parcels.groupBy("bucket")
+
+
+def _labelled(record: np.dtype) -> np.dtype:
+    return np.dtype([("record", record), ("bucket", "<u4")])
+
+
 def _parcels(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
     """One row per bucket with its records as byte planes, which compress well in a shuffle."""
     buckets = buckets.astype(np.min_scalar_type(buckets.max(initial=0)))

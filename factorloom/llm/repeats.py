@@ -18,7 +18,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -66,7 +66,8 @@ def mark_repeats(docs: DataFrame, config: RepeatConfig = RepeatConfig()) -> Data
     Adds or replaces the maximal half-open ``repeated_spans`` and the ``kept_bytes`` outside them.
 
     Every row comes back once, and a null text has no bytes. Rows that share an id do not count
-    against each other, and rows without one neither lose text nor cause a loss.
+    against each other, and rows without one neither lose text nor cause a loss. A very long text is
+    searched whole, and no documents give no rows.
     """
     rows, spans = _with_spans(docs, config)
     whole = F.coalesce(F.col("text").cast("binary"), F.lit(b""))

@@ -4,6 +4,7 @@ import random
 from os.path import commonprefix
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from factorloom.llm import anchors
@@ -111,3 +112,16 @@ def test_cutting_leaves_valid_text_and_drops_what_is_wholly_repeated(spark):
 @pytest.mark.parametrize("rows", [[], [(1, "short"), (2, prose(1, 50))]])
 def test_without_repeats_nothing_changes(spark, rows):
     assert tuples(without_repeats(documents(spark, rows)), "doc_id", "text") == rows
+
+
+def test_a_batch_makes_few_parcels_however_many_buckets_there_are():
+    batch = pa.record_batch({"doc_id": range(40), "text": [prose(n, 2000) for n in range(40)]})
+    (parcels,) = anchors._pack_anchors(50, 250_000, 32, iter([batch]))
+    assert 400 < len(parcels) <= anchors.FAN_OUT
+
+
+def test_relays_do_not_change_the_marks(spark, monkeypatch):
+    monkeypatch.setattr(anchors, "FAN_OUT", 3)
+    monkeypatch.setattr(anchors, "BUCKET_TEXT_BYTES", 2000)
+    rows = [(n, prose(n, 30) + with_typos(prose(n % 7, 60), n, 3)) for n in range(70)]
+    assert marked(documents(spark, rows), RepeatConfig()) == in_order(brute_force(rows, 50))
