@@ -10,6 +10,7 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from factorloom.operators.joins import Lookup
 from factorloom.session import spool
 
 # A word is a run of anything but ASCII white space.
@@ -35,6 +36,20 @@ def document_key(*columns: str) -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), version.alias("version"))
 
 
+def one_row_per_key(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
+    """`rows` without the repeats of their column `key`, whose values `keys` lists row for row.
+
+    Repeats are counted in that narrow table. While they are few, only their texts are shuffled.
+    """
+    repeated = Lookup.of(keys.toDF(key).groupBy(key).count().where("count > 1").select(key))
+    if repeated.is_empty():
+        return rows
+    if not repeated.is_small():
+        return rows.dropDuplicates([key])
+    single, copies = (rows.join(repeated.join_side(), key, how) for how in ("anti", "semi"))
+    return single.unionByName(copies.dropDuplicates([key]))
+
+
 def settle(frame: DataFrame) -> DataFrame:
     """Write a frame to the shared folder and free the shuffle files behind it at once.
 

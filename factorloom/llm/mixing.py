@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.llm.frames import WORD, document_key, or_empty, settle
+from factorloom.llm.frames import WORD, document_key, one_row_per_key, or_empty, settle
 from factorloom.operators.joins import Lookup, unused_name
 from factorloom.operators.ranking import exact_rank, running_total
 
@@ -55,9 +55,10 @@ class Mix:
         Name an `offset_column` to add or replace it; sorting by it gives the order of the mix. Of
         rows that agree in id, text and source, any one stands for all.
         """
-        key, offset = unused_name(self.docs, "key"), unused_name(self.docs, "use_offset")
-        distinct = self.docs.withColumn(key, document_key("source")).dropDuplicates([key])
-        uses = distinct.join(self.order.select("key", "mix_offset").toDF(key, offset), key)
+        key, offset = unused_name("key", self.docs), unused_name("use_offset", self.docs)
+        keyed = self.docs.withColumn(key, document_key("source"))
+        offsets = Lookup.of(self.order.select("key", "mix_offset").toDF(key, offset))
+        uses = one_row_per_key(keyed, key, self.sized.select("key")).join(offsets.join_side(), key)
         if offset_column:
             uses = uses.withColumn(offset_column, F.col(offset))
         return uses.drop(*{key, offset} - {offset_column})
@@ -79,7 +80,7 @@ def plan_mix(
     The null source is a source like any other. A source without a positive weight gets nothing,
     and of several weights the greatest holds. Null and empty texts have size 0 and are never
     taken. Each repeated row is a document of its own. The same `seed` gives the same mix under
-    any partitioning, and no documents give an empty mix.
+    any partitioning. A very long text is taken whole or not at all, and no documents give no mix.
     """
     sizes = settle(
         docs.select(

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.llm.arrays import bounds_of, slices_by_size
-from factorloom.llm.frames import document_key, settle
+from factorloom.llm.frames import document_key, one_row_per_key, settle
 from factorloom.operators.components import connected_components
 from factorloom.operators.joins import Lookup, unused_name
 
@@ -57,7 +57,8 @@ def simhash(text: str | Column = "text", shingle_words: int = 4) -> Column:
     """The fingerprint as a signed long: each bit is the majority of the shingles' XXH64 hashes.
 
     Shingles are space-joined words with A-Z in lower case, repeats included, and a tie gives 0.
-    A shorter text is one shingle. A text that is null or has no words has fingerprint 0.
+    A shorter text is one shingle, and a very long one is hashed whole, a stretch at a time.
+    A text that is null or has no words has fingerprint 0.
     """
 
     @F.arrow_udf("long")
@@ -80,10 +81,10 @@ def near_duplicate_groups(docs: DataFrame, config: SimHashConfig = SimHashConfig
 
 def drop_near_duplicates(docs: DataFrame, config: SimHashConfig = SimHashConfig()) -> DataFrame:
     """Keep exactly one unchanged row of each of the `near_duplicate_groups`, with its least id."""
-    key = unused_name("key", docs)
-    leaders = _with_leaders(docs, config).where("key = leader").select(F.col("key").alias(key))
-    distinct = docs.withColumn(key, document_key()).dropDuplicates([key])
-    return distinct.join(leaders.distinct(), key, "left_semi").drop(key)
+    key, led = unused_name("key", docs), settle(_with_leaders(docs, config))
+    copies = Lookup.of(led.where("key != leader").select(F.col("key").alias(key)).distinct())
+    distinct = one_row_per_key(docs.withColumn(key, document_key()), key, led.select("key"))
+    return distinct.join(copies.join_side(), key, "left_anti").drop(key)
 
 
 def spanning_links(fingerprints: DataFrame, config: SimHashConfig = SimHashConfig()) -> DataFrame:
