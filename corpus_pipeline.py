@@ -13,12 +13,14 @@ from factorloom.llm.frames import settle
 from factorloom.llm.queries import fit_classifier, mix_sources, pack, read_table
 from factorloom.llm.repeats import without_repeats
 from factorloom.llm.simhash import drop_near_duplicates
+from factorloom.session import discard, without_byproducts
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier learnt from the labels rejects.
 
     A null text is scored as an empty one, and without usable labels every document stays.
+    A very long text is scored whole, repeated rows share their fate, and no rows give no rows.
     """
     return fit_classifier(docs, read_table(spark, sf_dir, "labels")).keep_accepted(docs)
 
@@ -26,7 +28,8 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id in each group of SimHash near duplicates.
 
-    Repeated rows are copies too, and all texts without words form one group.
+    Repeated rows are copies too, and all texts without words form one group. A very long text is
+    fingerprinted whole, and no rows give no rows.
     """
     return drop_near_duplicates(docs)
 
@@ -34,7 +37,8 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out passages of 50 bytes or more that an earlier document has, and update ``n_chars``.
 
-    A document that loses all its text goes. Null and empty texts and repeated rows stay.
+    A document that loses all its text goes. Null and empty texts and repeated rows stay. A very
+    long text is searched whole, and no rows give no rows.
     """
     cleaned = without_repeats(docs)
     if "n_chars" not in docs.columns:
@@ -45,7 +49,8 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Bring the sources to their target weights: each row comes back zero to three times.
 
-    The null source has a weight like any other, and texts without words go.
+    The null source has a weight like any other, and texts without words go. A very long text is
+    taken whole or not at all, a repeated row counts again, and no rows give no rows.
     """
     return mix_sources(docs).documents()
 
@@ -53,7 +58,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize every row, repeats included, and place its pieces in sequences of 1,024 tokens.
 
-    A null or empty text is the end-of-document id alone.
+    A null or empty text is the end-of-document id alone, a very long one is cut into pieces, and no
+    rows give no pieces.
     """
     return pack(docs)
 
@@ -68,8 +74,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents, passing each result on as Parquet in the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply all stages to the documents, passing each result on as Parquet in the shared folder.
+
+    A stage's working tables and its input are removed once its result is written.
+    """
+    docs, spent = read_table(spark, sf_dir, "documents"), []
     for _, stage in STAGES[:-1]:
-        docs = settle(stage(spark, docs, sf_dir))
+        docs = without_byproducts(lambda: settle(stage(spark, docs, sf_dir)))
+        discard(*spent)
+        spent = [docs]
     return STAGES[-1][1](spark, docs, sf_dir)
