@@ -1,12 +1,17 @@
 """The ready-made queries and the pipeline: on the sample tables, on odd rows and on none."""
 
+import re
+import zlib
 from collections import Counter
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from factorloom.llm import queries, sql
@@ -17,6 +22,18 @@ from tests.llm.corpus import assert_extras_untouched, documents, odd_documents,
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 LABELS = "doc_id bigint, quality int"
+ODD_TEXTS = [text and text[:9000] for _, text in odd_documents()]
+
+
+@pytest.fixture
+def odd_folder(tmp_path):
+    rows = [(n, text, None, [None, "a", "é"][n % 3], None) for n, text in enumerate(ODD_TEXTS)]
+    pq.write_table(table(DOCUMENTS, rows), tmp_path / "documents.parquet")
+    return str(tmp_path)
+
+
+def words_of(text):
+    return re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
 
 
 def stage_results(spark, docs, folder):
@@ -89,3 +106,45 @@ def test_the_pipeline_runs_on_empty_tables(spark, tmp_path, tokenizer_dir):
     for name, schema in {"documents": DOCUMENTS, "labels": LABELS}.items():
         pq.write_table(table(schema, []), tmp_path / f"{name}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+def test_the_mix_of_odd_rows_meets_targets_that_are_shared_out_plainly(spark, odd_folder):
+    sizes = [len(words_of(text)) for text in ODD_TEXTS]
+    totals, weights = np.array([sum(sizes[n::3]) for n in range(3)]), np.array([1, 2, 3])
+    targets = np.zeros(3)
+    for _ in weights:
+        open_weights = weights * (targets < 3 * totals)
+        shares = (totals.sum() - targets.sum()) * open_weights / open_weights.sum()
+        targets = np.minimum(targets + shares, 3 * totals)
+    rows = tuples(queries.source_mix(spark, odd_folder))
+    expected = [(n, x, totals[n % 3], pytest.approx(targets[n % 3])) for n, x in enumerate(sizes)]
+    assert [row[:4] for row in rows] == expected
+    assert all(taken in (0, size, 2 * size, 3 * size) for _, size, _, _, taken, _ in rows)
+    for n, target in enumerate(targets):
+        assert abs(sum(row[4] for row in rows[n::3]) - target) <= max(sizes[n::3])
+
+
+def test_packed_odd_rows_hold_the_ids_of_the_whole_texts(spark, odd_folder, tokenizer_dir):
+    tokenizer = Tokenizer.from_file(str(tokenizer_dir / queries.TOKENIZER_FILE))
+    ids = [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 2] for text in ODD_TEXTS]
+    pieces, done, filled = tuples(queries.packed_pieces(spark, odd_folder)), Counter(), Counter()
+    for doc_id, _, start, length, checksum, *_ in pieces:
+        own = np.array(ids[doc_id][start : start + length], "<u4")
+        assert (start, checksum) == (done[doc_id], zlib.crc32(own))
+        done[doc_id] += length
+    for sequence, offset, length in sorted((*piece[5:7], piece[3]) for piece in pieces):
+        assert offset == filled[sequence] <= 1024 - length
+        filled[sequence] += length
+    assert list(done.values()) == list(map(len, ids))
+
+
+def test_simhash_groups_of_odd_rows_match_plain_majorities(spark, odd_folder):
+    def plain(words):
+        shingles = [words[n : n + 4] for n in range(max(len(words) - 3, bool(words)))]
+        hashes = [xxhash.xxh64_intdigest(b" ".join(shingle), 42) for shingle in shingles]
+        return sum((2 * sum(h >> b & 1 for h in hashes) > len(hashes)) << b for b in range(64))
+
+    prints = [plain(words_of(text)) for text in ODD_TEXTS]
+    near = [[(own ^ other).bit_count() <= 4 for other in prints].index(True) for own in prints]
+    expected = [(n, f"{own:016x}", near[n]) for n, own in enumerate(prints)]
+    assert tuples(queries.simhash_groups(spark, odd_folder)) == expected
