@@ -80,7 +80,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     docs, spent = read_table(spark, sf_dir, "documents"), []
     for _, stage in STAGES[:-1]:
-        docs = without_byproducts(lambda: settle(stage(spark, docs, sf_dir)))
+        docs = without_byproducts(spark, lambda: settle(stage(spark, docs, sf_dir)))
         discard(*spent)
         spent = [docs]
     return STAGES[-1][1](spark, docs, sf_dir)

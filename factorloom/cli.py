@@ -26,7 +26,7 @@ from factorloom.plans.model import analyse_store
 from factorloom.plans.sector_report import report_sectors
 from factorloom.queries import factors, feeds, fits, investing, prices, streams
 from factorloom.queries.market import Data, Market
-from factorloom.session import build_session
+from factorloom.session import build_session, scratch_scope
 from factorloom.sources.catalog import CatalogStore
 from factorloom.sources.database import Database
 from factorloom.sources.landing import Landing, read_csv
@@ -60,7 +60,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     store = Store(spark, options.store)
     if options.catalog:
         store = CatalogStore.in_database(spark, options.store, options.catalog)
-    options.command(landing, store, options).show(options.show, False)
+    with scratch_scope(spark):
+        options.command(landing, store, options).show(options.show, False)
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, Data], DataFrame]]:

@@ -5,8 +5,9 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from typing import Any
 from weakref import WeakKeyDictionary
@@ -74,6 +75,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def working_folder(spark: SparkSession, purpose: str) -> str:
+    """A `scratch_folder` that goes when the surrounding `scratch_scope`, if there is one, ends."""
+    path = scratch_folder(spark, purpose)
+    _byproducts.get([]).append(path)
+    return path
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once into the shared folder, where it outlives any executor."""
     checkpoint_folder(frame.sparkSession)
@@ -86,11 +94,10 @@ def spool(frame: DataFrame) -> DataFrame:
     Loops of joins need this: a checkpoint inherits size estimates, which multiply in every pass.
     """
     spark = frame.sparkSession
-    path = scratch_folder(spark, "spool")
+    path = working_folder(spark, "spool")
     frame.write.parquet(path)
     spooled = spark.read.schema(frame.schema).parquet(path)
     _spool_folders[spooled] = path
-    _byproducts.get([]).append(path)
     return spooled
 
 
@@ -100,30 +107,39 @@ def discard(*spooled: DataFrame) -> None:
         Location(frame.sparkSession, _spool_folders.pop(frame)).remove()
 
 
-def without_byproducts(job: Callable[[], DataFrame]) -> DataFrame:
-    """Run a job that ends by spooling its result, and remove all that it spooled on the way."""
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[list[str]]:
+    """Remove the working tables that the block makes, whose folders it is given, when it ends."""
     folders: list[str] = []
     outer = _byproducts.set(folders)
     try:
-        result = job()
+        yield folders
     finally:
         _byproducts.reset(outer)
-    folders.remove(_spool_folders[result])
+        for folder in folders:
+            Location(spark, folder).remove()
+
+
+def without_byproducts(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """Run a job that ends by spooling its result, and remove all that it spooled on the way."""
+    with scratch_scope(spark) as folders:
+        result = job()
+        folders.remove(_spool_folders[result])
     _byproducts.get([]).append(_spool_folders[result])
-    for folder in folders:
-        Location(result.sparkSession, folder).remove()
     return result
 
 
 def spool_parts(frame: DataFrame, part: str) -> Callable[[int], DataFrame]:
     """Spool rows by the whole number that the SQL `part` gives; return a reader of one part."""
     spark = frame.sparkSession
-    folder = Location(spark, scratch_folder(spark, "parts"))
-    frame.withColumn("spooled_part", F.expr(part)).write.parquet(folder.path, None, "spooled_part")
+    folder = Location(spark, working_folder(spark, "parts"))
+    numbered = frame.withColumn("spooled_part", F.expr(part))
+    numbered.write.parquet(folder.path, partitionBy="spooled_part")
 
     def read(number: int) -> DataFrame:
         own = folder.child(f"spooled_part={number}")
-        return spark.read.schema(frame.schema).parquet(*[own.path] * own.exists())
+        paths = [own.path] if own.exists() else []
+        return spark.read.schema(frame.schema).parquet(*paths)
 
     return read
 
@@ -135,7 +151,7 @@ def spool_bucketed(frame: DataFrame, key: str, n_buckets: int) -> DataFrame:
     """
     spark = frame.sparkSession
     name = f"spark_catalog.default.factorloom_{uuid.uuid4().hex}"
-    writer = frame.write.bucketBy(n_buckets, key).option("path", scratch_folder(spark, "buckets"))
+    writer = frame.write.bucketBy(n_buckets, key).option("path", working_folder(spark, "buckets"))
     writer.saveAsTable(name, "parquet")
     try:
         return spark.table(name)

@@ -24,18 +24,10 @@ BY_SECTOR = "xxhash64(sector)"
 BY_MONTH = "year(trade_date) * 100 + month(trade_date)"
 BY_DAY = "unix_date(trade_date)"
 
-BUCKETS_SETTING = "spark.factorloom.symbolBuckets"
-DEFAULT_BUCKETS = 16
-
 _PARTITION = "part"
 _UNPARTITIONED = "all"
 
 
-def by_symbol_bucket(spark: SparkSession) -> str:
-    """Partitioning by a hash of the symbol, into as many buckets as the session asks for."""
-    return f"pmod(xxhash64(symbol), {int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))})"
-
-
 @dataclass(frozen=True)
 class _Commit:
     version: int = 0

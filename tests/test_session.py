@@ -49,7 +49,7 @@ def test_a_job_leaves_only_its_result_and_that_can_be_discarded(spark):
         return session.spool(halves[0].union(halves[1]))
 
     earlier, before = session.spool(spark.range(3)), spools()
-    result = session.without_byproducts(job)
+    result = session.without_byproducts(spark, job)
     assert (result.count(), len(spools() - before)) == (6, 1)
     session.discard(result)
     assert spools() == before

@@ -1,7 +1,7 @@
-"""The account ledger and the false discovery test against plain Python."""
+"""The account ledger, value at risk and the false discovery test against plain Python."""
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import date, timedelta
 
 import numpy as np
@@ -13,7 +13,7 @@ from factorloom.functions.kernels import student_t_tails
 from factorloom.operators.discoveries import with_q_values
 from factorloom.operators.ledger import account_ledger
 from factorloom.queries.fits import alpha_false_discoveries
-from factorloom.queries.investing import simulate_account_growth
+from factorloom.queries.investing import account_value_at_risk, simulate_account_growth
 from factorloom.queries.sql import statement
 from tests.compare import assert_same_table, run_sql
 from tests.helpers import frame, table, tuples, with_ones
@@ -86,6 +86,23 @@ def test_an_account_that_is_ruined_sells_all_and_buys_no_more(spark, nothing_is_
     ]
 
 
+def test_value_at_risk_matches_a_plain_replay_of_every_day(spark, sample_dir):
+    panel = run_sql(statement("price_panel"), sample_dir).to_pandas().query("kind == 'stock'")
+    prices = panel.pivot(index="trade_date", columns="symbol", values="close_price").ffill()
+    returns, holdings, expected = prices.pct_change().dropna(), defaultdict(Counter), []
+    for _, account, symbol, shares in set(rows_of("FROM account_holdings", sample_dir)):
+        if (symbol := (symbol or "").strip(" ").upper().replace("/", ".")) and (shares or 0) > 0:
+            holdings[account][symbol] += shares
+    for account, held in holdings.items():
+        if worth := {s: shares * prices[s].iloc[-1] for s, shares in held.items() if s in prices}:
+            losses = sorted(-returns[list(worth)] @ list(worth.values()), reverse=True)
+            worst = losses[: math.ceil(len(losses) / 20)]
+            figures = len(held) - len(worth), worst[-1], np.mean(worst), worst[0]
+            expected.append((account, sum(worth.values()), *figures))
+    risks = account_value_at_risk(spark, sample_dir)
+    assert_same_table(risks.toArrow(), table(risks.schema.toDDL(), expected), tolerance=1e-6)
+
+
 @pytest.mark.parametrize("freedom", [1, 2, 7, 240, 5000])
 def test_tails_of_students_t_are_exact_however_small(freedom):
     t_values = np.array([0, 1e-9, -0.3, 1.7, 1.75, -4, 25])

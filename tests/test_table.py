@@ -4,9 +4,9 @@ import pytest
 from pyspark.sql import DataFrame
 
 from factorloom.sources.files import Location
-from factorloom.sources.table import BUCKETS_SETTING, BY_SECTOR, by_symbol_bucket
+from factorloom.sources.table import BY_SECTOR
 from factorloom.streaming.upsert import accumulate
-from tests.helpers import INF, frame, setting, tuples
+from tests.helpers import INF, frame, tuples
 
 SCHEMA = "sector string, n int"
 
@@ -51,9 +51,8 @@ def test_a_merge_rewrites_only_the_partitions_it_changes(spark, store):
 
 def test_a_table_keeps_the_buckets_that_it_started_with(spark, store):
     rows = spark.range(200).selectExpr("string(id) AS symbol")
-    with setting(spark, BUCKETS_SETTING, "3"):
-        assert sorted(store.table("t", by_symbol_bucket(spark)).replace(rows)) == [0, 1, 2]
-    assert store.table("t", by_symbol_bucket(spark)).partitions_of(rows) == [0, 1, 2]
+    assert sorted(store.table("t", "pmod(xxhash64(symbol), 3)").replace(rows)) == [0, 1, 2]
+    assert store.table("t", "pmod(xxhash64(symbol), 16)").partitions_of(rows) == [0, 1, 2]
 
 
 def test_a_job_expires_only_what_it_wrote_itself(spark, store):
