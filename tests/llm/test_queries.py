@@ -27,7 +27,7 @@ ODD_TEXTS = [text and text[:9000] for _, text in odd_documents()]
 
 @pytest.fixture
 def odd_folder(tmp_path):
-    rows = [(n, text, None, [None, "a", "é"][n % 3], None) for n, text in enumerate(ODD_TEXTS)]
+    rows = [(n, text, None, ["a", "é", None][n % 3], None) for n, text in enumerate(ODD_TEXTS)]
     pq.write_table(table(DOCUMENTS, rows), tmp_path / "documents.parquet")
     return str(tmp_path)
 
