@@ -51,7 +51,10 @@ def build_session(
     builder = SparkSession.builder.appName("factorloom")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+    # The first thread to generate code sizes the cache for it, and only this one sees the setting.
+    spark.range(1).collect()
+    return spark
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
