@@ -1,111 +1,141 @@
-"""Bands that near copies share however far an insertion or deletion has shifted their content.
+"""Short random walks from all over a text, whose bands near copies share wherever edits fall.
 
-Walks from the start of two texts seldom meet again after one of them gains or loses a whole line.
-An anchor is chosen by content instead: the short substrings of a text are hashed into slots, and
-each slot keeps its least (Dahlgaard, Knudsen and Thorup, 2017). An edit spoils only the substrings
-that it touches, and two texts agree in a slot as often as a substring of either is in both.
+Walks from the start of two texts seldom meet again after a shift by a whole line, or between dense
+typos. So a walk starts afresh at every anchor, a place that is chosen by the characters after it
+alone (open syncmers: Edgar, 2021). All walks share their coins, and a sample of what one sees is a
+band. A longer text has more stretches without an edit, so it can afford longer walks, which
+unrelated texts share less often. Its bands still grow in number, which keeps recall level.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from factorloom.llm.arrays import (
-    GOLDEN_GAMMA,
-    bounds_of,
-    ranges,
-    run_bounds,
-    scramble,
-    slices_by_size,
-)
+from factorloom.llm.arrays import GOLDEN_GAMMA, bounds_of, scramble, slices_by_size
 from factorloom.llm.edit_embedding import code_points
 
-HASHED_AT_ONCE = 2**16
+WALKED_AT_ONCE = 2**17
+
+# This many trigrams on either side of a walk each set one of 64 bits.
+FLANK = 32
+
+BAND = np.dtype([("band", "<i8"), ("row", "<i8"), ("before", "<u8"), ("after", "<u8")])
 
-# Longer texts share more substrings by chance, so each doubling of length widens them by this.
-WIDTH_PER_DOUBLING = 0.7
 
-_EMPTY = np.uint64(2**64 - 1)
+class Stride(NamedTuple):
+    """Texts from `min_chars` on are walked for `n_steps` from about one place in `spacing`.
+
+    A walk moves on at every second step on average. The spacing is a power of two.
+    """
+
+    min_chars: int
+    n_steps: int
+    spacing: int
+
+
+# Sized so that a copy with a typo every seven characters keeps about seven bands, or more.
+STRIDES = (
+    Stride(0, 4, 1),
+    Stride(24, 10, 1),
+    Stride(96, 18, 2),
+    Stride(256, 26, 4),
+    Stride(640, 30, 8),
+    Stride(1600, 36, 16),
+    Stride(4000, 40, 32),
+    Stride(12_000, 52, 32),
+    Stride(40_000, 60, 64),
+)
 
 
 @dataclass(frozen=True)
 class EditAnchors:
-    """Bands of anchors from all over a text. The defaults suit an edit similarity of 0.8.
-
-    Texts that have a share ``s`` of their substrings in common miss each other with a chance of
-    about ``(1 - s**band_anchors) ** n_bands``. A fifth added in one piece leaves 0.8 in common,
-    and a fifth of the words replaced about 0.5, for which that chance is 3 in 10,000.
+    """Anchored walks. Only bands made with equal settings can be compared.
 
     Attributes:
-        band_anchors: Anchors that must all agree for two texts to meet in a band.
+        strides: By ascending length, the first from 0. The defaults suit a similarity of 0.8.
     """
 
-    n_bands: int = 128
-    band_anchors: int = 4
+    strides: tuple[Stride, ...] = STRIDES
+    seed: int = 0
 
-    def bands(self, texts: pa.Array, min_similarity: float) -> pa.Array:
-        """A list of bucket keys per text, which depends on that text alone. A null text is empty.
+    def bands(
+        self, texts: pa.Array, min_similarity: float, strides: slice = slice(None)
+    ) -> np.ndarray:
+        """A `BAND` record for each distinct band of each text. A null text is empty and has none.
 
-        A text has bands for its own width of substring and for that of any longer near copy.
+        ``before`` and ``after`` sketch what flanks the walk. A record depends on its text alone,
+        which is walked with its own stride and that of any longer near copy, if among `strides`.
         """
-        texts = texts.fill_null("")
-        lengths = pc.utf8_length(texts).to_numpy()
-        narrowest = _width(lengths)
-        n_widths = _width(lengths / max(min_similarity, 2**-31)) - narrowest + 1
-        owners, widths = np.repeat(np.arange(len(texts)), n_widths), ranges(narrowest, n_widths)
-        keys = np.tile(np.arange(self.n_bands, dtype=np.uint64), (len(owners), 1))
-        n_slots = self.n_bands * self.band_anchors
-        for width in np.unique(widths).tolist():
-            alike = np.flatnonzero(widths == width)
-            for stretch in slices_by_size(lengths[owners[alike]] + n_slots, HASHED_AT_ONCE):
-                rows = alike[stretch]
-                substrings = _substrings(texts.take(owners[rows]).to_pylist(), width)
-                for anchors in np.split(_anchors(*substrings, n_slots), self.band_anchors, axis=1):
-                    keys[rows] = scramble(keys[rows] + anchors)
-        bounds = pa.array(bounds_of(n_widths) * self.n_bands, pa.int32())
-        return pa.ListArray.from_arrays(bounds, keys.view(np.int64).ravel())
-
-
-def _width(lengths: np.ndarray) -> np.ndarray:
-    return np.maximum(WIDTH_PER_DOUBLING * np.log2(lengths + 1.0), 2).astype(np.int64)
-
-
-def _substrings(texts: list[str], width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all windows that overlap each text, end to end, and how many each text has.
-
-    The repeats of a substring are numbered, so that repetitive passages count by their length.
-    """
-    gap = "\0" * (width - 1)
-    tape = code_points(gap.join(["", *texts, ""])).astype(np.uint64)
-    counts = np.array([len(text) + len(gap) for text in texts])
-    hashes = np.zeros(counts.sum(), np.uint64)
-    for ahead in range(width):
+        return np.concatenate([np.zeros(0, BAND), *self._pieces(texts, min_similarity, strides)])
+
+    def _pieces(
+        self, texts: pa.Array, min_similarity: float, strides: slice
+    ) -> Iterator[np.ndarray]:
+        lengths = pc.utf8_length(texts).fill_null(0).to_numpy()
+        ends = [*(stride.min_chars for stride in self.strides[1:]), np.inf]
+        for stride, end in zip(self.strides[strides], ends[strides], strict=True):
+            shortest = max(int(stride.min_chars * min_similarity), 1)
+            rows = np.flatnonzero((lengths >= shortest) & (lengths < end))
+            for stretch in slices_by_size(lengths[rows] + 2 * FLANK, WALKED_AT_ONCE):
+                records = self._walk_texts(texts.take(rows[stretch]).to_pylist(), stride)
+                records["row"] = rows[stretch][records["row"]]
+                yield records
+
+    def _walk_texts(self, texts: list[str], stride: Stride) -> np.ndarray:
+        gap = "\0" * (max(stride.n_steps, stride.spacing) + FLANK + 2)
+        tape = 2 * code_points(gap.join(["", *texts, ""])) + np.uint32(2**24 + 1)
+        lengths = np.array([len(text) for text in texts])
+        starts = bounds_of(lengths + len(gap))[:-1] + len(gap)
+
+        trigrams = _trigrams(tape)
+        least = _sliding(np.minimum, trigrams, stride.spacing)
+        anchors = len(gap) + np.flatnonzero((trigrams[: len(least)] == least)[len(gap) :])
+        rows = np.searchsorted(starts, anchors, "right") - 1
+        inside = anchors < (starts + lengths)[rows]
+        anchors, rows = anchors[inside], rows[inside]
+
+        bands, stops = self._walk(tape, anchors, stride)
+        firsts = np.unique(bands + rows.astype(np.uint64), return_index=True)[1]
+        sketches = _sliding(np.bitwise_or, np.uint64(1) << (trigrams & 63), FLANK)
+        records = np.empty(len(firsts), BAND)
+        records["band"], records["row"] = bands[firsts].view(np.int64), rows[firsts]
+        records["before"] = sketches[anchors[firsts] - FLANK - 2]
+        records["after"] = sketches[stops[firsts]]
+        return records
+
+    def _walk(
+        self, tape: np.ndarray, anchors: np.ndarray, stride: Stride
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """A hash of what each walk sees at every second step, and where it stops."""
+        origin = scramble(np.array([self.seed << 32 | stride.min_chars]))
+        coins = scramble(origin + np.arange(stride.n_steps, dtype=np.uint64)).astype(np.uint32)
+        heads, bands = anchors.copy(), np.repeat(origin, len(anchors))
+        for step, coin in enumerate(coins):
+            seen = tape.take(heads)
+            if step % 2:
+                bands *= GOLDEN_GAMMA
+                bands += seen
+            heads += seen * coin >> 31
+        return scramble(bands), heads
+
+
+def _trigrams(tape: np.ndarray) -> np.ndarray:
+    """A 32-bit hash of the three characters from each place."""
+    hashes = np.zeros(len(tape) - 2, np.uint64)
+    for ahead in range(3):
         hashes += tape[ahead : ahead + len(hashes)]
         hashes *= GOLDEN_GAMMA
-    for of_text in np.split(hashes, np.cumsum(counts)[:-1]):
-        of_text.sort()
-    repeats = np.diff(run_bounds(hashes, np.repeat(np.arange(len(texts)), counts)))
-    return scramble(hashes + ranges(np.zeros_like(repeats), repeats).view(np.uint64)), counts
+    return (hashes >> 32).astype(np.uint32)
 
 
-def _anchors(hashes: np.ndarray, counts: np.ndarray, n_slots: int) -> np.ndarray:
-    """A row of slots per text. Substrings are dealt again and again while a slot is empty.
-
-    An earlier deal always wins, so the slots do not depend on how many deals are made at once.
-    """
-    slots = np.full((len(counts), n_slots), _EMPTY)
-    starts, rows, dealt = bounds_of(counts), np.arange(len(counts)), 0
-    while len(rows):
-        left = hashes[ranges(starts[rows], counts[rows])] if dealt else hashes
-        n_deals = -(-len(rows) * n_slots // len(left))
-        deals = np.arange(dealt, dealt + n_deals, dtype=np.uint64)[:, None]
-        draws = left * (scramble(deals) | 1)
-        places = ((draws >> 32) * n_slots >> 32).view(np.int64)
-        places += np.repeat(rows * n_slots, counts[rows])
-        np.minimum.at(slots.ravel(), places.ravel(), (deals << 48 | draws & 2**48 - 1).ravel())
-        rows, dealt = rows[(slots[rows] == _EMPTY).any(axis=1)], dealt + n_deals
-    return slots
+def _sliding(combine: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """Combine every `width` consecutive values, which is a power of two."""
+    for doubling in range(width.bit_length() - 1):
+        values = combine(values[: -(2**doubling)], values[2**doubling :])
+    return values

@@ -1,27 +1,23 @@
-"""Classes of near copies: banded fingerprints propose, and the exact edit distance decides."""
+"""Classes of near copies: bands of random walks propose, and the exact edit distance decides."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial
 from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from factorloom.llm.arrays import binary_array, flat_bytes, run_bounds, scramble, small_batches
 from factorloom.llm.edit_anchors import EditAnchors
-from factorloom.llm.edit_embedding import EditEmbedding, code_points
+from factorloom.llm.edit_buckets import are_likely, meetings
+from factorloom.llm.edit_embedding import code_points
 from factorloom.llm.frames import or_empty, settle
 from factorloom.operators.components import connected_components
 from factorloom.operators.joins import Lookup, block_join, with_group_summary
 
 COMPARED_AT_ONCE = 2**20
 COLUMNS_AT_ONCE = 32
-BANDED_AT_ONCE = 2**22
 
 # Pieces of this many characters seldom match by chance, and mostly fit between two edits.
 PIECE = 16
@@ -29,28 +25,23 @@ PIECE = 16
 # Up to one edit in this many characters, following diagonals is cheaper than filling columns.
 SPARSE_EDITS = 128
 
-# The band keys of this many texts make one shard, which a task sorts in memory.
-SHARD_TEXTS = 2048
-
-_ENTRY = np.dtype([("band", "<i8"), ("node", "<i8"), ("n_chars", "<i4"), ("is_shared", "?")])
+# Turning prose into unrelated prose takes more edits per character than this.
+UNRELATED_EDITS = 0.6
 
 
 def edit_copy_classes(
-    docs: DataFrame,
-    min_similarity: float = 0.8,
-    embedding: EditEmbedding = EditEmbedding(),
-    anchors: EditAnchors = EditAnchors(),
+    docs: DataFrame, min_similarity: float = 0.8, anchors: EditAnchors = EditAnchors()
 ) -> DataFrame:
     """Each row's ``doc_id`` and, as ``class_id``, the least id that verified links lead to.
 
-    Two texts are linked if they share a band, of walks or of anchors, and reach `min_similarity`.
-    No link is false, but a copy with a typo every ten characters or so often shares no band, and
-    the more often the longer it is. Equal texts are one node. Each bucket's members are first
-    checked against one of them. Only those that end up outside its class are then checked against
-    the rest, so unrelated texts that share half of their content are compared pair by pair.
+    Two texts are linked if their anchored walks share a band and they reach `min_similarity`. No
+    link is false, and at any length few are missed. Equal texts are one node. Each text is first
+    checked against one partner and against the pivots of its crowded buckets, and then against the
+    remaining partners in other classes. In crowded buckets it looks for those only if too few of
+    its bands are rarer, so sharing half a text with many others costs one check.
 
-    A null text is empty, repeated rows stay repeated, and a row without an id never names its
-    class. Other columns are ignored, and no documents give no rows.
+    A null text is empty, a very long one is walked whole, repeated rows stay repeated, and a row
+    without an id never names its class. Other columns are ignored, and no documents give no rows.
     """
     rows = docs.select("doc_id", or_empty("text").alias("text")).withColumn(
         "digest", F.unhex(F.sha2("text", 256))
@@ -58,42 +49,35 @@ def edit_copy_classes(
     nodes = settle(
         rows.groupBy("digest")
         .agg(F.min("doc_id").alias("least_id"), F.any_value("text").alias("text"))
-        .withColumn("bands", embedding.bands(embedding.fingerprint("text")))
-        .withColumn("node", F.monotonically_increasing_id())
+        .withColumns({"n_chars": F.length("text"), "node": F.monotonically_increasing_id()})
     )
-    entries = settle(_shared_entries(nodes, anchors, min_similarity))
+    pairs, crowds = meetings(nodes, anchors, min_similarity)
     members = settle(
         with_group_summary(
-            entries, ["band"], "node", pivot="min(node)", pivot_chars="min_by(n_chars, node)"
+            crowds.selectExpr("band", "node", "n_bands", "struct(before, after, n_chars) AS own"),
+            ["band"],
+            "node",
+            pivot="min(node)",
+            of_pivot="min_by(own, node)",
+            n_members="count(*)",
         )
     )
+    near_pivot = members.where(are_likely(F.col("own"), F.col("of_pivot"), min_similarity))
     spokes = settle(
-        members.where("node != pivot")
-        .where(_lengths_allow("pivot_chars", "n_chars", min_similarity))
+        near_pivot.where("node != pivot")
         .selectExpr("pivot AS a", "node AS b")
+        .unionByName(pairs.groupBy("b").agg(F.min("a").alias("a")))
         .distinct()
     )
-    links = _verified(spokes, nodes, min_similarity)
+    classes = _classes(_verified(spokes, nodes, min_similarity))
 
-    classes = _classes(links)
-    placed = settle(
-        _with_class(_with_class(members, classes, "node", "band"), classes, "pivot", "node")
-    )
-    strays = placed.where("node_class != pivot_class")
-    rest = block_join(
-        strays.selectExpr(
-            "band", "node AS stray", "node_class AS stray_class", "n_chars AS stray_chars"
-        ),
-        placed.select("band", "node", "node_class", "n_chars"),
-        ["band"],
-        spread_by=("stray", "node"),
-    ).where("stray_class != node_class")
-    rest = rest.where(_lengths_allow("stray_chars", "n_chars", min_similarity))
-    unchecked = rest.selectExpr("least(stray, node) AS a", "greatest(stray, node) AS b")
-    links = links.union(_verified(unchecked.subtract(spokes), nodes, min_similarity))
-
-    classed = _with_class(nodes.drop("text", "bands"), _classes(links), "node", "node")
-    named = with_group_summary(classed, ["node_class"], "node", class_id="min(least_id)")
+    unchecked = pairs.union(_crowded_pairs(members, classes, min_similarity)).subtract(spokes)
+    apart = _with_classes(settle(unchecked), classes, "a", "b").where("a_class != b_class")
+    bridges = _verified(apart, nodes, min_similarity).select("a_class", "b_class")
+
+    classed = _with_class(nodes.drop("text"), classes, "node", "node")
+    merged = _with_class(classed, _classes(bridges), "node_class", "node")
+    named = with_group_summary(merged, ["node_class_class"], "node", class_id="min(least_id)")
     names = Lookup.of(named.select("digest", "class_id"))
     return names.attach_to(rows.drop("text"), ["digest"], "doc_id").select("doc_id", "class_id")
 
@@ -241,68 +225,38 @@ def _follow_matches(a: np.ndarray, b: np.ndarray, reach: np.ndarray, diagonals:
         width = max(2, min(8 * width, COMPARED_AT_ONCE // max(len(moving), 1)))
 
 
-def _shared_entries(nodes: DataFrame, anchors: EditAnchors, min_similarity: float) -> DataFrame:
-    """A row per ``band`` and ``node``, for the bands that more than one node has.
+def _crowded_pairs(members: DataFrame, classes: Lookup, min_similarity: float) -> DataFrame:
+    """Pair the texts that consist mostly of common passages with all who share their rarest.
 
-    Most bands belong to a single text, so they cross the shuffle packed and never become rows.
+    A near copy cannot have rewritten all of a large enough share of a text, so it is enough to look
+    in the buckets of that share, and the smallest serve best (prefix filtering: Chaudhuri, Ganti
+    and Kaushik, 2006). Bands that are not crowded count first. A pivot's class does not look.
     """
-    n_shards = max(nodes.count() // SHARD_TEXTS, _n_partitions(nodes))
-    pack = partial(_pack_entries, anchors, min_similarity, n_shards)
+    share = min((1 - min_similarity) / UNRELATED_EDITS, 1)
+    of_text = Window.partitionBy("node", "n_bands")
+    n_rare = F.col("n_bands") - F.count("*").over(of_text)
+    rank = n_rare + F.row_number().over(of_text.orderBy("n_members", "band"))
+    rarest = members.withColumn("is_needed", rank <= F.ceil(share * F.col("n_bands")))
+    strays = settle(
+        _with_classes(rarest.where("is_needed"), classes, "node", "pivot")
+        .where("node_class != pivot_class")
+        .selectExpr("band", "node AS stray", "node_class AS stray_class", "own AS of_stray")
+    )
+    placed = _with_class(members.select("band", "node", "own"), classes, "node", "band")
     return (
-        nodes.select("node", "text", "bands")
-        .mapInArrow(pack, "shard int, entries binary")
-        .groupBy("shard")
-        .applyInArrow(lambda parcels: _keep_shared(parcels), "band long, node long, n_chars int")
+        block_join(strays, placed, ["band"], spread_by=("stray", "node"))
+        .where("stray_class != node_class")
+        .where(are_likely(F.col("of_stray"), F.col("own"), min_similarity))
+        .selectExpr("least(stray, node) AS a", "greatest(stray, node) AS b")
     )
 
 
-def _pack_entries(
-    anchors: EditAnchors, min_similarity: float, n_shards: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Deal entries to the shard of their band.
-
-    A band that repeats within a batch is known to be shared. One of its entries goes to its shard
-    and the others anywhere, so a large family of copies does not crowd one shard.
-    """
-    for batch in small_batches(batches, BANDED_AT_ONCE):
-        bands = batch["bands"], anchors.bands(batch["text"], min_similarity)
-        keys = np.concatenate([lists.flatten() for lists in bands])
-        rows = np.concatenate([np.arange(len(batch)).repeat(b.value_lengths()) for b in bands])
-        order = np.argsort(keys)
-        entries = np.zeros(len(keys), _ENTRY)
-        entries["band"] = keys[order]
-        entries["node"] = batch["node"].to_numpy()[rows[order]]
-        entries["n_chars"] = pc.utf8_length(batch["text"]).to_numpy()[rows[order]]
-        runs = run_bounds(entries["band"])
-        entries["is_shared"] = np.repeat(np.diff(runs) > 1, np.diff(runs))
-        salts = entries["node"].copy()
-        salts[runs[:-1]] = 0
-        shards = (scramble(entries["band"] ^ salts) % n_shards).astype(np.int32)
-        order = np.argsort(shards)
-        bounds = run_bounds(shards[order])
-        parcels = binary_array(entries.take(order), bounds)
-        yield pa.record_batch([shards[order[bounds[:-1]]], parcels], ["shard", "entries"])
-
-
-def _keep_shared(parcels: pa.Table) -> pa.Table:
-    entries = flat_bytes(parcels["entries"].combine_chunks())[0].view(_ENTRY)
-    entries = entries.take(np.argsort(entries["band"]))
-    sizes = np.diff(run_bounds(entries["band"]))
-    shared = entries[entries["is_shared"] | np.repeat(sizes > 1, sizes)]
-    return pa.table({name: shared[name].copy() for name in ("band", "node", "n_chars")})
-
-
-def _lengths_allow(first: str, second: str, min_similarity: float) -> Column:
-    """Whether texts of these lengths can be similar enough: each surplus character is an edit."""
-    return F.least(first, second) >= F.floor(F.greatest(first, second) * min_similarity)
-
-
 def _n_partitions(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _verified(pairs: DataFrame, nodes: DataFrame, min_similarity: float) -> DataFrame:
-    """The pairs of nodes ``a`` and ``b`` whose texts are similar enough. Either may be hot."""
+    """The rows whose nodes ``a`` and ``b`` have similar enough texts. Either may be hot."""
 
     def is_similar(a: str, b: str) -> bool:
         return is_within(a, b, int(round((1 - min_similarity) * max(len(a), len(b)), 6)))
@@ -315,11 +269,12 @@ def _verified(pairs: DataFrame, nodes: DataFrame, min_similarity: float) -> Data
     # Pairs are small and slow to check, so their size must not decide the number of tasks.
     pairs = settle(pairs.repartition(_n_partitions(pairs), "a", "b"))
     ends = pairs.selectExpr("explode(array(a, b)) AS node").distinct()
-    texts = Lookup.of(nodes.join(ends, "node", "left_semi").select("node", "text"))
+    needed = nodes.join(Lookup.of(ends).join_side(), "node", "left_semi")
+    texts, both = Lookup.of(needed.select("node", "text"), settle), pairs
     for end, other in ("ab", "ba"):
-        pairs = texts.renamed(end, f"{end}_text").attach_to(pairs, [end], other)
-    checked = settle(pairs.select("a", "b", are_similar("a_text", "b_text").alias("is_similar")))
-    return checked.where("is_similar").select("a", "b")
+        both = texts.renamed(end, f"{end}_text").attach_to(both, [end], other)
+    verdict = are_similar("a_text", "b_text").alias("is_similar")
+    return settle(both.select(*pairs.columns, verdict)).where("is_similar").drop("is_similar")
 
 
 def _classes(links: DataFrame) -> Lookup:
@@ -331,3 +286,7 @@ def _with_class(rows: DataFrame, classes: Lookup, column: str, spread_by: str) -
     name = f"{column}_class"
     joined = classes.renamed(column, name).attach_to(rows, [column], spread_by, "left")
     return joined.withColumn(name, F.coalesce(name, column))
+
+
+def _with_classes(rows: DataFrame, classes: Lookup, first: str, second: str) -> DataFrame:
+    return _with_class(_with_class(rows, classes, first, second), classes, second, first)

@@ -1,14 +1,15 @@
 """Edit fingerprints against a walk taken step by step, and their classes against all pairs."""
 
 import random
-from itertools import combinations
+from collections import Counter
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from factorloom.llm import edit_copies, edit_embedding
+from factorloom.llm import edit_buckets, edit_copies, edit_embedding
 from factorloom.llm.edit_anchors import EditAnchors
 from factorloom.llm.edit_copies import edit_copy_classes, edit_distance, is_within
 from factorloom.llm.edit_embedding import CONTEXT, EditEmbedding
@@ -139,8 +140,68 @@ def test_copies_with_a_header_a_footer_or_other_words_join_their_original(spark)
 
 def test_anchor_bands_do_not_depend_on_their_neighbours():
     texts = pa.array([text for _, text in odd_documents()] + [prose(n, n) for n in range(40)])
-    alone = [EditAnchors().bands(texts[i : i + 1], 0.8)[0].as_py() for i in range(len(texts))]
-    assert EditAnchors().bands(texts, 0.8).to_pylist() == alone
+    together, fields = EditAnchors().bands(texts, 0.8), ["band", "before", "after"]
+    for row in range(len(texts)):
+        alone = EditAnchors().bands(texts[row : row + 1], 0.8)
+        among_others = together[together["row"] == row]
+        assert sorted(alone[fields].tolist()) == sorted(among_others[fields].tolist())
+
+
+def test_copies_with_dense_typos_are_found_at_every_length(spark):
+    # Made-up texts, each with one deliberately corrupted copy that is within the limit.
+    cases = list(product((40, 300, 2000, 10_000), (0.05, 0.1, 0.15), range(30)))
+    texts = []
+    for seed, (n_chars, share, _) in enumerate(cases):
+        text = prose(seed, n_chars // 4)[:n_chars]
+        texts += [text, with_typos(text, seed, int(share * n_chars))]
+    classes = dict(tuples(edit_copy_classes(documents(spark, enumerate(texts)))))
+    assert all(class_id // 2 == doc_id // 2 for doc_id, class_id in classes.items())
+    missed = Counter(case[:2] for n, case in enumerate(cases) if classes[2 * n + 1] != 2 * n)
+    assert max(missed.values(), default=0) <= 1
+
+
+@pytest.fixture
+def n_checked(monkeypatch):
+    """The number of pairs in each call for verification."""
+    counts, verified = [], edit_copies._verified
+
+    def counting(pairs, *others):
+        counts.append(pairs.count())
+        return verified(pairs, *others)
+
+    monkeypatch.setattr(edit_copies, "_verified", counting)
+    return counts
+
+
+def test_a_common_first_half_costs_checks_in_proportion_to_the_texts(spark, n_checked):
+    totals = []
+    for n_texts in (500, 2000):
+        texts = [prose(0, 80) + prose(1 + seed, 80) for seed in range(n_texts)]
+        texts += [with_typos(text, 1, len(text) // 10) for text in texts[100:120]]
+        found = tuples(edit_copy_classes(documents(spark, enumerate(texts))))
+        assert found == list(enumerate([*range(n_texts), *range(100, 120)]))
+        totals.append(sum(n_checked) - sum(totals))
+    assert totals[1] <= 5 * totals[0] and totals[1] <= 5 * 2000
+
+
+def test_copies_that_have_only_common_passages_meet_in_crowded_buckets(spark):
+    # Rules of dashes keep the bands of one passage from reaching into the next.
+    passages = ["-" * 70 + prose(seed, 60)[:300] + "-" * 70 for seed in range(12)]
+    texts = [a + b + end for a, b in combinations(passages, 2) for end in ("", "-")]
+    found = tuples(edit_copy_classes(documents(spark, enumerate(texts))))
+    assert found == [(i, i - i % 2) for i in range(len(texts))]
+
+
+def test_relays_and_shards_do_not_change_who_meets(spark, monkeypatch):
+    family = [with_typos(prose(0, 60), seed, 2) for seed in range(300)]
+    couples = [with_typos(prose(1 + seed // 2, 60), seed, 5) for seed in range(40)]
+    texts = frame(spark, "node bigint, text string", enumerate(family + couples))
+    nodes = texts.repartition(3).withColumn("n_chars", F.length("text"))
+    direct = [tuples(rows) for rows in edit_buckets.meetings(nodes, EditAnchors(), 0.8)]
+    monkeypatch.setattr(edit_buckets, "SHARD_CHARS", 5000)
+    monkeypatch.setattr(edit_buckets, "FAN_OUT", 4)
+    assert [tuples(rows) for rows in edit_buckets.meetings(nodes, EditAnchors(), 0.8)] == direct
+    assert {(node, node + 1) for node in range(300, 340, 2)} <= set(direct[0])
 
 
 def test_odd_rows_and_no_rows(spark):
