@@ -25,7 +25,7 @@ WALKED_AT_ONCE = 2**17
 # This many trigrams on either side of a walk each set one of 64 bits.
 FLANK = 32
 
-BAND = np.dtype([("band", "<i8"), ("row", "<i8"), ("before", "<u8"), ("after", "<u8")])
+BAND = np.dtype([(name, "<i8") for name in ("band", "row", "place", "before", "after")])
 
 
 class Stride(NamedTuple):
@@ -102,9 +102,10 @@ class EditAnchors:
 
         bands, stops = self._walk(tape, anchors, stride)
         firsts = np.unique(bands + rows.astype(np.uint64), return_index=True)[1]
-        sketches = _sliding(np.bitwise_or, np.uint64(1) << (trigrams & 63), FLANK)
+        sketches = _sliding(np.bitwise_or, np.int64(1) << (trigrams & 63), FLANK)
         records = np.empty(len(firsts), BAND)
         records["band"], records["row"] = bands[firsts].view(np.int64), rows[firsts]
+        records["place"] = anchors[firsts] - starts[rows[firsts]]
         records["before"] = sketches[anchors[firsts] - FLANK - 2]
         records["after"] = sketches[stops[firsts]]
         return records

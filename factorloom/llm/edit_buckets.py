@@ -1,7 +1,7 @@
 """Which texts meet in the buckets of their anchored walks, at a cost linear in the bands.
 
 Most bands belong to a single text, so they cross the shuffle packed and never become rows. Texts
-that share a band by chance are told apart by the sketches of its flanks, before any text is joined.
+that share a band by chance are told apart by its places and flanks, before any text is joined.
 A bucket gives its pairs only if they are few. A crowded one, of a family of copies, a boilerplate
 or a common phrase, gives its members instead.
 """
@@ -28,6 +28,7 @@ from factorloom.llm.arrays import (
     small_batches,
 )
 from factorloom.llm.edit_anchors import EditAnchors
+from factorloom.llm.edit_outlines import least_edits
 from factorloom.llm.frames import settle
 
 BANDED_AT_ONCE = 2**22
@@ -51,11 +52,14 @@ SPARE_BITS = 5
 
 _MEMBER = np.dtype(
     [(name, "<i8") for name in ("band", "node", "before", "after")]
-    + [(name, "<i4") for name in ("n_chars", "n_bands")]
+    + [(name, "<i4") for name in ("place", "n_chars", "n_bands")]
 )
 _ENTRY = np.dtype([*_MEMBER.descr, ("is_crowded", "?")])
 _PARCELS = "shard long, entries binary"
-_FOUND = "band long, node long, before long, after long, n_chars int, n_bands int, partner long"
+_FOUND = (
+    "band long, node long, before long, after long, place int, n_chars int, n_bands int, "
+    "partner long"
+)
 
 
 class Meetings(NamedTuple):
@@ -63,7 +67,7 @@ class Meetings(NamedTuple):
 
     Attributes:
         pairs: Nodes ``a`` < ``b`` that are likely copies by a bucket that is not crowded.
-        crowds: Each ``node`` of each crowded ``band``, with its flanks, length and number of bands.
+        crowds: Each ``node`` of each crowded ``band``, with what `are_likely` needs of it.
     """
 
     pairs: DataFrame
@@ -97,12 +101,14 @@ def meetings(nodes: DataFrame, anchors: EditAnchors, min_similarity: float) -> M
 
 
 def are_likely(first: Column, second: Column, min_similarity: float) -> Column:
-    """Whether two members of a bucket, as structs, have flanks and lengths like near copies."""
+    """Whether two members of a bucket, as structs, have it in like flanks and places."""
     sides = [(first[side], second[side]) for side in ("before", "after")]
     in_one = sum(F.bit_count(a.bitwiseXOR(b)) for a, b in sides)
     in_any = sum(F.bit_count(a.bitwiseOR(b)) for a, b in sides)
     lengths = first["n_chars"], second["n_chars"]
-    fits = F.least(*lengths) >= F.floor(F.greatest(*lengths) * min_similarity)
+    shift = (first["place"] - second["place"]).cast("long")
+    edits = F.abs(shift) + F.abs(lengths[0] - lengths[1] - shift)
+    fits = edits <= F.ceil(F.greatest(*lengths) * (1 - min_similarity))
     return fits & (2 * in_one <= in_any + 2 * SPARE_BITS)
 
 
@@ -112,7 +118,8 @@ def _are_likely(first: np.ndarray, second: np.ndarray, min_similarity: float) ->
     in_one = sum(np.bitwise_count(a ^ b).astype(int) for a, b in sides)
     in_any = sum(np.bitwise_count(a | b).astype(int) for a, b in sides)
     lengths = first["n_chars"], second["n_chars"]
-    fits = np.minimum(*lengths) >= np.floor(np.maximum(*lengths) * min_similarity)
+    edits = least_edits(first["place"].astype(int) - second["place"], lengths[0] - lengths[1])
+    fits = edits <= np.ceil(np.maximum(*lengths) * (1 - min_similarity))
     return fits & (2 * in_one <= in_any + 2 * SPARE_BITS)
 
 
@@ -127,8 +134,8 @@ def _pack(
     for batch in small_batches(batches, BANDED_AT_ONCE):
         bands = anchors.bands(batch["text"], min_similarity, strides)
         rows, entries = bands["row"], np.zeros(len(bands), _ENTRY)
-        for name in ("band", "before", "after"):
-            entries[name] = bands[name].view("<i8")
+        for name in ("band", "place", "before", "after"):
+            entries[name] = bands[name]
         entries["node"] = batch["node"].to_numpy()[rows]
         entries["n_chars"] = pc.utf8_length(batch["text"]).to_numpy()[rows]
         entries["n_bands"] = np.bincount(rows)[rows]

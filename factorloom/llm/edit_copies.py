@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
 from os.path import commonprefix
 
 import numpy as np
@@ -12,9 +14,11 @@ from pyspark.sql import functions as F
 from factorloom.llm.edit_anchors import EditAnchors
 from factorloom.llm.edit_buckets import are_likely, meetings
 from factorloom.llm.edit_embedding import code_points
+from factorloom.llm.edit_outlines import outline, outlines_agree
 from factorloom.llm.frames import or_empty, settle
 from factorloom.operators.components import connected_components
 from factorloom.operators.joins import Lookup, block_join, with_group_summary
+from factorloom.session import discard
 
 COMPARED_AT_ONCE = 2**20
 COLUMNS_AT_ONCE = 32
@@ -34,11 +38,11 @@ def edit_copy_classes(
 ) -> DataFrame:
     """Each row's ``doc_id`` and, as ``class_id``, the least id that verified links lead to.
 
-    Two texts are linked if their anchored walks share a band and they reach `min_similarity`. No
-    link is false, and at any length few are missed. Equal texts are one node. Each text is first
-    checked against one partner and against the pivots of its crowded buckets, and then against the
-    remaining partners in other classes. In crowded buckets it looks for those only if too few of
-    its bands are rarer, so sharing half a text with many others costs one check.
+    Two texts are linked if their anchored walks share a band, their outlines agree and they reach
+    `min_similarity`. No link is false, and at any length few are missed. Equal texts are one node.
+    Each text is first checked against one partner and the pivots of its crowded buckets, and then
+    against its remaining partners in other classes. It looks for those in crowded buckets only if
+    too few of its bands are rarer, so sharing half a text with many others costs a few checks.
 
     A null text is empty, a very long one is walked whole, repeated rows stay repeated, and a row
     without an id never names its class. Other columns are ignored, and no documents give no rows.
@@ -49,12 +53,14 @@ def edit_copy_classes(
     nodes = settle(
         rows.groupBy("digest")
         .agg(F.min("doc_id").alias("least_id"), F.any_value("text").alias("text"))
-        .withColumns({"n_chars": F.length("text"), "node": F.monotonically_increasing_id()})
+        .withColumns({"n_chars": F.length("text"), "outline": outline("text")})
+        .withColumn("node", F.monotonically_increasing_id())
     )
     pairs, crowds = meetings(nodes, anchors, min_similarity)
+    own = F.struct("before", "after", "place", "n_chars").alias("own")
     members = settle(
         with_group_summary(
-            crowds.selectExpr("band", "node", "n_bands", "struct(before, after, n_chars) AS own"),
+            crowds.select("band", "node", "n_bands", own),
             ["band"],
             "node",
             pivot="min(node)",
@@ -75,7 +81,7 @@ def edit_copy_classes(
     apart = _with_classes(settle(unchecked), classes, "a", "b").where("a_class != b_class")
     bridges = _verified(apart, nodes, min_similarity).select("a_class", "b_class")
 
-    classed = _with_class(nodes.drop("text"), classes, "node", "node")
+    classed = _with_class(nodes.drop("text", "outline"), classes, "node", "node")
     merged = _with_class(classed, _classes(bridges), "node_class", "node")
     named = with_group_summary(merged, ["node_class_class"], "node", class_id="min(least_id)")
     names = Lookup.of(named.select("digest", "class_id"))
@@ -266,15 +272,27 @@ def _verified(pairs: DataFrame, nodes: DataFrame, min_similarity: float) -> Data
         both = zip(left, right, strict=True)
         return pa.array([is_similar(a.as_py(), b.as_py()) for a, b in both], pa.bool_())
 
+    agree = partial(outlines_agree, min_similarity=min_similarity)
+    return _passing(_passing(pairs, nodes, "outline", agree), nodes, "text", are_similar)
+
+
+def _passing(
+    pairs: DataFrame, nodes: DataFrame, column: str, test: Callable[[Column, Column], Column]
+) -> DataFrame:
+    """The rows for which `test` holds of that column of the nodes ``a`` and ``b``."""
     # Pairs are small and slow to check, so their size must not decide the number of tasks.
-    pairs = settle(pairs.repartition(_n_partitions(pairs), "a", "b"))
-    ends = pairs.selectExpr("explode(array(a, b)) AS node").distinct()
-    needed = nodes.join(Lookup.of(ends).join_side(), "node", "left_semi")
-    texts, both = Lookup.of(needed.select("node", "text"), settle), pairs
+    pairs = both = settle(pairs.repartition(_n_partitions(pairs), "a", "b"))
+    ends = Lookup.of(pairs.selectExpr("explode(array(a, b)) AS node").distinct())
+    if ends.is_empty():
+        return pairs
+    needed = nodes.join(ends.join_side(), "node", "left_semi")
+    values = Lookup.of(needed.select("node", column), settle)
     for end, other in ("ab", "ba"):
-        both = texts.renamed(end, f"{end}_text").attach_to(both, [end], other)
-    verdict = are_similar("a_text", "b_text").alias("is_similar")
-    return settle(both.select(*pairs.columns, verdict)).where("is_similar").drop("is_similar")
+        both = values.renamed(end, f"of_{end}").attach_to(both, [end], other)
+    passes = test(F.col("of_a"), F.col("of_b")).alias("passes")
+    checked = settle(both.select(*pairs.columns, passes))
+    discard(values.rows)
+    return checked.where("passes").drop("passes")
 
 
 def _classes(links: DataFrame) -> Lookup:

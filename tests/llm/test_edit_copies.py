@@ -13,6 +13,7 @@ from factorloom.llm import edit_buckets, edit_copies, edit_embedding
 from factorloom.llm.edit_anchors import EditAnchors
 from factorloom.llm.edit_copies import edit_copy_classes, edit_distance, is_within
 from factorloom.llm.edit_embedding import CONTEXT, EditEmbedding
+from factorloom.llm.edit_outlines import outline, outlines_agree
 from tests.helpers import frame, tuples
 from tests.llm.corpus import documents, in_order, odd_documents, prose, with_typos
 
@@ -204,6 +205,22 @@ def test_relays_and_shards_do_not_change_who_meets(spark, monkeypatch):
     assert {(node, node + 1) for node in range(300, 340, 2)} <= set(direct[0])
 
 
+def test_outlines_rule_out_a_shared_passage_but_no_copy(spark):
+    copies, others = [("", None), ("ab " * 900, "x" + with_typos("ab " * 900, 1, 300))], []
+    for seed in range(100):
+        text, other = prose(2 * seed, 100 + 20 * seed), prose(2 * seed + 1, 100 + 20 * seed)
+        fifth = len(text) // 5
+        altered = with_typos(text, seed, len(text) // 7), text[fifth:], other[:fifth] + text[fifth:]
+        copies += [(text, copy) for copy in altered]
+        others.append((text, text[:fifth] + other[fifth:]))
+
+    def n_agreeing(pairs):
+        agree = outlines_agree(outline("a"), outline("b"), 0.8)
+        return frame(spark, "a string, b string", pairs).where(agree).count()
+
+    assert n_agreeing(copies) == len(copies) and n_agreeing(others) <= 20
+
+
 def test_odd_rows_and_no_rows(spark):
     least = {2: 1, 2**63 - 1: -(2**63)}
     expected = [(i, least.get(i, i)) for i, _ in odd_documents() if i] + [(None, 8), (None, 1)]
