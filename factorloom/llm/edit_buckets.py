@@ -146,16 +146,18 @@ def _pack(
 def _deal(entries: np.ndarray, n_shards: int, span: int) -> pa.RecordBatch:
     """A parcel for every `span` shards, sent to any one of them, with the entries of their bands.
 
-    Of a band that is already known to be crowded, one entry takes that news to its shard and the
-    others go anywhere, so a large family of copies does not fill one shard.
+    Of a band that is already known to be crowded, the least node takes that news to its shard and
+    the others go anywhere, so a large family of copies does not fill one shard. Nothing depends on
+    the order of the entries, so a task that is run again sends each where it went before.
     """
     entries = entries.take(np.argsort(entries["band"]))
     buckets = run_bounds(entries["band"])
-    entries["is_crowded"] = np.repeat(_are_large(entries, buckets), np.diff(buckets))
-    salts = entries["node"] * entries["is_crowded"]
-    salts[buckets[:-1]] = 0
+    nodes, sizes = entries["node"], np.diff(buckets)
+    entries["is_crowded"] = np.repeat(_are_large(entries, buckets), sizes)
+    is_least = nodes == np.repeat(np.minimum.reduceat(nodes, buckets[:-1]), sizes)
+    salts = nodes * (entries["is_crowded"] & ~is_least)
     homes = (scramble(entries["band"] ^ salts) % n_shards).astype(np.int64)
-    shards = homes - homes % span + int(scramble(entries["node"]).sum()) % span
+    shards = homes - homes % span + int(scramble(nodes).sum()) % span
     order = np.argsort(shards)
     bounds = run_bounds(shards[order])
     parcels = binary_array(entries.take(order), bounds)

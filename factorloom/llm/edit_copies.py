@@ -239,6 +239,7 @@ def _crowded_pairs(members: DataFrame, classes: Lookup, min_similarity: float) -
     and Kaushik, 2006). Bands that are not crowded count first. A pivot's class does not look.
     """
     share = min((1 - min_similarity) / UNRELATED_EDITS, 1)
+    # A text that is walked with two strides has a set of bands, and a count, for each.
     of_text = Window.partitionBy("node", "n_bands")
     n_rare = F.col("n_bands") - F.count("*").over(of_text)
     rank = n_rare + F.row_number().over(of_text.orderBy("n_members", "band"))

@@ -205,6 +205,21 @@ def test_relays_and_shards_do_not_change_who_meets(spark, monkeypatch):
     assert {(node, node + 1) for node in range(300, 340, 2)} <= set(direct[0])
 
 
+def test_a_relay_deals_alike_in_whatever_order_its_entries_arrive():
+    entries = np.zeros(900, edit_buckets._ENTRY)
+    entries["node"], entries["band"] = np.arange(900), np.arange(900) % 5
+
+    def destinations(arrived):
+        parcels = edit_buckets._deal(arrived, n_shards=64, span=4).to_pylist()
+        return {
+            node: parcel["shard"]
+            for parcel in parcels
+            for node in np.frombuffer(parcel["entries"], entries.dtype)["node"].tolist()
+        }
+
+    assert destinations(entries) == destinations(np.random.default_rng(1).permutation(entries))
+
+
 def test_outlines_rule_out_a_shared_passage_but_no_copy(spark):
     copies, others = [("", None), ("ab " * 900, "x" + with_typos("ab " * 900, 1, 300))], []
     for seed in range(100):
