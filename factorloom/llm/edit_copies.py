@@ -16,6 +16,7 @@ from factorloom.llm.edit_buckets import are_likely, meetings
 from factorloom.llm.edit_embedding import code_points
 from factorloom.llm.edit_outlines import outline, outlines_agree
 from factorloom.llm.frames import or_empty, settle
+from factorloom.llm.pair_values import with_end_values
 from factorloom.operators.components import connected_components
 from factorloom.operators.joins import Lookup, block_join, with_group_summary
 from factorloom.session import discard
@@ -258,10 +259,6 @@ def _crowded_pairs(members: DataFrame, classes: Lookup, min_similarity: float) -
     )
 
 
-def _n_partitions(frame: DataFrame) -> int:
-    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _verified(pairs: DataFrame, nodes: DataFrame, min_similarity: float) -> DataFrame:
     """The rows whose nodes ``a`` and ``b`` have similar enough texts. Either may be hot."""
 
@@ -281,18 +278,13 @@ def _passing(
     pairs: DataFrame, nodes: DataFrame, column: str, test: Callable[[Column, Column], Column]
 ) -> DataFrame:
     """The rows for which `test` holds of that column of the nodes ``a`` and ``b``."""
-    # Pairs are small and slow to check, so their size must not decide the number of tasks.
-    pairs = both = settle(pairs.repartition(_n_partitions(pairs), "a", "b"))
-    ends = Lookup.of(pairs.selectExpr("explode(array(a, b)) AS node").distinct())
-    if ends.is_empty():
+    pairs = settle(pairs)
+    if pairs.isEmpty():
         return pairs
-    needed = nodes.join(ends.join_side(), "node", "left_semi")
-    values = Lookup.of(needed.select("node", column), settle)
-    for end, other in ("ab", "ba"):
-        both = values.renamed(end, f"of_{end}").attach_to(both, [end], other)
+    both = with_end_values(pairs, nodes.withColumnRenamed(column, "value"))
     passes = test(F.col("of_a"), F.col("of_b")).alias("passes")
     checked = settle(both.select(*pairs.columns, passes))
-    discard(values.rows)
+    discard(pairs)
     return checked.where("passes").drop("passes")
 
 
