@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorloom.llm.frames import settle
@@ -45,6 +45,29 @@ class Manifest:
     root: str | None
     fields: Sequence[str]
 
+    @classmethod
+    def read(cls, spark: SparkSession, path: str, trusted_root: str | None = None) -> Manifest:
+        """Open what `write` left at `path`, and fail unless it has the `trusted_root`, if given.
+
+        Whoever can alter a corpus may be able to rebuild its manifest too, so keep the root apart.
+        """
+        summary = spark.read.parquet(f"{path}/summary").first()
+        if trusted_root not in (None, summary.root):
+            raise ValueError(f"the manifest at {path} has another root: {summary.root}")
+        leaves, paths = (spark.read.parquet(f"{path}/{name}") for name in ("leaves", "paths"))
+        return cls(leaves, paths, summary.root, tuple(summary.fields))
+
+    def write(self, path: str) -> None:
+        """Keep the manifest as Parquet below `path`, for later sessions. Nothing is overwritten.
+
+        The summary comes last, so a write that stopped half way cannot be read.
+        """
+        self.leaves.write.parquet(f"{path}/leaves")
+        self.paths.write.parquet(f"{path}/paths")
+        root, fields = F.lit(self.root).cast("string"), F.lit(list(self.fields))
+        summary = self.leaves.sparkSession.range(1, numPartitions=1).select(root, fields)
+        summary.toDF("root", "fields").write.parquet(f"{path}/summary")
+
     def proofs(self) -> DataFrame:
         """Each document's ``doc_id``, ``source``, ``leaf``, ``subroot``, ``root`` and ``proof``.
 
@@ -57,7 +80,7 @@ class Manifest:
 
         A listed document that `docs` still has unchanged folds from its own leaf. Any other folds
         from the least unlisted leaf under its id, or to null if there is none. Rows that the
-        manifest does not list are not reported.
+        manifest does not list are left to `unlisted`.
         """
         key = F.struct("doc_id").alias("key")
         listed = self.leaves.select(key, "leaf", F.lit(True).alias("is_listed"))
@@ -79,6 +102,21 @@ class Manifest:
             .drop("key", "is_gone", "stand_in")
         )
 
+    def unlisted(self, docs: DataFrame) -> DataFrame:
+        """The ``doc_id``, ``source`` and ``leaf`` of rows that were added or altered since.
+
+        ``n_rows`` says how many more such rows `docs` has than the manifest, so a further copy of
+        a listed row is reported too. Nulls equal each other, and no documents give no rows.
+        """
+        present = docs.select("doc_id", "source", leaf_digest(self.fields), F.lit(1))
+        return (
+            self.leaves.selectExpr("doc_id", "source", "leaf", "-1 AS n_rows")
+            .union(present)
+            .groupBy("doc_id", "source", "leaf")
+            .agg(F.sum("n_rows").alias("n_rows"))
+            .where("n_rows > 0")
+        )
+
     def _with_proofs(self, leaves: DataFrame) -> DataFrame:
         parents = self.paths.withColumnRenamed("node", "parent").hint("merge")
         return leaves.join(parents, "parent").select(

@@ -6,8 +6,9 @@ from itertools import batched
 import pytest
 from pyspark.sql import functions as F
 
-from factorloom.llm.manifest import build_manifest
+from factorloom.llm.manifest import Manifest, build_manifest
 from factorloom.llm.queries import audit_report
+from factorloom.session import scratch_scope
 from tests.helpers import tuples
 from tests.llm.corpus import documents, in_order, odd_documents
 
@@ -104,3 +105,30 @@ def test_no_documents_give_no_root(spark):
     assert manifest.root is None and manifest.verify(docs).isEmpty()
     with pytest.raises(ValueError, match="fan_out"):
         build_manifest(docs, fan_out=1)
+
+
+def test_a_written_manifest_outlives_its_working_tables(spark, tmp_path):
+    rows = [(n, SOURCES[n % 8], "en", n, f"Text {n}") for n in range(30)]
+    path = str(tmp_path / "manifest")
+    with scratch_scope(spark):
+        built = build_manifest(documents(spark, rows, DOCS))
+        built.write(path)
+    manifest = Manifest.read(spark, path, trusted_root=plain_manifest(rows)[0][3])
+
+    altered, added = (*rows[0][:4], "Other"), (None,) * 5
+    now = documents(spark, [altered, *rows[2:], rows[5], added, added], DOCS)
+    assert tuples(manifest.verify(now).where("NOT verified"), "doc_id") == [(0,), (1,)]
+    surplus = [(added, 2), (altered, 1), (rows[5], 1)]
+    assert tuples(manifest.unlisted(now)) == [(*row[:2], leaf_of(row), n) for row, n in surplus]
+    with pytest.raises(ValueError, match="another root"):
+        Manifest.read(spark, path, trusted_root=digest("other"))
+    with pytest.raises(Exception, match="already exists"):
+        manifest.write(path)
+
+
+def test_a_manifest_of_no_documents_can_be_written_with_its_fields(spark, tmp_path):
+    docs, path = documents(spark, [], DOCS), str(tmp_path / "manifest")
+    build_manifest(docs, fields=["text"]).write(path)
+    manifest = Manifest.read(spark, path)
+    assert (manifest.root, manifest.fields) == (None, ("text",))
+    assert manifest.unlisted(docs).isEmpty()
