@@ -19,7 +19,7 @@ def with_end_values(pairs: DataFrame, values: DataFrame) -> DataFrame:
     """Add ``of_a`` and ``of_b``: the ``value`` of the ``node`` named by ``a`` and by ``b``.
 
     `values` has one row for every node of a pair, and a value may be null. Repeated pairs stay
-    repeated, their other columns are kept, and no pairs give no rows. `pairs` is read several times.
+    repeated, other columns are kept, and no pairs give no rows. `pairs` is read several times.
 
     A hub's pairs are cut into blocks, at most one per shuffle partition, and its value goes once to
     each. Of ``m`` distinct pairs at most ``sqrt(2 * m)`` have one node as their less busy end, so no

@@ -3,6 +3,7 @@
 import re
 import zlib
 from collections import Counter
+from itertools import combinations
 
 import duckdb
 import numpy as np
@@ -15,10 +16,11 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from factorloom.llm import queries, sql
+from factorloom.llm.edit_copies import edit_distance
 from factorloom.llm.frames import settle
 from tests.compare import assert_same_table
 from tests.helpers import table, tuples
-from tests.llm.corpus import assert_extras_untouched, documents, odd_documents, prose
+from tests.llm.corpus import assert_extras_untouched, documents, odd_documents, prose, with_typos
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 LABELS = "doc_id bigint, quality int"
@@ -148,3 +150,17 @@ def test_simhash_groups_of_odd_rows_match_plain_majorities(spark, odd_folder):
     near = [[(own ^ other).bit_count() <= 4 for other in prints].index(True) for own in prints]
     expected = [(n, f"{own:016x}", near[n]) for n, own in enumerate(prints)]
     assert tuples(queries.simhash_groups(spark, odd_folder)) == expected
+
+
+def test_near_copies_of_odd_rows_equal_those_from_all_pairs(spark, tmp_path):
+    # The last texts are deliberately corrupted copies.
+    texts = [text and text[:1500] for text in ODD_TEXTS]
+    texts += [with_typos(text, 1, len(text) // 10) for text in texts[5:10]]
+    rows = [(n, text, None, None, None) for n, text in enumerate(texts)]
+    pq.write_table(table(DOCUMENTS, rows), tmp_path / "documents.parquet")
+    classes = list(range(len(texts)))
+    for (i, a), (j, b) in combinations(enumerate(text or "" for text in texts), 2):
+        if edit_distance(a, b, max(len(a), len(b)) // 5) is not None:
+            least, other = sorted((classes[i], classes[j]))
+            classes = [least if own == other else own for own in classes]
+    assert tuples(queries.edit_near_copies(spark, str(tmp_path))) == list(enumerate(classes))
