@@ -3,7 +3,8 @@ import pytest
 
 from factorloom.operators import splits
 from factorloom.operators.timeseries import pack
-from tests.helpers import day, frame, tuples
+from factorloom.queries.prices import repair_unadjusted_feed
+from tests.helpers import NAN, day, frame, minute, tuples
 
 N_DAYS = 40
 TRUE_PRICES = 50 * np.cumprod(1 + np.random.default_rng(3).normal(0, 0.008, N_DAYS))
@@ -92,3 +93,28 @@ def test_share_counts_tell_splits_from_crashes_and_new_issues(spark):
         ("UNKNOWN", 2, "price_only"),
     ]
     assert tuples(repaired.where("is_doubtful"), "symbol") == [("CRASH",), ("ISSUE",)]
+
+
+def test_a_landed_feed_gets_its_true_prices_back_and_keeps_its_crash(spark, folder):
+    halved = scaled((0, 20, 2))
+    quoted = {"CRASH": halved, "REVERSE": scaled((0, 20, 0.2)), "SPLIT": halved}
+    log = [(s, "S", day(n), x, minute(5)) for s, own in quoted.items() for n, x in enumerate(own)]
+    # A misprint that is corrected later, an unusable record and repeated rows.
+    dirt = [("SPLIT", "S", day(20), 900, minute(1)), ("SPLIT", "S", day(19), NAN, minute(9))]
+    folder.land("unadjusted_prices", [*log, *dirt, *log[:50]])
+
+    # Of the two later records of SPLIT, the first has a wrong share count.
+    counts = [(symbol, 10, 100) for symbol in quoted]
+    counts += [("CRASH", 30, 100), ("REVERSE", 30, 20), ("SPLIT", 30, 100), ("SPLIT", 30, 200)]
+    counts += [("CRASH", 60, 100), ("REVERSE", 60, 20), ("SPLIT", 60, 200)]
+    figures = [(i, s, day(n), None, 900 / x, x) for i, (s, n, x) in enumerate(counts)]
+    folder.land("unadjusted_fundamentals", figures)
+
+    repaired = repair_unadjusted_feed(spark, folder.landing.folder)
+    rows = tuples(repaired, "symbol", "trade_date", "adjusted_close", "evidence", "is_doubtful")
+    assert [row[2] for row in rows] == pytest.approx([*halved, *TRUE_PRICES, *TRUE_PRICES])
+    assert [(*row[:2], *row[3:]) for row in rows if any(row[3:])] == [
+        ("CRASH", day(20), None, True),
+        ("REVERSE", day(20), "share_count", False),
+        ("SPLIT", day(20), "share_count", False),
+    ]
