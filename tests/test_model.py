@@ -1,5 +1,6 @@
 import re
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pytest
@@ -8,6 +9,7 @@ from factorloom import FactorModel, ModelConfig, SelectionConfig
 from factorloom.operators import calendar, quality
 from factorloom.operators.panel import EmptyPortfolioError
 from factorloom.operators.regression import THREE_FACTORS, LinearModel
+from factorloom.operators.timeseries import TASK_ROWS_SETTING
 from factorloom.plans import refresh, selection
 from factorloom.plans.model import analyse_store
 from factorloom.queries.fits import fit_split_adjusted_model
@@ -16,7 +18,16 @@ from factorloom.queries.sql import statement
 from factorloom.sources.schemas import LANDED_TABLES
 from tests import market
 from tests.compare import assert_same_table, run_sql
-from tests.helpers import LandingFolder, day, frame, least_squares, plan_text, tuples, with_ones
+from tests.helpers import (
+    LandingFolder,
+    day,
+    frame,
+    least_squares,
+    plan_text,
+    setting,
+    tuples,
+    with_ones,
+)
 
 
 @pytest.fixture(scope="module")
@@ -195,3 +206,16 @@ def test_a_store_is_fitted_once_and_its_empty_sectors_are_named(
     assert len(calls) == 1 and store.table("model").read().count() == len(market.SYMBOLS) + 2
     assert tuples(store.report("sectors_without_prices").read()) == [("Not_Priced",)]
     assert "sector Not_Priced has no prices" in caplog.text
+
+
+@pytest.mark.parametrize("stored", [False, True], ids=["archive", "store"])
+def test_more_prices_are_fitted_in_more_tasks_with_the_same_result(spark, landing, store, stored):
+    if stored:
+        refresh.load_archive(landing, store)
+    build = partial(FactorModel.from_store, store) if stored else FactorModel.from_archive
+    n_prices = (store.prices.read() if stored else landing.table("stock_prices")).count()
+    n_tasks = 2 * spark.sparkContext.defaultParallelism
+    with setting(spark, TASK_ROWS_SETTING, str(n_prices // n_tasks)):
+        spread = build(landing).fits(stocks_only=True)
+    assert spread.rdd.getNumPartitions() >= n_tasks
+    assert_same_table(spread.toArrow(), build(landing).fits(stocks_only=True).toArrow())
