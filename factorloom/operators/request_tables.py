@@ -1,8 +1,9 @@
 """Price history for a table of requests, each with its own symbol, window and bar length.
 
-This is an interval join made of equalities. A symbol's prices are packed into blocks of a few
-dates, and a request fetches the blocks that its window overlaps. A block has a bounded size however
-often its symbol is recorded, and is spread over tasks however often it is requested.
+A symbol's prices are packed into blocks: one with its daily closes, and one per date with its
+minutes. A block has a bounded size however often its symbol is recorded, and is spread over tasks
+however often it is requested. A request meets all of its blocks in one task, which makes its bars,
+so neither the prices of a request nor its bars are ever shuffled.
 """
 
 from __future__ import annotations
@@ -23,9 +24,10 @@ from factorloom.operators.bar_requests import (
     bar_start,
     instant_prices,
 )
-from factorloom.operators.closes import closes_by_symbol, usable_records
-from factorloom.operators.joins import Lookup
-from factorloom.session import in_parallel
+from factorloom.operators.closes import bare_histories, usable_records
+from factorloom.operators.joins import Lookup, lane_join
+from factorloom.operators.timeseries import tasks_for
+from factorloom.session import in_parallel, spool
 
 REQUESTS = (
     "request_id bigint, symbol string, look_back int, look_back_unit string, "
@@ -36,8 +38,7 @@ DEFAULTS = {"look_back": 1, "look_back_unit": "year", "bar_length": 1, "bar_unit
 # Even this many years stay within the range of timestamps.
 MAX_LENGTH = 100_000
 
-# A block holds the closes of this many dates, or the minutes of one.
-BLOCK_DAYS = 32
+_SERIES = ["symbol", "within_day"]
 
 
 def checked_requests(requests: DataFrame, log: DataFrame) -> DataFrame:
@@ -74,38 +75,30 @@ def requested_bars(checked: DataFrame, log: DataFrame) -> DataFrame:
 
     Bars are those of `serve_bars`. `checked` is read several times.
     """
-    requests = checked.where("defect IS NULL").withColumn(
-        "block_days", F.expr(f"if(bar_unit = 'minute', 1, {BLOCK_DAYS})")
+    spark = log.sparkSession
+    requests = checked.where("defect IS NULL AND first_date <= end_date").withColumn(
+        "within_day", F.col("bar_unit") == "minute"
     )
-
-    def blocks_of(block_days: int) -> DataFrame:
-        wanted = _wanted_records(log, requests.where(F.col("block_days") == block_days))
-        prices = _minute_prices(wanted) if block_days == 1 else _daily_prices(wanted)
-        entries = "collect_list(struct(trade_date, moment, close_price, n_prices)) AS prices"
-        sized = prices.withColumn("block_days", F.lit(block_days))
-        block = _block(F.col("trade_date")).alias("block")
-        return sized.groupBy("symbol", "block_days", block).agg(F.expr(entries))
-
-    dates = usable_records(log).agg(F.min("trade_date"), F.max("trade_date"))
-    minutes, days, (earliest, latest) = in_parallel(
-        log.sparkSession, lambda: blocks_of(1), lambda: blocks_of(BLOCK_DAYS), dates.first
-    )
-    first = F.greatest("first_date", date_literal(earliest or date.max))
-    last = F.least("end_date", date_literal(latest or date.min))
-    fetches = requests.where(first <= last).withColumn(
-        "block", F.explode(F.sequence(_block(first), _block(last)))
+    minutes, days = in_parallel(
+        spark,
+        lambda: spool(_minute_blocks(_wanted_records(log, requests.where("within_day")))),
+        lambda: spool(_daily_blocks(_wanted_records(log, requests.where("NOT within_day")))),
     )
+    blocks = minutes.unionByName(days)
+    n_tasks = tasks_for(spark, _expected_prices(requests, blocks))
     start = bar_start(*map(F.col, ("first_date", "bar_length", "bar_unit")))
+    prices = F.inline(F.arrays_zip("dates", "values", "moments", "counts"))
     return (
-        Lookup.of(minutes.unionByName(days))
-        .attach_to(fetches, ["symbol", "block_days", "block"], "request_id")
-        .selectExpr("* EXCEPT (prices)", "inline(prices)")
+        lane_join(requests, blocks, _SERIES, "request_id", n_tasks)
+        .where("get(dates, 0) <= end_date AND try_element_at(dates, -1) >= first_date")
+        .select(*requests.columns, "lane", prices.alias("trade_date", "price", "moment", "n"))
         .where("trade_date BETWEEN first_date AND end_date")
-        .groupBy("request_id", "symbol", start.alias("bar_start"))
+        .groupBy("request_id", *_SERIES, "lane", start.alias("bar_start"))
         .agg(
-            F.expr("max_by(close_price, unix_micros(moment)) AS close_price"),
-            F.expr("sum(n_prices) AS n_prices"),
+            F.expr("max_by(price, nvl(unix_micros(moment), unix_date(trade_date))) AS close_price"),
+            F.expr("sum(nvl(n, 1)) AS n_prices"),
         )
+        .drop("within_day", "lane")
     )
 
 
@@ -125,8 +118,17 @@ def _first_date() -> Column:
     return first
 
 
-def _block(day: Column) -> Column:
-    return F.floor(F.unix_date(day) / F.col("block_days"))
+def _expected_prices(requests: DataFrame, blocks: DataFrame) -> float:
+    """About how many prices all windows hold, if each series has its prices at an even pace."""
+    series = blocks.groupBy(_SERIES).agg(
+        F.expr("sum(size(dates)) AS n_prices"),
+        F.expr("min(array_min(dates)) AS earliest"),
+        F.expr("max(array_max(dates)) AS latest"),
+    )
+    windows = requests.groupBy(*_SERIES, "first_date", "end_date").count()
+    overlap = "greatest(datediff(least(end_date, latest), greatest(first_date, earliest)) + 1, 0)"
+    total = f"sum({overlap} / (datediff(latest, earliest) + 1) * n_prices * count)"
+    return windows.join(series, _SERIES).selectExpr(total).first()[0] or 0
 
 
 def _wanted_records(log: DataFrame, requests: DataFrame) -> DataFrame:
@@ -139,17 +141,36 @@ def _wanted_records(log: DataFrame, requests: DataFrame) -> DataFrame:
     return dated.join(symbols.join_side(), "symbol", "left_semi") if symbols.is_small() else dated
 
 
-def _minute_prices(log: DataFrame) -> DataFrame:
+def _minute_blocks(log: DataFrame) -> DataFrame:
     """Bars are whole minutes from midnight, so each minute's last price and count serve for all."""
     since_midnight = F.unix_millis("moment") - date_to_epoch(F.col("trade_date"))
     minute = F.floor(since_midnight / MILLIS_PER_MINUTE)
-    return instant_prices(log).groupBy("symbol", "trade_date", minute).agg(
-        F.expr("max(moment) AS moment"),
-        F.expr("max_by(close_price, moment) AS close_price"),
-        F.expr("count(*) AS n_prices"),
+    by_date = log.repartition(tasks_for(log.sparkSession, log.count()), "symbol", "trade_date")
+    return (
+        instant_prices(by_date)
+        .groupBy("symbol", "trade_date", minute)
+        .agg(
+            F.expr("max(moment) AS moment"),
+            F.expr("max_by(close_price, moment) AS close_price"),
+            F.expr("count(*) AS n_prices"),
+        )
+        .groupBy("symbol", "trade_date")
+        .agg(F.expr("collect_list(struct(moment, close_price, n_prices)) AS prices"))
+        .selectExpr(
+            "symbol",
+            "true AS within_day",
+            "array_repeat(trade_date, size(prices)) AS dates",
+            "prices.close_price AS values",
+            "prices.moment AS moments",
+            "prices.n_prices AS counts",
+        )
     )
 
 
-def _daily_prices(log: DataFrame) -> DataFrame:
-    moment = "timestamp_seconds(86400L * unix_date(trade_date)) AS moment"
-    return closes_by_symbol(log).selectExpr("*", moment, "1L AS n_prices")
+def _daily_blocks(log: DataFrame) -> DataFrame:
+    return bare_histories(log).selectExpr(
+        "*",
+        "false AS within_day",
+        "CAST(array() AS array<timestamp>) AS moments",
+        "CAST(array() AS array<bigint>) AS counts",
+    )

@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -146,3 +147,8 @@ def plan_text(rows: DataFrame) -> str:
     with redirect_stdout(StringIO()) as printed:
         rows.explain("formatted")
     return printed.getvalue()
+
+
+def rows_per_task(rows: DataFrame) -> list[int]:
+    """How many rows each task that has any makes."""
+    return [n for (n,) in tuples(rows.groupBy(F.spark_partition_id()).count(), "count")]

@@ -9,7 +9,8 @@ import pandas as pd
 
 from factorloom.cli import main
 from factorloom.operators.request_tables import REQUESTS, checked_requests, requested_bars
-from tests.helpers import LOG, NAN, day, frame, minute, plan_text, tuples
+from factorloom.operators.timeseries import TASK_ROWS_SETTING
+from tests.helpers import LOG, NAN, day, frame, minute, plan_text, rows_per_task, setting, tuples
 
 ZONE = ZoneInfo("America/New_York")
 SYMBOLS = ["HOT"] * 10 + [f"S{n}" for n in range(20)]
@@ -97,3 +98,14 @@ def test_defaults_apply_and_every_unanswered_request_has_a_reason(folder, store,
     assert bars == [(1, "X.B", 36), (1, "X.B", 400)]
     reasons = tuples(store.report("unanswered_requests").read(), "request_id", "reason")
     assert reasons == list(enumerate(lines.values(), start=1))[1:]
+
+
+def test_bars_of_a_popular_symbol_are_made_in_many_tasks_and_never_shuffled(spark):
+    log = frame(spark, LOG, [("HOT", "S", day(n), n + 1, minute(n)) for n in range(40)])
+    requests = frame(spark, REQUESTS, [(n, "HOT", 1, "year", 1, "day", None) for n in range(5000)])
+    with setting(spark, TASK_ROWS_SETTING, "5000"):
+        served = requested_bars(checked_requests(requests, log), log)
+    after_unpacking = plan_text(served).split("Generate")[0]
+    assert "Aggregate" in after_unpacking and "Exchange" not in after_unpacking
+    sizes = rows_per_task(served)
+    assert sum(sizes) == 5000 * 40 and max(sizes) < sum(sizes) / 4
