@@ -4,14 +4,21 @@ Two standardized return series fall on the same side of a random hyperplane with
 1 - arccos(correlation) / pi (Charikar, 2002). A *band* of such bits puts stocks into buckets, and
 only stocks that share a bucket are compared: first by a short bit sketch, and then, if that looks
 close, exactly. So every reported pair is true, and only the sketches travel once per band.
+
+A larger market needs finer buckets, and so more tries for a pair to share one. Those tries are made
+inside the tasks, which split each bucket several times by samples of the sketch's bits. The bands
+stay short and few, so a stock travels about as often in a large market as in a small one.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
+from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,11 +26,20 @@ from factorloom.functions import kernels
 from factorloom.operators.components import connected_components
 from factorloom.operators.estimators import map_vectors, return_vectors, varying
 from factorloom.operators.joins import Lookup, block_join, with_group_summary
+from factorloom.operators.timeseries import tasks_for
 from factorloom.session import materialize
 
 SKETCH_WORDS = 8
+SKETCH_BITS = 64 * SKETCH_WORDS
 CROWDED_BUCKET = 256
 
+MIN_BAND_BITS = 10
+MEAN_BUCKET_LIMIT = 2**12
+ENTRIES_AT_ONCE = 2**16
+
+# Buckets choose among this many samples of bits, so that a pair's tries differ from band to band.
+MASK_CHOICES = 251
+
 _SKETCH = [f"sketch_{word}" for word in range(SKETCH_WORDS)]
 _IN_ORDER = ("least(symbol_a, symbol_b) AS symbol_a", "greatest(symbol_a, symbol_b) AS symbol_b")
 
@@ -42,6 +58,10 @@ class CorrelationSearch:
     miss_rate: float = 0.005
     seed: int = 0
 
+    def __post_init__(self) -> None:
+        if self.miss_rate <= 0:
+            raise ValueError("miss_rate must be positive")
+
     @property
     def bit_disagreement(self) -> float:
         """The chance that a hyperplane separates a pair right at the threshold."""
@@ -49,13 +69,47 @@ class CorrelationSearch:
 
     @property
     def band_bits(self) -> int:
-        """Bands lengthen as the market grows, which keeps chance collisions rare."""
-        return min(math.ceil(1.3 * math.log2(max(self.n_stocks, 16))), 62)
+        """Bands lengthen only when their buckets would grow too large for a task."""
+        return max(MIN_BAND_BITS, (self.n_stocks // MEAN_BUCKET_LIMIT).bit_length())
 
     @property
+    def split_bits(self) -> int:
+        """Buckets are split by more bits as the market grows, to keep chance collisions rare."""
+        wanted = min(math.ceil(1.3 * math.log2(max(self.n_stocks, 16))), 62)
+        return max(wanted - self.band_bits, 0)
+
+    @property
+    def n_splits(self) -> int:
+        """Enough for a pair right at the threshold to stay together in two of them on average."""
+        together = (1 - self.bit_disagreement) ** self.split_bits
+        return math.ceil(2 / together) if self.split_bits else 1
+
+    @cached_property
     def n_bands(self) -> int:
-        collision = (1 - self.bit_disagreement) ** self.band_bits
-        return math.ceil(-math.log(self.miss_rate) / collision)
+        """The fewest that meet the miss rate, over all distances that a pair's sketches may have.
+
+        All splits sample the same two sketches, so they are independent only at a given distance.
+        """
+        p, n, bits = self.bit_disagreement, SKETCH_BITS, self.split_bits
+        chances = np.array([math.comb(n, d) * p**d * (1 - p) ** (n - d) for d in range(n + 1)])
+        together = np.array([math.comb(n - d, bits) / math.comb(n, bits) for d in range(n + 1)])
+        missed = 1 - (1 - p) ** self.band_bits * (1 - (1 - together) ** self.n_splits)
+        return next(bands for bands in count(1) if chances @ missed**bands <= self.miss_rate)
+
+    @property
+    def max_distance(self) -> float:
+        """Four standard deviations more differing sketch bits than a pair at the threshold has."""
+        expected = SKETCH_BITS * self.bit_disagreement
+        return expected + 4 * math.sqrt(expected * (1 - self.bit_disagreement))
+
+    def split_masks(self) -> np.ndarray:
+        """Samples of the sketch's bits, by split, word and choice. No two words share a place."""
+        random = np.random.default_rng(self.seed)
+        shape = (self.n_splits, 1, MASK_CHOICES)
+        places = random.random((*shape, 64)).argsort()[..., : self.split_bits].astype(np.uint64)
+        words = random.integers(SKETCH_WORDS, size=places.shape)
+        is_own = words == np.arange(SKETCH_WORDS)[:, None, None]
+        return (is_own.astype(np.uint64) << places).sum(axis=-1)
 
     def sign(self, returns: DataFrame) -> DataFrame:
         """Each non-constant stock's ``unit`` vector, ``bands`` and sketch, materialized."""
@@ -68,10 +122,9 @@ class CorrelationSearch:
         return materialize(signed.selectExpr("symbol", "unit", "bands", *words))
 
     def look_alike(self) -> Column:
-        """Whether two sketches are within four standard deviations of a pair at the threshold."""
-        expected = 64 * SKETCH_WORDS * self.bit_disagreement
-        allowed = expected + 4 * math.sqrt(expected * (1 - self.bit_disagreement))
-        return F.expr(" + ".join(f"bit_count({word}_a ^ {word}_b)" for word in _SKETCH)) <= allowed
+        """Whether two sketches are within `max_distance`."""
+        distance = " + ".join(f"bit_count({word}_a ^ {word}_b)" for word in _SKETCH)
+        return F.expr(distance) <= self.max_distance
 
     def confirm(self, candidates: DataFrame) -> DataFrame:
         """The candidates whose exact correlation reaches the threshold, lesser symbol first."""
@@ -88,15 +141,18 @@ def correlated_pairs(returns: DataFrame, search: CorrelationSearch) -> DataFrame
     """
     signed = search.sign(returns).withColumn("signature", F.xxhash64("bands", *_SKETCH))
     signatures = materialize(signed.groupBy("signature", "bands", *_SKETCH).count())
-    entries = shared_entries(signatures, "signature")
-    alike = materialize(
-        _bucket_pairs(entries, entries, "signature")
-        .where(F.expr("signature_a < signature_b") & search.look_alike())
-        .select("signature_a", "signature_b")
-        .distinct()
-        .union(signatures.where("count > 1").select("signature", "signature"))
-    )
+    close, in_crowds = _search_buckets(signatures, "signature", search, CROWDED_BUCKET)
+    if in_crowds is not None:
+        pairs = _bucket_pairs(in_crowds, in_crowds, "signature")
+        pairs = pairs.where(F.expr("signature_a < signature_b") & search.look_alike())
+        close = close.union(pairs.select(*close.columns))
+    copied = signatures.where("count > 1").select("signature", "signature")
+    alike = materialize(close.distinct().union(copied))
+    ends = alike.selectExpr("explode(array(signature_a, signature_b)) AS signature")
+    involved = Lookup.of(ends.distinct())
     stocks = signed.select("signature", "symbol", "unit")
+    if involved.is_small():
+        stocks = stocks.join(involved.join_side(), "signature", "left_semi")
     halves = block_join(alike, _side(stocks, "a"), ["signature_a"], ("signature_b", "symbol_a"))
     candidates = block_join(halves, _side(stocks, "b"), ["signature_b"], ("symbol_a", "symbol_b"))
     return search.confirm(candidates.where("signature_a < signature_b OR symbol_a < symbol_b"))
@@ -112,17 +168,14 @@ def comoving_components(
     compared with the bucket's other stocks, but no longer with itself.
     """
     signed = search.sign(returns)
-    entries = shared_entries(signed, "symbol")
+    close, in_crowds = _search_buckets(signed, "symbol", search, crowded)
     links = partial(_confirmed_links, signed, search)
-
-    sizes = entries.groupBy("bucket").count()
-    crowds = Lookup.of(sizes.where(F.col("count") > crowded).select("bucket"))
-    if crowds.is_empty():
-        return connected_components(links(_bucket_pairs(entries, entries, "symbol")))
-    in_crowds = crowds.attach_to(entries, ["bucket"], "symbol")
-    spokes = materialize(links(_pairs_with_hub(in_crowds)))
-    outsiders = _outside_largest_group(entries, in_crowds, connected_components(spokes))
-    others = links(_bucket_pairs(outsiders, entries, "symbol"))
+    if in_crowds is None:
+        return connected_components(links(close))
+    spokes = materialize(links(_pairs_with_hub(in_crowds).where(search.look_alike())))
+    outsiders = _outside_largest_group(in_crowds, connected_components(spokes))
+    tried = _bucket_pairs(outsiders, in_crowds, "symbol").where(search.look_alike())
+    others = links(close.union(tried.select(*close.columns)))
     return connected_components(spokes.unionByName(others))
 
 
@@ -145,17 +198,45 @@ def describe_groups(stocks: DataFrame, components: DataFrame) -> DataFrame:
 def shared_entries(signed: DataFrame, identity: str) -> DataFrame:
     """Each ``bucket`` with more than one member, and each member's `identity` and sketch.
 
-    Most buckets have a single member. They are counted on their keys alone and go no further.
+    Buckets are counted on their keys alone, and those with a single member go no further.
     """
-    banded = signed.selectExpr(identity, "posexplode(bands) AS (band, bits)")
-    entries = banded.selectExpr("xxhash64(band, bits) AS bucket", identity)
+    banded = signed.selectExpr(identity, *_SKETCH, "posexplode(bands) AS (band, bits)")
+    entries = banded.selectExpr("xxhash64(band, bits) AS bucket", identity, *_SKETCH)
     shared = Lookup.of(entries.groupBy("bucket").count().where("count > 1").select("bucket"))
-    members = shared.attach_to(entries, ["bucket"], identity)
-    return materialize(members.join(signed.select(identity, *_SKETCH), identity))
+    return shared.attach_to(entries, ["bucket"], identity)
+
+
+def _search_buckets(
+    signed: DataFrame, identity: str, search: CorrelationSearch, crowded: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """The pairs that look alike in small parts of buckets, and the entries of any crowded parts."""
+    masks, limit, kernel = search.split_masks(), search.max_distance, kernels.alike_sketches
+
+    def compare(entries: pa.Table) -> pa.Table:
+        return kernel(masks, limit, crowded, entries.drop_columns("shard"))
+
+    kind, cores = dict(signed.dtypes)[identity], signed.sparkSession.sparkContext.defaultParallelism
+    n_entries = search.n_stocks * search.n_bands
+    n_shards = max(n_entries // ENTRIES_AT_ONCE, 4 * cores)
+    found = materialize(
+        shared_entries(signed, identity)
+        .withColumnRenamed(identity, "member")
+        .withColumn("shard", F.pmod(F.xxhash64("bucket"), F.lit(n_shards)))
+        .repartition(tasks_for(signed.sparkSession, n_entries), "shard")
+        .groupBy("shard")
+        .applyInArrow(compare, f"member {kind}, partner {kind}, bucket bigint")
+    )
+    close = found.where("bucket IS NULL").selectExpr(
+        f"least(member, partner) AS {identity}_a", f"greatest(member, partner) AS {identity}_b"
+    )
+    members = found.where("bucket IS NOT NULL").selectExpr("bucket", f"member AS {identity}")
+    if members.isEmpty():
+        return close, None
+    return close, materialize(members.join(signed.select(identity, *_SKETCH), identity))
 
 
 def _confirmed_links(signed: DataFrame, search: CorrelationSearch, pairs: DataFrame) -> DataFrame:
-    alike = pairs.where(F.expr("symbol_a != symbol_b") & search.look_alike())
+    alike = pairs.where("symbol_a != symbol_b")
     candidates = materialize(alike.selectExpr(*_IN_ORDER).distinct())
     involved = candidates.selectExpr("explode(array(symbol_a, symbol_b)) AS symbol").distinct()
     units = Lookup.of(signed.select("symbol", "unit").join(involved, "symbol", "left_semi"))
@@ -171,11 +252,9 @@ def _pairs_with_hub(entries: DataFrame) -> DataFrame:
     return Lookup.of(_side(hubs, "b")).attach_to(_side(entries, "a"), ["bucket"], "symbol_a")
 
 
-def _outside_largest_group(
-    entries: DataFrame, in_crowds: DataFrame, components: DataFrame
-) -> DataFrame:
-    """The entries without those of each crowded bucket's most frequent component."""
-    sizes = in_crowds.join(components, "symbol").groupBy("bucket", "component").count()
+def _outside_largest_group(entries: DataFrame, components: DataFrame) -> DataFrame:
+    """The entries without those of each bucket's most frequent component."""
+    sizes = entries.join(components, "symbol").groupBy("bucket", "component").count()
     largest = sizes.groupBy("bucket").agg(F.expr("max(struct(count, component)).component AS main"))
     grouped = entries.join(components, "symbol", "left")
     marked = Lookup.of(largest).attach_to(grouped, ["bucket"], "symbol", "left")

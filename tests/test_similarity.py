@@ -97,3 +97,26 @@ def test_the_best_scored_stock_of_a_group_is_preferred(spark):
         ("E", "D", 2, False),
         ("F", "F", 1, True),
     ]
+
+
+def test_a_stock_travels_about_as_often_in_a_market_a_hundred_times_as_large():
+    small, large = (similarity.CorrelationSearch(n).n_bands for n in (30_000, 3_000_000))
+    assert large <= 1.15 * small and large < 40
+
+
+def test_a_search_sized_for_millions_finds_the_pairs_right_at_the_threshold(spark):
+    noise = np.random.default_rng(5).normal(size=(300, N_DATES, 2))
+    own, other = np.linalg.qr(noise - noise.mean(axis=1, keepdims=True)).Q.transpose(2, 0, 1)
+    twins = 0.9001 * own + np.sqrt(1 - 0.9001**2) * other
+    returns = np.vstack([own, twins, np.zeros(N_DATES)])
+    search = similarity.CorrelationSearch(2_000_000)
+    found = tuples(similarity.correlated_pairs(returns_frame(spark, returns), search))
+    assert {row[:2] for row in found} <= true_pairs(returns).keys() and len(found) >= 294
+
+
+def test_pairs_in_crowded_buckets_are_those_of_all_true_pairs(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "CROWDED_BUCKET", 3)
+    returns = market()
+    search = similarity.CorrelationSearch(len(returns), miss_rate=1e-6)
+    pairs = similarity.correlated_pairs(returns_frame(spark, returns), search)
+    assert tuples(pairs, "symbol_a", "symbol_b") == sorted(true_pairs(returns))
