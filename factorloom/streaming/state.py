@@ -20,11 +20,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from factorloom.operators.closes import usable_records
+from factorloom.operators.record_shards import (
+    closing_rows,
+    gathered,
+    numbered,
+    opened,
+    shard_parcels,
+)
 
 # Ship this module with each task, so that executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-RECORDS_AT_ONCE = 2**20
+N_SHARDS = 512
 
 _CLOSE = np.dtype([("day", "<i4"), ("recorded", "<i8"), ("price", "<f8")])
 
@@ -58,13 +65,14 @@ def changed_moments(
 
 
 def _packed(records: DataFrame, n_latest: int = sys.maxsize) -> DataFrame:
-    plain = usable_records(records).selectExpr(
-        "symbol",
-        "unix_date(trade_date) AS day",
-        "unix_micros(recorded_at) AS recorded",
-        "close_price AS price",
-    )
-    return plain.mapInArrow(partial(_pack_closes, n_latest), "symbol string, closes binary")
+    """A batch's closes in few rows per symbol, however the tasks that read them were cut."""
+
+    def pack(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        arrived = (own for some in parcels for own in opened(some["parcel"]))
+        yield from _pack_closes(n_latest, arrived)
+
+    shards = shard_parcels(usable_records(records), N_SHARDS).groupBy("shard")
+    return shards.applyInArrow(pack, "symbol string, closes binary")
 
 
 def _by_symbol(parcels: DataFrame, update: _Update, output: str, state: str) -> DataFrame:
@@ -73,35 +81,21 @@ def _by_symbol(parcels: DataFrame, update: _Update, output: str, state: str) ->
 
 
 def _pack_closes(n_latest: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for records in _gathered(batches):
-        symbols = records["symbol"].dictionary_encode()
-        columns = [records[name].to_numpy() for name in _CLOSE.names]
-        closes, owners = np.rec.fromarrays(columns, _CLOSE), symbols.indices.to_numpy()
-        winners = _winners(closes, owners)
-        closes = closes[winners].view(np.ndarray)
-        bounds = np.searchsorted(owners[winners], np.arange(len(symbols.dictionary) + 1))
+    for records in gathered(batches):
+        symbols, owners = numbered(records["symbol"])
+        winners = closing_rows(records, owners)
+        columns = [records[name].to_numpy()[winners] for name in _CLOSE.names]
+        closes = np.rec.fromarrays(columns, _CLOSE).view(np.ndarray)
+        bounds = np.searchsorted(owners[winners], np.arange(len(symbols) + 1))
         packed = [closes[start:end][-n_latest:].tobytes() for start, end in pairwise(bounds)]
-        yield pa.record_batch({"symbol": symbols.dictionary, "closes": packed})
-
-
-def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    waiting, n_records = [], 0
-    for batch in batches:
-        waiting.append(batch)
-        n_records += len(batch)
-        if n_records >= RECORDS_AT_ONCE:
-            yield pa.concat_batches(waiting)
-            waiting, n_records = [], 0
-    if n_records:
-        yield pa.concat_batches(waiting)
+        yield pa.record_batch({"symbol": symbols, "closes": packed})
 
 
-def _winners(records: np.ndarray, *owners: np.ndarray) -> np.ndarray:
-    """Where the latest and then highest record of each owner and day is, in their order."""
-    keys = [records["day"], *owners]
-    order = np.lexsort([records["price"], records["recorded"], *keys])
+def _winners(records: np.ndarray) -> np.ndarray:
+    """Where the latest and then highest record of each day is, in order of the days."""
+    order = np.lexsort([records["price"], records["recorded"], records["day"]])
     is_last = np.ones(len(order), bool)
-    is_last[:-1] = np.logical_or.reduce([np.diff(key[order]) != 0 for key in keys])
+    is_last[:-1] = np.diff(records["day"][order]) != 0
     return order[is_last]
 
 

@@ -308,3 +308,9 @@ def test_a_new_run_reads_no_older_one_unless_a_sector_falls_back(folder, store):
         file.write_bytes(content)
     folder.land("asset_universe", [("C", "Three")])
     assert refreshed() == [("A", 2), ("B", 1), ("C", 1)]
+
+
+def test_a_symbol_reaches_its_state_in_one_row_however_many_tasks_read_it(spark):
+    log = [(f"S{stock}", "S", day(n), 1 + n, minute(n)) for stock in range(5) for n in range(12)]
+    packed = state._packed(frame(spark, LOG, log).repartition(6, "trade_date"))
+    assert tuples(packed, "symbol") == [(f"S{stock}",) for stock in range(5)]
