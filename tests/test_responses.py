@@ -5,6 +5,7 @@ import random
 from datetime import date, timedelta
 
 from factorloom.operators import responses
+from factorloom.operators.timeseries import TASK_ROWS_SETTING
 from factorloom.session import materialize
 from tests.helpers import (
     RESPONSES,
@@ -14,6 +15,8 @@ from tests.helpers import (
     frame,
     minute,
     response,
+    rows_per_task,
+    setting,
     tuples,
 )
 
@@ -181,3 +184,12 @@ def test_matches_equal_a_search_over_all_pairs(spark, many_partitions):
 
     expected = [(*row[1:4], *first_match(*row[2:])) for row in fundamentals]
     assert tuples(responses.match_responses(arrivals, 6)) == expected
+
+
+def test_more_candles_are_merged_in_more_tasks(spark):
+    cores, body = spark.sparkContext.defaultParallelism, candles_body(dict.fromkeys(range(10), 1.5))
+    landed = frame(spark, RESPONSES, [response(1, f"S{n}", body) for n in range(40 * cores)])
+    usable = responses.accepted(materialize(responses.parse_prices(landed)))
+    with setting(spark, TASK_ROWS_SETTING, "100"):
+        sizes = rows_per_task(responses.newest_closes(usable))
+    assert sum(sizes) == 400 * cores and len(sizes) > 3 * cores and max(sizes) < 300
