@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.functions.numeric import double_sql, linear_sql
-from factorloom.operators.joins import Lookup, with_group_summary
+from factorloom.operators.joins import Lookup, lane_join, with_group_summary
 from factorloom.operators.portfolios import QUANTILE_ACCURACY
 from factorloom.operators.regression import BETAS, THREE_FACTORS
-from factorloom.session import materialize
+from factorloom.operators.timeseries import tasks_for
+from factorloom.session import materialize, observed
 
 # Stocks with less specific volatility than this have stale prices and would take all the weight.
 MIN_SPECIFIC_VOLATILITY = 0.01
@@ -20,6 +21,9 @@ RETURN_PERCENTILES = (1, 5, 50, 95, 99)
 MAX_NEWTON_STEPS = 200
 POSITIONS_PER_BLOCK = 256
 
+# This many returns in a vector take the room of one long row.
+RETURNS_PER_ROW = 8
+
 
 def return_quantiles(returns: DataFrame) -> DataFrame:
     """Estimated tails and median of ``ret`` per sector and month, from mergeable sketches."""
@@ -80,11 +84,14 @@ def value_at_risk(positions: DataFrame, stocks: DataFrame, one_day_in: int = 20)
     counted = with_group_summary(held, ["account_id"], "symbol", n_held="count(*)")
     block = F.expr(f"pmod(xxhash64(symbol), ceil(n_held / {POSITIONS_PER_BLOCK}))")
     tail = f"slice(sort_array(losses, false), 1, int(ceil(size(losses) / {one_day_in})))"
+    vectors, longest = observed(stocks, materialize, n_dates="max(array_size(values))")
+    n_returns = held.count() * (longest["n_dates"] or 0)
+    n_tasks = tasks_for(held.sparkSession, n_returns / RETURNS_PER_ROW)
     return (
-        Lookup.of(stocks)
-        .attach_to(counted, ["symbol"], "account_id")
-        .selectExpr("*", "shares * current_price AS worth")
-        .groupBy("account_id", "n_held", block)
+        lane_join(counted, vectors, ["symbol"], "account_id", n_tasks)
+        .withColumns({"worth": F.expr("shares * current_price"), "block": block})
+        .repartition(n_tasks, "account_id", "block")
+        .groupBy("account_id", "n_held", "block")
         .agg(
             F.expr("sum(worth) AS worth"),
             F.expr("count(*) AS n_covered"),
