@@ -6,8 +6,10 @@ import pytest
 
 from factorloom import FactorModel, Landing, RefreshConfig, SelectionConfig
 from factorloom.operators.quality import InvalidRowsError
+from factorloom.operators.timeseries import TASK_ROWS_SETTING
 from factorloom.plans import end_to_end, history, refresh, selection
 from factorloom.queries.sql import statement
+from factorloom.streaming.refresh import recurring_refresh
 from tests import market
 from tests.compare import assert_same_table, run_sql
 from tests.helpers import (
@@ -18,6 +20,7 @@ from tests.helpers import (
     frame,
     minute,
     response,
+    setting,
     tuples,
 )
 
@@ -235,3 +238,16 @@ def test_too_many_failures_leave_the_store_as_it_is(landing, store):
         refresh.refresh_market_data(landing, store, RefreshConfig(max_failure_rate=0.25))
     assert store.fundamentals.version() == store.prices.version() == 0
     assert store.report("rejected_prices").read().count() == 2
+
+
+@pytest.mark.parametrize("job", [refresh.refresh_sector_prices, recurring_refresh])
+def test_no_task_writes_much_more_than_its_share_of_prices(spark, folder, store, job):
+    symbols, body = [f"S{n}" for n in range(240)], candles_body(dict.fromkeys(range(10), 1.5))
+    folder.set_runs(finished=[1])
+    folder.land("asset_universe", [(symbol, "Large") for symbol in symbols])
+    folder.land("price_payloads", [response(1, symbol, body) for symbol in symbols])
+    with setting(spark, TASK_ROWS_SETTING, "100"):
+        job(folder.landing, store)
+    files = store.prices.read().groupBy("_metadata.file_path").count()
+    sizes = [n for (n,) in tuples(files, "count")]
+    assert sum(sizes) == 2400 and max(sizes) <= 200
