@@ -15,6 +15,7 @@ from factorloom.plans.model import analyse_store
 from factorloom.queries.fits import fit_split_adjusted_model
 from factorloom.queries.investing import diversified_portfolio
 from factorloom.queries.sql import statement
+from factorloom.session import spool_bucketed
 from factorloom.sources.schemas import LANDED_TABLES
 from tests import market
 from tests.compare import assert_same_table, run_sql
@@ -219,3 +220,26 @@ def test_more_prices_are_fitted_in_more_tasks_with_the_same_result(spark, landin
         spread = build(landing).fits(stocks_only=True)
     assert spread.rdd.getNumPartitions() >= n_tasks
     assert_same_table(spread.toArrow(), build(landing).fits(stocks_only=True).toArrow())
+
+
+def shuffles_before_the_buckets(monkeypatch, build):
+    """The model that `build` makes, and how often its closes were shuffled on the way."""
+    counts = []
+
+    def watched(rows, *layout):
+        counts.append(plan_text(rows).count(") Exchange"))
+        return spool_bucketed(rows, *layout)
+
+    monkeypatch.setattr("factorloom.plans.model.spool_bucketed", watched)
+    return build(), sum(counts)
+
+
+def test_logged_closes_reach_their_bucket_in_one_shuffle_and_one_file(landing, monkeypatch):
+    build = partial(FactorModel.from_archive, landing)
+    built, n_shuffles = shuffles_before_the_buckets(monkeypatch, build)
+    assert n_shuffles == 1
+    buckets = [re.search(r"_(\d+)\.c000", path)[1] for path in built.histories.inputFiles()]
+    assert buckets and len(buckets) == len(set(buckets))
+    assert tuples(built.histories, "symbol", "values") == sorted(
+        (symbol, list(history.values())) for symbol, history in market.closes().items()
+    )
