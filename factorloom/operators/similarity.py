@@ -238,7 +238,8 @@ def _search_buckets(
 def _confirmed_links(signed: DataFrame, search: CorrelationSearch, pairs: DataFrame) -> DataFrame:
     alike = pairs.where("symbol_a != symbol_b")
     candidates = materialize(alike.selectExpr(*_IN_ORDER).distinct())
-    involved = candidates.selectExpr("explode(array(symbol_a, symbol_b)) AS symbol").distinct()
+    ends = candidates.selectExpr("explode(array(symbol_a, symbol_b)) AS symbol")
+    involved = Lookup.of(ends.distinct()).join_side()
     units = Lookup.of(signed.select("symbol", "unit").join(involved, "symbol", "left_semi"))
     halves = units.renamed("symbol_a", "unit_a").attach_to(candidates, ["symbol_a"], "symbol_b")
     wholes = units.renamed("symbol_b", "unit_b").attach_to(halves, ["symbol_b"], "symbol_a")

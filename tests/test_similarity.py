@@ -1,3 +1,4 @@
+import re
 from itertools import pairwise
 
 import numpy as np
@@ -5,7 +6,7 @@ import pytest
 
 from factorloom.operators import similarity
 from factorloom.operators.components import connected_components
-from tests.helpers import frame, sample_frame, tuples
+from tests.helpers import frame, plan_text, sample_frame, setting, tuples
 
 N_DATES = 80
 LINKS = "symbol_a string, symbol_b string"
@@ -120,3 +121,20 @@ def test_pairs_in_crowded_buckets_are_those_of_all_true_pairs(spark, monkeypatch
     search = similarity.CorrelationSearch(len(returns), miss_rate=1e-6)
     pairs = similarity.correlated_pairs(returns_frame(spark, returns), search)
     assert tuples(pairs, "symbol_a", "symbol_b") == sorted(true_pairs(returns))
+
+
+def test_the_returns_of_stocks_without_a_candidate_are_not_shuffled(spark, monkeypatch):
+    plans, keep = [], similarity.Lookup.of
+
+    def watched(rows):
+        plans.append(plan_text(rows))
+        return keep(rows)
+
+    monkeypatch.setattr(similarity.Lookup, "of", watched)
+    returns = market()[[*range(20), 0, -1]]
+    search = similarity.CorrelationSearch(len(returns))
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        components = similarity.comoving_components(returns_frame(spark, returns), search)
+    assert groups_of(components) == [["S000", "S020"]]
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", "".join(plans))
+    assert shuffled and not any("unit" in columns for columns in shuffled)
