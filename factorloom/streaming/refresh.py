@@ -19,7 +19,13 @@ from factorloom.operators import responses
 from factorloom.operators.quality import require_unique
 from factorloom.operators.universe import listed_stocks
 from factorloom.plans import refresh
-from factorloom.session import collect_small, distinct_values, in_parallel, materialize
+from factorloom.session import (
+    collect_small,
+    distinct_values,
+    in_parallel,
+    materialize,
+    unsorted_writes,
+)
 from factorloom.sources.landing import Landing
 from factorloom.sources.store import Store
 from factorloom.sources.table import Table
@@ -58,7 +64,9 @@ def recurring_refresh(
     def follow_prices() -> None:
         _update_prices(backlog("price_payloads", responses.parse_prices), store, config)
 
-    in_parallel(landing.spark, follow_fundamentals, follow_prices)
+    # Sorting by run would hold all candles of a split, at ten times its size on disk.
+    with unsorted_writes(landing.spark):
+        in_parallel(landing.spark, follow_fundamentals, follow_prices)
     return summarize_symbols(store)
 
 

@@ -152,3 +152,12 @@ def plan_text(rows: DataFrame) -> str:
 def rows_per_task(rows: DataFrame) -> list[int]:
     """How many rows each task that has any makes."""
     return [n for (n,) in tuples(rows.groupBy(F.spark_partition_id()).count(), "count")]
+
+
+def execution_memory(spark: SparkSession, job_group: str) -> int:
+    """The most bytes that sorts, joins and aggregates held in any stage of a group of jobs."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(job_group))
+    stages = [context.statusStore().lastStageAttempt(n) for job in jobs for n in job.stageIds]
+    return max(stage.peakExecutionMemory() for stage in stages)

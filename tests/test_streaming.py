@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from factorloom import FactorModel, Landing
 from factorloom.plans.refresh import refresh_market_data
 from factorloom.queries.sql import statement
+from factorloom.session import OPEN_FILES_SETTING
 from factorloom.sources.table import Table
 from factorloom.streaming import changes, fits, jobs, prices, responses, state
 from factorloom.streaming.refresh import recurring_refresh
@@ -22,6 +23,7 @@ from tests.helpers import (
     LandingFolder,
     candles_body,
     day,
+    execution_memory,
     figures_body,
     frame,
     least_squares,
@@ -314,3 +316,22 @@ def test_a_symbol_reaches_its_state_in_one_row_however_many_tasks_read_it(spark)
     log = [(f"S{stock}", "S", day(n), 1 + n, minute(n)) for stock in range(5) for n in range(12)]
     packed = state._packed(frame(spark, LOG, log).repartition(6, "trade_date"))
     assert tuples(packed, "symbol") == [(f"S{stock}",) for stock in range(5)]
+
+
+def test_responses_reach_the_inbox_without_being_held_in_a_sort(spark, folder, store, monkeypatch):
+    streams, wait = [], StreamingQuery.awaitTermination
+
+    def watched(query):
+        wait(query)
+        if query.lastProgress.sink.description.startswith("FileSink"):
+            streams.append(execution_memory(spark, str(query.runId)))
+
+    folder.land("asset_universe", [("A", "One")])
+    folder.set_runs(finished=[1, 2])
+    folder.land("price_payloads", [response(run, "A", candles_body({0: run})) for run in (2, 1, 2)])
+    folder.land("fundamentals_payloads", [response(run, "A", figures_body("A")) for run in (2, 1)])
+    monkeypatch.setattr(StreamingQuery, "awaitTermination", watched)
+    summary = recurring_refresh(folder.landing, store)
+    assert tuples(summary, "symbol", "snapshot_id", "last_close") == [("A", 2, 2)]
+    assert streams == [0, 0]
+    assert spark.conf.get(OPEN_FILES_SETTING, None) is None
