@@ -5,7 +5,7 @@ from functools import partial
 import numpy as np
 import pytest
 
-from factorloom import FactorModel, ModelConfig, SelectionConfig
+from factorloom import FactorModel, ModelConfig, SelectionConfig, Store
 from factorloom.operators import calendar, quality
 from factorloom.operators.panel import EmptyPortfolioError
 from factorloom.operators.regression import THREE_FACTORS, LinearModel
@@ -15,7 +15,7 @@ from factorloom.plans.model import analyse_store
 from factorloom.queries.fits import fit_split_adjusted_model
 from factorloom.queries.investing import diversified_portfolio
 from factorloom.queries.sql import statement
-from factorloom.session import spool_bucketed
+from factorloom.session import spool, spool_bucketed
 from factorloom.sources.schemas import LANDED_TABLES
 from tests import market
 from tests.compare import assert_same_table, run_sql
@@ -243,3 +243,26 @@ def test_logged_closes_reach_their_bucket_in_one_shuffle_and_one_file(landing, m
     assert tuples(built.histories, "symbol", "values") == sorted(
         (symbol, list(history.values())) for symbol, history in market.closes().items()
     )
+
+
+def test_stored_closes_reach_their_bucket_in_one_shuffle(landing, store, monkeypatch):
+    refresh.load_archive(landing, store)
+    build = partial(FactorModel.from_store, store, landing)
+    assert shuffles_before_the_buckets(monkeypatch, build)[1] == 1
+
+
+def test_daily_rows_get_their_sector_without_a_shuffle(
+    landing, store, monkeypatch, nothing_is_small
+):
+    plans = []
+
+    def watched(write):
+        return lambda *given: plans.append(plan_text(given[-1])) or write(*given)
+
+    refresh.load_archive(landing, store)
+    monkeypatch.setattr("factorloom.plans.model.spool", watched(spool))
+    monkeypatch.setattr(Store, "write_table", watched(Store.write_table))
+    rows = analyse_store(store, landing).where("symbol = 'NDX'")
+    assert tuples(rows.select("kind", "sector").distinct()) == [("index", None), ("stock", "Cafés")]
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", "".join(plans))
+    assert shuffled and not any("_rows" in columns for columns in shuffled)

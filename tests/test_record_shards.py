@@ -46,3 +46,27 @@ def test_the_tasks_that_read_the_log_sort_nothing(spark):
     log = frame(spark, LOG, [("A", "S", day(0), 1, minute(0))])
     steps = plan_text(closes.price_histories(log)).split("\n\n")[0]
     assert "Sort" not in steps.split("Exchange")[-1]
+
+
+def test_stored_prices_are_packed_in_batches_and_joined_up_after_the_shuffle(spark, monkeypatch):
+    rows = [
+        *[("A", 2, "New", day(n), float(n) if n != 3 else None) for n in range(1, 7)],
+        *[("A", 1, "Old", day(n), 9.0) for n in range(3)],
+        *[("TWICE", None, None, day(0), 1.0)] * 2,
+        ("UNPRICED", 1, "Old", day(0), None),
+        (None, 1, "Old", day(0), 1.0),
+    ]
+    random.Random(4).shuffle(rows)
+    schema = "symbol string, snapshot_id bigint, sector string, trade_date date, close_price double"
+    monkeypatch.setattr(record_shards, "RECORDS_AT_ONCE", 1)
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "4"):
+        histories = closes.stored_histories(frame(spark, schema, rows), 3)
+        scanning = plan_text(histories).split("\n\n")[0].split("Exchange")[-1]
+        in_order = histories.selectExpr("* EXCEPT (other_dates)", "sort_array(other_dates) AS rest")
+        assert tuples(in_order) == [
+            (None, [day(0)], [1], "Old", []),
+            ("A", [day(n) for n in (1, 2, 4, 5, 6)], [1, 2, 4, 5, 6], "New", [day(0), day(3)]),
+            ("TWICE", [day(0)] * 2, [1, 1], None, []),
+            ("UNPRICED", [], [], "Old", [day(0)]),
+        ]
+    assert "Sort" not in scanning and "Aggregate" not in scanning
