@@ -70,3 +70,43 @@ def test_stored_prices_are_packed_in_batches_and_joined_up_after_the_shuffle(spa
             ("UNPRICED", [], [], "Old", [day(0)]),
         ]
     assert "Sort" not in scanning and "Aggregate" not in scanning
+
+
+def log_in_order_of_time(spark, n_symbols, n_days):
+    return spark.range(0, n_symbols * n_days, 1, 1).selectExpr(
+        f"concat('S', id % {n_symbols}) AS symbol",
+        f"concat('Sector number ', id % {n_symbols} % 11) AS sector",
+        f"date_add(DATE'2021-03-01', int(id DIV {n_symbols})) AS trade_date",
+        "10D + pmod(hash(id), 4) AS close_price",
+        f"timestamp_seconds(id DIV {n_symbols}) AS recorded_at",
+    )
+
+
+def parcel_sizes(log, n_shards):
+    parcels = record_shards.shard_parcels(log, n_shards, with_sector=True)
+    return [size for (size,) in tuples(parcels.selectExpr("length(parcel)"))]
+
+
+def test_a_symbol_and_its_sector_are_not_sent_again_with_every_close(spark):
+    assert sum(parcel_sizes(log_in_order_of_time(spark, 400, 100), 8)) < 3 * 400 * 100
+
+
+def test_parcels_keep_their_size_among_more_shards_while_a_task_stays_bounded(spark, monkeypatch):
+    monkeypatch.setattr(record_shards, "RECORDS_AT_ONCE", 10_000)
+    log = log_in_order_of_time(spark, 20_000, 4)
+    few, more, most = (len(parcel_sizes(log, n_shards)) for n_shards in (64, 256, 1024))
+    assert few == more and most == 4 * more
+
+
+def test_a_symbol_that_changes_sector_back_and_forth_ends_in_that_of_its_latest_record(spark):
+    log = [
+        ("A", "First", day(0), 1, minute(0)),
+        ("A", "Second", day(1), 3, minute(5)),
+        ("A", "Latest", day(1), 2, minute(5)),
+        ("A", "First", day(2), 4, minute(2)),
+        ("B", "First", day(2), 5, minute(2)),
+    ]
+    assert tuples(closes.bucketed_histories(frame(spark, LOG, log).coalesce(1), 1)) == [
+        ("A", [day(0), day(1), day(2)], [1, 3, 4], "Latest"),
+        ("B", [day(2)], [5], "First"),
+    ]
