@@ -40,6 +40,9 @@ ENTRIES_AT_ONCE = 2**16
 # Buckets choose among this many samples of bits, so that a pair's tries differ from band to band.
 MASK_CHOICES = 251
 
+# Buckets choose their hub by one of this many orders, so that a crowd has few hubs in all of them.
+HUB_CHOICES = 4
+
 _SKETCH = [f"sketch_{word}" for word in range(SKETCH_WORDS)]
 _IN_ORDER = ("least(symbol_a, symbol_b) AS symbol_a", "greatest(symbol_a, symbol_b) AS symbol_b")
 
@@ -165,7 +168,8 @@ def comoving_components(
 
     A large group needs a spanning set of links, not all of its pairs. So in a crowded bucket every
     stock is first tried against one member. Then the largest group that this forms in the bucket is
-    compared with the bucket's other stocks, but no longer with itself.
+    compared with the bucket's other stocks, but no longer with itself. Returns are fetched only
+    for those of the remaining pairs that could still join two groups.
     """
     signed = search.sign(returns)
     close, in_crowds = _search_buckets(signed, "symbol", search, crowded)
@@ -173,9 +177,10 @@ def comoving_components(
     if in_crowds is None:
         return connected_components(links(close))
     spokes = materialize(links(_pairs_with_hub(in_crowds).where(search.look_alike())))
-    outsiders = _outside_largest_group(in_crowds, connected_components(spokes))
+    groups = Lookup.of(connected_components(spokes))
+    outsiders = _outside_largest_group(in_crowds, groups.rows)
     tried = _bucket_pairs(outsiders, in_crowds, "symbol").where(search.look_alike())
-    others = links(close.union(tried.select(*close.columns)))
+    others = links(_not_yet_joined(close.union(tried.select(*close.columns)), groups))
     return connected_components(spokes.unionByName(others))
 
 
@@ -247,8 +252,9 @@ def _confirmed_links(signed: DataFrame, search: CorrelationSearch, pairs: DataFr
 
 
 def _pairs_with_hub(entries: DataFrame) -> DataFrame:
-    """Each entry beside one member of its bucket, a different one from bucket to bucket."""
-    hub = F.min_by(F.struct("symbol", *_SKETCH), F.xxhash64("symbol", "bucket"))
+    """Each entry beside one member of its bucket, the first in the order that the bucket chose."""
+    order = F.expr(f"xxhash64(symbol, pmod(xxhash64(bucket), {HUB_CHOICES}))")
+    hub = F.min_by(F.struct("symbol", *_SKETCH), order)
     hubs = entries.groupBy("bucket").agg(hub.alias("hub")).select("bucket", "hub.*")
     return Lookup.of(_side(hubs, "b")).attach_to(_side(entries, "a"), ["bucket"], "symbol_a")
 
@@ -262,6 +268,14 @@ def _outside_largest_group(entries: DataFrame, components: DataFrame) -> DataFra
     return marked.where("(component = main) IS NOT TRUE").select(*entries.columns)
 
 
+def _not_yet_joined(pairs: DataFrame, components: Lookup) -> DataFrame:
+    """The pairs without those whose stocks are in one component."""
+    left, right = (components.renamed(f"symbol_{side}", f"component_{side}") for side in "ab")
+    halves = left.attach_to(pairs, ["symbol_a"], "symbol_b", "left")
+    wholes = right.attach_to(halves, ["symbol_b"], "symbol_a", "left")
+    return wholes.where("(component_a = component_b) IS NOT TRUE").select(*pairs.columns)
+
+
 def _bucket_pairs(left: DataFrame, right: DataFrame, identity: str) -> DataFrame:
     spread_by = (f"{identity}_a", f"{identity}_b")
     return block_join(_side(left, "a"), _side(right, "b"), ["bucket"], spread_by)

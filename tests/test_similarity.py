@@ -2,8 +2,10 @@ import re
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from factorloom.functions import kernels
 from factorloom.operators import similarity
 from factorloom.operators.components import connected_components
 from tests.helpers import frame, plan_text, sample_frame, setting, tuples
@@ -138,3 +140,28 @@ def test_the_returns_of_stocks_without_a_candidate_are_not_shuffled(spark, monke
     assert groups_of(components) == [["S000", "S020"]]
     shuffled = re.findall(r"\) Exchange\nInput (.*)", "".join(plans))
     assert shuffled and not any("unit" in columns for columns in shuffled)
+
+
+def test_a_crowd_that_shares_one_extreme_day_is_joined_by_a_few_pairs_per_stock(spark, monkeypatch):
+    compared, confirm = [], similarity.CorrelationSearch.confirm
+
+    def counted(search, candidates):
+        compared.append(candidates.count())
+        return confirm(search, candidates)
+
+    monkeypatch.setattr(similarity.CorrelationSearch, "confirm", counted)
+    returns = np.random.default_rng(6).normal(size=(300, N_DATES)) / 100
+    returns[:, 7] = 5
+    search = similarity.CorrelationSearch(400_000)
+    components = similarity.comoving_components(returns_frame(spark, returns), search)
+    assert groups_of(components) == [[f"S{n:03d}" for n in range(300)]]
+    assert sum(compared) < 20 * 300
+
+
+def test_only_a_crowded_part_that_lies_within_another_is_left_out():
+    sketches = {"A": 0b0000, "B": 0b0000, "C": 0b0000, "D": 0b0011, "E": 0b0111, "F": 0b1101}
+    entries = pa.table({"bucket": [64] * 6, "member": [*sketches], "word": [*sketches.values()]})
+    masks = np.array([1, 2, 4, 8, 8], np.uint64).reshape(-1, 1, 1)
+    parts = kernels.alike_sketches(masks, 64, 2, entries).drop_columns("partner").drop_null()
+    members = parts.group_by("bucket").aggregate([("member", "list")])["member_list"].to_pylist()
+    assert sorted("".join(sorted(own)) for own in members) == ["ABCDE", "ABCF", "DEF"]
