@@ -48,7 +48,14 @@ def account_risk(positions: DataFrame, stocks: DataFrame, covariance: np.ndarray
         stocks: Coefficients, ``specific_volatility`` and ``current_price`` by ``symbol``.
         covariance: The factors' annual covariance matrix.
     """
-    priced = Lookup.of(stocks).attach_to(positions, ["symbol"], "account_id")
+    figures = Lookup.of(stocks)
+    if figures.is_small():
+        priced = positions.join(figures.join_side(), "symbol")
+    else:
+        # Most stocks have few holders, so salting all would copy one for nearly every position.
+        held, totals = observed(positions, materialize, n_rows="count(*)")
+        n_tasks = tasks_for(held.sparkSession, totals["n_rows"])
+        priced = lane_join(held, figures.rows, ["symbol"], "account_id", n_tasks)
     exposures = (
         priced.selectExpr("*", "shares * current_price AS worth")
         .groupBy("account_id")
